@@ -21,10 +21,10 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream_landed(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """The same table read as a stream of landed files."""
+    """The table read as a stream of landed files: ``<name>.parquet`` and later ``<name>-*.parquet`` files."""
     return (
         spark.readStream.schema(schemas.LANDED[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(data_dir.rstrip("/"))
     )
