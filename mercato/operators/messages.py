@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import SEASON_ALIASES, local_date_from_ts, season_of_month
+from mercato.functions.json import parse_json_strict
 from mercato.functions.text import utrim
 from mercato.operators.common import top_k_per_group
 
@@ -41,7 +42,7 @@ YEAR_PATTERN = r"(20[0-9]{2})"
 
 def parse_payloads(chat: DataFrame) -> DataFrame:
     """msg_id, received_at, user_id ('unknown' if missing) and trimmed utterance of every payload."""
-    v = F.try_parse_json("payload")
+    v = parse_json_strict(F.col("payload"))
     return chat.select(
         "msg_id",
         "received_at",

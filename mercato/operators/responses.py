@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.json import is_json_object, parse_json_strict
 from mercato.functions.text import count_char, utrim
 from mercato.operators.common import latest_per_key
 
@@ -18,19 +19,6 @@ def reply_extract(raw: Column) -> Column:
     return utrim(F.when(text.contains(FENCE), fenced).otherwise(text))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the whole text is exactly one JSON object.
-
-    Parsing ``[text]`` rejects trailing content after the first value, which a
-    plain parse would ignore.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    ok = wrapped.isNotNull() & F.schema_of_variant(first).startswith("OBJECT") & second.isNull()
-    return F.coalesce(ok, F.lit(False))
-
-
 def repair_cut_reply(text: Column) -> Column:
     """Cut after the last newline-plus-'}' and close open brackets, then braces; null without one."""
     cut = F.regexp_extract(text, r"(?s)^(.*\n\})", 1)
@@ -69,7 +57,7 @@ BENCHMARK_PRODUCTS = "array<struct<name: string, reason: string>>"
 def briefing_analysis(parsed: DataFrame) -> DataFrame:
     """Latest parsed briefing reply per run date, as the briefing_analysis row."""
     usable = parsed.where(F.col("parse_status") != "failed")
-    latest = _latest_of_kind(usable, "briefing").withColumn("_v", F.try_parse_json("json_text"))
+    latest = _latest_of_kind(usable, "briefing").withColumn("_v", parse_json_strict(F.col("json_text")))
     v = F.col("_v")
     return latest.select(
         F.col("run_date").alias("date"),
@@ -92,7 +80,7 @@ COMPETITOR_FALLBACK = {
 
 def competitor_analysis(parsed: DataFrame) -> DataFrame:
     """Latest competitor reply per run date; a failed one gives the fallback record."""
-    latest = _latest_of_kind(parsed, "competitor").withColumn("_v", F.try_parse_json("json_text"))
+    latest = _latest_of_kind(parsed, "competitor").withColumn("_v", parse_json_strict(F.col("json_text")))
     failed = F.col("parse_status") == "failed"
     v = F.col("_v")
 

@@ -159,3 +159,54 @@ def daily_digest(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
         )
     )
     return out.withColumn("payload", F.to_json(F.struct(*[F.col(c) for c in out.columns])))
+
+
+# Reference SQL (DuckDB) for tests.
+def _metric_sql(x: str) -> str:
+    d = f"try_cast(trim({x}) AS DOUBLE)"
+    return f"CASE WHEN {d} IS NULL OR isnan({d}) OR isinf({d}) THEN 0.0 ELSE {d} END"
+
+
+def _sum_actions_sql(col: str, cond: str) -> str:
+    return (f"coalesce(list_sum(list_transform(list_filter({col}, lambda a: {cond}), "
+            f"lambda a: {_metric_sql('a.value')})), 0.0)")
+
+
+_P = "contains(a.action_type, 'purchase')"
+_C = "contains(a.action_type, 'add_to_cart')"
+_I = "contains(a.action_type, 'initiate_checkout')"
+
+SCAN_AD_INSIGHTS_SQL = f"""
+WITH raw AS (
+  SELECT 'account' AS level, CAST(NULL AS BIGINT) AS campaign_id, CAST(NULL AS VARCHAR) AS campaign_name, fetch_id,
+         fetched_at, date_start, spend, impressions, clicks, ctr, actions, action_values FROM ad_account_insights
+  UNION ALL
+  SELECT 'campaign', campaign_id, campaign_name, fetch_id, fetched_at, date_start, spend, impressions, clicks, ctr,
+         actions, action_values FROM ad_campaign_insights
+), latest AS (
+  SELECT * FROM raw
+  QUALIFY row_number() OVER (PARTITION BY level, date_start, campaign_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT level, try_cast(date_start AS DATE) AS date, campaign_id, campaign_name,
+  {_metric_sql("spend")} AS spend, CAST(trunc({_metric_sql("impressions")}) AS BIGINT) AS impressions,
+  CAST(trunc({_metric_sql("clicks")}) AS BIGINT) AS clicks, {_metric_sql("ctr")} AS ctr,
+  {_sum_actions_sql("actions", _P)} AS purchases,
+  {_sum_actions_sql("actions", f"{_C} AND NOT {_P}")} AS add_to_cart,
+  {_sum_actions_sql("actions", f"{_I} AND NOT {_P} AND NOT {_C}")} AS initiate_checkout,
+  {_sum_actions_sql("action_values", _P)} AS purchase_value, fetched_at
+FROM latest
+"""
+
+REFRESH_CAMPAIGNS_SQL = f"""
+SELECT date, campaign_id, campaign_name, spend,
+  CASE WHEN spend > 0 THEN round_even(purchase_value / spend, 2) ELSE 0.0 END AS roas, purchases,
+  CASE WHEN purchases > 0 THEN round_even(spend / purchases, 0) ELSE 0.0 END AS cpa, clicks, impressions, ctr
+FROM ({SCAN_AD_INSIGHTS_SQL}) WHERE level = 'campaign' AND spend > 0
+"""
+
+TOP_CAMPAIGNS_SQL = f"""
+SELECT date, CAST(rank AS INTEGER) AS rank, campaign_id, campaign_name, spend, roas, purchases, cpa FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY spend DESC, campaign_id) AS rank
+  FROM ({REFRESH_CAMPAIGNS_SQL})
+) WHERE rank <= 3
+"""

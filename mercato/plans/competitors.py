@@ -51,3 +51,26 @@ def competitor_snapshot(spark: SparkSession, data_dir: str, date: dt.date | None
 
 def competitor_best_seller_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.best_seller_debuts(products(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for tests.
+REFRESH_COMPETITOR_PRODUCTS_SQL = """
+WITH l AS (
+  SELECT *, max(fetched_at) OVER (PARTITION BY snapshot_date, sort_code) AS last_fetch
+  FROM competitor_listings WHERE sort_code IN ('POPULAR', 'NEW')
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date, sort_code ORDER BY position, listing_id) AS rk
+  FROM l WHERE fetched_at = last_fetch
+)
+SELECT snapshot_date AS date, CASE sort_code WHEN 'POPULAR' THEN 'best_seller' ELSE 'new_product' END AS product_type,
+  CAST(rk AS INTEGER) AS rank, goodsName AS name,
+  CASE WHEN normalPrice > 0 THEN normalPrice WHEN price > 0 THEN price ELSE 0 END AS price,
+  coalesce(saleRate, 0) AS sale_rate, coalesce(reviewCount, 0) AS review_count,
+  coalesce(reviewScore, 0.0) AS review_score
+FROM r WHERE rk <= CASE sort_code WHEN 'POPULAR' THEN 5 ELSE 3 END
+"""
+
+COMPETITOR_BEST_SELLER_DEBUTS_SQL = f"""
+SELECT name, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS days, min(rank) AS best_rank
+FROM ({REFRESH_COMPETITOR_PRODUCTS_SQL}) WHERE product_type = 'best_seller' GROUP BY name
+"""

@@ -210,3 +210,87 @@ def tier_product_mix(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     )
     ranked = top_k_per_group(per, ["amount_tier"], [F.col("qty").desc(), F.col("product").asc()], k)
     return ranked.select("amount_tier", F.col("rank").cast("int").alias("rank"), "product", "qty", "buyers")
+
+
+# Reference SQL (DuckDB) for tests: the same results stated directly over the landed tables.
+# Unicode white space trim, as in the jobs.
+_TRIM = r"regexp_replace({x}, '^[\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+|[\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+$', '', 'g')"
+
+
+def _trim_sql(x: str) -> str:
+    return _TRIM.format(x=x)
+
+
+def _local_date_sql(x: str) -> str:
+    return f"CASE WHEN {x} > 0 THEN DATE '1970-01-01' + CAST(floor(({x} + 32400) / 86400) AS INTEGER) END"
+
+
+SCAN_SHOP_ORDERS_SQL = """
+WITH e AS (
+  SELECT page_id, fetched_at, unnest(data.list) AS o, unnest(range(len(data.list))) AS position
+  FROM order_pages WHERE code = 200
+)
+SELECT o.order_no AS order_no, o.order_time AS order_time, o.payment.payment_time AS payment_time,
+       o.payment.payment_amount AS payment_amount, o.orderer.name AS name, o.orderer."call" AS "call",
+       o.orderer.email AS email, o.orderer.member_code AS member_code, page_id, fetched_at,
+       CAST(position AS INTEGER) AS position
+FROM e WHERE o.order_no IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY o.order_no ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1
+"""
+
+PAID_ORDERS_SQL = f"""
+SELECT order_no, order_time, {_local_date_sql("order_time")} AS order_date, payment_amount
+FROM ({SCAN_SHOP_ORDERS_SQL}) WHERE payment_time > 0 AND payment_amount > 0
+"""
+
+_KEYED_SQL = f"""
+SELECT *, coalesce(c, e, m) AS cust_key,
+       CASE WHEN c IS NOT NULL THEN 'call' WHEN e IS NOT NULL THEN 'email' ELSE 'member_code' END AS key_source
+FROM (
+  SELECT order_no, order_time, payment_amount, {_local_date_sql("order_time")} AS order_date,
+         nullif({_trim_sql("name")}, '') AS n, nullif({_trim_sql('"call"')}, '') AS c,
+         nullif({_trim_sql("email")}, '') AS e, nullif({_trim_sql("member_code")}, '') AS m
+  FROM ({SCAN_SHOP_ORDERS_SQL}) WHERE payment_time > 0 AND payment_amount > 0
+) WHERE coalesce(c, e, m) IS NOT NULL
+"""
+
+CUSTOMER_IDENTITY_SQL = f"SELECT order_no, cust_key, key_source FROM ({_KEYED_SQL})"
+
+BUILD_CUSTOMER_SUMMARY_SQL = f"""
+SELECT *,
+  CASE WHEN total_amount < 100000 THEN '10만원미만' WHEN total_amount < 200000 THEN '10-20만원'
+       WHEN total_amount < 300000 THEN '20-30만원' WHEN total_amount < 400000 THEN '30-40만원'
+       ELSE '40만원이상' END AS amount_tier,
+  CASE WHEN order_count = 1 THEN '1회' WHEN order_count = 2 THEN '2회' WHEN order_count = 3 THEN '3회'
+       WHEN order_count <= 5 THEN '4-5회' ELSE '6회이상' END AS count_tier
+FROM (
+  SELECT cust_key,
+    coalesce(first(n ORDER BY order_time DESC, order_no DESC) FILTER (WHERE n IS NOT NULL), '') AS name,
+    coalesce(first(c ORDER BY order_time DESC, order_no DESC) FILTER (WHERE c IS NOT NULL), '') AS phone,
+    coalesce(first(e ORDER BY order_time DESC, order_no DESC) FILTER (WHERE e IS NOT NULL), '') AS email,
+    coalesce(first(m ORDER BY order_time DESC, order_no DESC) FILTER (WHERE m IS NOT NULL), '') AS member_code,
+    CAST(sum(payment_amount) AS BIGINT) AS total_amount, count(*) AS order_count,
+    min(order_date) AS first_order, max(order_date) AS last_order
+  FROM ({_KEYED_SQL}) GROUP BY cust_key
+)
+"""
+
+CUSTOMER_KPIS_SQL = f"""
+SELECT count(*) AS customers, CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS revenue,
+       CASE WHEN count(*) > 0 THEN CAST(floor(sum(total_amount) / count(*)) AS BIGINT) ELSE 0 END AS avg_per_customer,
+       count(*) FILTER (WHERE order_count >= 2) AS repeat_buyers,
+       count(*) FILTER (WHERE total_amount >= 400000) AS top_customers
+FROM ({BUILD_CUSTOMER_SUMMARY_SQL})
+"""
+
+PAID_ORDER_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE payment_time > 0) AS paid_orders, count(*) AS all_orders
+FROM ({SCAN_SHOP_ORDERS_SQL})
+"""
+
+DAILY_ORDER_STATS_SQL = f"""
+SELECT date, order_count, revenue, round_even(revenue / order_count, 0) AS aov FROM (
+  SELECT {_local_date_sql("order_time")} AS date, count(*) AS order_count, CAST(sum(payment_amount) AS BIGINT) AS revenue
+  FROM ({SCAN_SHOP_ORDERS_SQL}) WHERE payment_amount > 0 AND order_time > 0 GROUP BY 1
+)
+"""

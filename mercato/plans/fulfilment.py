@@ -70,3 +70,43 @@ def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.channel_daily_sales(order_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for tests.
+_CURRENT_OMS_SQL = """
+SELECT * FROM oms_orders
+QUALIFY row_number() OVER (PARTITION BY orderNo ORDER BY landed_at DESC, batch_id DESC) = 1
+"""
+
+_ISO_DATE = ("CASE WHEN regexp_full_match(substr({x}, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+             "THEN try_cast(substr({x}, 1, 10) AS DATE) END")
+
+SCAN_OMS_ORDERS_SQL = f"""
+SELECT orderNo AS order_no, {_ISO_DATE.format(x="orderDate")} AS order_date, sectionStatusCd AS status,
+       saleChannelName AS channel, paymentPrice AS payment_price,
+       CAST(coalesce(list_sum(list_transform(orderSectionList, lambda s: coalesce(len(s.orderSectionItemList), 0))), 0)
+            AS INTEGER) AS item_count,
+       batch_id, landed_at
+FROM ({_CURRENT_OMS_SQL})
+"""
+
+ORDER_STATUS_SUMMARY_SQL = f"""
+SELECT CASE status
+  WHEN 'OSS01' THEN '상품준비중' WHEN 'OSS02' THEN '배송대기' WHEN 'OSS03' THEN '배송중' WHEN 'OSS04' THEN '배송완료'
+  WHEN 'OSS05' THEN '구매확정' WHEN 'OSS06' THEN '취소' WHEN 'OSS07' THEN '교환' WHEN 'OSS08' THEN '반품'
+  WHEN 'OSS09' THEN '환불' WHEN 'PARTIAL_SHIPPED' THEN '부분배송' WHEN 'SHIPPED' THEN '배송중'
+  WHEN 'PARTIAL_CANCEL' THEN '부분취소' WHEN 'PARTIAL_EXCHANGE' THEN '부분교환'
+  WHEN 'PARTIAL_CANCEL_RETURN' THEN '부분취소반품' WHEN 'PARTIAL_RETURN' THEN '부분반품' ELSE status END
+  AS status_label,
+  count(*) AS orders, CAST(coalesce(sum(payment_price), 0) AS BIGINT) AS payment_total
+FROM ({SCAN_OMS_ORDERS_SQL}) GROUP BY 1
+"""
+
+DELIVERY_BACKLOG_COUNTS_SQL = f"""
+WITH s AS (
+  SELECT orderNo, unnest(orderSectionList) AS sec FROM ({_CURRENT_OMS_SQL}) WHERE sectionStatusCd = 'OSS02'
+), i AS (SELECT orderNo, unnest(sec.orderSectionItemList) AS item FROM s)
+SELECT count(DISTINCT orderNo) AS waiting_orders, count(*) AS waiting_lines,
+       CAST(coalesce(sum(coalesce(item.qty, 1)), 0) AS BIGINT) AS waiting_qty
+FROM i
+"""

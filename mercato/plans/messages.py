@@ -30,3 +30,28 @@ def answer_product_questions(spark: SparkSession, data_dir: str, k: int = 10) ->
 def intent_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allowed messages and distinct senders per local day and intent."""
     return ops.intent_volume_daily(classify_messages(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for tests.
+_TRIM = (r"regexp_replace({x}, '^[\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+|[\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+$', "
+         r"'', 'g')")
+
+FILTER_ALLOWED_MESSAGES_SQL = f"""
+WITH p AS (
+  SELECT msg_id, received_at, CASE WHEN json_valid(payload) THEN payload END AS j FROM chat_messages
+), m AS (
+  SELECT msg_id, received_at, coalesce(json_extract_string(j, '$.userRequest.user.id'), 'unknown') AS user_id,
+         {_TRIM.format(x="json_extract_string(j, '$.userRequest.utterance')")} AS utterance
+  FROM p
+)
+SELECT * FROM m WHERE user_id IN (SELECT user_id FROM chat_allow_list) AND utterance <> ''
+"""
+
+EXTRACT_YEAR_SEASON_SQL = f"""
+SELECT msg_id, CAST(nullif(regexp_extract(utterance, '(20[0-9]{{2}})', 1), '') AS INTEGER) AS year,
+  CASE WHEN contains(utterance, '봄') THEN 'spring' WHEN contains(utterance, '여름') THEN 'summer'
+       WHEN contains(utterance, '가을') THEN 'fall' WHEN contains(utterance, '겨울') THEN 'winter'
+       WHEN contains(utterance, 'spring') THEN 'spring' WHEN contains(utterance, 'summer') THEN 'summer'
+       WHEN contains(utterance, 'fall') THEN 'fall' WHEN contains(utterance, 'winter') THEN 'winter' END AS season
+FROM ({FILTER_ALLOWED_MESSAGES_SQL})
+"""

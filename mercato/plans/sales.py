@@ -123,3 +123,122 @@ def sales_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_orders_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_orders_by_product(sales_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for tests: exports parsed by layout, cleaned and deduplicated; OMS
+# snapshots applied; rankings over both.
+_TRIM = (r"regexp_replace({x}, '^[\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+|[\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+$', "
+         r"'', 'g')")
+_PLAIN = r"regexp_full_match({x}, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')"
+_CODE = r"coalesce(regexp_extract({x}, '\[([A-Z]{{2,}}[\pL\pN\pM_]*)\]', 1), '')"
+
+
+def _num_sql(x: str, default: int) -> str:
+    return (f"CASE WHEN {_PLAIN.format(x=x)} THEN CAST(trunc(CAST(trim({x}) AS DECIMAL(38,10))) AS BIGINT) "
+            f"ELSE {default} END")
+
+
+_PARSED_EXPORTS_SQL = f"""
+WITH hdr AS (SELECT file_name, max(len(cells)) AS n FROM export_lines WHERE line_no = 0 GROUP BY file_name),
+raw AS (
+  SELECT l.file_name, l.line_no, coalesce(h.n, 0) >= 55 AS legacy, l.cells FROM export_lines l
+  LEFT JOIN hdr h USING (file_name) WHERE l.line_no > 0
+), cells AS (
+  SELECT file_name, line_no,
+    CASE WHEN legacy THEN cells[1] ELSE cells[2] END AS order_no,
+    CASE WHEN legacy THEN cells[14] ELSE cells[3] END AS status,
+    CASE WHEN legacy THEN cells[15] ELSE cells[37] END AS dt,
+    CASE WHEN legacy THEN cells[20] ELSE cells[18] END AS product_raw,
+    CASE WHEN legacy THEN cells[21] ELSE cells[19] END AS option_name,
+    CASE WHEN legacy THEN cells[22] ELSE cells[20] END AS price_raw,
+    CASE WHEN legacy THEN cells[23] ELSE cells[17] END AS qty_raw
+  FROM raw
+), typed AS (
+  SELECT file_name, line_no, order_no, status, option_name,
+    CASE WHEN regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?')
+         THEN CAST(try_strptime(dt, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) AS DATE) END AS order_date,
+    {_TRIM.format(x="product_raw")} AS product,
+    {_num_sql("qty_raw", 1)} AS qty, {_num_sql("price_raw", 0)} AS price
+  FROM cells
+)
+SELECT *, order_date IS NOT NULL AND product IS NOT NULL AND product <> '' AS valid,
+  CASE WHEN order_date IS NOT NULL AND product IS NOT NULL AND product <> ''
+       THEN row_number() OVER (PARTITION BY order_date IS NOT NULL AND product IS NOT NULL AND product <> '',
+                                            order_no, product, option_name ORDER BY file_name, line_no) END AS rn
+FROM typed
+"""
+
+LOAD_PRODUCT_SALES_SQL = f"""
+SELECT file_name, line_no, order_no, order_date, CAST(year(order_date) AS INTEGER) AS year,
+  CAST(month(order_date) AS INTEGER) AS month, strftime(order_date, '%Y-%m') AS yearmonth, product,
+  {_CODE.format(x="product")} AS product_code, option_name, qty, price, status
+FROM ({_PARSED_EXPORTS_SQL}) WHERE valid AND rn = 1
+"""
+
+SALES_LOAD_AUDIT_SQL = f"""
+SELECT count(*) AS rows_merged, count(*) FILTER (WHERE valid) AS rows_valid,
+  count(*) FILTER (WHERE valid AND rn > 1) AS duplicates_removed,
+  count(*) FILTER (WHERE valid AND rn = 1) AS rows_kept,
+  min(order_date) FILTER (WHERE valid AND rn = 1) AS first_date,
+  max(order_date) FILTER (WHERE valid AND rn = 1) AS last_date,
+  count(*) FILTER (WHERE valid AND rn = 1) > 0 AS has_data
+FROM ({_PARSED_EXPORTS_SQL})
+"""
+
+REFRESH_SALES_FROM_OMS_SQL = f"""
+WITH s AS (
+  SELECT batch_id, landed_at, orderNo, orderDate, sectionStatusCd, unnest(orderSectionList) AS sec FROM oms_orders
+), i AS (
+  SELECT batch_id, landed_at, orderNo, orderDate, sectionStatusCd, unnest(sec.orderSectionItemList) AS item FROM s
+), l AS (
+  SELECT batch_id, landed_at, orderNo AS order_no,
+    CASE WHEN regexp_full_match(substr(orderDate, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN try_cast(substr(orderDate, 1, 10) AS DATE) END AS order_date,
+    item.prodName AS product,
+    coalesce(array_to_string(list_transform(item.optionInfo,
+      lambda o: coalesce(o.key, '') || ':' || coalesce(o.value, '')), ', '), '') AS option_name,
+    coalesce(item.qty, 1) AS qty, coalesce(item.itemPrice, 0) AS price, sectionStatusCd AS status
+  FROM i
+), w AS (
+  SELECT *, max(landed_at) OVER (PARTITION BY order_date) AS last_landed FROM l
+), v AS (
+  SELECT *, max(CASE WHEN landed_at = last_landed THEN batch_id END) OVER (PARTITION BY order_date) AS last_batch
+  FROM w
+)
+SELECT order_no, order_date, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+  strftime(order_date, '%Y-%m') AS yearmonth, product, {_CODE.format(x="product")} AS product_code, option_name,
+  qty, price, status
+FROM v
+WHERE status IS NULL OR status = '' OR order_date IS NULL OR (landed_at = last_landed AND batch_id = last_batch)
+"""
+
+_SALES_LINES_SQL = f"""
+SELECT order_no, order_date, year, month, yearmonth, product, product_code, option_name, qty, price, status
+FROM ({LOAD_PRODUCT_SALES_SQL})
+UNION ALL
+SELECT * FROM ({REFRESH_SALES_FROM_OMS_SQL})
+"""
+
+PRODUCT_TOTALS_SQL = f"""
+SELECT product, CAST(sum(qty) AS BIGINT) AS total_qty, count(DISTINCT order_no) AS order_count,
+  CAST(sum(qty * price) AS BIGINT) AS total_revenue, min(order_date) AS first_sale, max(order_date) AS last_sale
+FROM ({_SALES_LINES_SQL}) GROUP BY product
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_qty DESC, product) AS INTEGER) AS rank, *
+FROM ({PRODUCT_TOTALS_SQL}) ORDER BY total_qty DESC, product LIMIT 20
+"""
+
+TOP_PRODUCTS_PER_YEAR_SQL = f"""
+SELECT year, CAST(rank AS INTEGER) AS rank, product, total_qty FROM (
+  SELECT year, product, CAST(sum(qty) AS BIGINT) AS total_qty,
+    row_number() OVER (PARTITION BY year ORDER BY sum(qty) DESC, product) AS rank
+  FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL GROUP BY year, product
+) WHERE rank <= 10
+"""
+
+MONTHLY_QUANTITY_SQL = f"""
+SELECT year, {", ".join(f"CAST(coalesce(sum(qty) FILTER (WHERE month = {m}), 0) AS BIGINT) AS m{m}" for m in range(1, 13))}
+FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL GROUP BY year
+"""
