@@ -12,6 +12,7 @@ from mercato.operators import ads as ops
 from mercato.operators import responses as rops
 from mercato.operators import shop_orders as so
 from mercato.operators.common import top_k_per_group
+from mercato.plans import calendar
 from mercato.plans._common import store_for
 from mercato.sinks import TableStore
 
@@ -65,15 +66,10 @@ def latest_campaigns(spark: SparkSession, data_dir: str, date: dt.date | None =
     return ops.latest_campaigns(campaign_performance(spark, data_dir), date)
 
 
-def _day_after_latest(df: DataFrame) -> dt.date | None:
-    row = df.agg(F.max("date").alias("d")).first()
-    return row["d"] + dt.timedelta(days=1) if row and row["d"] is not None else None
-
-
 def weekly_ad_trend(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    """Account days of the current week so far; the run date defaults to the day after the latest ad day."""
+    """Account days of the current week so far; the run date defaults to the daily run's date."""
     account = account_insights(spark, data_dir)
-    run = run_date if run_date is not None else _day_after_latest(account)
+    run = run_date if run_date is not None else calendar.run_date(spark, data_dir)
     if run is None:
         return account.limit(0).select("date", "spend", "purchases", F.lit(0.0).alias("roas"))
     return ops.weekly_trend(account, run)
@@ -102,10 +98,10 @@ def competitor_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_briefing_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Per day the briefing figures, band, same-day assessment and staleness as of ``as_of``.
 
-    ``as_of`` defaults to the day after the latest stored day (the next morning's run).
+    ``as_of`` defaults to the daily run's date (see ``calendar``).
     """
     s = stats(spark, data_dir)
-    day = as_of if as_of is not None else (_day_after_latest(s) or dt.date(1970, 1, 1))
+    day = as_of if as_of is not None else (calendar.run_date(spark, data_dir) or dt.date(1970, 1, 1))
     return ops.briefing_kpis(s, briefing_analysis(spark, data_dir), day)
 
 

@@ -15,6 +15,7 @@ from mercato.operators import sales as sops
 from mercato.operators import shop_orders as so
 from mercato.operators.common import top_k_per_group
 from mercato.operators.identity import link_identities
+from mercato.plans import calendar
 from mercato.plans._common import export_dir, log, store_for
 from mercato.sinks import TableStore
 
@@ -87,26 +88,14 @@ def search_customers(spark: SparkSession, data_dir: str, tier_kind: str | None =
     return cops.search_customers(summary(spark, data_dir), tier_kind, tier, q)
 
 
-def latest_order_day(current: DataFrame) -> dt.date | None:
-    """The latest local order day among orders with a positive amount (one scalar)."""
-    row = current.where(F.col("payment_amount") > 0).agg(
-        F.max(local_date_from_epoch(F.col("order_time"))).alias("d")
-    ).first()
-    return row["d"] if row else None
-
-
-def default_run_time(current: DataFrame) -> str:
-    """The daily job's run time: 09:00 local on the morning after the latest order day."""
-    day = latest_order_day(current) or dt.date(1970, 1, 1)
-    return f"{day + dt.timedelta(days=1):%Y-%m-%d} 09:00"
-
-
 def export_customers_json(spark: SparkSession, data_dir: str, updated_at: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
-    """Write the customer list as UTF-8 JSON Lines (no key or member code); return the written records."""
-    cur = current_orders(spark, data_dir)
-    stamp = updated_at if updated_at is not None else default_run_time(cur)
-    rows = cops.customer_summary(so.keyed_orders(so.paid_orders(cur))).select(
+    """Write the customer list as UTF-8 JSON Lines (no key or member code); return the written records.
+
+    ``updated_at`` defaults to the daily run's local time (see ``calendar``).
+    """
+    stamp = updated_at if updated_at is not None else calendar.run_time_text(spark, data_dir)
+    rows = summary(spark, data_dir).select(
         "name", "phone", "email", "total_amount", "order_count",
         cops.date_text("first_order").alias("first_order"), cops.date_text("last_order").alias("last_order"),
         "amount_tier", "count_tier", F.lit(stamp).alias("updated_at"),
@@ -183,9 +172,9 @@ def order_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_for_day(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
-    """Orders of one local day (default: the latest order day) with a positive amount."""
+    """Orders of one local day (default: the daily run's report day) with a positive amount."""
     cur = current_orders(spark, data_dir)
-    d = day if day is not None else latest_order_day(cur)
+    d = day if day is not None else calendar.report_day(spark, data_dir)
     if d is None:
         return cur.limit(0).select("order_no", "order_time", "payment_time", "payment_amount")
     start = epoch_of_local_midnight(d)
