@@ -33,17 +33,20 @@ def iso_date_prefix(text: Column) -> Column:
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
-_LOCAL_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 
 
 def local_time_date(text: Column) -> Column:
-    """Date of a real local time 'YYYY-MM-DD HH:MM[:SS]', else null."""
-    day = F.try_to_date(F.regexp_extract(text, _LOCAL_TIME, 1), "yyyy-MM-dd")
-    hh = F.regexp_extract(text, _LOCAL_TIME, 2).try_cast("int")
-    mi = F.regexp_extract(text, _LOCAL_TIME, 3).try_cast("int")
-    ss = F.coalesce(F.nullif(F.regexp_extract(text, _LOCAL_TIME, 5), F.lit("")).try_cast("int"), F.lit(0))
-    ok = text.rlike(_LOCAL_TIME) & (hh < 24) & (mi < 60) & (ss < 60)
-    return F.when(ok, day)
+    """Date of a real local time 'YYYY-MM-DD HH:MM[:SS]', else null.
+
+    One pattern check, then fixed positions: the date must exist and the
+    clock must read below 24:00:60.
+    """
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    hh = F.substring(text, 12, 2).try_cast("int")
+    mi = F.substring(text, 15, 2).try_cast("int")
+    ss = F.when(F.length(text) == 19, F.substring(text, 18, 2).try_cast("int")).otherwise(F.lit(0))
+    return F.when(text.rlike(_LOCAL_TIME) & (hh < 24) & (mi < 60) & (ss < 60), day)
 
 
 # Season names and their months; winter is December, January and February of one

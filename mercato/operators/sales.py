@@ -38,12 +38,15 @@ SALES_COLUMNS = [
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: header cells, width and layout (files without a header line default to current)."""
-    files = lines.groupBy("file_name").agg(
-        F.max(F.when(F.col("line_no") == 0, F.struct(F.size("cells").alias("n"), F.col("cells").alias("cells"))))
-        .alias("h")
+    """One row per file with a header line: header cells, width and layout.
+
+    Only line 0 is read (the filter reaches the Parquet scan); a file without a
+    header line has no row here and is read as the current layout.
+    """
+    headers = lines.where(F.col("line_no") == 0).groupBy("file_name").agg(
+        F.max(F.struct(F.size("cells").alias("n"), F.col("cells").alias("cells"))).alias("h")
     )
-    return files.select(
+    return headers.select(
         "file_name",
         F.col("h.n").cast("int").alias("header_cells"),
         F.col("h.cells").alias("header"),
@@ -106,13 +109,17 @@ def mark_duplicates(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("is_duplicate", valid & (F.row_number().over(w) > 1))
 
 
-def product_sales_from_exports(lines: DataFrame) -> DataFrame:
-    """The cleaned, deduplicated export lines (file_name and line_no kept as the key)."""
-    marked = mark_duplicates(parse_export_lines(lines))
+def kept_lines(marked: DataFrame) -> DataFrame:
+    """Marked lines that the load keeps: valid and first of their key."""
     kept = marked.where(F.col("drop_reason").isNull() & ~F.col("is_duplicate"))
     return kept.select("file_name", "line_no", *SALES_COLUMNS)
 
 
+def product_sales_from_exports(lines: DataFrame) -> DataFrame:
+    """The cleaned, deduplicated export lines (file_name and line_no kept as the key)."""
+    return kept_lines(mark_duplicates(parse_export_lines(lines)))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every data line the load drops, with reason bad_date, no_product or duplicate."""
     marked = mark_duplicates(parse_export_lines(lines))
@@ -123,7 +130,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def load_audit(lines: DataFrame) -> DataFrame:
     """Merged, valid, duplicate and kept line counts, kept date range and whether data exists."""
-    marked = mark_duplicates(parse_export_lines(lines))
+    return audit_of(mark_duplicates(parse_export_lines(lines)))
+
+
+def audit_of(marked: DataFrame) -> DataFrame:
+    """The load audit of already marked lines."""
     kept = F.col("drop_reason").isNull() & ~F.col("is_duplicate")
     agg = marked.agg(
         F.count(F.lit(1)).alias("rows_merged"),
@@ -142,11 +153,12 @@ def load_audit(lines: DataFrame) -> DataFrame:
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: header width, layout, data lines, lines shorter than the header, header labels."""
     headers = file_headers(lines)
-    stats = lines.where(F.col("line_no") > 0).join(headers.select("file_name", "header_cells"), "file_name", "left") \
-        .groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count_if(F.size("cells") < F.col("header_cells")).alias("short_lines"),
-        )
+    files = lines.select("file_name").distinct()
+    data = lines.where(F.col("line_no") > 0).join(headers.select("file_name", "header_cells"), "file_name", "left")
+    stats = data.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(F.size("cells") < F.col("header_cells")).alias("short_lines"),
+    )
     checks = [
         F.when(F.col("layout") == "legacy", F.get(F.col("header"), LEGACY_LAYOUT[k]))
         .otherwise(F.get(F.col("header"), CURRENT_LAYOUT[k])) == F.lit(label)
@@ -155,10 +167,11 @@ def validate_files(lines: DataFrame) -> DataFrame:
     ok = checks[0]
     for c in checks[1:]:
         ok = ok & c
-    return headers.join(stats, "file_name", "left").select(
+    return files.join(headers, "file_name", "left").join(stats, "file_name", "left").select(
         "file_name",
         "header_cells",
-        "layout",
+        F.when(F.col("header_cells") >= LEGACY_MIN_CELLS, F.lit("legacy")).otherwise(F.lit("current"))
+        .alias("layout"),
         F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
         F.coalesce("short_lines", F.lit(0)).cast("bigint").alias("short_lines"),
         F.coalesce(ok, F.lit(False)).alias("header_ok"),
@@ -204,13 +217,13 @@ def apply_snapshots(lines: DataFrame) -> DataFrame:
     A batch deletes stored lines of its dates whose status is non-empty, then
     appends its own lines. So a line survives when its status is null or empty,
     or when no later batch (landed_at, then batch_id) carries its date. The
-    latest batch per date comes from one small aggregation (one row per date),
-    joined back; no sequential replay is needed.
+    latest batch per date comes from the distinct (date, batch) pairs (a hash
+    aggregation that shrinks the lines to a few rows per date), reduced to one
+    row per date and joined back; no sequential replay is needed.
     """
     batch_key = F.struct("landed_at", "batch_id")
-    last = lines.where(F.col("order_date").isNotNull()).groupBy("order_date").agg(
-        F.max(batch_key).alias("_last")
-    )
+    batches = lines.where(F.col("order_date").isNotNull()).select("order_date", "landed_at", "batch_id").distinct()
+    last = batches.groupBy("order_date").agg(F.max(batch_key).alias("_last"))
     joined = lines.join(last, "order_date", "left")
     keep = (
         F.col("status").isNull()

@@ -6,6 +6,7 @@ lines, as stored in product_sales.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +26,14 @@ def load_product_sales(spark: SparkSession, data_dir: str, store: TableStore | N
     """Ingest all export files of both layouts, clean and deduplicate, and rebuild product_sales."""
     st = store_for(spark, data_dir, store)
     lines = sources.read_export_lines(spark, data_dir)
-    rows = ops.product_sales_from_exports(lines)
+    # Parsed and marked once, used for the table and for the audit.
+    marked = ops.mark_duplicates(ops.parse_export_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = ops.kept_lines(marked)
     stored = st.overwrite(PRODUCT_SALES, rows.hint("rebalance", "yearmonth"), ["yearmonth"]).select(*rows.columns)
     log.info("product_sales rebuilt with %d rows", st.row_count(PRODUCT_SALES))
-    audit = ops.load_audit(lines).first()
+    audit = ops.audit_of(marked).first()
     log.info("sales load audit: %s", audit.asDict() if audit else {})
+    marked.unpersist()
     return stored
 
 
