@@ -11,6 +11,15 @@ from mercato.sinks import TableStore
 
 log = logging.getLogger("mercato")
 
+# CSV exports: a header row, UTF-8 without a byte-order mark, values quoted where needed and written with
+# their spaces (Spark trims leading and trailing spaces on write unless told not to).
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def store_for(spark: SparkSession, data_dir: str, store: TableStore | None) -> TableStore:
     """The given store, or the default one for this input folder below the shared folder."""

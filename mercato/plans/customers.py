@@ -16,7 +16,7 @@ from mercato.operators import shop_orders as so
 from mercato.operators.common import top_k_per_group
 from mercato.operators.identity import link_identities
 from mercato.plans import calendar
-from mercato.plans._common import export_dir, log, store_for
+from mercato.plans._common import CSV_OPTIONS, export_dir, log, store_for
 from mercato.sinks import TableStore
 
 CUSTOMER_SUMMARY = "customer_summary"
@@ -118,9 +118,10 @@ def export_customers_csv(spark: SparkSession, data_dir: str, tab: str = SEARCH_T
         F.col("amount_tier" if tab == "amount" else "count_tier").alias("tier"),
     )
     path = export_dir(spark, data_dir, "customers_csv", out_dir)
-    rows.toDF(*CSV_HEADER).write.mode("overwrite").option("header", True) \
-        .option("encoding", "UTF-8").csv(path)
-    return spark.read.schema(rows.schema).option("header", True).csv(path)
+    rows = store_for(spark, data_dir, None).materialize(rows)
+    rows.toDF(*CSV_HEADER).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    # Spark's CSV reader turns a quoted empty field into null, so the written rows are returned as computed.
+    return rows
 
 
 def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato import sources
 from mercato.operators import fulfilment as ops
-from mercato.plans._common import export_dir
+from mercato.plans._common import CSV_OPTIONS, export_dir, store_for
 
 
 def current_oms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,10 @@ def export_delivery_manifest(spark: SparkSession, data_dir: str, date_from: dt.d
     """Write the lines waiting for shipment as one CSV folder with a header; return the written rows."""
     rows = waiting_lines(spark, data_dir, date_from, date_to)
     path = export_dir(spark, data_dir, "delivery_manifest", out_dir)
-    rows.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
-    return spark.read.schema(rows.schema).option("header", True).csv(path)
+    rows = store_for(spark, data_dir, None).materialize(rows)
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    # Spark's CSV reader turns a quoted empty field into null, so the written rows are returned as computed.
+    return rows
 
 
 def delivery_backlog_counts(spark: SparkSession, data_dir: str) -> DataFrame:

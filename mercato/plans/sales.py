@@ -75,7 +75,7 @@ def write_refreshed_lines(st: TableStore, final: DataFrame) -> None:
     no_status = exports.join(dates, "order_date", "left_semi").where(
         F.col("status").isNull() | (F.col("status") == ""))
     content = untouched.unionByName(no_status).unionByName(rows)
-    st.overwrite_partitions(PRODUCT_SALES, st._cut(content).hint("rebalance", "yearmonth"), ["yearmonth"])
+    st.overwrite_partitions(PRODUCT_SALES, st.materialize(content).hint("rebalance", "yearmonth"), ["yearmonth"])
 
 
 def refresh_sales_from_oms(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def refresh_sales_from_oms(spark: SparkSession, data_dir: str, store: TableStore
     lines changes nothing.
     """
     st = store_for(spark, data_dir, store)
-    final = st._cut(ops.product_sales_from_oms(sources.read_oms_orders(spark, data_dir)))
+    final = st.materialize(ops.product_sales_from_oms(sources.read_oms_orders(spark, data_dir)))
     if final.limit(1).count() > 0:
         write_refreshed_lines(st, final)
     return final

@@ -61,7 +61,8 @@ class TableStore:
         self._write(df, name, partition_by, dynamic=True)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
-    def _cut(self, df: DataFrame) -> DataFrame:
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to the shared checkpoint folder and return it read from there (lineage cut)."""
         shared_dir(self.spark)
         return df.checkpoint(eager=True)
 
@@ -86,7 +87,7 @@ class TableStore:
             old = self.read(name, schema)
             new = df
         merged = old.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
-        stored = self.overwrite(name, self._cut(merged))
+        stored = self.overwrite(name, self.materialize(merged))
         return stored.join(df.select(*keys), list(keys), "left_semi")
 
     def replace_keys(self, name: str, df: DataFrame, key: str, values: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ class TableStore:
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         old = self.read(name, schema)
         merged = old.join(values.select(key).distinct(), key, "left_anti").unionByName(df)
-        stored = self.overwrite(name, self._cut(merged))
+        stored = self.overwrite(name, self.materialize(merged))
         return stored.join(values.select(key).distinct(), key, "left_semi")
 
     def row_count(self, name: str) -> int:

@@ -53,9 +53,9 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
         old = st.read(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA).join(incoming.select("order_no"), "order_no",
                                                                     "left_semi")
         winners = latest_per_key(old.unionByName(incoming), ["order_no"], newest)
-        winners = st._cut(winners)
+        winners = st.materialize(winners)
         touched = old.select("date").unionByName(winners.select("date")).where(F.col("date").isNotNull()).distinct()
-        touched = st._cut(touched)
+        touched = st.materialize(touched)
         st.upsert(CURRENT_ORDERS, winners, ["order_no"])
         counted = st.read(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA).where(F.col("date").isNotNull()) \
             .join(touched, "date", "left_semi")
@@ -108,7 +108,7 @@ def stream_campaign_refresh(spark: SparkSession, data_dir: str, root: str | None
     def apply(batch: DataFrame, epoch_id: int) -> None:
         incoming = latest_per_key(batch, keys, newest)
         old = st.read(LATEST_INSIGHTS, AD_CAMPAIGN_INSIGHTS).join(incoming.select(*keys), keys, "left_semi")
-        winners = st._cut(latest_per_key(old.unionByName(incoming), keys, newest))
+        winners = st.materialize(latest_per_key(old.unionByName(incoming), keys, newest))
         st.upsert(LATEST_INSIGHTS, winners, keys)
         dates = winners.select(F.try_to_date("date_start", "yyyy-MM-dd").alias("date")).distinct()
         rows = st.read(LATEST_INSIGHTS, AD_CAMPAIGN_INSIGHTS).join(
@@ -152,17 +152,17 @@ def stream_sales_refresh(spark: SparkSession, data_dir: str, root: str | None =
     def apply(batch: DataFrame, epoch_id: int) -> None:
         lines = sops.oms_sales_lines(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint")) \
             .withColumn("slot", slot)
-        lines = st._cut(lines)
+        lines = st.materialize(lines)
         slots = lines.select("slot").distinct()
         old = st.read(OMS_LINES, OMS_LINES_SCHEMA).join(slots, "slot", "left_semi") \
             .where(F.col("epoch") != epoch_id)
-        survivors = st._cut(sops.apply_snapshots(old.unionByName(lines)))
+        survivors = st.materialize(sops.apply_snapshots(old.unionByName(lines)))
         st.replace_keys(OMS_LINES, survivors, "slot", slots)
         months = survivors.select("yearmonth").distinct()
         final = st.read(OMS_LINES, OMS_LINES_SCHEMA).alias("l").join(
             months.alias("m"), F.col("l.yearmonth").eqNullSafe(F.col("m.yearmonth")), "left_semi"
         ).select(*sops.SALES_COLUMNS)
-        write_refreshed_lines(st, st._cut(final))
+        write_refreshed_lines(st, st.materialize(final))
 
     q = (
         read_stream_landed(spark, data_dir, "oms_orders").writeStream.foreachBatch(apply)
