@@ -18,11 +18,13 @@ def competitor_products(listings: DataFrame) -> DataFrame:
     codes = F.create_map(*[F.lit(x) for code, ptype, _ in LISTS for x in (code, ptype)])
     sizes = F.create_map(*[F.lit(x) for code, _, k in LISTS for x in (code, k)])
     rows = listings.where(F.col("sort_code").isin(*[c for c, _, _ in LISTS]))
-    w = Window.partitionBy("snapshot_date", "sort_code")
-    latest = rows.withColumn("_last", F.max("fetched_at").over(w)).where(F.col("fetched_at") == F.col("_last"))
-    ranked = latest.withColumn(
-        "rank", F.row_number().over(w.orderBy("position", "listing_id"))
-    ).where(F.col("rank") <= F.element_at(sizes, F.col("sort_code")))
+    # The latest fetch per date and list: a partially aggregated max joined back on (date, list, fetch time).
+    last = rows.groupBy("snapshot_date", "sort_code").agg(F.max("fetched_at").alias("fetched_at"))
+    latest = rows.join(last, ["snapshot_date", "sort_code", "fetched_at"], "left_semi")
+    w = Window.partitionBy("snapshot_date", "sort_code").orderBy("position", "listing_id")
+    deepest = max(k for _, _, k in LISTS)
+    ranked = latest.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= deepest).where(
+        F.col("rank") <= F.element_at(sizes, F.col("sort_code")))
     price = (
         F.when(F.col("normalPrice") > 0, F.col("normalPrice"))
         .when(F.col("price") > 0, F.col("price"))

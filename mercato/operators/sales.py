@@ -96,57 +96,77 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 DEDUP_KEY = ["order_no", "product", "option_name"]
 
 
-def mark_duplicates(parsed: DataFrame) -> DataFrame:
-    """Flag valid lines that repeat an earlier valid line's key (file_name, then line_no); nulls compare equal.
+def _valid(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("drop_reason").isNull())
 
-    One shuffle on the key; invalid lines ride along in their own partitions of
-    the window and are never flagged.
-    """
-    from pyspark.sql import Window
 
-    valid = F.col("drop_reason").isNull()
-    w = Window.partitionBy(valid, *DEDUP_KEY).orderBy("file_name", "line_no")
-    return parsed.withColumn("is_duplicate", valid & (F.row_number().over(w) > 1))
+def first_of_key(parsed: DataFrame) -> DataFrame:
+    """Per dedup key (nulls equal), the valid line that comes first by file_name, then line_no.
+
+    A grouped ``min_by`` with map-side partial aggregation: a key repeated in a
+    third of all lines is reduced on every map task before the shuffle.
+    """
+    cols = ["file_name", "line_no", *SALES_COLUMNS]
+    first = _valid(parsed).groupBy(*DEDUP_KEY).agg(
+        F.min_by(F.struct(*cols), F.struct("file_name", "line_no")).alias("line")
+    )
+    return first.select("line.*")
 
 
-def kept_lines(marked: DataFrame) -> DataFrame:
-    """Marked lines that the load keeps: valid and first of their key."""
-    kept = marked.where(F.col("drop_reason").isNull() & ~F.col("is_duplicate"))
-    return kept.select("file_name", "line_no", *SALES_COLUMNS)
+def kept_lines(parsed: DataFrame) -> DataFrame:
+    """Lines that the load keeps: valid and first of their key."""
+    return first_of_key(parsed).select("file_name", "line_no", *SALES_COLUMNS)
 
 
 def product_sales_from_exports(lines: DataFrame) -> DataFrame:
     """The cleaned, deduplicated export lines (file_name and line_no kept as the key)."""
-    return kept_lines(mark_duplicates(parse_export_lines(lines)))
+    return kept_lines(parse_export_lines(lines))
+
+
+def duplicate_lines(parsed: DataFrame) -> DataFrame:
+    """Valid lines that repeat the key of an earlier line (file_name, line_no).
+
+    Joined back to the first line of their key with null-safe key equality;
+    adaptive execution splits a key that holds very many copies.
+    """
+    first = first_of_key(parsed).select(*[F.col(k).alias(f"_f_{k}") for k in DEDUP_KEY],
+                                        F.struct("file_name", "line_no").alias("_first"))
+    cond = None
+    for k in DEDUP_KEY:
+        c = F.col(k).eqNullSafe(F.col(f"_f_{k}"))
+        cond = c if cond is None else cond & c
+    joined = _valid(parsed).join(first, cond)
+    return joined.where(F.struct("file_name", "line_no") != F.col("_first")).select("file_name", "line_no")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every data line the load drops, with reason bad_date, no_product or duplicate."""
-    marked = mark_duplicates(parse_export_lines(lines))
-    return marked.where(F.col("drop_reason").isNotNull() | F.col("is_duplicate")).select(
-        "file_name", "line_no", F.coalesce("drop_reason", F.lit("duplicate")).alias("reason")
-    )
+    parsed = parse_export_lines(lines)
+    invalid = parsed.where(F.col("drop_reason").isNotNull()).select(
+        "file_name", "line_no", F.col("drop_reason").alias("reason"))
+    return invalid.unionByName(duplicate_lines(parsed).withColumn("reason", F.lit("duplicate")))
 
 
 def load_audit(lines: DataFrame) -> DataFrame:
     """Merged, valid, duplicate and kept line counts, kept date range and whether data exists."""
-    return audit_of(mark_duplicates(parse_export_lines(lines)))
+    return audit_of(parse_export_lines(lines))
 
 
-def audit_of(marked: DataFrame) -> DataFrame:
-    """The load audit of already marked lines."""
-    kept = F.col("drop_reason").isNull() & ~F.col("is_duplicate")
-    agg = marked.agg(
+def audit_of(parsed: DataFrame) -> DataFrame:
+    """The load audit of parsed lines: one pass for the counts, one grouped pass for the kept lines."""
+    counts = parsed.agg(
         F.count(F.lit(1)).alias("rows_merged"),
         F.count_if(F.col("drop_reason").isNull()).alias("rows_valid"),
-        F.count_if(F.col("is_duplicate")).alias("duplicates_removed"),
-        F.min(F.when(kept, F.col("order_date"))).alias("first_date"),
-        F.max(F.when(kept, F.col("order_date"))).alias("last_date"),
     )
-    rows_kept = (F.col("rows_valid") - F.col("duplicates_removed")).cast("bigint")
-    return agg.select(
-        "rows_merged", "rows_valid", "duplicates_removed", rows_kept.alias("rows_kept"),
-        "first_date", "last_date", (rows_kept > 0).alias("has_data"),
+    kept = first_of_key(parsed).agg(
+        F.count(F.lit(1)).alias("rows_kept"), F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+    )
+    # Two single-row aggregates side by side.
+    both = counts.withColumn("_one", F.lit(1)).join(kept.withColumn("_one", F.lit(1)), "_one")
+    return both.select(
+        "rows_merged", "rows_valid", (F.col("rows_valid") - F.col("rows_kept")).cast("bigint").alias("duplicates_removed"),
+        "rows_kept", "first_date", "last_date", (F.col("rows_kept") > 0).alias("has_data"),
     )
 
 

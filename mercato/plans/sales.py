@@ -26,14 +26,14 @@ def load_product_sales(spark: SparkSession, data_dir: str, store: TableStore | N
     """Ingest all export files of both layouts, clean and deduplicate, and rebuild product_sales."""
     st = store_for(spark, data_dir, store)
     lines = sources.read_export_lines(spark, data_dir)
-    # Parsed and marked once, used for the table and for the audit.
-    marked = ops.mark_duplicates(ops.parse_export_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = ops.kept_lines(marked)
+    # Parsed once, used for the table and for the audit.
+    parsed = ops.parse_export_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = ops.kept_lines(parsed)
     stored = st.overwrite(PRODUCT_SALES, rows.hint("rebalance", "yearmonth"), ["yearmonth"]).select(*rows.columns)
     log.info("product_sales rebuilt with %d rows", st.row_count(PRODUCT_SALES))
-    audit = ops.audit_of(marked).first()
+    audit = ops.audit_of(parsed).first()
     log.info("sales load audit: %s", audit.asDict() if audit else {})
-    marked.unpersist()
+    parsed.unpersist()
     return stored
 
 
