@@ -153,20 +153,24 @@ def load_audit(lines: DataFrame) -> DataFrame:
 
 
 def audit_of(parsed: DataFrame) -> DataFrame:
-    """The load audit of parsed lines: one pass for the counts, one grouped pass for the kept lines."""
-    counts = parsed.agg(
-        F.count(F.lit(1)).alias("rows_merged"),
-        F.count_if(F.col("drop_reason").isNull()).alias("rows_valid"),
-    )
-    kept = first_of_key(parsed).agg(
-        F.count(F.lit(1)).alias("rows_kept"), F.min("order_date").alias("first_date"),
+    """The load audit of parsed lines, as one aggregation over all lines and the kept lines."""
+    lines = parsed.select(F.lit(1).alias("_line"), F.col("drop_reason").isNull().alias("_valid"),
+                          F.lit(0).alias("_kept"), F.lit(None).cast("date").alias("order_date"))
+    kept = first_of_key(parsed).select(F.lit(0).alias("_line"), F.lit(False).alias("_valid"),
+                                       F.lit(1).alias("_kept"), "order_date")
+    agg = lines.unionByName(kept).agg(
+        F.sum("_line").cast("bigint").alias("rows_merged"),
+        F.count_if(F.col("_valid")).alias("rows_valid"),
+        F.sum("_kept").cast("bigint").alias("rows_kept"),
+        F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
     )
-    # Two single-row aggregates side by side.
-    both = counts.withColumn("_one", F.lit(1)).join(kept.withColumn("_one", F.lit(1)), "_one")
-    return both.select(
-        "rows_merged", "rows_valid", (F.col("rows_valid") - F.col("rows_kept")).cast("bigint").alias("duplicates_removed"),
-        "rows_kept", "first_date", "last_date", (F.col("rows_kept") > 0).alias("has_data"),
+    return agg.select(
+        F.coalesce("rows_merged", F.lit(0)).cast("bigint").alias("rows_merged"),
+        "rows_valid",
+        (F.col("rows_valid") - F.coalesce("rows_kept", F.lit(0))).cast("bigint").alias("duplicates_removed"),
+        F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept"),
+        "first_date", "last_date", (F.coalesce("rows_kept", F.lit(0)) > 0).alias("has_data"),
     )
 
 
