@@ -103,14 +103,11 @@ def _valid(parsed: DataFrame) -> DataFrame:
 def first_of_key(parsed: DataFrame) -> DataFrame:
     """Per dedup key (nulls equal), the valid line that comes first by file_name, then line_no.
 
-    A grouped ``min_by`` with map-side partial aggregation: a key repeated in a
-    third of all lines is reduced on every map task before the shuffle.
+    ``row_number() = 1`` lets Spark insert a partial WindowGroupLimit before the
+    shuffle, so every map task sends at most one line per key: a key repeated in
+    a third of all lines is reduced before it reaches a single task.
     """
-    cols = ["file_name", "line_no", *SALES_COLUMNS]
-    first = _valid(parsed).groupBy(*DEDUP_KEY).agg(
-        F.min_by(F.struct(*cols), F.struct("file_name", "line_no")).alias("line")
-    )
-    return first.select("line.*")
+    return latest_per_key(_valid(parsed), DEDUP_KEY, [F.col("file_name").asc(), F.col("line_no").asc()])
 
 
 def kept_lines(parsed: DataFrame) -> DataFrame:

@@ -206,3 +206,55 @@ SELECT date, CAST(rank AS INTEGER) AS rank, campaign_id, campaign_name, spend, r
   FROM ({REFRESH_CAMPAIGNS_SQL})
 ) WHERE rank <= 3
 """
+
+_SHOP_DAYS_SQL = """
+WITH e AS (
+  SELECT page_id, fetched_at, unnest(data.list) AS o, unnest(range(len(data.list))) AS position
+  FROM order_pages WHERE code = 200
+), cur AS (
+  SELECT o.order_time AS t, o.payment.payment_amount AS a FROM e WHERE o.order_no IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY o.order_no ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1
+)
+SELECT DATE '1970-01-01' + CAST(floor((t + 32400) / 86400) AS INTEGER) AS date, count(*) AS n,
+  CAST(sum(a) AS BIGINT) AS revenue, round_even(sum(a) / count(*), 0) AS aov
+FROM cur WHERE a > 0 AND t > 0 GROUP BY 1
+"""
+
+REFRESH_DAILY_STATS_SQL = f"""
+WITH ad AS (SELECT * FROM ({SCAN_AD_INSIGHTS_SQL}) WHERE level = 'account'),
+shop AS ({_SHOP_DAYS_SQL}),
+j AS (
+  SELECT coalesce(ad.date, shop.date) AS date, coalesce(ad.spend, 0.0) AS spend,
+    coalesce(ad.purchase_value, 0.0) AS pv, coalesce(ad.purchases, 0.0) AS purchases,
+    coalesce(ad.clicks, 0) AS clicks, coalesce(ad.impressions, 0) AS impressions, coalesce(ad.ctr, 0.0) AS ctr,
+    coalesce(ad.add_to_cart, 0.0) AS add_to_cart, coalesce(shop.n, 0) AS n, coalesce(shop.revenue, 0) AS revenue,
+    coalesce(shop.aov, 0.0) AS aov
+  FROM ad FULL OUTER JOIN shop ON ad.date = shop.date
+)
+SELECT date, spend, CASE WHEN spend > 0 THEN round_even(pv / spend, 2) ELSE 0.0 END AS ad_roas,
+  purchases AS ad_purchases, CASE WHEN purchases > 0 THEN round_even(spend / purchases, 0) ELSE 0.0 END AS ad_cpa,
+  clicks, impressions, ctr, add_to_cart, n AS shop_order_count, revenue AS shop_revenue, aov AS shop_aov,
+  CASE WHEN spend > 0 THEN round_even(revenue / spend, 2) ELSE 0.0 END AS shop_roas
+FROM j WHERE date IS NOT NULL
+"""
+
+ATTRIBUTION_GAP_SQL = f"""
+SELECT date, shop_order_count, ad_purchases, shop_order_count - CAST(trunc(ad_purchases) AS BIGINT) AS gap,
+  CASE WHEN shop_order_count - CAST(trunc(ad_purchases) AS BIGINT) > 0 THEN 'more'
+       WHEN shop_order_count - CAST(trunc(ad_purchases) AS BIGINT) < 0 THEN 'fewer' ELSE 'equal' END AS label
+FROM ({REFRESH_DAILY_STATS_SQL}) WHERE shop_order_count > 0
+"""
+
+MONTHLY_AD_VS_ORDERS_SQL = f"""
+SELECT strftime(date, '%Y-%m') AS yearmonth, sum(spend) AS spend, sum(ad_purchases) AS ad_purchases,
+  CAST(sum(shop_order_count) AS BIGINT) AS shop_order_count, CAST(sum(shop_revenue) AS BIGINT) AS shop_revenue,
+  CASE WHEN sum(spend) > 0 THEN round_even(sum(shop_revenue) / sum(spend), 2) ELSE 0.0 END AS real_roas
+FROM ({REFRESH_DAILY_STATS_SQL}) GROUP BY 1
+"""
+
+CAMPAIGN_ROAS_BAND_DAYS_SQL = f"""
+SELECT campaign_id, arg_max(campaign_name, date) AS campaign_name, count(*) AS days,
+  count(*) FILTER (WHERE roas >= 3) AS days_good, count(*) FILTER (WHERE roas >= 1.5 AND roas < 3) AS days_caution,
+  count(*) FILTER (WHERE roas < 1.5) AS days_danger, sum(spend) AS spend
+FROM ({REFRESH_CAMPAIGNS_SQL}) GROUP BY campaign_id
+"""

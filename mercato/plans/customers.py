@@ -284,3 +284,23 @@ SELECT date, order_count, revenue, round_even(revenue / order_count, 0) AS aov F
   FROM ({SCAN_SHOP_ORDERS_SQL}) WHERE payment_amount > 0 AND order_time > 0 GROUP BY 1
 )
 """
+
+ORDER_PAGE_AUDIT_SQL = """
+WITH ok AS (
+  SELECT * FROM order_pages WHERE code = 200
+  QUALIFY row_number() OVER (PARTITION BY run_id, page_no ORDER BY fetched_at DESC, page_id DESC) = 1
+), latest AS (
+  SELECT run_id, CAST(sum(coalesce(len(data.list), 0)) AS BIGINT) AS entries FROM ok GROUP BY run_id
+), runs AS (
+  SELECT run_id,
+    count(DISTINCT page_no) FILTER (WHERE code = 200) AS pages_ok,
+    count(*) FILTER (WHERE code <> 200) AS failed_attempts,
+    max(data.pagenation.total_page) FILTER (WHERE code = 200) AS total_page,
+    max(data.pagenation.data_count) FILTER (WHERE code = 200) AS data_count,
+    min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+  FROM order_pages GROUP BY run_id
+)
+SELECT r.run_id, pages_ok, failed_attempts, total_page, data_count, coalesce(l.entries, 0) AS entries,
+  coalesce(pages_ok = total_page AND coalesce(l.entries, 0) = data_count, false) AS complete, first_fetch, last_fetch
+FROM runs r LEFT JOIN latest l USING (run_id)
+"""

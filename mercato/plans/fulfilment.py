@@ -112,3 +112,23 @@ SELECT count(DISTINCT orderNo) AS waiting_orders, count(*) AS waiting_lines,
        CAST(coalesce(sum(coalesce(item.qty, 1)), 0) AS BIGINT) AS waiting_qty
 FROM i
 """
+
+_ITEMS_SQL = f"""
+WITH s AS (
+  SELECT *, unnest(orderSectionList) AS sec FROM ({_CURRENT_OMS_SQL})
+)
+SELECT *, unnest(sec.orderSectionItemList) AS item FROM s
+"""
+
+CHANNEL_DAILY_SALES_SQL = f"""
+SELECT {_ISO_DATE.format(x="orderDate")} AS order_date, saleChannelName AS channel,
+  count(DISTINCT orderNo) AS orders, CAST(sum(coalesce(item.qty, 1)) AS BIGINT) AS qty,
+  CAST(sum(coalesce(item.qty, 1) * coalesce(item.itemPrice, 0)) AS BIGINT) AS revenue
+FROM ({_ITEMS_SQL}) GROUP BY 1, 2
+"""
+
+BACKLOG_BY_CHANNEL_SQL = f"""
+SELECT saleChannelName AS channel, count(DISTINCT orderNo) AS waiting_orders, count(*) AS waiting_lines,
+  CAST(sum(coalesce(item.qty, 1)) AS BIGINT) AS waiting_qty, min({_ISO_DATE.format(x="orderDate")}) AS oldest_order_date
+FROM ({_ITEMS_SQL}) WHERE sectionStatusCd = 'OSS02' GROUP BY 1
+"""

@@ -246,3 +246,24 @@ MONTHLY_QUANTITY_SQL = f"""
 SELECT year, {", ".join(f"CAST(coalesce(sum(qty) FILTER (WHERE month = {m}), 0) AS BIGINT) AS m{m}" for m in range(1, 13))}
 FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL GROUP BY year
 """
+
+VALIDATE_EXPORT_FILES_SQL = """
+WITH hdr AS (
+  SELECT file_name, arg_max(cells, len(cells)) AS header, max(len(cells)) AS n
+  FROM export_lines WHERE line_no = 0 GROUP BY file_name
+), files AS (SELECT DISTINCT file_name FROM export_lines),
+stats AS (
+  SELECT l.file_name, count(*) AS data_lines, count(*) FILTER (WHERE len(l.cells) < h.n) AS short_lines
+  FROM export_lines l LEFT JOIN hdr h USING (file_name) WHERE l.line_no > 0 GROUP BY l.file_name
+)
+SELECT f.file_name, CAST(h.n AS INTEGER) AS header_cells,
+  CASE WHEN h.n >= 55 THEN 'legacy' ELSE 'current' END AS layout,
+  coalesce(s.data_lines, 0) AS data_lines, coalesce(s.short_lines, 0) AS short_lines,
+  coalesce(CASE WHEN h.n >= 55 THEN
+      h.header[1] = '주문번호' AND h.header[14] = '주문상태' AND h.header[15] = '주문일' AND h.header[20] = '상품명'
+      AND h.header[21] = '옵션명' AND h.header[22] = '판매가' AND h.header[23] = '수량'
+    ELSE
+      h.header[2] = '주문번호' AND h.header[3] = '주문상태' AND h.header[37] = '주문일' AND h.header[18] = '상품명'
+      AND h.header[19] = '옵션명' AND h.header[20] = '판매가' AND h.header[17] = '수량' END, false) AS header_ok
+FROM files f LEFT JOIN hdr h USING (file_name) LEFT JOIN stats s USING (file_name)
+"""

@@ -35,6 +35,14 @@ CASES = {
     "refresh_competitor_products": (competitors.products, competitors.REFRESH_COMPETITOR_PRODUCTS_SQL),
     "competitor_best_seller_debuts": (competitors.competitor_best_seller_debuts,
                                       competitors.COMPETITOR_BEST_SELLER_DEBUTS_SQL),
+    "order_page_audit": (customers.order_page_audit, customers.ORDER_PAGE_AUDIT_SQL),
+    "validate_export_files": (sales.validate_export_files, sales.VALIDATE_EXPORT_FILES_SQL),
+    "channel_daily_sales": (fulfilment.channel_daily_sales, fulfilment.CHANNEL_DAILY_SALES_SQL),
+    "backlog_by_channel": (fulfilment.backlog_by_channel, fulfilment.BACKLOG_BY_CHANNEL_SQL),
+    "refresh_daily_stats": (ads.stats, ads.REFRESH_DAILY_STATS_SQL),
+    "attribution_gap": (ads.attribution_gap, ads.ATTRIBUTION_GAP_SQL),
+    "monthly_ad_vs_orders": (ads.monthly_ad_vs_orders, ads.MONTHLY_AD_VS_ORDERS_SQL),
+    "campaign_roas_band_days": (ads.campaign_roas_band_days, ads.CAMPAIGN_ROAS_BAND_DAYS_SQL),
     "filter_allowed_messages": (messages.filter_allowed_messages, messages.FILTER_ALLOWED_MESSAGES_SQL),
     "extract_year_season": (messages.extract_year_season, messages.EXTRACT_YEAR_SEASON_SQL),
 }
