@@ -258,3 +258,24 @@ SELECT campaign_id, arg_max(campaign_name, date) AS campaign_name, count(*) AS d
   count(*) FILTER (WHERE roas < 1.5) AS days_danger, sum(spend) AS spend
 FROM ({REFRESH_CAMPAIGNS_SQL}) GROUP BY campaign_id
 """
+
+LATEST_DAILY_STATS_SQL = f"SELECT * FROM ({REFRESH_DAILY_STATS_SQL}) ORDER BY date DESC LIMIT 7"
+
+RECENT_PERIOD_SUMMARY_SQL = f"""
+SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS days,
+  coalesce(list(date ORDER BY date) FILTER (WHERE shop_revenue > 0), []) AS revenue_days,
+  CAST(sum(shop_revenue) AS BIGINT) AS revenue, sum(spend) AS spend
+FROM ({LATEST_DAILY_STATS_SQL})
+"""
+
+LATEST_CAMPAIGNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, campaign_id) AS INTEGER) AS rank, *
+FROM ({REFRESH_CAMPAIGNS_SQL}) WHERE date = (SELECT max(date) FROM ({REFRESH_CAMPAIGNS_SQL}))
+"""
+
+# The week of a run on Friday 2027-01-01: Monday 2026-12-28 to the report day 2026-12-31.
+WEEKLY_AD_TREND_SQL = f"""
+SELECT date, spend, purchases, CASE WHEN spend > 0 THEN round_even(purchase_value / spend, 2) ELSE 0.0 END AS roas
+FROM ({SCAN_AD_INSIGHTS_SQL})
+WHERE level = 'account' AND date BETWEEN DATE '2026-12-28' AND DATE '2026-12-31'
+"""

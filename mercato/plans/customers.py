@@ -304,3 +304,38 @@ SELECT r.run_id, pages_ok, failed_attempts, total_page, data_count, coalesce(l.e
   coalesce(pages_ok = total_page AND coalesce(l.entries, 0) = data_count, false) AS complete, first_fetch, last_fetch
 FROM runs r LEFT JOIN latest l USING (run_id)
 """
+
+CUSTOMER_TIER_DISTRIBUTION_SQL = f"""
+WITH s AS ({BUILD_CUSTOMER_SUMMARY_SQL}),
+tiers(tier_kind, tier_order, tier) AS (VALUES
+  ('amount', 1, '10만원미만'), ('amount', 2, '10-20만원'), ('amount', 3, '20-30만원'), ('amount', 4, '30-40만원'),
+  ('amount', 5, '40만원이상'), ('count', 1, '1회'), ('count', 2, '2회'), ('count', 3, '3회'), ('count', 4, '4-5회'),
+  ('count', 5, '6회이상')),
+c AS (
+  SELECT 'amount' AS tier_kind, amount_tier AS tier, count(*) AS n FROM s GROUP BY 2
+  UNION ALL SELECT 'count', count_tier, count(*) FROM s GROUP BY 2
+)
+SELECT t.tier_kind, CAST(t.tier_order AS INTEGER) AS tier_order, t.tier, coalesce(c.n, 0) AS customers,
+  CASE WHEN (SELECT count(*) FROM s) > 0 THEN 100.0 * coalesce(c.n, 0) / (SELECT count(*) FROM s) ELSE 0.0 END AS pct
+FROM tiers t LEFT JOIN c ON t.tier_kind = c.tier_kind AND t.tier = c.tier
+"""
+
+RANK_CUSTOMERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY total_amount DESC, cust_key) AS rank, cust_key, name, total_amount, order_count,
+  amount_tier, count_tier
+FROM ({BUILD_CUSTOMER_SUMMARY_SQL})
+"""
+
+SEARCH_CUSTOMERS_SQL = f"""
+SELECT cust_key, name, phone, email, total_amount, order_count, first_order, last_order, amount_tier, count_tier
+FROM ({BUILD_CUSTOMER_SUMMARY_SQL})
+WHERE amount_tier = '40만원이상'
+  AND (contains(lower(name), 'example') OR contains(phone, 'example') OR contains(lower(email), 'example'))
+"""
+
+CUSTOMER_ORDER_HISTORY_SQL = f"""
+SELECT cust_key,
+  list({{'order_no': order_no, 'order_date': order_date, 'amount': payment_amount}}
+       ORDER BY order_time DESC, order_no DESC) AS orders
+FROM ({_KEYED_SQL}) GROUP BY cust_key
+"""

@@ -132,3 +132,15 @@ SELECT saleChannelName AS channel, count(DISTINCT orderNo) AS waiting_orders, co
   CAST(sum(coalesce(item.qty, 1)) AS BIGINT) AS waiting_qty, min({_ISO_DATE.format(x="orderDate")}) AS oldest_order_date
 FROM ({_ITEMS_SQL}) WHERE sectionStatusCd = 'OSS02' GROUP BY 1
 """
+
+DELIVERY_BACKLOG_BY_PRODUCT_SQL = f"""
+WITH w AS (
+  SELECT coalesce(nullif(substr(regexp_replace(split_part(item.prodName, '[', 1),
+           '^[\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+$', '', 'g'), 1, 20), ''),
+         '기타') AS short_name, coalesce(item.qty, 1) AS qty
+  FROM ({_ITEMS_SQL}) WHERE sectionStatusCd = 'OSS02'
+)
+SELECT CAST(row_number() OVER (ORDER BY sum(qty) DESC, short_name) AS INTEGER) AS rank, short_name,
+  CAST(sum(qty) AS BIGINT) AS qty
+FROM w GROUP BY short_name ORDER BY sum(qty) DESC, short_name LIMIT 5
+"""

@@ -267,3 +267,26 @@ SELECT f.file_name, CAST(h.n AS INTEGER) AS header_cells,
       AND h.header[19] = '옵션명' AND h.header[20] = '판매가' AND h.header[17] = '수량' END, false) AS header_ok
 FROM files f LEFT JOIN hdr h USING (file_name) LEFT JOIN stats s USING (file_name)
 """
+
+YEARLY_ORDER_COUNTS_SQL = f"""
+SELECT year, count(DISTINCT order_no) AS orders FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL GROUP BY year
+"""
+
+SALES_YEARS_SQL = f"SELECT DISTINCT year FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL"
+
+PRODUCT_MONTHLY_TREND_SQL = f"""
+SELECT yearmonth, CAST(sum(qty) AS BIGINT) AS qty, count(DISTINCT order_no) AS orders
+FROM ({_SALES_LINES_SQL}) GROUP BY yearmonth
+"""
+
+SEASON_TOP_PRODUCTS_SQL = f"""
+SELECT year, season, CAST(rank AS INTEGER) AS rank, product, total_qty, order_count FROM (
+  SELECT year, season, product, CAST(sum(qty) AS BIGINT) AS total_qty, count(DISTINCT order_no) AS order_count,
+    row_number() OVER (PARTITION BY year, season ORDER BY sum(qty) DESC, product) AS rank
+  FROM (
+    SELECT *, CASE WHEN month IN (3, 4, 5) THEN 'spring' WHEN month IN (6, 7, 8) THEN 'summer'
+                   WHEN month IN (9, 10, 11) THEN 'fall' ELSE 'winter' END AS season
+    FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL AND month IS NOT NULL
+  ) GROUP BY year, season, product
+) WHERE rank <= 10
+"""

@@ -43,12 +43,31 @@ CASES = {
     "attribution_gap": (ads.attribution_gap, ads.ATTRIBUTION_GAP_SQL),
     "monthly_ad_vs_orders": (ads.monthly_ad_vs_orders, ads.MONTHLY_AD_VS_ORDERS_SQL),
     "campaign_roas_band_days": (ads.campaign_roas_band_days, ads.CAMPAIGN_ROAS_BAND_DAYS_SQL),
+    "yearly_order_counts": (sales.yearly_order_counts, sales.YEARLY_ORDER_COUNTS_SQL),
+    "sales_years": (sales.sales_years, sales.SALES_YEARS_SQL),
+    "product_monthly_trend": (sales.product_monthly_trend, sales.PRODUCT_MONTHLY_TREND_SQL),
+    "season_top_products": (sales.season_top_products, sales.SEASON_TOP_PRODUCTS_SQL),
+    "customer_tier_distribution": (customers.customer_tier_distribution, customers.CUSTOMER_TIER_DISTRIBUTION_SQL),
+    "rank_customers": (customers.rank_customers, customers.RANK_CUSTOMERS_SQL),
+    "search_customers": (customers.search_customers, customers.SEARCH_CUSTOMERS_SQL),
+    "customer_order_history": (customers.customer_order_history, customers.CUSTOMER_ORDER_HISTORY_SQL),
+    "delivery_backlog_by_product": (fulfilment.delivery_backlog_by_product, fulfilment.DELIVERY_BACKLOG_BY_PRODUCT_SQL),
+    "latest_daily_stats": (ads.latest_daily_stats, ads.LATEST_DAILY_STATS_SQL),
+    "recent_period_summary": (ads.recent_period_summary, ads.RECENT_PERIOD_SUMMARY_SQL),
+    "latest_campaigns": (ads.latest_campaigns, ads.LATEST_CAMPAIGNS_SQL),
+    "weekly_ad_trend": (ads.weekly_ad_trend, ads.WEEKLY_AD_TREND_SQL),
     "filter_allowed_messages": (messages.filter_allowed_messages, messages.FILTER_ALLOWED_MESSAGES_SQL),
     "extract_year_season": (messages.extract_year_season, messages.EXTRACT_YEAR_SEASON_SQL),
 }
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
