@@ -147,3 +147,131 @@ def test_rerun_leaves_table_unchanged(spark, data_root, scratch_dir, job):
     first = sorted(map(repr, spark.read.parquet(st.path(table)).collect()))
     fn(spark, d, st)
     assert sorted(map(repr, spark.read.parquet(st.path(table)).collect())) == first
+
+
+def _current_orders_py(data_root):
+    best = {}
+    for p in _table(data_root, "order_pages"):
+        if p["code"] != 200 or not p["data"] or not p["data"]["list"]:
+            continue
+        for pos, o in enumerate(p["data"]["list"]):
+            if o["order_no"] is None:
+                continue
+            key = (p["fetched_at"], p["page_id"], pos)
+            if o["order_no"] not in best or key > best[o["order_no"]][0]:
+                best[o["order_no"]] = (key, o)
+    return [o for _, o in best.values()]
+
+
+def test_link_identities_matches_union_find_on_tables(spark, data_root):
+    paid = [o for o in _current_orders_py(data_root)
+            if o["payment"] and (o["payment"]["payment_time"] or 0) > 0 and (o["payment"]["payment_amount"] or 0) > 0]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    keys = set()
+    for o in paid:
+        vals = [(o["orderer"][f] or "").strip() for f in ("call", "email", "member_code")]
+        vals = [v for v in vals if v]
+        if not vals:
+            continue
+        keys.add(vals[0])
+        for v in vals[1:]:
+            parent[find(v)] = find(vals[0])
+    groups = {}
+    for k in keys:
+        groups.setdefault(find(k), []).append(k)
+    want = {k: (min(g), len(g)) for g in groups.values() for k in g}
+    got = {r.cust_key: (r.person_key, r.person_size)
+           for r in customers.link_customer_identities(spark, f"{data_root}/sf0.01").collect()}
+    assert got == want
+
+
+def _latest_replies(data_root, kind, usable_only):
+    rows = [r for r in _table(data_root, "model_responses") if r["kind"] == kind]
+    best = {}
+    for r in rows:
+        status, text = _reply_status(r["raw_text"])
+        if usable_only and status == "failed":
+            continue
+        key = (r["created_at"], r["response_id"])
+        if r["run_date"] not in best or key > best[r["run_date"]][0]:
+            best[r["run_date"]] = (key, status, text)
+    return {d: (s, t) for d, (_, s, t) in best.items()}
+
+
+def test_stored_analyses_match_python(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    want = {}
+    for day, (status, text) in _latest_replies(data_root, "briefing", True).items():
+        v = json.loads(text)
+        trends = v.get("weekly_trends") if isinstance(v.get("weekly_trends"), list) else []
+        want[day] = (v.get("overall_assessment"), len(trends))
+    got = {r.date: (r.overall_assessment, len(r.weekly_trends)) for r in ads.briefing_analysis(spark, d).collect()}
+    assert got == want
+    fallback = ("분석 데이터 부족", "분석 실패", "", "")
+    want = {}
+    for day, (status, text) in _latest_replies(data_root, "competitor", False).items():
+        if status == "failed":
+            want[day] = fallback
+        else:
+            v = json.loads(text)
+            want[day] = tuple(v.get(k) for k in ("competitor_highlight", "strength", "gap", "immediate_action"))
+    got = {r.date: (r.competitor_highlight, r.strength, r.gap, r.immediate_action)
+           for r in ads.competitor_analysis(spark, d).collect()}
+    assert got == want
+
+
+def _won(x):
+    return f"{round(x):,}"
+
+
+def test_summary_lines_match_python_formatting(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    pv = {r.date: r.purchase_value for r in ads.account_insights(spark, d).collect()}
+    lines = {r.date: r.line for r in ads.daily_summary_line(spark, d).collect()}
+    for s in ads.stats(spark, d).collect():
+        r = repr(float(s.ad_roas))
+        if s.shop_order_count > 0:
+            want = (f"어제 {_won(s.spend)}원 광고비 집행 · 실제 주문 {_won(s.shop_order_count)}건 · 실제 매출 "
+                    f"{_won(s.shop_revenue)}원 · 객단가 {_won(s.shop_aov)}원 · 광고 ROAS {r}x")
+        elif s.ad_purchases > 0:
+            want = (f"어제 {_won(s.spend)}원 광고비로 {round(s.ad_purchases)}명이 구매했고, 1명당 {_won(s.ad_cpa)}원 "
+                    f"들었으며, 광고비 대비 {r}배 매출 발생 (매출 {_won(pv.get(s.date, 0.0))}원)")
+        else:
+            want = f"어제 {_won(s.spend)}원 광고비 집행 · 클릭수 {_won(s.clicks)}회"
+        assert lines[s.date] == want, s.date
+
+
+def test_memo_report_matches_python(spark, data_root):
+    best = {}
+    for r in _table(data_root, "oms_orders"):
+        key = (r["landed_at"], r["batch_id"])
+        if r["orderNo"] not in best or key > best[r["orderNo"]][0]:
+            best[r["orderNo"]] = (key, r)
+    want = {}
+    for _, r in best.values():
+        live = [m for m in (r["orderMemos"] or []) if m["isDel"] != "Y"]
+        if not live:
+            continue
+        method = ""
+        for entry in reversed((r["paymentInfo"] or {}).get("paymentList") or []):
+            found = [((x.get("easy") or {}).get("bodyData") or {}).get("paymentMethod") for x in entry["data"] or []]
+            found = [m for m in found if m]
+            if found:
+                method = found[0]
+                break
+        items = [(i["prodName"], " / ".join(f"{o['key']}: {o['value']}" for o in (i["optionInfo"] or [])),
+                  1 if i["qty"] is None else i["qty"], 0 if i["itemPrice"] is None else i["itemPrice"])
+                 for s in (r["orderSectionList"] or []) for i in (s["orderSectionItemList"] or [])]
+        want[r["orderNo"]] = (method, items, [m["memo"] for m in live], (r["orderDate"] or "")[:16].replace("T", " "))
+    from mercato.plans import fulfilment
+
+    got = {x.order_no: (x.payment_method, [tuple(i) for i in x.items], [m.memo for m in x.memos], x.order_time)
+           for x in fulfilment.order_memos(spark, f"{data_root}/sf0.01").collect()}
+    assert got == want
