@@ -16,6 +16,7 @@ from mercato.operators import shop_orders as so
 from mercato.operators.common import top_k_per_group
 from mercato.operators.identity import link_identities
 from mercato.plans import calendar
+from mercato.plans import sales as sales_plans
 from mercato.plans._common import CSV_OPTIONS, export_dir, log, store_for
 from mercato.sinks import TableStore
 
@@ -339,3 +340,24 @@ SELECT cust_key,
        ORDER BY order_time DESC, order_no DESC) AS orders
 FROM ({_KEYED_SQL}) GROUP BY cust_key
 """
+
+# Orders of the run's report day 2026-12-31 (local midnight is 15:00 UTC the day before).
+ORDERS_FOR_DAY_SQL = f"""
+SELECT order_no, order_time, payment_time, payment_amount FROM ({SCAN_SHOP_ORDERS_SQL})
+WHERE order_time >= epoch(TIMESTAMP '2026-12-30 15:00:00') AND order_time < epoch(TIMESTAMP '2026-12-31 15:00:00')
+  AND payment_amount > 0
+"""
+
+TIER_PRODUCT_MIX_SQL = f"""
+WITH k AS ({_KEYED_SQL}), s AS ({BUILD_CUSTOMER_SUMMARY_SQL}),
+lines AS ({sales_plans.SALES_LINES_SQL}),
+j AS (
+  SELECT s.amount_tier, l.product, l.qty, k.cust_key FROM lines l
+  JOIN k ON l.order_no = k.order_no JOIN s ON s.cust_key = k.cust_key
+)
+SELECT amount_tier, CAST(rank AS INTEGER) AS rank, product, qty, buyers FROM (
+  SELECT amount_tier, product, CAST(sum(qty) AS BIGINT) AS qty, count(DISTINCT cust_key) AS buyers,
+    row_number() OVER (PARTITION BY amount_tier ORDER BY sum(qty) DESC, product) AS rank
+  FROM j GROUP BY amount_tier, product
+) WHERE rank <= 10
+"""

@@ -144,3 +144,20 @@ SELECT CAST(row_number() OVER (ORDER BY sum(qty) DESC, short_name) AS INTEGER) A
   CAST(sum(qty) AS BIGINT) AS qty
 FROM w GROUP BY short_name ORDER BY sum(qty) DESC, short_name LIMIT 5
 """
+
+EXPORT_ORDER_LINES_JSON_SQL = f"""
+WITH s AS (
+  SELECT *, unnest(orderSectionList) AS sec, unnest(range(1, len(orderSectionList) + 1)) AS section_index
+  FROM ({_CURRENT_OMS_SQL})
+), i AS (
+  SELECT *, unnest(sec.orderSectionItemList) AS item,
+    unnest(range(1, len(sec.orderSectionItemList) + 1)) AS item_index FROM s
+)
+SELECT orderNo AS order_no, CAST(section_index AS INTEGER) AS section_index, CAST(item_index AS INTEGER) AS item_index,
+  substr(orderDate, 1, 10) AS order_date, ordererName AS orderer, receiverName AS receiver, receiverPhone AS phone,
+  receiverAddress AS address, saleChannelName AS channel, item.prodName AS product,
+  coalesce(array_to_string(list_transform(item.optionInfo,
+    lambda o: coalesce(o.key, '') || ':' || coalesce(o.value, '')), ', '), '') AS option,
+  coalesce(item.qty, 1) AS qty, coalesce(item.itemPrice, 0) AS price, sectionStatusCd AS status
+FROM i
+"""

@@ -216,7 +216,7 @@ FROM v
 WHERE status IS NULL OR status = '' OR order_date IS NULL OR (landed_at = last_landed AND batch_id = last_batch)
 """
 
-_SALES_LINES_SQL = f"""
+SALES_LINES_SQL = f"""
 SELECT order_no, order_date, year, month, yearmonth, product, product_code, option_name, qty, price, status
 FROM ({LOAD_PRODUCT_SALES_SQL})
 UNION ALL
@@ -226,7 +226,7 @@ SELECT * FROM ({REFRESH_SALES_FROM_OMS_SQL})
 PRODUCT_TOTALS_SQL = f"""
 SELECT product, CAST(sum(qty) AS BIGINT) AS total_qty, count(DISTINCT order_no) AS order_count,
   CAST(sum(qty * price) AS BIGINT) AS total_revenue, min(order_date) AS first_sale, max(order_date) AS last_sale
-FROM ({_SALES_LINES_SQL}) GROUP BY product
+FROM ({SALES_LINES_SQL}) GROUP BY product
 """
 
 TOP_PRODUCTS_SQL = f"""
@@ -238,13 +238,13 @@ TOP_PRODUCTS_PER_YEAR_SQL = f"""
 SELECT year, CAST(rank AS INTEGER) AS rank, product, total_qty FROM (
   SELECT year, product, CAST(sum(qty) AS BIGINT) AS total_qty,
     row_number() OVER (PARTITION BY year ORDER BY sum(qty) DESC, product) AS rank
-  FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL GROUP BY year, product
+  FROM ({SALES_LINES_SQL}) WHERE year IS NOT NULL GROUP BY year, product
 ) WHERE rank <= 10
 """
 
 MONTHLY_QUANTITY_SQL = f"""
 SELECT year, {", ".join(f"CAST(coalesce(sum(qty) FILTER (WHERE month = {m}), 0) AS BIGINT) AS m{m}" for m in range(1, 13))}
-FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL GROUP BY year
+FROM ({SALES_LINES_SQL}) WHERE year IS NOT NULL GROUP BY year
 """
 
 VALIDATE_EXPORT_FILES_SQL = """
@@ -269,14 +269,14 @@ FROM files f LEFT JOIN hdr h USING (file_name) LEFT JOIN stats s USING (file_nam
 """
 
 YEARLY_ORDER_COUNTS_SQL = f"""
-SELECT year, count(DISTINCT order_no) AS orders FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL GROUP BY year
+SELECT year, count(DISTINCT order_no) AS orders FROM ({SALES_LINES_SQL}) WHERE year IS NOT NULL GROUP BY year
 """
 
-SALES_YEARS_SQL = f"SELECT DISTINCT year FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL"
+SALES_YEARS_SQL = f"SELECT DISTINCT year FROM ({SALES_LINES_SQL}) WHERE year IS NOT NULL"
 
 PRODUCT_MONTHLY_TREND_SQL = f"""
 SELECT yearmonth, CAST(sum(qty) AS BIGINT) AS qty, count(DISTINCT order_no) AS orders
-FROM ({_SALES_LINES_SQL}) GROUP BY yearmonth
+FROM ({SALES_LINES_SQL}) GROUP BY yearmonth
 """
 
 SEASON_TOP_PRODUCTS_SQL = f"""
@@ -286,7 +286,7 @@ SELECT year, season, CAST(rank AS INTEGER) AS rank, product, total_qty, order_co
   FROM (
     SELECT *, CASE WHEN month IN (3, 4, 5) THEN 'spring' WHEN month IN (6, 7, 8) THEN 'summer'
                    WHEN month IN (9, 10, 11) THEN 'fall' ELSE 'winter' END AS season
-    FROM ({_SALES_LINES_SQL}) WHERE year IS NOT NULL AND month IS NOT NULL
+    FROM ({SALES_LINES_SQL}) WHERE year IS NOT NULL AND month IS NOT NULL
   ) GROUP BY year, season, product
 ) WHERE rank <= 10
 """

@@ -56,6 +56,9 @@ CASES = {
     "recent_period_summary": (ads.recent_period_summary, ads.RECENT_PERIOD_SUMMARY_SQL),
     "latest_campaigns": (ads.latest_campaigns, ads.LATEST_CAMPAIGNS_SQL),
     "weekly_ad_trend": (ads.weekly_ad_trend, ads.WEEKLY_AD_TREND_SQL),
+    "orders_for_day": (customers.orders_for_day, customers.ORDERS_FOR_DAY_SQL),
+    "tier_product_mix": (customers.tier_product_mix, customers.TIER_PRODUCT_MIX_SQL),
+    "export_order_lines_json": (fulfilment.order_lines, fulfilment.EXPORT_ORDER_LINES_JSON_SQL),
     "filter_allowed_messages": (messages.filter_allowed_messages, messages.FILTER_ALLOWED_MESSAGES_SQL),
     "extract_year_season": (messages.extract_year_season, messages.EXTRACT_YEAR_SEASON_SQL),
 }
