@@ -237,22 +237,26 @@ def apply_snapshots(lines: DataFrame) -> DataFrame:
 
     A batch deletes stored lines of its dates whose status is non-empty, then
     appends its own lines. So a line survives when its status is null or empty,
-    or when no later batch (landed_at, then batch_id) carries its date. The
-    latest batch per date comes from the distinct (date, batch) pairs (a hash
-    aggregation that shrinks the lines to a few rows per date), reduced to one
-    row per date and joined back; no sequential replay is needed.
+    or when no later batch (landing time, then batch_id) carries its date. A
+    batch's landing time is the latest landed_at of its rows (one small
+    aggregate per batch). The latest batch per date comes from the distinct
+    (date, batch) pairs, a hash aggregation that shrinks the lines to a few
+    rows per date, reduced to one row per date and joined back; no sequential
+    replay is needed.
     """
-    batch_key = F.struct("landed_at", "batch_id")
-    batches = lines.where(F.col("order_date").isNotNull()).select("order_date", "landed_at", "batch_id").distinct()
+    landed = lines.groupBy("batch_id").agg(F.max("landed_at").alias("_landed"))
+    keyed = lines.join(landed, "batch_id")
+    batch_key = F.struct("_landed", "batch_id")
+    batches = keyed.where(F.col("order_date").isNotNull()).select("order_date", "_landed", "batch_id").distinct()
     last = batches.groupBy("order_date").agg(F.max(batch_key).alias("_last"))
-    joined = lines.join(last, "order_date", "left")
+    joined = keyed.join(last, "order_date", "left")
     keep = (
         F.col("status").isNull()
         | (F.col("status") == "")
         | F.col("order_date").isNull()
         | (batch_key == F.col("_last"))
     )
-    return joined.where(keep).drop("_last")
+    return joined.where(keep).drop("_last", "_landed").select(*lines.columns)
 
 
 def product_sales_from_oms(oms: DataFrame) -> DataFrame:
