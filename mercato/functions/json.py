@@ -21,3 +21,13 @@ def is_json_object(text: Column) -> Column:
     """True when the whole text is exactly one JSON object."""
     v = parse_json_strict(text)
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
+def json_list(text: Column, ddl: str) -> Column:
+    """A list column decoded from JSON text; invalid JSON or a non-list gives an empty list."""
+    return F.coalesce(F.try_variant_get(parse_json_strict(text), "$", ddl), F.array().cast(ddl))
+
+
+def list_json(values: Column) -> Column:
+    """A list column encoded as JSON text (non-ASCII kept as is)."""
+    return F.to_json(values)

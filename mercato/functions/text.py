@@ -65,3 +65,24 @@ def count_char(c: Column, ch: str) -> Column:
 def won(amount: Column) -> Column:
     """Whole number with comma thousands separators (half-even rounding)."""
     return F.format_number(F.bround(amount.cast("double"), 0), 0)
+
+
+def won_text(amount: Column) -> Column:
+    """Money for display: thousands separators and the won suffix, e.g. '12,900원'."""
+    return F.concat(won(amount), F.lit("원"))
+
+
+# Chat replies are cut to fit the messenger's limit: over 950 characters become 947 plus "...".
+REPLY_LIMIT = 950
+REPLY_KEEP = 947
+
+
+def shorten(text: Column, limit: int, keep: int | None = None, tail: str = "...") -> Column:
+    """Text longer than ``limit`` characters cut to ``keep`` (default ``limit``) plus ``tail``."""
+    k = limit if keep is None else keep
+    return F.when(F.length(text) > limit, F.concat(F.substring(text, 1, k), F.lit(tail))).otherwise(text)
+
+
+def reply_text(text: Column) -> Column:
+    """A chat reply within the messenger's length limit."""
+    return shorten(text, REPLY_LIMIT, REPLY_KEEP)

@@ -112,3 +112,24 @@ def test_status_label(spark):
 def test_half_even_average(spark):
     df = spark.createDataFrame([(5, 2), (7, 2)], "r bigint, n bigint")
     assert collect(df, F.bround(F.col("r") / F.col("n"), 0)) == [2.0, 4.0]
+
+
+def test_display_text(spark):
+    df = spark.createDataFrame([(12900, "가" * 951), (0, "short")], "a bigint, t string")
+    rows = df.select(text.won_text(F.col("a")), text.reply_text(F.col("t")), text.shorten(F.col("t"), 3)).collect()
+    assert rows[0][0] == "12,900원" and rows[0][1] == "가" * 947 + "..." and rows[0][2] == "가가가..."
+    assert tuple(rows[1]) == ("0원", "short", "sho...")
+
+
+def test_json_list_round_trip_and_bad_text(spark):
+    from mercato.functions.json import json_list, list_json
+
+    ddl = "array<struct<name: string, reason: string>>"
+    # Made-up analysis payloads for the test, one of them broken.
+    df = spark.createDataFrame([('[{"name": "코트", "reason": "가격"}]',), ("not json",), ('{"a": 1}',), (None,)],
+                               "t string")
+    decoded = df.select(json_list(F.col("t"), ddl).alias("v"))
+    rows = [[tuple(x) for x in r.v] for r in decoded.collect()]
+    assert rows == [[("코트", "가격")], [], [], []]
+    again = decoded.select(list_json(F.col("v")).alias("t")).select(json_list(F.col("t"), ddl).alias("v"))
+    assert [[tuple(x) for x in r.v] for r in again.collect()] == rows
