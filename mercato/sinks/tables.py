@@ -98,6 +98,28 @@ class TableStore:
         stored = self.overwrite(name, self.materialize(merged))
         return stored.join(values.select(key).distinct(), key, "left_semi")
 
+    def read_partitions(self, name: str, schema: str, column: str, values: Sequence[str]) -> DataFrame:
+        """The stored rows of some partitions; the filter on the partition column prunes the others."""
+        return self.read(name, schema).where(F.col(column).isin(*values))
+
+    def replace_partitions(self, name: str, content: DataFrame, column: str, touched: Sequence[str]) -> None:
+        """Make ``content`` the whole content of the ``touched`` partitions of a partitioned table.
+
+        Partitions not touched stay as they are. A dynamic partition overwrite
+        replaces every partition that has rows in ``content``; a touched
+        partition left without rows cannot be replaced that way, so in that
+        case the table is rewritten whole.
+        """
+        content = self.materialize(content)
+        present = {r[0] for r in content.select(column).distinct().collect()}
+        if set(touched) <= present:
+            self.overwrite_partitions(name, content, [column])
+            return
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in content.schema.fields)
+        others = self.read(name, schema).where(~F.col(column).isin(*touched))
+        whole = self.materialize(others.unionByName(content))
+        self._write(whole, name, [column])
+
     def row_count(self, name: str) -> int:
         """Row count read back from the stored files."""
         return self.spark.read.parquet(self.path(name)).count()

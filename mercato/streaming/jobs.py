@@ -20,24 +20,32 @@ from mercato.streaming._common import run_available, store_of, stream_root
 CURRENT_ORDERS = "current_orders"
 CURRENT_ORDERS_SCHEMA = (
     "order_no string, fetched_at timestamp, page_id bigint, position int, order_time bigint, "
-    "payment_amount bigint, date date"
+    "payment_amount bigint, counted boolean, slot string"
 )
 DAILY_STATS_SCHEMA = (
     "date date, spend double, ad_roas double, ad_purchases double, ad_cpa double, clicks bigint, "
     "impressions bigint, ctr double, add_to_cart double, shop_order_count bigint, shop_revenue bigint, "
     "shop_aov double, shop_roas double, created_at timestamp"
 )
+NO_DATE = "none"
+
+
+def _slots(df: DataFrame) -> list[str]:
+    """Distinct partition values of a micro-batch (one per touched day or month: a short list)."""
+    return sorted(r[0] for r in df.select("slot").distinct().collect() if r[0] is not None)
 
 
 def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each day's real order count, revenue and AOV current as order pages land.
 
     State is the current version of every order (greatest fetched_at, then
-    page_id). A micro-batch replaces the versions it supersedes, then recomputes
-    the shop columns of daily_stats for every date that gained or lost an
-    order; a date left without orders or ads is removed. Taking the newest
-    version is idempotent, so replaying a micro-batch is harmless, and late
-    re-fetches simply move an order between dates.
+    page_id), partitioned by the order's local day. A micro-batch looks up the
+    stored versions of its orders, keeps the newest, rewrites only the days
+    that gained or lost a version, then recomputes the shop columns of
+    daily_stats for those days from their partitions; a day left without
+    orders or ads is removed. Taking the newest version is idempotent, so
+    replaying a micro-batch is harmless, and late re-fetches simply move an
+    order between days.
     """
     base = stream_root(spark, data_dir, "daily_order_stats", root)
     st = store_of(spark, base)
@@ -45,24 +53,30 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         entries = so.order_entries(batch).where(F.col("order_no").isNotNull())
-        incoming = latest_per_key(entries, ["order_no"], newest).select(
+        local_day = local_date_from_epoch(F.col("order_time"))
+        incoming = st.materialize(latest_per_key(entries, ["order_no"], newest).select(
             "order_no", "fetched_at", "page_id", "position", "order_time", "payment_amount",
-            F.when((F.col("payment_amount") > 0) & (F.col("order_time") > 0),
-                   local_date_from_epoch(F.col("order_time"))).alias("date"),
-        )
-        old = st.read(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA).join(incoming.select("order_no"), "order_no",
-                                                                    "left_semi")
+            F.coalesce((F.col("payment_amount") > 0) & (F.col("order_time") > 0), F.lit(False)).alias("counted"),
+            F.coalesce(local_day.cast("string"), F.lit(NO_DATE)).alias("slot"),
+        ))
+        keys = incoming.select("order_no")
+        # Every stored version of these orders, wherever it lies (a replay may find two).
+        old = st.materialize(st.read(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA).join(keys, "order_no", "left_semi"))
         winners = latest_per_key(old.unionByName(incoming), ["order_no"], newest)
-        winners = st.materialize(winners)
-        touched = old.select("date").unionByName(winners.select("date")).where(F.col("date").isNotNull()).distinct()
-        touched = st.materialize(touched)
-        st.upsert(CURRENT_ORDERS, winners, ["order_no"])
-        counted = st.read(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA).where(F.col("date").isNotNull()) \
-            .join(touched, "date", "left_semi")
+        touched = _slots(old.select("slot").unionByName(incoming.select("slot")))
+        others = st.read_partitions(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA, "slot", touched).join(
+            keys, "order_no", "left_anti")
+        st.replace_partitions(CURRENT_ORDERS, others.unionByName(winners), "slot", touched)
+        days = [d for d in touched if d != NO_DATE]
+        if not days:
+            return
+        touched_dates = spark.createDataFrame([(d,) for d in days], "slot string").select(
+            F.to_date("slot").alias("date"))
+        counted = st.read_partitions(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA, "slot", days).where(F.col("counted"))
         shop = so.daily_order_stats(counted.select("order_no", "order_time", "payment_amount"))
-        existing = st.read("daily_stats", DAILY_STATS_SCHEMA).join(touched, "date", "left_semi")
-        merged = touched.join(existing.drop("shop_order_count", "shop_revenue", "shop_aov", "shop_roas",
-                                            "created_at"), "date", "left").join(shop, "date", "left")
+        existing = st.read("daily_stats", DAILY_STATS_SCHEMA).join(touched_dates, "date", "left_semi")
+        merged = touched_dates.join(existing.drop("shop_order_count", "shop_revenue", "shop_aov", "shop_roas",
+                                                  "created_at"), "date", "left").join(shop, "date", "left")
         has_ads = F.col("spend").isNotNull()
         rows = merged.where(has_ads | F.col("order_count").isNotNull()).select(
             "date",
@@ -75,7 +89,7 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
             roas(F.coalesce("revenue", F.lit(0)), F.coalesce("spend", F.lit(0.0))).alias("shop_roas"),
             F.current_timestamp().alias("created_at"),
         )
-        st.replace_keys("daily_stats", rows, "date", touched)
+        st.replace_keys("daily_stats", rows, "date", touched_dates)
 
     q = (
         read_stream_landed(spark, data_dir, "order_pages").writeStream.foreachBatch(apply)
@@ -95,25 +109,28 @@ def stream_campaign_refresh(spark: SparkSession, data_dir: str, root: str | None
     """Keep the campaigns table current as campaign insights land.
 
     State is the latest fetch per (date_start, campaign_id), whatever the
-    arrival order. Each micro-batch merges its rows into that state and
-    replaces the campaigns of every date it touched.
+    arrival order, partitioned by day. Each micro-batch merges its rows into
+    the partitions of its days and replaces the campaigns of those days.
     """
     base = stream_root(spark, data_dir, "campaign_refresh", root)
     st = store_of(spark, base)
     from mercato.sources.schemas import AD_CAMPAIGN_INSIGHTS
 
+    schema = f"{AD_CAMPAIGN_INSIGHTS}, slot string"
     keys = ["date_start", "campaign_id"]
     newest = [F.col("fetched_at").desc(), F.col("fetch_id").desc()]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        incoming = latest_per_key(batch, keys, newest)
-        old = st.read(LATEST_INSIGHTS, AD_CAMPAIGN_INSIGHTS).join(incoming.select(*keys), keys, "left_semi")
-        winners = st.materialize(latest_per_key(old.unionByName(incoming), keys, newest))
-        st.upsert(LATEST_INSIGHTS, winners, keys)
-        dates = winners.select(F.try_to_date("date_start", "yyyy-MM-dd").alias("date")).distinct()
-        rows = st.read(LATEST_INSIGHTS, AD_CAMPAIGN_INSIGHTS).join(
-            winners.select("date_start").distinct(), "date_start", "left_semi")
+        incoming = st.materialize(latest_per_key(batch, keys, newest).withColumn("slot", F.col("date_start")))
+        touched = [t for t in _slots(incoming) if t is not None]
+        stored = st.read_partitions(LATEST_INSIGHTS, schema, "slot", touched)
+        old = stored.join(incoming.select(*keys), keys, "left_semi")
+        winners = latest_per_key(old.unionByName(incoming), keys, newest)
+        others = stored.join(incoming.select(*keys), keys, "left_anti")
+        st.replace_partitions(LATEST_INSIGHTS, others.unionByName(winners), "slot", touched)
+        rows = st.read_partitions(LATEST_INSIGHTS, schema, "slot", touched).drop("slot")
         perf = aops.campaign_performance(aops.scan_insights(None, rows))
+        dates = incoming.select(F.try_to_date("date_start", "yyyy-MM-dd").alias("date")).distinct()
         st.replace_keys(CAMPAIGNS, perf, "date", dates.where(F.col("date").isNotNull()))
 
     q = (
@@ -137,31 +154,28 @@ OMS_LINES_SCHEMA = (
 def stream_sales_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep product_sales current as OMS snapshots land, each landed batch applied once, in landing order.
 
-    State holds the surviving OMS lines with the batch that landed them. A
-    micro-batch adds its lines to the stored lines of the same order dates and
-    keeps the survivors of the landing-order rule (see ``apply_snapshots``), so
-    a batch that lands late is ordered correctly and the split into
-    micro-batches does not matter. Lines written by an earlier attempt of the
-    same micro-batch are dropped first, so a replay is harmless. The touched
-    months of product_sales are then rewritten.
+    State holds the surviving OMS lines with the batch that landed them,
+    partitioned by month. A micro-batch adds its lines to the stored lines of
+    the same months and keeps the survivors of the landing-order rule (see
+    ``apply_snapshots``), so a batch that lands late is ordered correctly and
+    the split into micro-batches does not matter. Lines written by an earlier
+    attempt of the same micro-batch are dropped first, so a replay is
+    harmless. The touched months of product_sales are then rewritten.
     """
     base = stream_root(spark, data_dir, "sales_refresh", root)
     st = store_of(spark, base)
-    slot = F.coalesce(F.col("order_date").cast("string"), F.lit("none"))
+    slot = F.coalesce(F.col("yearmonth"), F.lit(NO_DATE))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        lines = sops.oms_sales_lines(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint")) \
-            .withColumn("slot", slot)
-        lines = st.materialize(lines)
-        slots = lines.select("slot").distinct()
-        old = st.read(OMS_LINES, OMS_LINES_SCHEMA).join(slots, "slot", "left_semi") \
-            .where(F.col("epoch") != epoch_id)
-        survivors = st.materialize(sops.apply_snapshots(old.unionByName(lines)))
-        st.replace_keys(OMS_LINES, survivors, "slot", slots)
-        months = survivors.select("yearmonth").distinct()
-        final = st.read(OMS_LINES, OMS_LINES_SCHEMA).alias("l").join(
-            months.alias("m"), F.col("l.yearmonth").eqNullSafe(F.col("m.yearmonth")), "left_semi"
-        ).select(*sops.SALES_COLUMNS)
+        lines = st.materialize(sops.oms_sales_lines(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+                               .withColumn("slot", slot))
+        touched = _slots(lines)
+        if not touched:
+            return
+        old = st.read_partitions(OMS_LINES, OMS_LINES_SCHEMA, "slot", touched).where(F.col("epoch") != epoch_id)
+        survivors = sops.apply_snapshots(old.unionByName(lines))
+        st.replace_partitions(OMS_LINES, survivors, "slot", touched)
+        final = st.read_partitions(OMS_LINES, OMS_LINES_SCHEMA, "slot", touched).select(*sops.SALES_COLUMNS)
         write_refreshed_lines(st, st.materialize(final))
 
     q = (

@@ -1,7 +1,9 @@
 """Table write rules and the streaming jobs against their batch forms."""
 
 import datetime as dt
+import glob
 import os
+import shutil
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -110,3 +112,24 @@ def test_stream_message_intents_matches_batch(spark, data_root, scratch_dir):
     streamed = jobs.stream_message_intents(spark, src, root=f"{scratch_dir}/s")
     batch = messages.classify_messages(spark, src)
     assert _sorted_rows(streamed.select(*batch.columns)) == _sorted_rows(batch)
+
+
+def test_stream_moves_refetched_order_to_its_new_day(spark, scratch_dir):
+    from tests.helpers import order, pages_df, ts
+
+    landed = f"{scratch_dir}/landed"
+    day1, day2 = 1704121200, 1704207600  # 2024-01-02 and 2024-01-03, shop time
+    # Made-up order pages: a first fetch, then a later fetch that moves order A to another day.
+    first = pages_df(spark, [(1, ts(1), 1, 1, 200, [order("A", day1, 5, 100), order("B", day2, 5, 50)])])
+    later = pages_df(spark, [(2, ts(2), 2, 1, 200, [order("A", day2 + 60, 5, 300)])])
+    first.coalesce(1).write.parquet(f"{scratch_dir}/p1")
+    later.coalesce(1).write.parquet(f"{scratch_dir}/p2")
+    os.makedirs(landed)
+    shutil.copy(glob.glob(f"{scratch_dir}/p1/*.parquet")[0], f"{landed}/order_pages.parquet")
+    got1 = {r.date.isoformat(): (r.order_count, r.revenue) for r in
+            jobs.stream_daily_order_stats(spark, landed, root=f"{scratch_dir}/s").collect()}
+    assert got1 == {"2024-01-02": (1, 100), "2024-01-03": (1, 50)}
+    shutil.copy(glob.glob(f"{scratch_dir}/p2/*.parquet")[0], f"{landed}/order_pages-001.parquet")
+    got2 = {r.date.isoformat(): (r.order_count, r.revenue) for r in
+            jobs.stream_daily_order_stats(spark, landed, root=f"{scratch_dir}/s").collect()}
+    assert got2 == {"2024-01-03": (2, 350)}
