@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato import sources
-from mercato.functions.dates import epoch_of_local_midnight, local_date_from_epoch
+from mercato.functions.dates import epoch_of_local_midnight
 from mercato.functions.labels import AMOUNT_TIER_TOP
 from mercato.operators import customers as cops
 from mercato.operators import sales as sops
