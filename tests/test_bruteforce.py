@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked against plain-Python versions or exact counts (sf0.01)."""
 
+import glob
 import json
 import math
 
@@ -275,3 +276,57 @@ def test_memo_report_matches_python(spark, data_root):
     got = {x.order_no: (x.payment_method, [tuple(i) for i in x.items], [m.memo for m in x.memos], x.order_time)
            for x in fulfilment.order_memos(spark, f"{data_root}/sf0.01").collect()}
     assert got == want
+
+
+def test_rejected_and_kept_lines_partition_all_data_lines(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    data = {(r["file_name"], r["line_no"]) for r in _table(data_root, "export_lines") if r["line_no"] > 0}
+    kept = [(r.file_name, r.line_no) for r in sales.load_product_sales(spark, d).collect()]
+    rejected = [(r.file_name, r.line_no) for r in sales.rejected_export_lines(spark, d).collect()]
+    assert len(kept) + len(rejected) == len(data)
+    assert set(kept) | set(rejected) == data and not set(kept) & set(rejected)
+    audit = sales.sales_load_audit(spark, d).collect()[0]
+    assert audit.rows_kept == len(kept) and audit.rows_merged == len(data)
+
+
+def test_customer_json_export_matches_summary(spark, data_root, scratch_dir):
+    d = f"{data_root}/sf0.01"
+    exported = customers.export_customers_json(spark, d, updated_at="2027-01-01 09:00", out_dir=f"{scratch_dir}/j")
+    summary = customers.summary(spark, d)
+    want = sorted((r.name, r.phone, r.email, r.total_amount, r.order_count,
+                   r.first_order.isoformat() if r.first_order else "", r.last_order.isoformat() if r.last_order else "",
+                   r.amount_tier, r.count_tier, "2027-01-01 09:00") for r in summary.collect())
+    assert sorted(tuple(r) for r in exported.collect()) == want
+    raw = "".join(open(f).read() for f in glob.glob(f"{scratch_dir}/j/*.json"))
+    assert "\\u" not in raw and any(ord(c) > 127 for c in raw)
+
+
+def test_intent_volume_matches_python(spark, data_root):
+    import datetime as dt
+
+    d = f"{data_root}/sf0.01"
+    want = {}
+    for r in messages.classify_messages(spark, d).collect():
+        day = (r.received_at.replace(tzinfo=dt.timezone.utc) if r.received_at.tzinfo is None else r.received_at)
+        local = (day.astimezone(dt.timezone(dt.timedelta(hours=9)))).date()
+        want.setdefault((local, r.intent), []).append(r.user_id)
+    got = {(r.date, r.intent): (r.messages, r.users) for r in messages.intent_volume_daily(spark, d).collect()}
+    assert got == {k: (len(v), len(set(v))) for k, v in want.items()}
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from mercato import sources
+    from mercato.operators import customers as cops
+    from mercato.operators import sales as sops
+    from mercato.operators import shop_orders as so
+
+    d = f"{data_root}/sf0.01"
+    ex, oms = sources.read_export_lines(spark, d), sources.read_oms_orders(spark, d)
+    pages = sources.read_order_pages(spark, d)
+    base_top = sops.top_products(sops.sales_lines(ex, oms)).collect()
+    base_sum = sorted(cops.customer_summary(so.keyed_orders(so.paid_orders(so.current_orders(pages)))).collect())
+    for n in (1, 13):
+        top = sops.top_products(sops.sales_lines(ex.repartition(n), oms.repartition(n))).collect()
+        assert top == base_top
+        summ = cops.customer_summary(so.keyed_orders(so.paid_orders(so.current_orders(pages.repartition(n)))))
+        assert sorted(summ.collect()) == base_sum
