@@ -110,7 +110,7 @@ class TableStore:
         partition left without rows cannot be replaced that way, so in that
         case the table is rewritten whole.
         """
-        content = self.materialize(content)
+        content = self.materialize(content.hint("rebalance", column))
         present = {r[0] for r in content.select(column).distinct().collect()}
         if set(touched) <= present:
             self.overwrite_partitions(name, content, [column])

@@ -20,7 +20,7 @@ from mercato.streaming._common import run_available, store_of, stream_root
 CURRENT_ORDERS = "current_orders"
 CURRENT_ORDERS_SCHEMA = (
     "order_no string, fetched_at timestamp, page_id bigint, position int, order_time bigint, "
-    "payment_amount bigint, counted boolean, slot string"
+    "payment_amount bigint, counted boolean, day date, slot string"
 )
 DAILY_STATS_SCHEMA = (
     "date date, spend double, ad_roas double, ad_purchases double, ad_cpa double, clicks bigint, "
@@ -39,11 +39,12 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
     """Keep each day's real order count, revenue and AOV current as order pages land.
 
     State is the current version of every order (greatest fetched_at, then
-    page_id), partitioned by the order's local day. A micro-batch looks up the
-    stored versions of its orders, keeps the newest, rewrites only the days
-    that gained or lost a version, then recomputes the shop columns of
-    daily_stats for those days from their partitions; a day left without
-    orders or ads is removed. Taking the newest version is idempotent, so
+    page_id), partitioned by the month of the order's local day. A micro-batch
+    looks up the stored versions of its orders, keeps the newest, rewrites only
+    the months that gained or lost a version, then recomputes the shop columns
+    of daily_stats for the days involved from those months; a day left without
+    orders or ads is removed. There is no watermark: a re-fetch arriving any
+    time later still moves its order. Taking the newest version is idempotent, so
     replaying a micro-batch is harmless, and late re-fetches simply move an
     order between days.
     """
@@ -57,7 +58,8 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
         incoming = st.materialize(latest_per_key(entries, ["order_no"], newest).select(
             "order_no", "fetched_at", "page_id", "position", "order_time", "payment_amount",
             F.coalesce((F.col("payment_amount") > 0) & (F.col("order_time") > 0), F.lit(False)).alias("counted"),
-            F.coalesce(local_day.cast("string"), F.lit(NO_DATE)).alias("slot"),
+            local_day.alias("day"),
+            F.coalesce(F.date_format(local_day, "yyyy-MM"), F.lit(NO_DATE)).alias("slot"),
         ))
         keys = incoming.select("order_no")
         # Every stored version of these orders, wherever it lies (a replay may find two).
@@ -67,12 +69,13 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
         others = st.read_partitions(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA, "slot", touched).join(
             keys, "order_no", "left_anti")
         st.replace_partitions(CURRENT_ORDERS, others.unionByName(winners), "slot", touched)
-        days = [d for d in touched if d != NO_DATE]
-        if not days:
+        months = [m for m in touched if m != NO_DATE]
+        touched_dates = st.materialize(old.select("day").unionByName(incoming.select("day"))
+                                       .where(F.col("day").isNotNull()).distinct().withColumnRenamed("day", "date"))
+        if not months:
             return
-        touched_dates = spark.createDataFrame([(d,) for d in days], "slot string").select(
-            F.to_date("slot").alias("date"))
-        counted = st.read_partitions(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA, "slot", days).where(F.col("counted"))
+        counted = st.read_partitions(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA, "slot", months).where(F.col("counted")) \
+            .join(touched_dates.withColumnRenamed("date", "day"), "day", "left_semi")
         shop = so.daily_order_stats(counted.select("order_no", "order_time", "payment_amount"))
         existing = st.read("daily_stats", DAILY_STATS_SCHEMA).join(touched_dates, "date", "left_semi")
         merged = touched_dates.join(existing.drop("shop_order_count", "shop_revenue", "shop_aov", "shop_roas",
@@ -109,8 +112,8 @@ def stream_campaign_refresh(spark: SparkSession, data_dir: str, root: str | None
     """Keep the campaigns table current as campaign insights land.
 
     State is the latest fetch per (date_start, campaign_id), whatever the
-    arrival order, partitioned by day. Each micro-batch merges its rows into
-    the partitions of its days and replaces the campaigns of those days.
+    arrival order, partitioned by month. Each micro-batch merges its rows into
+    the partitions of its months and replaces the campaigns of its days.
     """
     base = stream_root(spark, data_dir, "campaign_refresh", root)
     st = store_of(spark, base)
@@ -121,14 +124,16 @@ def stream_campaign_refresh(spark: SparkSession, data_dir: str, root: str | None
     newest = [F.col("fetched_at").desc(), F.col("fetch_id").desc()]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        incoming = st.materialize(latest_per_key(batch, keys, newest).withColumn("slot", F.col("date_start")))
+        incoming = st.materialize(latest_per_key(batch, keys, newest).withColumn(
+            "slot", F.substring("date_start", 1, 7)))
         touched = [t for t in _slots(incoming) if t is not None]
         stored = st.read_partitions(LATEST_INSIGHTS, schema, "slot", touched)
         old = stored.join(incoming.select(*keys), keys, "left_semi")
         winners = latest_per_key(old.unionByName(incoming), keys, newest)
         others = stored.join(incoming.select(*keys), keys, "left_anti")
         st.replace_partitions(LATEST_INSIGHTS, others.unionByName(winners), "slot", touched)
-        rows = st.read_partitions(LATEST_INSIGHTS, schema, "slot", touched).drop("slot")
+        rows = st.read_partitions(LATEST_INSIGHTS, schema, "slot", touched).join(
+            incoming.select("date_start").distinct(), "date_start", "left_semi").drop("slot")
         perf = aops.campaign_performance(aops.scan_insights(None, rows))
         dates = incoming.select(F.try_to_date("date_start", "yyyy-MM-dd").alias("date")).distinct()
         st.replace_keys(CAMPAIGNS, perf, "date", dates.where(F.col("date").isNotNull()))
