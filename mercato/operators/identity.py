@@ -10,6 +10,8 @@ lineage stays short and a lost executor only repeats one round.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from mercato.operators.shop_orders import IDENTITY_FIELDS
 from mercato.functions.text import non_empty
 from mercato.session import shared_dir
 
+log = logging.getLogger("mercato")
+
 
 def order_edges(paid: DataFrame) -> DataFrame:
     """Undirected node pairs (src, dst): each value of an order linked to the order's smallest value."""
@@ -33,7 +37,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
     edges = edges.checkpoint(eager=True)
     labels = edges.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
         .withColumnRenamed("src", "node").checkpoint(eager=True)
+    rounds = 0
     while True:
+        rounds += 1
         # Each node takes the smallest label among its neighbours (and itself).
         offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("offer")
@@ -46,6 +52,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
             .checkpoint(eager=True)
         )
         if updated.where(F.col("new") != F.col("old")).limit(1).count() == 0:
+            log.info("identity components converged after %d rounds", rounds)
             return updated.select("node", F.col("new").alias("label"))
         labels = updated.select("node", F.col("new").alias("label"))
 
