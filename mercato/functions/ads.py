@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mercato.functions.numbers import metric_double
+from mercato.functions.numbers import metric_double, round_half_even
 
 # Funnel steps in matching order: an action counts for the first step its type contains.
 FUNNEL_STEPS = ("purchase", "add_to_cart", "initiate_checkout")
@@ -40,13 +40,15 @@ def purchase_value(action_values: Column, pattern: str = "purchase") -> Column:
 
 
 def roas(value: Column, spend: Column) -> Column:
-    """round(value / spend, 2) half to even; 0 unless spend is positive."""
-    return F.when(spend > 0, F.bround(value / spend, 2)).otherwise(F.lit(0.0))
+    """value / spend rounded half to even to 2 decimals (exact binary value); 0 unless spend is positive."""
+    ratio = F.try_divide(value.cast("double"), spend.cast("double"))
+    return F.when(spend > 0, round_half_even(ratio, 2)).otherwise(F.lit(0.0))
 
 
 def cpa(spend: Column, count: Column) -> Column:
-    """round(spend / count) half to even; 0 unless count is positive."""
-    return F.when(count > 0, F.bround(spend / count, 0)).otherwise(F.lit(0.0))
+    """spend / count rounded half to even to a whole number; 0 unless count is positive."""
+    return F.when(count > 0, F.bround(F.try_divide(spend.cast("double"), count.cast("double")), 0)).otherwise(
+        F.lit(0.0))
 
 
 def roas_band(r: Column) -> Column:

@@ -75,7 +75,7 @@ def daily_order_stats(current: DataFrame, offset_hours: int = SHOP_UTC_OFFSET_HO
     return (
         real.groupBy(local_date_from_epoch(F.col("order_time"), offset_hours).alias("date"))
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("payment_amount").alias("revenue"))
-        .withColumn("aov", F.bround(F.col("revenue") / F.col("order_count"), 0))
+        .withColumn("aov", F.bround(F.try_divide(F.col("revenue"), F.col("order_count")), 0))
     )
 
 

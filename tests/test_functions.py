@@ -133,3 +133,13 @@ def test_json_list_round_trip_and_bad_text(spark):
     assert rows == [[("코트", "가격")], [], [], []]
     again = decoded.select(list_json(F.col("v")).alias("t")).select(json_list(F.col("t"), ddl).alias("v"))
     assert [[tuple(x) for x in r.v] for r in again.collect()] == rows
+
+
+def test_round_half_even_uses_the_exact_binary_value(spark):
+    from mercato.functions.numbers import round_half_even
+
+    # 2.675 and 1.005 are stored slightly below the tie, 1.125 and 0.375 exactly on it.
+    values = [2.675, 1.005, 1.125, 0.375, -2.675, 2.5, 10.0 / 3, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(round_half_even(F.col("x"), 2)).collect()]
+    assert got == [2.67, 1.0, 1.12, 0.38, -2.67, 2.5, 3.33, None]
