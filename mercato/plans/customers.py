@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato import sources
 from mercato.functions.dates import epoch_of_local_midnight
-from mercato.functions.labels import AMOUNT_TIER_TOP
+from mercato.functions.labels import AMOUNT_TIER_TOP, amount_tier
 from mercato.operators import customers as cops
 from mercato.operators import sales as sops
 from mercato.operators import shop_orders as so
@@ -192,7 +192,9 @@ def daily_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_product_mix(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per spend tier, the k products with most units bought by that tier's customers."""
     keyed = keyed_orders(spark, data_dir)
-    tiers = cops.customer_summary(keyed).select("cust_key", "amount_tier")
+    # Only the spend tier is needed: one partially aggregated sum per key.
+    tiers = keyed.groupBy("cust_key").agg(F.sum("payment_amount").alias("total_amount")).select(
+        "cust_key", amount_tier(F.col("total_amount")).alias("amount_tier"))
     lines = sops.sales_lines(sources.read_export_lines(spark, data_dir), sources.read_oms_orders(spark, data_dir))
     owners = keyed.select("order_no", "cust_key").join(tiers, "cust_key")
     joined = lines.select("order_no", "product", "qty").join(owners, "order_no")
