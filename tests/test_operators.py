@@ -148,6 +148,7 @@ def test_export_parsing_layouts_and_dedup(spark):
 
 
 def test_memo_report_one_row_per_order_and_payment_method(spark):
+    # Admin memos and payments made up for the test.
     live = [("m", "admin", "2026-07-01T10:00:00", None, "N")]
     def method(m):
         return (((m,),),)
@@ -189,12 +190,14 @@ def test_waiting_lines_first_delivery_and_date_limits(spark):
 
 
 def test_intent_rules(spark):
+    # Chat questions made up for the test.
     df = spark.createDataFrame([("출고대기",), ("배송대기",), ("광고 매출",), ("hello",), ("잘 팔리는 상품",)], "u string")
     got = [r[0] for r in df.select(messages.intent(F.col("u"))).collect()]
     assert got == ["stock", "delivery", "imweb", "ai", "products"]
 
 
 def test_year_season(spark):
+    # Chat questions made up for the test.
     df = spark.createDataFrame([(1, "2024 spring"), (2, "겨울 2023년 spring"), (3, "no year"), (4, "fall 19999")],
                                "msg_id bigint, utterance string")
     got = {r.msg_id: (r.year, r.season) for r in messages.year_season(df).collect()}
@@ -202,6 +205,7 @@ def test_year_season(spark):
 
 
 def test_parse_responses(spark):
+    # Model replies made up for the test, including cut-off and broken ones.
     rows = [
         (1, '{"a": 1}'),
         (2, 'Here:\n```json\n{"a": [1, 2]}\n```\nthanks'),
