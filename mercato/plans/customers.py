@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato import sources
@@ -13,7 +13,7 @@ from mercato.functions.labels import AMOUNT_TIER_TOP, amount_tier
 from mercato.operators import customers as cops
 from mercato.operators import sales as sops
 from mercato.operators import shop_orders as so
-from mercato.operators.common import top_k_per_group
+from mercato.operators.common import latest_per_key, top_k_per_group
 from mercato.operators.identity import link_identities
 from mercato.plans import calendar
 from mercato.plans import sales as sales_plans
@@ -151,21 +151,27 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str, rsd: float = 0.005
 
 
 def order_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fetch run: pages fetched, rate-limited attempts, entries against the announced count."""
+    """Per fetch run: pages fetched, rate-limited attempts, entries against the announced count.
+
+    Run totals are partially aggregated over all fetches; entries come from the
+    latest successful fetch of each page (a limited window, so pages fetched
+    very often are reduced before the shuffle). Both sides have one row per run.
+    """
     pages = sources.read_order_pages(spark, data_dir)
     ok = F.col("code") == so.OK_CODE
-    w = Window.partitionBy("run_id", "page_no").orderBy(ok.desc(), F.col("fetched_at").desc(), F.col("page_id").desc())
-    tagged = pages.withColumn("_latest_ok", ok & (F.row_number().over(w) == 1))
-    agg = tagged.groupBy("run_id").agg(
+    runs = pages.groupBy("run_id").agg(
         F.count_distinct(F.when(ok, F.col("page_no"))).alias("pages_ok"),
         F.count_if(~ok).alias("failed_attempts"),
         F.max(F.when(ok, F.col("data.pagenation.total_page"))).alias("total_page"),
         F.max(F.when(ok, F.col("data.pagenation.data_count"))).alias("data_count"),
-        F.sum(F.when(F.col("_latest_ok"), F.coalesce(F.size("data.list"), F.lit(0))).otherwise(0))
-        .cast("bigint").alias("entries"),
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
     )
+    latest = latest_per_key(pages.where(ok), ["run_id", "page_no"],
+                            [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    entries = latest.groupBy("run_id").agg(
+        F.sum(F.coalesce(F.size("data.list"), F.lit(0))).cast("bigint").alias("entries"))
+    agg = runs.join(entries, "run_id", "left").withColumn("entries", F.coalesce("entries", F.lit(0)).cast("bigint"))
     complete = (F.col("pages_ok") == F.col("total_page")) & (F.col("entries") == F.col("data_count"))
     return agg.select(
         "run_id", "pages_ok", "failed_attempts", "total_page", "data_count", "entries",
