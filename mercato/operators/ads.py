@@ -11,7 +11,7 @@ from mercato.functions.ads import cpa, funnel_count, purchase_value, roas, roas_
 from mercato.functions.dates import week_start
 from mercato.functions.numbers import metric_double, metric_long
 from mercato.functions.text import won
-from mercato.operators.common import latest_per_key, top_k_per_group
+from mercato.operators.common import global_rank, latest_per_key, top_k_per_group
 
 INSIGHT_COLUMNS = [
     "level", "date", "campaign_id", "campaign_name", "spend", "impressions", "clicks", "ctr",
@@ -134,7 +134,7 @@ def latest_campaigns(perf: DataFrame, date: dt.date | None = None) -> DataFrame:
         rows = perf.join(chosen, "date", "left_semi")
     else:
         rows = perf.where(F.col("date") == F.lit(date))
-    ranked = top_k_per_group(rows, ["date"], [F.col("spend").desc(), F.col("campaign_id").asc()], None)
+    ranked = global_rank(rows, [F.col("spend").desc(), F.col("campaign_id").asc()])
     return ranked.select(F.col("rank").cast("int").alias("rank"), *CAMPAIGN_COLUMNS)
 
 

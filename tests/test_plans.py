@@ -9,7 +9,7 @@ import pytest
 from mercato.plans import ads, competitors, customers, fulfilment, messages, sales
 
 # Jobs that write tables or files, or materialise intermediate results, when called.
-WRITERS = ("load_", "refresh_", "store_", "export_", "build_", "link_", "rank_", "stream_")
+WRITERS = ("load_", "refresh_", "store_", "export_", "build_", "link_", "rank_", "stream_", "latest_campaigns")
 
 
 def _jobs():
