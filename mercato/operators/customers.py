@@ -12,7 +12,7 @@ from mercato.functions.labels import (
     count_tier,
     count_tier_labels,
 )
-from mercato.functions.text import non_empty
+from mercato.functions.text import format_phone, non_empty, won_text
 from mercato.operators.common import global_rank
 
 SUMMARY_COLUMNS = [
@@ -140,3 +140,14 @@ def paid_order_counts(current: DataFrame) -> DataFrame:
 
 def date_text(c: str) -> Column:
     return F.coalesce(F.date_format(F.col(c), "yyyy-MM-dd"), F.lit(""))
+
+
+def list_view(summary: DataFrame) -> DataFrame:
+    """The customer list as the dashboard shows it: ranked by amount, phone and money formatted for reading."""
+    ranked = global_rank(summary, [F.col("total_amount").desc(), F.col("cust_key").asc()])
+    return ranked.select(
+        "rank", "cust_key", "name", format_phone(F.col("phone")).alias("phone"), "email",
+        "total_amount", won_text(F.col("total_amount")).alias("amount_text"), "order_count",
+        date_text("first_order").alias("first_order"), date_text("last_order").alias("last_order"),
+        "amount_tier", "count_tier",
+    )

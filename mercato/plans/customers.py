@@ -84,6 +84,11 @@ SEARCH_TIER = AMOUNT_TIER_TOP
 SEARCH_TEXT = "example"
 
 
+def customer_list_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer as the dashboard lists them, highest lifetime amount first."""
+    return cops.list_view(summary(spark, data_dir))
+
+
 def search_customers(spark: SparkSession, data_dir: str, tier_kind: str | None = SEARCH_TIER_KIND,
                      tier: str | None = SEARCH_TIER, q: str = SEARCH_TEXT) -> DataFrame:
     return cops.search_customers(summary(spark, data_dir), tier_kind, tier, q)

@@ -330,3 +330,23 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         assert top == base_top
         summ = cops.customer_summary(so.keyed_orders(so.paid_orders(so.current_orders(pages.repartition(n)))))
         assert sorted(summ.collect()) == base_sum
+
+
+def _phone(p):
+    digits = "".join(c for c in p if c.isdigit())
+    if p == "":
+        return "-"
+    if len(digits) == 11:
+        return f"{digits[:3]}-{digits[3:7]}-{digits[7:]}"
+    if len(digits) == 10:
+        return f"{digits[:3]}-{digits[3:6]}-{digits[6:]}"
+    return p
+
+
+def test_customer_list_view_matches_python(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    rows = sorted(customers.summary(spark, d).collect(), key=lambda r: (-r.total_amount, r.cust_key.encode()))
+    want = [(i + 1, r.cust_key, _phone(r.phone), f"{r.total_amount:,}원") for i, r in enumerate(rows)]
+    got = sorted((r.rank, r.cust_key, r.phone, r.amount_text)
+                 for r in customers.customer_list_view(spark, d).collect())
+    assert got == want
