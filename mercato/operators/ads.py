@@ -62,13 +62,6 @@ def scan_insights(account: DataFrame | None, campaign: DataFrame | None) -> Data
     return _typed(latest_insights(both)).select(*INSIGHT_COLUMNS)
 
 
-def account_rows(insights: DataFrame) -> DataFrame:
-    return insights.where(F.col("level") == "account")
-
-
-def campaign_rows(insights: DataFrame) -> DataFrame:
-    return insights.where(F.col("level") == "campaign")
-
 
 DAILY_STATS_COLUMNS = [
     "date", "spend", "ad_roas", "ad_purchases", "ad_cpa", "clicks", "impressions", "ctr", "add_to_cart",

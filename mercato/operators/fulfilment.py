@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import iso_date_prefix
 from mercato.functions.labels import WAITING_FOR_SHIPMENT, status_label
 from mercato.functions.text import options_text, short_product_name, utrim
-from mercato.operators.common import top_k_per_group
-from mercato.operators.sales import latest_oms_orders, oms_item_lines
+from mercato.operators.common import latest_per_key, top_k_per_group
+from mercato.operators.sales import oms_item_lines
 
-__all__ = ["latest_oms_orders"]
+
+def latest_oms_orders(oms: DataFrame) -> DataFrame:
+    """Current OMS orders: per orderNo the row with the greatest landed_at, then batch_id."""
+    return latest_per_key(oms, ["orderNo"], [F.col("landed_at").desc(), F.col("batch_id").desc()])
 
 
 def _item_count() -> Column:

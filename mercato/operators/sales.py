@@ -370,7 +370,3 @@ def approx_distinct_orders_by_product(lines: DataFrame, rsd: float = 0.01) -> Da
         F.sum("qty").alias("total_qty"),
     )
 
-
-def latest_oms_orders(oms: DataFrame) -> DataFrame:
-    """Current OMS orders: per orderNo the row with the greatest landed_at, then batch_id."""
-    return latest_per_key(oms, ["orderNo"], [F.col("landed_at").desc(), F.col("batch_id").desc()])
