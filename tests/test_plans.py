@@ -56,3 +56,28 @@ def test_campaign_job_reads_one_table(spark, data_root):
     plan = plan_text(ads.top_campaigns(spark, f"{data_root}/sf0.001"))
     assert "ad_campaign_insights" in plan and "ad_account_insights" not in plan
     assert "reach" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def _physical(df) -> str:
+    return plan_text(df).split("\n\n")[0]
+
+
+def test_latest_version_and_dedup_windows_limit_before_the_shuffle(spark, data_root):
+    from mercato import sources
+    from mercato.operators import sales as sops
+    from mercato.operators import shop_orders as so
+
+    d = f"{data_root}/sf0.001"
+    for df in (so.current_orders(sources.read_order_pages(spark, d)),
+               sops.product_sales_from_exports(sources.read_export_lines(spark, d))):
+        text = plan_text(df)
+        assert "WindowGroupLimit" in text and "Partial" in text
+        tree = _physical(df)
+        # A partial group limit sits below the exchange on the key.
+        assert tree.index("Exchange") < tree.rindex("WindowGroupLimit")
+
+
+def test_customer_summary_aggregates_partially_before_the_shuffle(spark, data_root):
+    tree = _physical(customers.summary(spark, f"{data_root}/sf0.001"))
+    first_exchange = tree.index("Exchange")
+    assert "Aggregate" in tree[first_exchange:] and "Aggregate" in tree[:first_exchange]
