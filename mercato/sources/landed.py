@@ -1,8 +1,9 @@
 """Readers of the landed tables.
 
-Every table is one Parquet dataset named ``<name>.parquet`` inside a data
-folder. Reads always pass the explicit schema, so nested fields are typed and
-column pruning reaches the Parquet scan.
+Every table is one dataset named ``<name>.parquet`` (or ``<name>.json`` for
+JSON Lines landings, such as saved API responses) inside a data folder. Reads
+always pass the explicit schema, so nested fields are typed, nothing is
+inferred from the data, and column pruning reaches the Parquet scan.
 """
 
 from __future__ import annotations
@@ -12,12 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.sources import schemas
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+FORMATS = ("parquet", "json")
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.LANDED[name]).parquet(table_path(data_dir, name))
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def read_landed(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A landed table with its explicit schema; ``fmt`` is ``parquet`` or ``json`` (JSON Lines)."""
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown landing format {fmt!r}; expected one of {FORMATS}")
+    reader = spark.read.schema(schemas.LANDED[name])
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(table_path(data_dir, name, fmt))
+    return reader.parquet(table_path(data_dir, name, fmt))
 
 
 def read_stream_landed(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -30,37 +40,37 @@ def read_stream_landed(spark: SparkSession, data_dir: str, name: str, files_per_
     )
 
 
-def read_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "order_pages")
+def read_order_pages(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_landed(spark, data_dir, "order_pages", fmt)
 
 
-def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "export_lines")
+def read_export_lines(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_landed(spark, data_dir, "export_lines", fmt)
 
 
-def read_oms_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "oms_orders")
+def read_oms_orders(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_landed(spark, data_dir, "oms_orders", fmt)
 
 
-def read_ad_account_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "ad_account_insights")
+def read_ad_account_insights(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_landed(spark, data_dir, "ad_account_insights", fmt)
 
 
-def read_ad_campaign_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "ad_campaign_insights")
+def read_ad_campaign_insights(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_landed(spark, data_dir, "ad_campaign_insights", fmt)
 
 
-def read_competitor_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "competitor_listings")
+def read_competitor_listings(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_landed(spark, data_dir, "competitor_listings", fmt)
 
 
-def read_chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "chat_messages")
+def read_chat_messages(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_landed(spark, data_dir, "chat_messages", fmt)
 
 
-def read_chat_allow_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "chat_allow_list")
+def read_chat_allow_list(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_landed(spark, data_dir, "chat_allow_list", fmt)
 
 
-def read_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "model_responses")
+def read_model_responses(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_landed(spark, data_dir, "model_responses", fmt)
