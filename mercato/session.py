@@ -26,6 +26,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 _LOCAL_BASES: dict[str, str] = {}
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that have none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by all executors, as named by ``spark.checkpoint.dir``.
 
@@ -33,17 +41,20 @@ def shared_dir(spark: SparkSession) -> str:
     application is created and registered as the checkpoint folder, so that
     ``DataFrame.checkpoint()`` works as well.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    sc = _context(spark)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or (sc.getCheckpointDir() if sc else None)
     if configured:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    app = sc.applicationId
+    app = sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "session")
     if app not in _LOCAL_BASES:
         _LOCAL_BASES[app] = tempfile.mkdtemp(prefix="mercato-")
     base = _LOCAL_BASES[app]
-    sc.setCheckpointDir(base + "/rdd")
+    if sc is not None:
+        sc.setCheckpointDir(base + "/rdd")
+    else:
+        spark.conf.set(CHECKPOINT_CONF, base + "/rdd")
     return base
 
 
