@@ -374,3 +374,30 @@ SELECT amount_tier, CAST(rank AS INTEGER) AS rank, product, qty, buyers FROM (
   FROM j GROUP BY amount_tier, product
 ) WHERE rank <= 10
 """
+
+# The export of the run on 2027-01-01 at 09:00 local time.
+EXPORT_CUSTOMERS_JSON_SQL = f"""
+SELECT name, phone, email, total_amount, order_count, coalesce(strftime(first_order, '%Y-%m-%d'), '') AS first_order,
+  coalesce(strftime(last_order, '%Y-%m-%d'), '') AS last_order, amount_tier, count_tier,
+  '2027-01-01 09:00' AS updated_at
+FROM ({BUILD_CUSTOMER_SUMMARY_SQL})
+"""
+
+EXPORT_CUSTOMERS_CSV_SQL = f"""
+SELECT name, phone, email, total_amount, order_count, coalesce(strftime(first_order, '%Y-%m-%d'), '') AS first_order,
+  coalesce(strftime(last_order, '%Y-%m-%d'), '') AS last_order, amount_tier AS tier
+FROM ({SEARCH_CUSTOMERS_SQL})
+"""
+
+CUSTOMER_LIST_VIEW_SQL = f"""
+WITH s AS (SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS d FROM ({BUILD_CUSTOMER_SUMMARY_SQL}))
+SELECT row_number() OVER (ORDER BY total_amount DESC, cust_key) AS rank, cust_key, name,
+  CASE WHEN phone = '' THEN '-'
+       WHEN len(d) = 11 THEN substr(d, 1, 3) || '-' || substr(d, 4, 4) || '-' || substr(d, 8, 4)
+       WHEN len(d) = 10 THEN substr(d, 1, 3) || '-' || substr(d, 4, 3) || '-' || substr(d, 7, 4)
+       ELSE phone END AS phone,
+  email, total_amount, format('{{:,}}', total_amount) || '원' AS amount_text, order_count,
+  coalesce(strftime(first_order, '%Y-%m-%d'), '') AS first_order,
+  coalesce(strftime(last_order, '%Y-%m-%d'), '') AS last_order, amount_tier, count_tier
+FROM s
+"""

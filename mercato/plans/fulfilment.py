@@ -161,3 +161,23 @@ SELECT orderNo AS order_no, CAST(section_index AS INTEGER) AS section_index, CAS
   coalesce(item.qty, 1) AS qty, coalesce(item.itemPrice, 0) AS price, sectionStatusCd AS status
 FROM i
 """
+
+EXPORT_DELIVERY_MANIFEST_SQL = f"""
+WITH s AS (
+  SELECT *, unnest(orderSectionList) AS sec, unnest(range(1, len(orderSectionList) + 1)) AS section_index
+  FROM ({_CURRENT_OMS_SQL}) WHERE sectionStatusCd = 'OSS02'
+), i AS (
+  SELECT *, unnest(sec.orderSectionItemList) AS item,
+    unnest(range(1, len(sec.orderSectionItemList) + 1)) AS item_index, orderDeliveryList[1] AS d FROM s
+)
+SELECT orderNo AS order_no, CAST(section_index AS INTEGER) AS section_index, CAST(item_index AS INTEGER) AS item_index,
+  {_ISO_DATE.format(x="orderDate")} AS order_date, saleChannelName AS channel, ordererName AS orderer,
+  d.receiverName AS receiver, d.receiverCall AS phone, d.zipcode AS zipcode,
+  CASE WHEN d IS NOT NULL THEN regexp_replace(coalesce(d.addr1, '') || ' ' || coalesce(d.addr2, ''),
+    '^[\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+$', '', 'g') END AS address,
+  item.prodName AS product,
+  coalesce(array_to_string(list_transform(item.optionInfo,
+    lambda o: coalesce(o.key, '') || ':' || coalesce(o.value, '')), ', '), '') AS option,
+  coalesce(item.qty, 1) AS qty, coalesce(item.itemPrice, 0) AS price
+FROM i
+"""

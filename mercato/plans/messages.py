@@ -55,3 +55,54 @@ SELECT msg_id, CAST(nullif(regexp_extract(utterance, '(20[0-9]{{2}})', 1), '') A
        WHEN contains(utterance, 'fall') THEN 'fall' WHEN contains(utterance, 'winter') THEN 'winter' END AS season
 FROM ({FILTER_ALLOWED_MESSAGES_SQL})
 """
+
+
+def _intent_case_sql() -> str:
+    from mercato.operators.messages import DEFAULT_INTENT, INTENT_RULES
+
+    whens = " ".join(
+        "WHEN " + " OR ".join(f"contains(utterance, '{k}')" for k in kws) + f" THEN '{label}'"
+        for label, kws in INTENT_RULES
+    )
+    return f"CASE {whens} ELSE '{DEFAULT_INTENT}' END"
+
+
+CLASSIFY_MESSAGES_SQL = f"""
+SELECT msg_id, received_at, user_id, utterance, {_intent_case_sql()} AS intent
+FROM ({FILTER_ALLOWED_MESSAGES_SQL})
+"""
+
+INTENT_VOLUME_DAILY_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(floor((epoch(received_at) + 32400) / 86400) AS INTEGER) AS date, intent,
+  count(*) AS messages, count(DISTINCT user_id) AS users
+FROM ({CLASSIFY_MESSAGES_SQL}) GROUP BY 1, 2
+"""
+
+
+def _answers_sql() -> str:
+    from mercato.plans.sales import SALES_LINES_SQL
+
+    return f"""
+WITH q AS ({EXTRACT_YEAR_SEASON_SQL}),
+f AS (SELECT DISTINCT year, season FROM q),
+l AS (
+  SELECT *, CASE WHEN month IN (3, 4, 5) THEN 'spring' WHEN month IN (6, 7, 8) THEN 'summer'
+                 WHEN month IN (9, 10, 11) THEN 'fall' WHEN month IN (12, 1, 2) THEN 'winter' END AS s
+  FROM ({SALES_LINES_SQL})
+),
+per AS (
+  SELECT f.year AS fy, f.season AS fs, l.product, CAST(sum(l.qty) AS BIGINT) AS total_qty,
+    count(DISTINCT l.order_no) AS order_count
+  FROM f JOIN l ON (f.year IS NULL OR l.year = f.year) AND (f.season IS NULL OR l.s = f.season)
+  GROUP BY 1, 2, 3
+),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY fy, fs ORDER BY total_qty DESC, product) AS rank FROM per
+  QUALIFY rank <= 10
+)
+SELECT q.msg_id, CAST(top.rank AS INTEGER) AS rank, top.product, top.total_qty, top.order_count
+FROM q JOIN top ON q.year IS NOT DISTINCT FROM top.fy AND q.season IS NOT DISTINCT FROM top.fs
+"""
+
+
+ANSWER_PRODUCT_QUESTIONS_SQL = _answers_sql()

@@ -59,6 +59,13 @@ CASES = {
     "orders_for_day": (customers.orders_for_day, customers.ORDERS_FOR_DAY_SQL),
     "tier_product_mix": (customers.tier_product_mix, customers.TIER_PRODUCT_MIX_SQL),
     "export_order_lines_json": (fulfilment.order_lines, fulfilment.EXPORT_ORDER_LINES_JSON_SQL),
+    "classify_messages": (messages.classify_messages, messages.CLASSIFY_MESSAGES_SQL),
+    "intent_volume_daily": (messages.intent_volume_daily, messages.INTENT_VOLUME_DAILY_SQL),
+    "answer_product_questions": (messages.answer_product_questions, messages.ANSWER_PRODUCT_QUESTIONS_SQL),
+    "export_customers_json": (customers.export_customers_json, customers.EXPORT_CUSTOMERS_JSON_SQL),
+    "export_customers_csv": (customers.export_customers_csv, customers.EXPORT_CUSTOMERS_CSV_SQL),
+    "customer_list_view": (customers.customer_list_view, customers.CUSTOMER_LIST_VIEW_SQL),
+    "export_delivery_manifest": (fulfilment.export_delivery_manifest, fulfilment.EXPORT_DELIVERY_MANIFEST_SQL),
     "filter_allowed_messages": (messages.filter_allowed_messages, messages.FILTER_ALLOWED_MESSAGES_SQL),
     "extract_year_season": (messages.extract_year_season, messages.EXTRACT_YEAR_SEASON_SQL),
 }
