@@ -279,3 +279,25 @@ SELECT date, spend, purchases, CASE WHEN spend > 0 THEN round_even(purchase_valu
 FROM ({SCAN_AD_INSIGHTS_SQL})
 WHERE level = 'account' AND date BETWEEN DATE '2026-12-28' AND DATE '2026-12-31'
 """
+
+DAILY_SUMMARY_LINE_SQL = f"""
+WITH s AS ({REFRESH_DAILY_STATS_SQL}),
+pv AS (SELECT date, purchase_value FROM ({SCAN_AD_INSIGHTS_SQL}) WHERE level = 'account'),
+j AS (SELECT s.*, coalesce(pv.purchase_value, 0.0) AS k FROM s LEFT JOIN pv USING (date))
+SELECT date,
+  CASE WHEN shop_order_count > 0 THEN
+    '어제 ' || format('{{:,}}', CAST(round_even(spend, 0) AS BIGINT)) || '원 광고비 집행 · 실제 주문 '
+    || format('{{:,}}', shop_order_count) || '건 · 실제 매출 ' || format('{{:,}}', shop_revenue)
+    || '원 · 객단가 ' || format('{{:,}}', CAST(round_even(shop_aov, 0) AS BIGINT)) || '원 · 광고 ROAS '
+    || CAST(ad_roas AS VARCHAR) || 'x'
+  WHEN ad_purchases > 0 THEN
+    '어제 ' || format('{{:,}}', CAST(round_even(spend, 0) AS BIGINT)) || '원 광고비로 '
+    || CAST(CAST(round_even(ad_purchases, 0) AS BIGINT) AS VARCHAR) || '명이 구매했고, 1명당 '
+    || format('{{:,}}', CAST(round_even(ad_cpa, 0) AS BIGINT)) || '원 들었으며, 광고비 대비 '
+    || CAST(ad_roas AS VARCHAR) || '배 매출 발생 (매출 ' || format('{{:,}}', CAST(round_even(k, 0) AS BIGINT)) || '원)'
+  ELSE
+    '어제 ' || format('{{:,}}', CAST(round_even(spend, 0) AS BIGINT)) || '원 광고비 집행 · 클릭수 '
+    || format('{{:,}}', clicks) || '회'
+  END AS line
+FROM j
+"""

@@ -106,3 +106,8 @@ FROM q JOIN top ON q.year IS NOT DISTINCT FROM top.fy AND q.season IS NOT DISTIN
 
 
 ANSWER_PRODUCT_QUESTIONS_SQL = _answers_sql()
+
+STREAM_MESSAGE_INTENTS_SQL = f"""
+SELECT c.msg_id, c.received_at, c.user_id, c.utterance, c.intent, y.year, y.season
+FROM ({CLASSIFY_MESSAGES_SQL}) c JOIN ({EXTRACT_YEAR_SEASON_SQL}) y USING (msg_id)
+"""

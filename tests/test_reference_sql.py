@@ -66,6 +66,7 @@ CASES = {
     "export_customers_csv": (customers.export_customers_csv, customers.EXPORT_CUSTOMERS_CSV_SQL),
     "customer_list_view": (customers.customer_list_view, customers.CUSTOMER_LIST_VIEW_SQL),
     "export_delivery_manifest": (fulfilment.export_delivery_manifest, fulfilment.EXPORT_DELIVERY_MANIFEST_SQL),
+    "daily_summary_line": (ads.daily_summary_line, ads.DAILY_SUMMARY_LINE_SQL),
     "filter_allowed_messages": (messages.filter_allowed_messages, messages.FILTER_ALLOWED_MESSAGES_SQL),
     "extract_year_season": (messages.extract_year_season, messages.EXTRACT_YEAR_SEASON_SQL),
 }
