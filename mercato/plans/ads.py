@@ -301,3 +301,19 @@ SELECT date,
   END AS line
 FROM j
 """
+
+
+def _briefing_kpis_sql() -> str:
+    from mercato.plans.competitors import BRIEFING_ASSESSMENT_SQL
+
+    return f"""
+SELECT s.date, spend, ad_roas,
+  CASE WHEN ad_roas >= 3 THEN '양호' WHEN ad_roas >= 1.5 THEN '주의' ELSE '위험' END AS roas_band,
+  ad_purchases, ad_cpa, shop_order_count, shop_revenue, shop_aov, a.overall_assessment,
+  CAST(DATE '2027-01-01' - s.date AS INTEGER) AS days_old, DATE '2027-01-01' - s.date >= 2 AS stale
+FROM ({REFRESH_DAILY_STATS_SQL}) s LEFT JOIN ({BRIEFING_ASSESSMENT_SQL}) a USING (date)
+"""
+
+
+# Figures as of the run on 2027-01-01.
+DAILY_BRIEFING_KPIS_SQL = _briefing_kpis_sql()

@@ -74,3 +74,78 @@ COMPETITOR_BEST_SELLER_DEBUTS_SQL = f"""
 SELECT name, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS days, min(rank) AS best_rank
 FROM ({REFRESH_COMPETITOR_PRODUCTS_SQL}) WHERE product_type = 'best_seller' GROUP BY name
 """
+
+_TRIM = (r"regexp_replace({x}, '^[\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+|[\s\p{{Z}}\x{{1C}}-\x{{1F}}\x{{85}}]+$', "
+         r"'', 'g')")
+_EXTRACT = ("CASE WHEN contains(raw_text, '```') THEN "
+            + _TRIM.format(x="regexp_replace(split_part(" + _TRIM.format(x="raw_text") + ", '```', 2), '^json', '')")
+            + " ELSE " + _TRIM.format(x="raw_text") + " END")
+
+PARSE_MODEL_RESPONSES_SQL = f"""
+WITH x AS (SELECT *, {_EXTRACT} AS ex FROM model_responses),
+c AS (SELECT *, regexp_extract(ex, '(?s)^(.*\\n\\}})', 1) AS cut FROM x),
+r AS (
+  SELECT *, CASE WHEN contains(ex, chr(10) || '}}') THEN cut
+      || repeat(']', greatest(length(cut) - length(replace(cut, '[', '')) - (length(cut) - length(replace(cut, ']', ''))), 0))
+      || repeat('}}', greatest(length(cut) - length(replace(cut, '{{', '')) - (length(cut) - length(replace(cut, '}}', ''))), 0))
+    END AS fixed
+  FROM c
+),
+v AS (
+  SELECT *,
+    CASE WHEN coalesce(json_valid(ex), false) THEN json_type(ex) = 'OBJECT' ELSE false END AS ok,
+    CASE WHEN coalesce(json_valid(fixed), false) THEN json_type(fixed) = 'OBJECT' ELSE false END AS ok_fixed
+  FROM r
+)
+SELECT response_id, run_date, kind, created_at,
+  CASE WHEN ok THEN 'ok' WHEN ok_fixed THEN 'repaired' ELSE 'failed' END AS parse_status,
+  CASE WHEN ok THEN ex WHEN ok_fixed THEN fixed END AS json_text
+FROM v
+"""
+
+_LATEST_BRIEFING_SQL = f"""
+SELECT * FROM ({PARSE_MODEL_RESPONSES_SQL}) WHERE kind = 'briefing' AND parse_status <> 'failed'
+QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY created_at DESC, response_id DESC) = 1
+"""
+
+_LATEST_COMPETITOR_SQL = f"""
+SELECT * FROM ({PARSE_MODEL_RESPONSES_SQL}) WHERE kind = 'competitor'
+QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY created_at DESC, response_id DESC) = 1
+"""
+
+STORE_COMPETITOR_ANALYSIS_SQL = f"""
+SELECT run_date AS date,
+  CASE WHEN parse_status = 'failed' THEN '분석 데이터 부족' ELSE json_extract_string(json_text, '$.competitor_highlight') END
+    AS competitor_highlight,
+  CASE WHEN parse_status = 'failed' THEN '분석 실패' ELSE json_extract_string(json_text, '$.strength') END AS strength,
+  CASE WHEN parse_status = 'failed' THEN '' ELSE json_extract_string(json_text, '$.gap') END AS gap,
+  CASE WHEN parse_status = 'failed' THEN '' ELSE json_extract_string(json_text, '$.immediate_action') END
+    AS immediate_action,
+  CASE WHEN parse_status = 'failed' THEN []
+       ELSE coalesce(try_cast(json_extract(json_text, '$.benchmark_products') AS STRUCT(name VARCHAR, reason VARCHAR)[]),
+                     []) END AS benchmark_products
+FROM ({_LATEST_COMPETITOR_SQL})
+"""
+
+STORE_BRIEFING_ANALYSIS_SQL = f"""
+SELECT run_date AS date, json_extract_string(json_text, '$.overall_assessment') AS overall_assessment,
+  coalesce(try_cast(json_extract(json_text, '$.weekly_trends')
+                    AS STRUCT("rank" INTEGER, title VARCHAR, description VARCHAR)[]), []) AS weekly_trends,
+  coalesce(try_cast(json_extract(json_text, '$.action_items')
+                    AS STRUCT(priority INTEGER, action VARCHAR, reason VARCHAR)[]), []) AS action_items,
+  coalesce(try_cast(json_extract(json_text, '$.optimization_suggestions') AS VARCHAR[]), [])
+    AS optimization_suggestions
+FROM ({_LATEST_BRIEFING_SQL})
+"""
+
+COMPETITOR_SNAPSHOT_SQL = f"""
+WITH p AS ({REFRESH_COMPETITOR_PRODUCTS_SQL})
+SELECT p.*, a.competitor_highlight, a.strength, a.gap, a.immediate_action
+FROM p LEFT JOIN ({STORE_COMPETITOR_ANALYSIS_SQL}) a USING (date)
+WHERE p.date = (SELECT max(date) FROM p)
+"""
+
+BRIEFING_ASSESSMENT_SQL = f"""
+SELECT run_date AS date, json_extract_string(json_text, '$.overall_assessment') AS overall_assessment
+FROM ({_LATEST_BRIEFING_SQL})
+"""

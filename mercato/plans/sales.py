@@ -290,3 +290,10 @@ SELECT year, season, CAST(rank AS INTEGER) AS rank, product, total_qty, order_co
   ) GROUP BY year, season, product
 ) WHERE rank <= 10
 """
+
+REJECTED_EXPORT_LINES_SQL = f"""
+SELECT file_name, line_no,
+  CASE WHEN order_date IS NULL THEN 'bad_date' WHEN product IS NULL OR product = '' THEN 'no_product'
+       ELSE 'duplicate' END AS reason
+FROM ({_PARSED_EXPORTS_SQL}) WHERE NOT valid OR rn > 1
+"""

@@ -67,6 +67,12 @@ CASES = {
     "customer_list_view": (customers.customer_list_view, customers.CUSTOMER_LIST_VIEW_SQL),
     "export_delivery_manifest": (fulfilment.export_delivery_manifest, fulfilment.EXPORT_DELIVERY_MANIFEST_SQL),
     "daily_summary_line": (ads.daily_summary_line, ads.DAILY_SUMMARY_LINE_SQL),
+    "parse_model_responses": (competitors.parse_model_responses, competitors.PARSE_MODEL_RESPONSES_SQL),
+    "store_competitor_analysis": (competitors.store_competitor_analysis, competitors.STORE_COMPETITOR_ANALYSIS_SQL),
+    "store_briefing_analysis": (competitors.store_briefing_analysis, competitors.STORE_BRIEFING_ANALYSIS_SQL),
+    "competitor_snapshot": (competitors.competitor_snapshot, competitors.COMPETITOR_SNAPSHOT_SQL),
+    "daily_briefing_kpis": (ads.daily_briefing_kpis, ads.DAILY_BRIEFING_KPIS_SQL),
+    "rejected_export_lines": (sales.rejected_export_lines, sales.REJECTED_EXPORT_LINES_SQL),
     "filter_allowed_messages": (messages.filter_allowed_messages, messages.FILTER_ALLOWED_MESSAGES_SQL),
     "extract_year_season": (messages.extract_year_season, messages.EXTRACT_YEAR_SEASON_SQL),
 }
