@@ -92,13 +92,17 @@ SELECT orderNo AS order_no, {_ISO_DATE.format(x="orderDate")} AS order_date, sec
 FROM ({_CURRENT_OMS_SQL})
 """
 
-ORDER_STATUS_SUMMARY_SQL = f"""
-SELECT CASE status
+# Status codes and their Korean labels, as in the jobs.
+_STATUS_LABEL_SQL = """CASE {x}
   WHEN 'OSS01' THEN '상품준비중' WHEN 'OSS02' THEN '배송대기' WHEN 'OSS03' THEN '배송중' WHEN 'OSS04' THEN '배송완료'
   WHEN 'OSS05' THEN '구매확정' WHEN 'OSS06' THEN '취소' WHEN 'OSS07' THEN '교환' WHEN 'OSS08' THEN '반품'
   WHEN 'OSS09' THEN '환불' WHEN 'PARTIAL_SHIPPED' THEN '부분배송' WHEN 'SHIPPED' THEN '배송중'
   WHEN 'PARTIAL_CANCEL' THEN '부분취소' WHEN 'PARTIAL_EXCHANGE' THEN '부분교환'
-  WHEN 'PARTIAL_CANCEL_RETURN' THEN '부분취소반품' WHEN 'PARTIAL_RETURN' THEN '부분반품' ELSE status END
+  WHEN 'PARTIAL_CANCEL_RETURN' THEN '부분취소반품' WHEN 'PARTIAL_RETURN' THEN '부분반품' ELSE {x} END
+"""
+
+ORDER_STATUS_SUMMARY_SQL = f"""
+SELECT {_STATUS_LABEL_SQL.format(x="status")}
   AS status_label,
   count(*) AS orders, CAST(coalesce(sum(payment_price), 0) AS BIGINT) AS payment_total
 FROM ({SCAN_OMS_ORDERS_SQL}) GROUP BY 1
@@ -181,3 +185,29 @@ SELECT orderNo AS order_no, CAST(section_index AS INTEGER) AS section_index, CAS
   coalesce(item.qty, 1) AS qty, coalesce(item.itemPrice, 0) AS price
 FROM i
 """
+
+ORDER_MEMOS_SQL = f"""
+WITH m AS (
+  SELECT *, list_filter(orderMemos, lambda x: coalesce(x.isDel <> 'Y', true)) AS live FROM ({_CURRENT_OMS_SQL})
+)
+SELECT orderNo AS order_no, replace(substr(orderDate, 1, 16), 'T', ' ') AS order_time,
+  {_STATUS_LABEL_SQL.format(x="sectionStatusCd")} AS status_label,
+  saleChannelName AS channel, paymentPrice AS payment_price, paymentInfo.totalPrice AS total_price,
+  paymentInfo.totalDeliveryPrice AS delivery_price, paymentInfo.totalDiscountPrice AS discount_price,
+  coalesce((list_filter(list_transform(paymentInfo.paymentList,
+      lambda e: list_filter(list_transform(e.data, lambda d: d.easy.bodyData.paymentMethod),
+                            lambda x: x IS NOT NULL AND x <> '')),
+    lambda l: len(l) > 0))[-1][1], '') AS payment_method,
+  orderDeliveryList[1].receiverName AS receiver,
+  CASE WHEN orderDeliveryList[1] IS NOT NULL THEN regexp_replace(
+    coalesce(orderDeliveryList[1].addr1, '') || ' ' || coalesce(orderDeliveryList[1].addr2, ''),
+    '^[\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+$', '', 'g') END AS address,
+  coalesce(list_transform(flatten(list_transform(orderSectionList, lambda s: coalesce(s.orderSectionItemList, []))),
+    lambda i: {{'name': i.prodName,
+               'option': coalesce(array_to_string(list_transform(i.optionInfo,
+                   lambda o: coalesce(o.key, '') || ': ' || coalesce(o.value, '')), ' / '), ''),
+               'qty': coalesce(i.qty, 1), 'price': coalesce(i.itemPrice, 0)}}), []) AS items,
+  list_transform(live, lambda x: {{'memo': x.memo, 'name': x.name,
+    'wtime': replace(substr(x.wtime, 1, 16), 'T', ' '), 'isDone': x.isDone}}) AS memos
+FROM m WHERE len(live) > 0
+"""

@@ -73,6 +73,7 @@ CASES = {
     "competitor_snapshot": (competitors.competitor_snapshot, competitors.COMPETITOR_SNAPSHOT_SQL),
     "daily_briefing_kpis": (ads.daily_briefing_kpis, ads.DAILY_BRIEFING_KPIS_SQL),
     "rejected_export_lines": (sales.rejected_export_lines, sales.REJECTED_EXPORT_LINES_SQL),
+    "order_memos": (fulfilment.order_memos, fulfilment.ORDER_MEMOS_SQL),
     "filter_allowed_messages": (messages.filter_allowed_messages, messages.FILTER_ALLOWED_MESSAGES_SQL),
     "extract_year_season": (messages.extract_year_season, messages.EXTRACT_YEAR_SEASON_SQL),
 }
