@@ -12,7 +12,7 @@ from mercato.functions.dates import iso_date_prefix
 from mercato.functions.labels import WAITING_FOR_SHIPMENT, status_label
 from mercato.functions.text import options_text, short_product_name, utrim
 from mercato.operators.common import latest_per_key, top_k_per_group
-from mercato.operators.sales import oms_item_lines
+from mercato.operators.sales import item_count, oms_item_lines
 
 
 def latest_oms_orders(oms: DataFrame) -> DataFrame:
@@ -20,14 +20,6 @@ def latest_oms_orders(oms: DataFrame) -> DataFrame:
     return latest_per_key(oms, ["orderNo"], [F.col("landed_at").desc(), F.col("batch_id").desc()])
 
 
-def _item_count() -> Column:
-    total = F.aggregate(
-        F.col("orderSectionList"), F.lit(0),
-        lambda acc, s: acc + F.coalesce(F.size(s["orderSectionItemList"]), F.lit(0)),
-    )
-    return F.coalesce(total, F.lit(0)).cast("int")
-
-
 def _date_limits(order_date: Column, date_from: dt.date | None, date_to: dt.date | None) -> Column:
     cond = F.lit(True)
     if date_from is not None:
@@ -46,7 +38,7 @@ def scan_orders(current: DataFrame, date_from: dt.date | None = None, date_to: d
         F.col("sectionStatusCd").alias("status"),
         F.col("saleChannelName").alias("channel"),
         F.col("paymentPrice").alias("payment_price"),
-        _item_count().alias("item_count"),
+        item_count().cast("int").alias("item_count"),
         "batch_id",
         "landed_at",
     )

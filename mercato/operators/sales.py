@@ -232,7 +232,7 @@ def oms_sales_lines(oms: DataFrame) -> DataFrame:
     )
 
 
-def apply_snapshots(lines: DataFrame) -> DataFrame:
+def apply_snapshots(lines: DataFrame, batch_dates: DataFrame | None = None) -> DataFrame:
     """Final lines after applying every batch in landing order.
 
     A batch deletes stored lines of its dates whose status is non-empty, then
@@ -242,12 +242,15 @@ def apply_snapshots(lines: DataFrame) -> DataFrame:
     aggregate per batch). The latest batch per date comes from the distinct
     (date, batch) pairs, a hash aggregation that shrinks the lines to a few
     rows per date, reduced to one row per date and joined back; no sequential
-    replay is needed.
+    replay is needed. ``batch_dates`` (batch_id, landed_at, order_date) may give
+    those pairs from order-level rows, sparing a second pass over the lines.
     """
-    landed = lines.groupBy("batch_id").agg(F.max("landed_at").alias("_landed"))
+    pairs = batch_dates if batch_dates is not None else lines.select("batch_id", "landed_at", "order_date")
+    landed = pairs.groupBy("batch_id").agg(F.max("landed_at").alias("_landed"))
     keyed = lines.join(landed, "batch_id")
     batch_key = F.struct("_landed", "batch_id")
-    batches = keyed.where(F.col("order_date").isNotNull()).select("order_date", "_landed", "batch_id").distinct()
+    batches = pairs.where(F.col("order_date").isNotNull()).select("order_date", "batch_id").distinct() \
+        .join(landed, "batch_id")
     last = batches.groupBy("order_date").agg(F.max(batch_key).alias("_last"))
     joined = keyed.join(last, "order_date", "left")
     keep = (
@@ -259,8 +262,22 @@ def apply_snapshots(lines: DataFrame) -> DataFrame:
     return joined.where(keep).drop("_last", "_landed").select(*lines.columns)
 
 
+def item_count() -> Column:
+    """Number of items over all sections of an OMS order (0 when none or null)."""
+    total = F.aggregate(F.col("orderSectionList"), F.lit(0),
+                        lambda acc, s: acc + F.coalesce(F.size(s["orderSectionItemList"]), F.lit(0)))
+    return F.coalesce(total, F.lit(0))
+
+
 def product_sales_from_oms(oms: DataFrame) -> DataFrame:
-    return apply_snapshots(oms_sales_lines(oms)).select(*SALES_COLUMNS)
+    """Final product_sales lines of all landed OMS snapshots.
+
+    Every item of an order carries the order's date, so the (batch, date) pairs
+    come from the order rows that have items, without a second item explode.
+    """
+    pairs = oms.where(item_count() > 0).select(
+        "batch_id", "landed_at", iso_date_prefix(F.col("orderDate")).alias("order_date"))
+    return apply_snapshots(oms_sales_lines(oms), pairs).select(*SALES_COLUMNS)
 
 
 def sales_lines(exports: DataFrame, oms: DataFrame) -> DataFrame:
