@@ -2,10 +2,11 @@
 
 Nodes are the distinct non-empty contact values (phone, e-mail, member code,
 compared as text). Every paid order links all of its values. Components are
-found by min-label propagation: each node repeatedly takes the smallest label
-among itself and its neighbours until no label changes. Every round is a join
-plus a partially aggregated group-by; the labels are checkpointed each round so
-lineage stays short and a lost executor only repeats one round.
+found by min-label propagation with pointer jumping: each node repeatedly takes
+the smallest label among itself, its neighbours and its label's label until no
+label changes. Every round is two joins plus a partially aggregated group-by;
+the labels are checkpointed each round so lineage stays short and a lost
+executor only repeats one round.
 """
 
 from __future__ import annotations
@@ -32,7 +33,14 @@ def order_edges(paid: DataFrame) -> DataFrame:
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """(node, label) where label is the smallest node of the node's component."""
+    """(node, label) where label is the smallest node of the node's component.
+
+    Each round a node takes the smallest label among itself and its
+    neighbours, then the label of its label (pointer jumping), which halves
+    long chains of labels every round. Labels only ever decrease and always
+    name a node of the same component, so the fixpoint is the component's
+    smallest node.
+    """
     shared_dir(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = edges.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")) \
@@ -40,15 +48,17 @@ def component_labels(edges: DataFrame) -> DataFrame:
     rounds = 0
     while True:
         rounds += 1
-        # Each node takes the smallest label among its neighbours (and itself).
         offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("offer")
         )
+        stepped = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("step"),
+            F.col("label").alias("old"),
+        )
+        hop = labels.select(F.col("node").alias("step"), F.col("label").alias("hop"))
         updated = (
-            labels.join(offered.withColumnRenamed("src", "node"), "node", "left")
-            .select("node",
-                    F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("new"),
-                    F.col("label").alias("old"))
+            stepped.join(hop, "step", "left")
+            .select("node", F.least(F.col("step"), F.coalesce(F.col("hop"), F.col("step"))).alias("new"), "old")
             .checkpoint(eager=True)
         )
         if updated.where(F.col("new") != F.col("old")).limit(1).count() == 0:

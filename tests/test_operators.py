@@ -262,3 +262,12 @@ def test_link_identities_matches_union_find(spark):
     for k in keys:
         same = sorted(x for x in keys if find(x) == find(k))
         assert got[k] == (same[0], len(same))
+
+
+def test_link_identities_long_chain(spark):
+    # A made-up chain of 40 orders, each sharing one contact value with the next.
+    rows = [(f"o{i}", f"v{i:02d}", f"v{i + 1:02d}", None) for i in range(40)]
+    paid = spark.createDataFrame(rows, "order_no string, call string, email string, member_code string")
+    summary = spark.createDataFrame([(f"v{i:02d}",) for i in range(40)], "cust_key string")
+    got = {r.cust_key: (r.person_key, r.person_size) for r in identity.link_identities(paid, summary).collect()}
+    assert got == {f"v{i:02d}": ("v00", 40) for i in range(40)}
