@@ -27,4 +27,5 @@ def store_for(spark: SparkSession, data_dir: str, store: TableStore | None) -> T
 
 
 def export_dir(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> str:
+    """Folder of an export: the given one, or one below the shared folder for this input."""
     return out_dir if out_dir is not None else f"{default_store_root(spark, data_dir)}/exports/{name}"

@@ -21,15 +21,18 @@ CAMPAIGNS = "campaigns"
 
 
 def scan_ad_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account and campaign insights, latest fetch per day and campaign, with typed metrics and funnel counts."""
     return ops.scan_insights(sources.read_ad_account_insights(spark, data_dir),
                              sources.read_ad_campaign_insights(spark, data_dir))
 
 
 def account_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed account-level insights, latest fetch per day."""
     return ops.scan_insights(sources.read_ad_account_insights(spark, data_dir), None)
 
 
 def campaign_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed campaign-level insights, latest fetch per day and campaign."""
     return ops.scan_insights(None, sources.read_ad_campaign_insights(spark, data_dir))
 
 
@@ -47,6 +50,7 @@ def refresh_daily_stats(spark: SparkSession, data_dir: str, store: TableStore |
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign days with positive spend, with ROAS and CPA (the rows of the campaigns table)."""
     return ops.campaign_performance(campaign_insights(spark, data_dir))
 
 
@@ -59,10 +63,12 @@ def refresh_campaigns(spark: SparkSession, data_dir: str, store: TableStore | No
 
 
 def top_campaigns(spark: SparkSession, data_dir: str, k: int | None = 3) -> DataFrame:
+    """Each day's campaigns ranked by spend, cut to the top k (3 for the digest, 5 for chat, None for all)."""
     return ops.top_campaigns(campaign_performance(spark, data_dir), k)
 
 
 def latest_campaigns(spark: SparkSession, data_dir: str, date: dt.date | None = None) -> DataFrame:
+    """All campaigns of a day (default: the latest day with campaigns), ranked by spend."""
     return ops.latest_campaigns(campaign_performance(spark, data_dir), date)
 
 
@@ -76,22 +82,27 @@ def weekly_ad_trend(spark: SparkSession, data_dir: str, run_date: dt.date | None
 
 
 def attribution_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On days with real orders, shop orders minus the purchases the ad platform claims, labelled."""
     return ops.attribution_gap(stats(spark, data_dir))
 
 
 def latest_daily_stats(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
+    """The latest n stored days of daily statistics (rows, not calendar days)."""
     return ops.latest_days(stats(spark, data_dir), n)
 
 
 def recent_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last date, day count, days with revenue, revenue and spend of the latest 7 days."""
     return ops.period_summary(ops.latest_days(stats(spark, data_dir), 7))
 
 
 def briefing_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed daily briefing analysis per run date (latest usable reply)."""
     return rops.briefing_analysis(rops.parse_responses(sources.read_model_responses(spark, data_dir)))
 
 
 def competitor_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed competitor analysis per run date, with the fallback record for failed replies."""
     return rops.competitor_analysis(rops.parse_responses(sources.read_model_responses(spark, data_dir)))
 
 
@@ -106,14 +117,17 @@ def daily_briefing_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | Non
 
 
 def daily_summary_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Korean summary sentence per day: real orders if any, else ad purchases, else clicks."""
     return ops.summary_lines(stats(spark, data_dir), account_insights(spark, data_dir))
 
 
 def campaign_roas_band_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, how many days fell in each ROAS band, to spot persistently weak campaigns."""
     return ops.campaign_band_days(campaign_performance(spark, data_dir))
 
 
 def monthly_ad_vs_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ad spend against real shop revenue, with the real return on ad spend."""
     return ops.monthly_ad_vs_orders(stats(spark, data_dir))
 
 

@@ -21,6 +21,7 @@ RUN_HOUR = "09:00"
 
 
 def report_day(spark: SparkSession, data_dir: str) -> dt.date | None:
+    """The day the daily run reports on: the latest day in the account ad results or the paid shop orders."""
     ads_day = aops.scan_insights(sources.read_ad_account_insights(spark, data_dir), None).agg(
         F.max("date")).first()[0]
     current = so.current_orders(sources.read_order_pages(spark, data_dir))
@@ -31,6 +32,7 @@ def report_day(spark: SparkSession, data_dir: str) -> dt.date | None:
 
 
 def run_date(spark: SparkSession, data_dir: str) -> dt.date | None:
+    """The day the daily run happens: the morning after the report day."""
     day = report_day(spark, data_dir)
     return day + dt.timedelta(days=1) if day is not None else None
 

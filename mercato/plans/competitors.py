@@ -18,6 +18,7 @@ BRIEFING_ANALYSIS = "briefing_analysis"
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot day's competitor top-5 best sellers and top-3 new arrivals from the latest fetch."""
     return ops.competitor_products(sources.read_competitor_listings(spark, data_dir))
 
 
@@ -31,25 +32,30 @@ def refresh_competitor_products(spark: SparkSession, data_dir: str, store: Table
 
 
 def parse_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model reply with its parse status (ok, repaired, failed) and recovered JSON."""
     return rops.parse_responses(sources.read_model_responses(spark, data_dir))
 
 
 def store_briefing_analysis(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Upsert the latest usable briefing analysis per date into briefing_analysis; returns the written rows."""
     st = store_for(spark, data_dir, store)
     return st.upsert(BRIEFING_ANALYSIS, rops.briefing_analysis(parse_model_responses(spark, data_dir)), ["date"])
 
 
 def store_competitor_analysis(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Upsert the latest competitor analysis per date into competitor_analysis; returns the written rows."""
     st = store_for(spark, data_dir, store)
     return st.upsert(COMPETITOR_ANALYSIS, rops.competitor_analysis(parse_model_responses(spark, data_dir)), ["date"])
 
 
 def competitor_snapshot(spark: SparkSession, data_dir: str, date: dt.date | None = None) -> DataFrame:
+    """A day's competitor products (default: the latest day) with that day's analysis."""
     analysis = rops.competitor_analysis(parse_model_responses(spark, data_dir))
     return ops.snapshot(products(spark, data_dir), analysis, date)
 
 
 def competitor_best_seller_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that entered the best-seller top five: first and last day, days listed, best rank."""
     return ops.best_seller_debuts(products(spark, data_dir))
 
 

@@ -24,14 +24,17 @@ CUSTOMER_SUMMARY = "customer_summary"
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest fetched version of every shop order."""
     return so.current_orders(sources.read_order_pages(spark, data_dir))
 
 
 def keyed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid orders with their customer key (phone, else e-mail, else member code)."""
     return so.keyed_orders(so.paid_orders(current_orders(spark, data_dir)))
 
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer_summary rows computed from the landed pages."""
     return cops.customer_summary(keyed_orders(spark, data_dir))
 
 
@@ -41,11 +44,13 @@ def scan_shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that count for customer value: a payment time and a positive amount, with the local date."""
     paid = so.paid_orders(current_orders(spark, data_dir))
     return paid.select("order_no", "order_time", "order_date", "payment_amount")
 
 
 def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer key of every keyed paid order and which contact field gave it."""
     return keyed_orders(spark, data_dir).select("order_no", "cust_key", "key_source")
 
 
@@ -58,23 +63,28 @@ def build_customer_summary(spark: SparkSession, data_dir: str, store: TableStore
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer key, its paid orders (number, date, amount), newest first."""
     return cops.order_history(keyed_orders(spark, data_dir))
 
 
 def customer_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and their share in each spend and frequency tier, empty tiers included."""
     return cops.tier_distribution(summary(spark, data_dir))
 
 
 def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, revenue, average spend, repeat buyers and top customers in one row."""
     return cops.customer_kpis(summary(spark, data_dir))
 
 
 def paid_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders with a payment time against all current orders."""
     return cops.paid_order_counts(current_orders(spark, data_dir))
 
 
 def rank_customers(spark: SparkSession, data_dir: str, sort_col: str = "total_amount",
                    descending: bool = True) -> DataFrame:
+    """All customers numbered 1..n by a column (default lifetime amount, highest first)."""
     return cops.rank_customers(summary(spark, data_dir), sort_col, descending)
 
 
@@ -91,6 +101,7 @@ def customer_list_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_customers(spark: SparkSession, data_dir: str, tier_kind: str | None = SEARCH_TIER_KIND,
                      tier: str | None = SEARCH_TIER, q: str = SEARCH_TEXT) -> DataFrame:
+    """Customers of a tier whose name, phone or e-mail contains a text (the saved search by default)."""
     return cops.search_customers(summary(spark, data_dir), tier_kind, tier, q)
 
 
@@ -131,6 +142,7 @@ def export_customers_csv(spark: SparkSession, data_dir: str, tab: str = SEARCH_T
 
 
 def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer key, the person it belongs to: keys linked through shared contact values."""
     paid = so.paid_orders(current_orders(spark, data_dir))
     return link_identities(paid, cops.customer_summary(so.keyed_orders(paid)))
 
@@ -148,6 +160,7 @@ def approx_customer_amount_quantiles(spark: SparkSession, data_dir: str, accurac
 
 
 def approx_monthly_buyers(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct paying customers per month (HyperLogLog++) and the exact order count."""
     keyed = keyed_orders(spark, data_dir).where(F.col("order_date").isNotNull())
     return keyed.groupBy(F.date_format("order_date", "yyyy-MM").alias("yearmonth")).agg(
         F.approx_count_distinct("cust_key", rsd).cast("double").alias("buyers"),
@@ -197,6 +210,7 @@ def orders_for_day(spark: SparkSession, data_dir: str, day: dt.date | None = Non
 
 
 def daily_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per local day, the real order count, revenue and average order value."""
     return so.daily_order_stats(current_orders(spark, data_dir))
 
 

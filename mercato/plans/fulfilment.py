@@ -13,15 +13,18 @@ from mercato.plans._common import CSV_OPTIONS, export_dir, store_for
 
 
 def current_oms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest landed version of every OMS order."""
     return ops.latest_oms_orders(sources.read_oms_orders(spark, data_dir))
 
 
 def scan_oms_orders(spark: SparkSession, data_dir: str, date_from: dt.date | None = None,
                     date_to: dt.date | None = None, statuses: Sequence[str] | None = None) -> DataFrame:
+    """One row per current OMS order, optionally limited by order dates and statuses."""
     return ops.scan_orders(current_oms(spark, data_dir), date_from, date_to, statuses)
 
 
 def order_lines(spark: SparkSession, data_dir: str, status_override: str | None = None) -> DataFrame:
+    """One row per item of the current OMS orders, with order, recipient, product and status fields."""
     return ops.order_lines(current_oms(spark, data_dir), status_override)
 
 
@@ -36,6 +39,7 @@ def export_order_lines_json(spark: SparkSession, data_dir: str, status_override:
 
 def waiting_lines(spark: SparkSession, data_dir: str, date_from: dt.date | None = None,
                   date_to: dt.date | None = None) -> DataFrame:
+    """Items of current orders waiting for shipment, with the first delivery entry's recipient."""
     return ops.waiting_lines(current_oms(spark, data_dir), date_from, date_to)
 
 
@@ -51,26 +55,32 @@ def export_delivery_manifest(spark: SparkSession, data_dir: str, date_from: dt.d
 
 
 def delivery_backlog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and units waiting for shipment."""
     return ops.backlog_counts(waiting_lines(spark, data_dir))
 
 
 def delivery_backlog_by_product(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The products (short names) with most units waiting for shipment."""
     return ops.backlog_by_product(waiting_lines(spark, data_dir), k)
 
 
 def backlog_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waiting orders, lines and units per sales channel, with the oldest waiting order date."""
     return ops.backlog_by_channel(waiting_lines(spark, data_dir))
 
 
 def order_memos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders with live admin memos: status, prices, payment method, recipient, items and memos."""
     return ops.memo_report(current_oms(spark, data_dir))
 
 
 def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current OMS orders and their payment total per status label."""
     return ops.status_summary(scan_oms_orders(spark, data_dir))
 
 
 def channel_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and item revenue per order date and sales channel."""
     return ops.channel_daily_sales(order_lines(spark, data_dir))
 
 

@@ -10,6 +10,7 @@ from mercato.plans.sales import sales_lines
 
 
 def filter_allowed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat messages of allow-listed users with non-empty text, each retry kept as its own message."""
     return ops.allowed_messages(sources.read_chat_messages(spark, data_dir),
                                 sources.read_chat_allow_list(spark, data_dir))
 
@@ -20,10 +21,12 @@ def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_year_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year and season each allowed chat question asks about."""
     return ops.year_season(filter_allowed_messages(spark, data_dir))
 
 
 def answer_product_questions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every allowed question, the top products under the year and season it mentions."""
     return ops.answer_product_questions(extract_year_season(spark, data_dir), sales_lines(spark, data_dir), k)
 
 

@@ -19,6 +19,7 @@ PRODUCT_SALES = "product_sales"
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All product_sales lines: cleaned export lines together with the refreshed OMS lines."""
     return ops.sales_lines(sources.read_export_lines(spark, data_dir), sources.read_oms_orders(spark, data_dir))
 
 
@@ -38,14 +39,17 @@ def load_product_sales(spark: SparkSession, data_dir: str, store: TableStore | N
 
 
 def sales_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines merged, valid, removed as duplicates and kept, the kept date range and whether data exists."""
     return ops.load_audit(sources.read_export_lines(spark, data_dir))
 
 
 def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export data line the load drops, with the reason."""
     return ops.rejected_lines(sources.read_export_lines(spark, data_dir))
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: header width, layout, data and short lines, and whether the header labels fit."""
     return ops.validate_files(sources.read_export_lines(spark, data_dir))
 
 
@@ -94,38 +98,47 @@ def refresh_sales_from_oms(spark: SparkSession, data_dir: str, store: TableStore
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 20, year: int | None = None,
                  season: str | None = None) -> DataFrame:
+    """Products ranked by units, optionally within a year and season, with orders, revenue and sale dates."""
     return ops.top_products(sales_lines(spark, data_dir), k=k, year=year, season=season)
 
 
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime units, distinct orders, revenue, first and last sale per product name."""
     return ops.product_totals(sales_lines(spark, data_dir))
 
 
 def top_products_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The best-selling products by units in each year."""
     return ops.top_products_per_year(sales_lines(spark, data_dir), k)
 
 
 def season_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The best-selling products by units for every year and season."""
     return ops.season_top_products(sales_lines(spark, data_dir), k)
 
 
 def yearly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders with sales lines per year."""
     return ops.yearly_order_counts(sales_lines(spark, data_dir))
 
 
 def monthly_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per calendar month, one row per year with twelve month columns."""
     return ops.monthly_quantity(sales_lines(spark, data_dir))
 
 
 def product_monthly_trend(spark: SparkSession, data_dir: str, keyword: str | None = None) -> DataFrame:
+    """Units and distinct orders per month, for all products or those matching a keyword."""
     return ops.product_monthly_trend(sales_lines(spark, data_dir), keyword)
 
 
 def sales_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years that have sales lines."""
     return ops.sales_years(sales_lines(spark, data_dir))
 
 
 def approx_distinct_orders_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct orders per product (HyperLogLog++) with exact units."""
     return ops.approx_distinct_orders_by_product(sales_lines(spark, data_dir))
 
 
