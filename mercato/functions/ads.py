@@ -52,6 +52,7 @@ def cpa(spend: Column, count: Column) -> Column:
 
 
 def roas_band(r: Column) -> Column:
+    """The band label of a rounded ROAS."""
     out = None
     for threshold, label in ROAS_BANDS:
         out = (F.when if out is None else out.when)(r >= threshold, F.lit(label))

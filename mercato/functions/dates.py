@@ -70,6 +70,7 @@ def canonical_season(season: str | None) -> str | None:
 
 
 def season_of_month(month: Column) -> Column:
+    """The season name of a month number."""
     out = None
     for name, months in SEASON_MONTHS.items():
         out = (F.when if out is None else out.when)(month.isin(*months), F.lit(name))
@@ -83,4 +84,5 @@ def week_start(run_date: Column) -> Column:
 
 
 def yearmonth(d: Column) -> Column:
+    """A date as 'YYYY-MM'."""
     return F.date_format(d, "yyyy-MM")

@@ -17,14 +17,17 @@ TOP_CUSTOMER_AMOUNT = 400_000
 
 
 def amount_tier_labels() -> list[str]:
+    """The spend tier labels, lowest first."""
     return [label for _, label in AMOUNT_TIERS] + [AMOUNT_TIER_TOP]
 
 
 def count_tier_labels() -> list[str]:
+    """The frequency tier labels, lowest first."""
     return [label for _, label in COUNT_TIERS] + [COUNT_TIER_TOP]
 
 
 def amount_tier(total: Column) -> Column:
+    """The spend tier of a lifetime amount."""
     out = None
     for bound, label in AMOUNT_TIERS:
         out = (F.when if out is None else out.when)(total < bound, F.lit(label))
@@ -32,6 +35,7 @@ def amount_tier(total: Column) -> Column:
 
 
 def count_tier(n: Column) -> Column:
+    """The frequency tier of an order count."""
     out = None
     for bound, label in COUNT_TIERS:
         out = (F.when if out is None else out.when)(n <= bound, F.lit(label))

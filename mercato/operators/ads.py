@@ -115,6 +115,7 @@ def campaign_performance(campaigns: DataFrame) -> DataFrame:
 
 
 def top_campaigns(perf: DataFrame, k: int | None = 3) -> DataFrame:
+    """Campaigns per day ranked by spend (ties by campaign_id), cut to the top k when k is given."""
     ranked = top_k_per_group(perf, ["date"], [F.col("spend").desc(), F.col("campaign_id").asc()], k)
     return ranked.select("date", F.col("rank").cast("int").alias("rank"), "campaign_id", "campaign_name",
                          "spend", "roas", "purchases", "cpa")
@@ -139,6 +140,7 @@ def weekly_trend(account: DataFrame, run_date: dt.date) -> DataFrame:
 
 
 def attribution_gap(stats: DataFrame) -> DataFrame:
+    """Days with real orders: shop orders minus truncated ad purchases, labelled more, fewer or equal."""
     gap = (F.col("shop_order_count") - F.col("ad_purchases").cast("bigint")).cast("bigint")
     return stats.where(F.col("shop_order_count") > 0).select(
         "date", "shop_order_count", "ad_purchases", gap.alias("gap"),
@@ -147,10 +149,12 @@ def attribution_gap(stats: DataFrame) -> DataFrame:
 
 
 def latest_days(stats: DataFrame, n: int = 7) -> DataFrame:
+    """The n rows with the greatest dates."""
     return stats.orderBy(F.col("date").desc()).limit(n)
 
 
 def period_summary(latest: DataFrame) -> DataFrame:
+    """One row over the given days: date range, day count, days with revenue, revenue and spend."""
     return latest.agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -163,6 +167,7 @@ def period_summary(latest: DataFrame) -> DataFrame:
 
 
 def briefing_kpis(stats: DataFrame, analysis: DataFrame, as_of: dt.date) -> DataFrame:
+    """Daily figures with ROAS band, the same day's assessment, age in days at ``as_of`` and staleness."""
     days_old = F.datediff(F.lit(as_of), F.col("date"))
     joined = stats.join(analysis.select("date", "overall_assessment"), "date", "left")
     return joined.select(
@@ -197,6 +202,7 @@ def summary_lines(stats: DataFrame, account: DataFrame) -> DataFrame:
 
 
 def campaign_band_days(perf: DataFrame) -> DataFrame:
+    """Per campaign: name on its latest day, days, days per ROAS band and total spend."""
     return perf.groupBy("campaign_id").agg(
         F.max_by("campaign_name", "date").alias("campaign_name"),
         F.count(F.lit(1)).alias("days"),
@@ -208,6 +214,7 @@ def campaign_band_days(perf: DataFrame) -> DataFrame:
 
 
 def monthly_ad_vs_orders(stats: DataFrame) -> DataFrame:
+    """Per month: ad spend and purchases, real orders and revenue, and the real ROAS."""
     agg = stats.groupBy(F.date_format("date", "yyyy-MM").alias("yearmonth")).agg(
         F.sum("spend").alias("spend"),
         F.sum("ad_purchases").alias("ad_purchases"),

@@ -54,6 +54,7 @@ def snapshot(products: DataFrame, analysis: DataFrame, date: dt.date | None = No
 
 
 def best_seller_debuts(products: DataFrame) -> DataFrame:
+    """Per best-selling product name: first and last day listed, days listed and best rank."""
     best = products.where(F.col("product_type") == "best_seller")
     return best.groupBy("name").agg(
         F.min("date").alias("first_date"),

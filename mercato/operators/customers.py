@@ -87,6 +87,7 @@ def tier_distribution(summary: DataFrame) -> DataFrame:
 
 
 def customer_kpis(summary: DataFrame, top_amount: int = TOP_CUSTOMER_AMOUNT) -> DataFrame:
+    """Customers, revenue, floored revenue per customer, repeat buyers and top customers."""
     agg = summary.agg(
         F.count(F.lit(1)).alias("customers"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("bigint").alias("revenue"),
@@ -133,12 +134,14 @@ def search_customers(summary: DataFrame, tier_kind: str | None = None, tier: str
 
 
 def paid_order_counts(current: DataFrame) -> DataFrame:
+    """Orders with a payment time against all orders."""
     return current.agg(
         F.count_if(F.col("payment_time") > 0).alias("paid_orders"), F.count(F.lit(1)).alias("all_orders")
     )
 
 
 def date_text(c: str) -> Column:
+    """A date column as 'YYYY-MM-DD', or '' when null."""
     return F.coalesce(F.date_format(F.col(c), "yyyy-MM-dd"), F.lit(""))
 
 

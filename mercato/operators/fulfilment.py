@@ -103,6 +103,7 @@ def waiting_lines(current: DataFrame, date_from: dt.date | None = None, date_to:
 
 
 def backlog_counts(waiting: DataFrame) -> DataFrame:
+    """Distinct waiting orders, waiting lines and waiting units."""
     return waiting.agg(
         F.count_distinct("order_no").alias("waiting_orders"),
         F.count(F.lit(1)).alias("waiting_lines"),
@@ -111,6 +112,7 @@ def backlog_counts(waiting: DataFrame) -> DataFrame:
 
 
 def backlog_by_product(waiting: DataFrame, k: int = 5) -> DataFrame:
+    """The k short product names with most waiting units, ranked."""
     per = waiting.groupBy(short_product_name(F.col("product")).alias("short_name")).agg(F.sum("qty").alias("qty"))
     top = per.orderBy(F.col("qty").desc(), F.col("short_name").asc()).limit(k)
     ranked = top_k_per_group(top.withColumn("_all", F.lit(0)), ["_all"],
@@ -119,6 +121,7 @@ def backlog_by_product(waiting: DataFrame, k: int = 5) -> DataFrame:
 
 
 def backlog_by_channel(waiting: DataFrame) -> DataFrame:
+    """Waiting orders, lines, units and the oldest order date per channel."""
     return waiting.groupBy("channel").agg(
         F.count_distinct("order_no").alias("waiting_orders"),
         F.count(F.lit(1)).alias("waiting_lines"),
@@ -182,6 +185,7 @@ def memo_report(current: DataFrame) -> DataFrame:
 
 
 def status_summary(scanned: DataFrame) -> DataFrame:
+    """Orders and payment total per status label."""
     return scanned.groupBy(status_label(F.col("status")).alias("status_label")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("payment_price"), F.lit(0)).cast("bigint").alias("payment_total"),
@@ -189,6 +193,7 @@ def status_summary(scanned: DataFrame) -> DataFrame:
 
 
 def channel_daily_sales(lines: DataFrame) -> DataFrame:
+    """Orders, units and item revenue per order date and channel."""
     return lines.groupBy(iso_date_prefix(F.col("order_date")).alias("order_date"), "channel").agg(
         F.count_distinct("order_no").alias("orders"),
         F.sum("qty").alias("qty"),

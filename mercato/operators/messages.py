@@ -64,6 +64,7 @@ def allowed_messages(chat: DataFrame, allow: DataFrame) -> DataFrame:
 
 
 def intent(text: Column, rules=INTENT_RULES, default: str = DEFAULT_INTENT) -> Column:
+    """The label of the first rule with a keyword contained in the text, else the default."""
     out = None
     for label, keywords in rules:
         hit = None
@@ -75,10 +76,12 @@ def intent(text: Column, rules=INTENT_RULES, default: str = DEFAULT_INTENT) -> C
 
 
 def asked_year(text: Column) -> Column:
+    """The first 20xx number in the text, as an integer."""
     return F.nullif(F.regexp_extract(text, YEAR_PATTERN, 1), F.lit("")).cast("int")
 
 
 def asked_season(text: Column) -> Column:
+    """The season of the first season keyword in the text, in keyword order."""
     out = None
     for k in SEASON_KEYWORDS:
         out = (F.when if out is None else out.when)(text.contains(k), F.lit(SEASON_ALIASES.get(k, k)))
@@ -86,10 +89,12 @@ def asked_season(text: Column) -> Column:
 
 
 def classify(messages: DataFrame) -> DataFrame:
+    """Messages with their intent label."""
     return messages.withColumn("intent", intent(F.col("utterance")))
 
 
 def year_season(messages: DataFrame) -> DataFrame:
+    """Per message, the year and season it asks about."""
     return messages.select("msg_id", asked_year(F.col("utterance")).alias("year"),
                            asked_season(F.col("utterance")).alias("season"))
 

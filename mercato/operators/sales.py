@@ -327,12 +327,14 @@ def top_products(lines: DataFrame, k: int = 20, year: int | None = None, season:
 
 
 def top_products_per_year(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The k products with most units in each year, ranked."""
     per = lines.where(F.col("year").isNotNull()).groupBy("year", "product").agg(F.sum("qty").alias("total_qty"))
     ranked = top_k_per_group(per, ["year"], [F.col("total_qty").desc(), F.col("product").asc()], k)
     return ranked.select("year", F.col("rank").cast("int").alias("rank"), "product", "total_qty")
 
 
 def season_top_products(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The k products with most units for every year and season, ranked, with distinct orders."""
     tagged = lines.where(F.col("year").isNotNull() & F.col("month").isNotNull()).withColumn(
         "season", season_of_month(F.col("month"))
     )
@@ -345,6 +347,7 @@ def season_top_products(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def yearly_order_counts(lines: DataFrame) -> DataFrame:
+    """Distinct orders per year."""
     return lines.where(F.col("year").isNotNull()).groupBy("year").agg(F.count_distinct("order_no").alias("orders"))
 
 
@@ -369,6 +372,7 @@ def ascii_casefold(c: Column) -> Column:
 
 
 def product_monthly_trend(lines: DataFrame, keyword: str | None = None) -> DataFrame:
+    """Units and distinct orders per month, optionally for products matching ``%keyword%``."""
     out = lines
     if keyword:
         pattern = like_pattern(keyword.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -378,10 +382,12 @@ def product_monthly_trend(lines: DataFrame, keyword: str | None = None) -> DataF
 
 
 def sales_years(lines: DataFrame) -> DataFrame:
+    """Distinct non-null years."""
     return lines.where(F.col("year").isNotNull()).select("year").distinct()
 
 
 def approx_distinct_orders_by_product(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct orders (relative standard deviation ``rsd``) and exact units per product."""
     return lines.groupBy("product").agg(
         F.approx_count_distinct("order_no", rsd).cast("double").alias("approx_orders"),
         F.sum("qty").alias("total_qty"),

@@ -29,9 +29,11 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
+        """The folder of a table."""
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether a table has been written."""
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
@@ -53,6 +55,7 @@ class TableStore:
         w.parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Rebuild a table (optionally partitioned) and return it read back."""
         self._write(df, name, partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
