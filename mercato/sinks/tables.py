@@ -24,6 +24,8 @@ from mercato.session import shared_dir
 
 
 class TableStore:
+    """Parquet tables below one root folder, written with the rules above."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
