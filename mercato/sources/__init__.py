@@ -1,5 +1,6 @@
 """Typed readers of the landed tables (explicit schemas, nested fields included)."""
 
+from mercato.sources.exports import read_export_csv
 from mercato.sources.landed import (
     read_ad_account_insights,
     read_ad_campaign_insights,
@@ -19,6 +20,7 @@ __all__ = [
     "read_chat_allow_list",
     "read_chat_messages",
     "read_competitor_listings",
+    "read_export_csv",
     "read_export_lines",
     "read_model_responses",
     "read_oms_orders",

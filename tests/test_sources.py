@@ -18,3 +18,42 @@ def test_json_landing_round_trip(spark, data_root, scratch_dir, name):
 def test_unknown_format_is_refused(spark, data_root):
     with pytest.raises(ValueError):
         landed.read_landed(spark, f"{data_root}/sf0.001", "order_pages", "xlsx")
+
+
+def _csv_field(value):
+    """A CSV field: nothing for null, a quoted empty field for '', quotes where needed."""
+    if value is None:
+        return ""
+    if value == "" or any(c in value for c in ',"\n\r'):
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+def test_export_csv_files_round_trip(spark, data_root, scratch_dir):
+    import os
+
+    from mercato.sources.exports import read_export_csv
+
+    rows = landed.read_landed(spark, f"{data_root}/sf0.001", "export_lines").collect()
+    folder = os.path.join(scratch_dir, "exports")
+    os.makedirs(folder)
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append(r)
+    for name, lines in by_file.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("﻿")
+            for r in sorted(lines, key=lambda x: x.line_no):
+                fh.write(",".join(_csv_field(c) for c in r.cells) + "\n")
+    want = sorted((r.file_name, r.line_no, tuple(r.cells)) for r in rows)
+    back = read_export_csv(spark, folder)
+    assert sorted((r.file_name, r.line_no, tuple(r.cells)) for r in back.collect()) == want
+    # Small splits: every file is read by several tasks.
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        split = read_export_csv(spark, folder)
+        assert split.rdd.getNumPartitions() > len(by_file)
+        assert sorted((r.file_name, r.line_no, tuple(r.cells)) for r in split.collect()) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
