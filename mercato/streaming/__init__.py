@@ -2,7 +2,9 @@
 
 Each job reads a landed table as a stream of files, applies every micro-batch
 to its tables in ``foreachBatch`` (or appends to a file sink), and keeps its
-progress in a checkpoint folder. Every micro-batch update is idempotent, so a
+progress in a checkpoint folder. The order stream keeps per-order versions in
+Spark's state store (``orders``); the others in month-partitioned tables
+(``jobs``). Every micro-batch update is idempotent, so a
 micro-batch that is replayed after a failure changes nothing a second time,
 and the final tables do not depend on how rows were split into micro-batches.
 """

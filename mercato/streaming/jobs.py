@@ -1,4 +1,4 @@
-"""The streaming jobs: shop order stats, campaigns, sales refresh and message log."""
+"""The streaming jobs: campaigns, sales refresh and message log (order stats live in ``orders``)."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.ads import roas
-from mercato.functions.dates import local_date_from_epoch
 from mercato.operators import ads as aops
 from mercato.operators import messages as mops
 from mercato.operators import sales as sops
@@ -16,94 +15,23 @@ from mercato.plans.sales import PRODUCT_SALES, PRODUCT_SALES_SCHEMA, write_refre
 from mercato.sources import read_chat_allow_list
 from mercato.sources.landed import read_stream_landed
 from mercato.streaming._common import run_available, store_of, stream_root
+from mercato.streaming.orders import stream_daily_order_stats
+
+__all__ = [
+    "stream_campaign_refresh",
+    "stream_daily_order_stats",
+    "stream_message_intents",
+    "stream_sales_refresh",
+]
 
-CURRENT_ORDERS = "current_orders"
-CURRENT_ORDERS_SCHEMA = (
-    "order_no string, fetched_at timestamp, page_id bigint, position int, order_time bigint, "
-    "payment_amount bigint, counted boolean, day date, slot string"
-)
-DAILY_STATS_SCHEMA = (
-    "date date, spend double, ad_roas double, ad_purchases double, ad_cpa double, clicks bigint, "
-    "impressions bigint, ctr double, add_to_cart double, shop_order_count bigint, shop_revenue bigint, "
-    "shop_aov double, shop_roas double, created_at timestamp"
-)
 NO_DATE = "none"
 
 
 def _slots(df: DataFrame) -> list[str]:
-    """Distinct partition values of a micro-batch (one per touched day or month: a short list)."""
+    """Distinct partition values of a micro-batch (one per touched month: a short list)."""
     return sorted(r[0] for r in df.select("slot").distinct().collect() if r[0] is not None)
 
 
-def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep each day's real order count, revenue and AOV current as order pages land.
-
-    State is the current version of every order (greatest fetched_at, then
-    page_id), partitioned by the month of the order's local day. A micro-batch
-    looks up the stored versions of its orders, keeps the newest, rewrites only
-    the months that gained or lost a version, then recomputes the shop columns
-    of daily_stats for the days involved from those months; a day left without
-    orders or ads is removed. There is no watermark: a re-fetch arriving any
-    time later still moves its order. Taking the newest version is idempotent, so
-    replaying a micro-batch is harmless, and late re-fetches simply move an
-    order between days.
-    """
-    base = stream_root(spark, data_dir, "daily_order_stats", root)
-    st = store_of(spark, base)
-    newest = [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("position").desc()]
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        entries = so.order_entries(batch).where(F.col("order_no").isNotNull())
-        local_day = local_date_from_epoch(F.col("order_time"))
-        incoming = st.materialize(latest_per_key(entries, ["order_no"], newest).select(
-            "order_no", "fetched_at", "page_id", "position", "order_time", "payment_amount",
-            F.coalesce((F.col("payment_amount") > 0) & (F.col("order_time") > 0), F.lit(False)).alias("counted"),
-            local_day.alias("day"),
-            F.coalesce(F.date_format(local_day, "yyyy-MM"), F.lit(NO_DATE)).alias("slot"),
-        ))
-        keys = incoming.select("order_no")
-        # Every stored version of these orders, wherever it lies (a replay may find two).
-        old = st.materialize(st.read(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA).join(keys, "order_no", "left_semi"))
-        winners = latest_per_key(old.unionByName(incoming), ["order_no"], newest)
-        touched = _slots(old.select("slot").unionByName(incoming.select("slot")))
-        others = st.read_partitions(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA, "slot", touched).join(
-            keys, "order_no", "left_anti")
-        st.replace_partitions(CURRENT_ORDERS, others.unionByName(winners), "slot", touched)
-        months = [m for m in touched if m != NO_DATE]
-        touched_dates = st.materialize(old.select("day").unionByName(incoming.select("day"))
-                                       .where(F.col("day").isNotNull()).distinct().withColumnRenamed("day", "date"))
-        if not months:
-            return
-        counted = st.read_partitions(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA, "slot", months).where(F.col("counted")) \
-            .join(touched_dates.withColumnRenamed("date", "day"), "day", "left_semi")
-        shop = so.daily_order_stats(counted.select("order_no", "order_time", "payment_amount"))
-        existing = st.read("daily_stats", DAILY_STATS_SCHEMA).join(touched_dates, "date", "left_semi")
-        merged = touched_dates.join(existing.drop("shop_order_count", "shop_revenue", "shop_aov", "shop_roas",
-                                                  "created_at"), "date", "left").join(shop, "date", "left")
-        has_ads = F.col("spend").isNotNull()
-        rows = merged.where(has_ads | F.col("order_count").isNotNull()).select(
-            "date",
-            *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in (
-                ("spend", "double"), ("ad_roas", "double"), ("ad_purchases", "double"), ("ad_cpa", "double"),
-                ("clicks", "bigint"), ("impressions", "bigint"), ("ctr", "double"), ("add_to_cart", "double"))],
-            F.coalesce("order_count", F.lit(0)).cast("bigint").alias("shop_order_count"),
-            F.coalesce("revenue", F.lit(0)).cast("bigint").alias("shop_revenue"),
-            F.coalesce("aov", F.lit(0.0)).cast("double").alias("shop_aov"),
-            roas(F.coalesce("revenue", F.lit(0)), F.coalesce("spend", F.lit(0.0))).alias("shop_roas"),
-            F.current_timestamp().alias("created_at"),
-        )
-        st.replace_keys("daily_stats", rows, "date", touched_dates)
-
-    q = (
-        read_stream_landed(spark, data_dir, "order_pages").writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
-    )
-    run_available(q)
-    stored = st.read("daily_stats", DAILY_STATS_SCHEMA).where(F.col("shop_order_count") > 0)
-    return stored.select("date", F.col("shop_order_count").alias("order_count"),
-                         F.col("shop_revenue").alias("revenue"), F.col("shop_aov").alias("aov"))
-
-
 LATEST_INSIGHTS = "campaign_insights_latest"
 CAMPAIGNS = "campaigns"
 

@@ -1,0 +1,151 @@
+"""Streaming daily order statistics with the current version of every order in Spark's state store.
+
+``applyInPandasWithState`` keeps, per order number, the newest version seen so
+far (fetched_at, then page_id, then position) and emits a change only when a
+newer version arrives: the order's old and new contribution to the daily
+figures. Each micro-batch turns its changes into per-day deltas and writes the
+new totals of the touched days as that micro-batch's partition of a totals
+table, so a replayed micro-batch overwrites its own partition. Lookups cost
+O(micro-batch), not O(all orders), and the state is checkpointed with the query.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from mercato.functions.ads import roas
+from mercato.functions.dates import local_date_from_epoch
+from mercato.operators import shop_orders as so
+from mercato.operators.common import latest_per_key
+from mercato.sources.landed import read_stream_landed
+from mercato.streaming._common import run_available, store_of, stream_root
+
+CHANGE_SCHEMA = (
+    "order_no string, old_counted boolean, old_day date, old_amount bigint, "
+    "new_counted boolean, new_day date, new_amount bigint"
+)
+VERSION_STATE = "fetched_us bigint, page_id bigint, position int, counted boolean, day date, amount bigint"
+TOTALS = "day_totals"
+TOTALS_SCHEMA = "date date, order_count bigint, revenue bigint, epoch bigint"
+DAILY_STATS_SCHEMA = (
+    "date date, spend double, ad_roas double, ad_purchases double, ad_cpa double, clicks bigint, "
+    "impressions bigint, ctr double, add_to_cart double, shop_order_count bigint, shop_revenue bigint, "
+    "shop_aov double, shop_roas double, created_at timestamp"
+)
+_VERSION = ["fetched_us", "page_id", "position"]
+
+
+def newest_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit (old, new) contributions of an order when a newer version than the stored one arrives."""
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        top = pdf.sort_values(_VERSION, kind="mergesort").iloc[-1]
+        if best is None or tuple(top[_VERSION]) > tuple(best[_VERSION]):
+            best = top
+    if best is None:
+        return
+    old = state.get if state.exists else None
+    if old is not None and tuple(old[:3]) >= tuple(best[_VERSION]):
+        return
+    new = (int(best["fetched_us"]), int(best["page_id"]), int(best["position"]), bool(best["counted"]),
+           best["day"], None if pd.isna(best["amount"]) else int(best["amount"]))
+    state.update(new)
+    yield pd.DataFrame([{
+        "order_no": key[0],
+        "old_counted": bool(old[3]) if old is not None else False,
+        "old_day": old[4] if old is not None else None,
+        "old_amount": old[5] if old is not None else None,
+        "new_counted": new[3],
+        "new_day": new[4],
+        "new_amount": new[5],
+    }])
+
+
+def day_deltas(changes: DataFrame) -> DataFrame:
+    """Per day, the change in order count and revenue from a micro-batch's order changes."""
+    minus = changes.where(F.col("old_counted")).select(
+        F.col("old_day").alias("date"), F.lit(-1).alias("dn"), (-F.col("old_amount")).alias("dr"))
+    plus = changes.where(F.col("new_counted")).select(
+        F.col("new_day").alias("date"), F.lit(1).alias("dn"), F.col("new_amount").alias("dr"))
+    return minus.unionByName(plus).groupBy("date").agg(
+        F.sum("dn").cast("bigint").alias("dn"), F.sum("dr").cast("bigint").alias("dr"))
+
+
+def latest_totals(totals: DataFrame) -> DataFrame:
+    """The newest total of every day (one row per day, greatest epoch)."""
+    return latest_per_key(totals, ["date"], [F.col("epoch").desc()])
+
+
+def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep each day's real order count, revenue and AOV current as order pages land.
+
+    A later-fetched version of an order replaces the earlier one whenever it
+    arrives, moving the order between days or changing its amount; no order is
+    dropped for lateness (there is no watermark). The shop columns of
+    daily_stats are rewritten for every touched day; a day left without orders
+    or ads is removed.
+    """
+    base = stream_root(spark, data_dir, "daily_order_stats", root)
+    st = store_of(spark, base)
+
+    entries = so.order_entries(read_stream_landed(spark, data_dir, "order_pages")).where(
+        F.col("order_no").isNotNull())
+    versions = entries.select(
+        "order_no",
+        F.unix_micros("fetched_at").alias("fetched_us"),
+        "page_id",
+        "position",
+        F.coalesce((F.col("payment_amount") > 0) & (F.col("order_time") > 0), F.lit(False)).alias("counted"),
+        local_date_from_epoch(F.col("order_time")).alias("day"),
+        F.col("payment_amount").alias("amount"),
+    )
+    changes = versions.groupBy("order_no").applyInPandasWithState(
+        newest_version, CHANGE_SCHEMA, VERSION_STATE, "update", GroupStateTimeout.NoTimeout)
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        deltas = st.materialize(day_deltas(batch))
+        days = deltas.select("date").where(F.col("date").isNotNull())
+        earlier = st.read(TOTALS, TOTALS_SCHEMA).where(F.col("epoch") < epoch_id)
+        current = latest_totals(earlier.join(days, "date", "left_semi"))
+        totals = days.join(current, "date", "left").join(deltas, "date", "left").select(
+            "date",
+            (F.coalesce("order_count", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("bigint").alias("order_count"),
+            (F.coalesce("revenue", F.lit(0)) + F.coalesce("dr", F.lit(0))).cast("bigint").alias("revenue"),
+            F.lit(epoch_id).cast("bigint").alias("epoch"),
+        )
+        # This micro-batch's partition of the totals table: a replay overwrites it.
+        st.overwrite_partitions(TOTALS, st.materialize(totals), ["epoch"])
+        shop = totals.where(F.col("order_count") > 0).select(
+            "date", "order_count", "revenue",
+            F.bround(F.try_divide(F.col("revenue"), F.col("order_count")), 0).alias("aov"))
+        existing = st.read("daily_stats", DAILY_STATS_SCHEMA).join(days, "date", "left_semi")
+        merged = days.join(existing.drop("shop_order_count", "shop_revenue", "shop_aov", "shop_roas",
+                                         "created_at"), "date", "left").join(shop, "date", "left")
+        rows = merged.where(F.col("spend").isNotNull() | F.col("order_count").isNotNull()).select(
+            "date",
+            *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in (
+                ("spend", "double"), ("ad_roas", "double"), ("ad_purchases", "double"), ("ad_cpa", "double"),
+                ("clicks", "bigint"), ("impressions", "bigint"), ("ctr", "double"), ("add_to_cart", "double"))],
+            F.coalesce("order_count", F.lit(0)).cast("bigint").alias("shop_order_count"),
+            F.coalesce("revenue", F.lit(0)).cast("bigint").alias("shop_revenue"),
+            F.coalesce("aov", F.lit(0.0)).cast("double").alias("shop_aov"),
+            roas(F.coalesce("revenue", F.lit(0)), F.coalesce("spend", F.lit(0.0))).alias("shop_roas"),
+            F.current_timestamp().alias("created_at"),
+        )
+        st.replace_keys("daily_stats", rows, "date", days)
+
+    q = (
+        changes.writeStream.outputMode("update").foreachBatch(apply)
+        .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
+    )
+    run_available(q)
+    stored = st.read("daily_stats", DAILY_STATS_SCHEMA).where(F.col("shop_order_count") > 0)
+    return stored.select("date", F.col("shop_order_count").alias("order_count"),
+                         F.col("shop_revenue").alias("revenue"), F.col("shop_aov").alias("aov"))
