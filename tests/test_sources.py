@@ -57,3 +57,15 @@ def test_export_csv_files_round_trip(spark, data_root, scratch_dir):
         assert sorted((r.file_name, r.line_no, tuple(r.cells)) for r in split.collect()) == want
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_command_line_resolves_jobs():
+    from mercato.__main__ import resolve
+    from mercato.plans import sales
+    from mercato.streaming import jobs
+
+    assert resolve("sales.top_products") is sales.top_products
+    assert resolve("streaming.stream_sales_refresh") is jobs.stream_sales_refresh
+    for bad in ("nothing.top_products", "sales", "sales._common", "sales.missing"):
+        with pytest.raises(SystemExit):
+            resolve(bad)
