@@ -271,3 +271,18 @@ def test_link_identities_long_chain(spark):
     summary = spark.createDataFrame([(f"v{i:02d}",) for i in range(40)], "cust_key string")
     got = {r.cust_key: (r.person_key, r.person_size) for r in identity.link_identities(paid, summary).collect()}
     assert got == {f"v{i:02d}": ("v00", 40) for i in range(40)}
+
+
+def test_orders_for_day_uses_shop_midnight(spark):
+    from mercato.functions.dates import epoch_of_local_midnight
+
+    start = epoch_of_local_midnight(dt.date(2026, 12, 31))
+    assert start == 1798642800  # 2026-12-30 15:00 UTC
+    pages = pages_df(spark, [(1, ts(1), 1, 1, 200, [
+        order("before", start - 1, 5, 10), order("first", start, 5, 10),
+        order("last", start + 86399, 5, 10), order("after", start + 86400, 5, 10),
+        order("free", start + 10, 5, 0),
+    ])])
+    got = {r.order_no for r in shop_orders.orders_for_day(shop_orders.current_orders(pages), start,
+                                                           start + 86400).collect()}
+    assert got == {"first", "last"}

@@ -133,3 +133,22 @@ def test_stream_moves_refetched_order_to_its_new_day(spark, scratch_dir):
     got2 = {r.date.isoformat(): (r.order_count, r.revenue) for r in
             jobs.stream_daily_order_stats(spark, landed, root=f"{scratch_dir}/s").collect()}
     assert got2 == {"2024-01-03": (2, 350)}
+
+
+def test_refresh_campaigns_clears_a_day_whose_campaigns_spent_nothing(spark, scratch_dir):
+    from mercato.sources import schemas
+
+    def land(folder, spend, fetch_id, fetched):
+        # Made-up campaign insights for the test.
+        rows = [(fetch_id, fetched, 7, "camp", "2026-07-01", spend, "100", None, "5", "1.0", None,
+                 [("purchase", "1")], [("purchase", "5000")])]
+        spark.createDataFrame(rows, schemas.AD_CAMPAIGN_INSIGHTS).coalesce(1).write.parquet(
+            f"{folder}/ad_campaign_insights.parquet")
+
+    st = TableStore(spark, f"{scratch_dir}/store")
+    land(f"{scratch_dir}/a", "1000", 1, dt.datetime(2026, 7, 2, tzinfo=dt.timezone.utc))
+    first = ads.refresh_campaigns(spark, f"{scratch_dir}/a", st)
+    assert [(r.campaign_id, r.spend, r.roas) for r in first.collect()] == [(7, 1000.0, 5.0)]
+    land(f"{scratch_dir}/b", "0", 2, dt.datetime(2026, 7, 3, tzinfo=dt.timezone.utc))
+    assert ads.refresh_campaigns(spark, f"{scratch_dir}/b", st).count() == 0
+    assert st.read("campaigns", "date date").count() == 0
