@@ -66,6 +66,7 @@ def test_command_line_resolves_jobs():
 
     assert resolve("sales.top_products") is sales.top_products
     assert resolve("streaming.stream_sales_refresh") is jobs.stream_sales_refresh
-    for bad in ("nothing.top_products", "sales", "sales._common", "sales.missing"):
+    for bad in ("nothing.top_products", "sales", "sales._common", "sales.missing", "streaming.read_stream_landed",
+                "customers.link_identities"):
         with pytest.raises(SystemExit):
             resolve(bad)
