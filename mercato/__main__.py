@@ -25,10 +25,8 @@ def resolve(job: str):
         raise SystemExit(f"unknown job {job!r}: use <area>.<name> with area one of {', '.join(AREAS)}")
     module = importlib.import_module("mercato.streaming.jobs" if area == "streaming" else f"mercato.plans.{area}")
     fn = getattr(module, name, None)
-    listed = getattr(module, "__all__", None)
-    if fn is None or name.startswith("_") or not callable(fn) or (listed is not None and name not in listed):
-        raise SystemExit(f"no job {name!r} in {area}")
-    if area != "streaming" and getattr(fn, "__module__", "") != module.__name__:
+    # Only functions defined in the area's module are jobs (not helpers it imports).
+    if fn is None or name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
         raise SystemExit(f"no job {name!r} in {area}")
     return fn
 
