@@ -17,6 +17,13 @@ from mercato.sources import read_chat_allow_list
 from mercato.sources.landed import read_stream_landed
 from mercato.streaming._common import run_available, store_of, stream_root
 
+__all__ = [
+    "stream_campaign_refresh",
+    "stream_daily_order_stats",
+    "stream_message_intents",
+    "stream_sales_refresh",
+]
+
 CURRENT_ORDERS = "current_orders"
 CURRENT_ORDERS_SCHEMA = (
     "order_no string, fetched_at timestamp, page_id bigint, position int, order_time bigint, "
