@@ -123,6 +123,30 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     ).select(F.col("l.fingerprint").alias("low"), F.col("r.fingerprint").alias("high"))
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Every pair (low, high) as two edges (src, dst)."""
+    ends = F.array(F.struct(F.col("low").alias("src"), F.col("high").alias("dst")),
+                   F.struct(F.col("high").alias("src"), F.col("low").alias("dst")))
+    return pairs.select(F.explode(ends).alias("edge")).select("edge.*")
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """(fingerprint, label) for all fingerprints in ``links``; a label names one connected component.
+
+    Every fingerprint first moves to its smallest neighbour. In a dense group of near copies nearly all links then
+    fall together, and only those that still join two different places go through the label rounds.
+    """
+    links = links.checkpoint()
+    moved = _both_ways(links).groupBy(F.col("src").alias("fingerprint")).agg(
+        F.least(F.min("dst"), F.first("src")).alias("place")).checkpoint()
+    low = moved.select(F.col("fingerprint").alias("low"), F.col("place").alias("low_place"))
+    high = moved.select(F.col("fingerprint").alias("high"), F.col("place").alias("high_place"))
+    between = links.join(low, "low").join(high, "high").where("low_place != high_place").select(
+        F.least("low_place", "high_place").alias("low"), F.greatest("low_place", "high_place").alias("high")).distinct()
+    labels = component_labels(_both_ways(between)).withColumnRenamed("node", "place")
+    return moved.join(labels, "place", "left").select("fingerprint", F.coalesce("label", "place").alias("label"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` (BIGINT) and ``component_id``.
@@ -135,12 +159,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     marked = docs.select(F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), shingle_words).alias(
         "fingerprint")).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")).checkpoint()
-    links = linked_fingerprints(distinct.select("fingerprint"))
-    edges = links.select(F.explode(F.array(
-        F.struct(F.col("low").alias("src"), F.col("high").alias("dst")),
-        F.struct(F.col("high").alias("src"), F.col("low").alias("dst")),
-    )).alias("e")).select("e.*")
-    labels = component_labels(edges).withColumnRenamed("node", "fingerprint")
+    labels = linked_groups(linked_fingerprints(distinct.select("fingerprint")))
     labelled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     smallest = labelled.groupBy("label").agg(F.min("smallest").alias("component_id"))
     components = labelled.join(smallest, "label").select("fingerprint", "component_id")
