@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import html_text, quality, sharding, simhash, toxicity
+from mercato.llm import decontamination, html_text, licences, packing, quality, sharding, simhash, spans, toxicity
 from mercato.session import shared_dir
 
 SHARDS = 40
@@ -59,3 +59,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot",
         sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the place and similarity of the passage."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("passages").alias("passage")).select("doc_id", "passage.*")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token sequences of all documents in batches with little padding."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that stand in an earlier one."""
+    return spans.remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")

@@ -147,6 +147,18 @@ def linked_groups(links: DataFrame) -> DataFrame:
     return moved.join(labels, "place", "left").select("fingerprint", F.coalesce("label", "place").alias("label"))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
+    """Per row: doc_id, content (a hash of the text), fingerprint, label of its group and component_id."""
+    shared_dir(docs.sparkSession)
+    marked = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("content"), fingerprint_column(
+        F.col(text), shingle_words).alias("fingerprint")).checkpoint()
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")).checkpoint()
+    labels = linked_groups(linked_fingerprints(distinct.select("fingerprint")))
+    labelled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+    smallest = labelled.groupBy("label").agg(F.min("smallest").alias("component_id"))
+    return marked.join(labelled.join(smallest, "label").drop("smallest"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` (BIGINT) and ``component_id``.
@@ -155,12 +167,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts share fingerprint zero and are linked like any others. Repeated rows stay and share a component.
     A null doc_id never names a component unless all of its component's ids are null. Other columns are ignored.
     """
-    shared_dir(docs.sparkSession)
-    marked = docs.select(F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), shingle_words).alias(
-        "fingerprint")).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")).checkpoint()
-    labels = linked_groups(linked_fingerprints(distinct.select("fingerprint")))
-    labelled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    smallest = labelled.groupBy("label").agg(F.min("smallest").alias("component_id"))
-    components = labelled.join(smallest, "label").select("fingerprint", "component_id")
-    return marked.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, doc_id, text, shingle_words).select("doc_id", "fingerprint", "component_id")
+
+
+def first_of_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of each near-duplicate group, with all columns of ``docs`` (doc_id, text and any others).
+
+    The smallest doc_id stays; null ids go first only where the group has no other, and of rows that share the id
+    the one with the smallest text hash stays, of equal rows any one.
+    """
+    grouped = _grouped(docs, "doc_id", "text", shingle_words)
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("content"))
+    kept = grouped.groupBy("label").agg(F.min(order).alias("first")).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.content").alias("_content"))
+    matches = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_content"))
+    return docs.join(kept, matches).dropDuplicates(["_id", "_content"]).select(*[F.col(f"`{c}`") for c in docs.columns])
