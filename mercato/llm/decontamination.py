@@ -15,10 +15,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.simhash import shingle_hashes
+from mercato.llm.simhash import HASH_SEED, shingle_hashes
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -55,44 +56,48 @@ class ItemIndex:
     shingles: dict[int, Counter] = field(default_factory=dict)
     by_shingle: dict[int, set[int]] = field(default_factory=lambda: defaultdict(set))
     by_byte: dict[tuple[int, int], set[int]] = field(default_factory=lambda: defaultdict(set))
-    all_hashes: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.uint64))
+    vocabulary: set[bytes] = field(default_factory=set)
 
     @classmethod
     def of(cls, items: list[tuple[int, bytes]]) -> ItemIndex:
         """Index (item number, text); items without words can't be found."""
         index = cls()
         for item, text in items:
-            hashes = _hashes(text.lower().split())
-            if not len(hashes):
+            words = text.lower().split()
+            if not words:
                 continue
+            index.vocabulary.update(words)
+            hashes = _hashes(words)
             index.shingles[item] = Counter(hashes.tolist())
             for shingle in index.shingles[item]:
                 index.by_shingle[shingle].add(item)
             for place, byte in enumerate(_fingerprint(_bits(hashes).sum(0), len(hashes))):
                 for near in _NEAR_BYTES[byte]:
                     index.by_byte[place, near].add(item)
-        index.all_hashes = np.array(sorted(index.by_shingle), dtype=np.uint64)
         return index
 
     def search(self, text: bytes) -> list[tuple[int, int, int, float]]:
         """(item, first word, words, similarity) of the best window for every item that the text holds."""
         words = text.lower().split()
-        best: dict[int, tuple[int, int, int, float]] = {}
-        hashes = _hashes(words)
-        shared = np.flatnonzero(np.isin(hashes, self.all_hashes))
-        if not len(shared):
+        width = min(SHINGLE_WORDS, len(words))
+        if not width:
             return []
+        # Only runs of words that all occur in items can be shingles of items; nothing else is hashed.
+        known = np.cumsum(np.fromiter(map(self.vocabulary.__contains__, words), dtype=np.int64, count=len(words)))
+        runs = np.flatnonzero(known[width - 1 :] - np.append(0, known[:-width]) == width)
         sizes = defaultdict(set)
-        for place in shared.tolist():
-            for item in self.by_shingle[int(hashes[place])]:
+        for place in runs.tolist():
+            shingle = xxhash.xxh64_intdigest(b" ".join(words[place : place + width]), HASH_SEED)
+            for item in self.by_shingle.get(shingle, ()):
                 sizes[self.shingles[item].total()].add(place)
+        best: dict[int, tuple[int, int, int, float]] = {}
+        latest = len(words) - width
         for size, places in sizes.items():
             # All windows of this size that hold a shared shingle, in unbroken stretches.
-            starts = sorted({s for p in places for s in range(max(0, p - size + 1), min(p, max(0, len(hashes) - size)) + 1)})
+            starts = sorted({s for p in places for s in range(max(0, p - size + 1), min(p, max(0, latest + 1 - size)) + 1)})
             for first, last in _stretches(starts):
-                self._slide(hashes[first : last + size], first, size, best)
-        extra = min(SHINGLE_WORDS, len(words)) - 1
-        return [(item, start, count + extra, similarity) for item, start, count, similarity in best.values()]
+                self._slide(_hashes(words[first : last + size + width - 1]), first, size, best)
+        return [(item, start, count + width - 1, similarity) for item, start, count, similarity in best.values()]
 
     def _slide(self, hashes: np.ndarray, first: int, size: int, best: dict) -> None:
         """Verify the candidates of every window of ``size`` shingles in a stretch."""
