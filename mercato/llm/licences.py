@@ -143,6 +143,9 @@ def identify(block: str) -> tuple[str, float, int, tuple[str, ...]] | None:
         differences = tuple(
             f"{' '.join(wanted[a:b])} -> {' '.join(words[c:d])}"
             for kind, a, b, c, d in steps.get_opcodes() if kind != "equal" and not (a == b and a in (0, len(wanted))))
+        # Another version is another licence.
+        if any(map(str.isdigit, "".join(differences))):
+            continue
         found = (name, match, saving, differences)
         if best is None or (match, saving, -len(differences)) > (best[1], best[2], -len(best[3])):
             best = found

@@ -161,10 +161,11 @@ class Restorer:
         """The plain words of one token as it stands in a text."""
         found = self.known.get(token)
         if found is None:
+            # Signs at the edges may be punctuation or letters, so both readings are restored.
+            readings = {token.lower().strip(_EDGE), token.lower().strip("\"'.,;:?!"), token.lower().strip("\"'.,;:?")}
             bare = token.lower().strip(_EDGE)
-            plain = tuple(_WORD.findall(bare))
-            found = (*plain, restore(token.lower().strip("\"'.,;:?"), self.model)) if disguised(bare) or (
-                disguised(token.lower().strip("\"'.,;:?!"))) else plain
+            found = (*_WORD.findall(bare), *(restore(reading, self.model) for reading in sorted(readings)
+                                             if disguised(reading)))
             if len(self.known) >= _MEMORY:
                 self.known.clear()
             self.known[token] = found
