@@ -100,28 +100,28 @@ def _plain(text: str) -> str:
 
 
 def candidate_blocks(text: str, most_words: int = 60) -> list[tuple[int, str]]:
-    """(first character, block) around every cue: its sentence and what follows up to ``most_words`` words.
+    """(first character, block) of every sentence with a cue: the sentence and what follows up to ``most_words`` words.
 
-    Sentences with cues that lie within one block share it.
+    A notice may be wrapped over several lines but not over an empty one.
     """
-    blocks, end = [], 0
+    blocks, last = [], -1
     for cue in _CUE.finditer(text):
-        if cue.start() < end:
+        low = max(0, cue.start() - 40 * most_words)
+        start = max((text.rfind(mark, low, cue.start()) + len(mark) for mark in ("\n", ". ", "! ", "? ")
+                     if text.rfind(mark, low, cue.start()) >= 0), default=low)
+        if start == last:
             continue
-        start = max((text.rfind(mark, end, cue.start()) + len(mark) for mark in ("\n", ". ", "! ", "? ")
-                     if text.rfind(mark, end, cue.start()) >= 0), default=end)
+        last = start
         words = list(_WORD.finditer(text, start, start + 40 * most_words))[:most_words]
         end = max(cue.end(), words[-1].end() if words else 0)
-        # Stop at the line's end unless the notice is wrapped over several lines.
         line = text.find("\n\n", cue.end(), end)
-        end = line if line >= 0 else end
-        blocks.append((start, text[start:end]))
+        blocks.append((start, text[start : line if line >= 0 else end]))
     return blocks
 
 
 @lru_cache(100_000)
-def identify(block: str) -> tuple[str, float, int, tuple[str, ...]] | None:
-    """(licence, match, bytes saved, wording differences) of a block, or None if it is no known notice.
+def identify(block: str) -> tuple[str, float, int, tuple[str, ...], int] | None:
+    """(licence, match, bytes saved, wording differences, words read) of a block, or None if it is no known notice.
 
     ``match`` is the share of the notice's words that the block repeats in order. Ties go to the notice that saves
     more bytes, then to the one with fewer differences, then to the first by name.
@@ -146,7 +146,7 @@ def identify(block: str) -> tuple[str, float, int, tuple[str, ...]] | None:
         # Another version is another licence.
         if any(map(str.isdigit, "".join(differences))):
             continue
-        found = (name, match, saving, differences)
+        found = (name, match, saving, differences, same[-1].b + same[-1].size)
         if best is None or (match, saving, -len(differences)) > (best[1], best[2], -len(best[3])):
             best = found
     return best
@@ -154,10 +154,11 @@ def identify(block: str) -> tuple[str, float, int, tuple[str, ...]] | None:
 
 def scan(text: str) -> list[dict]:
     """The licence notices of a text, in order."""
-    found = []
+    found, read = [], 0
     for start, block in candidate_blocks(text):
-        if notice := identify(block):
-            name, match, saving, differences = notice
+        if start >= read and (notice := identify(block)):
+            name, match, saving, differences, words = notice
+            read = start + list(_WORD.finditer(block))[words - 1].end()
             found.append({"licence": name, "position": start, "match": match, "saved_bytes": saving,
                           "differences": list(differences)})
     return found

@@ -257,6 +257,8 @@ def test_licence_notices(spark):
     found = {r.doc_id: r for r in licences.scan_licences(_docs(spark, rows).withColumn("licences", F.lit("old"))).collect()}
     assert found[10].licences == ["Apache-2.0"] and found[20].licences == ["GPL-3.0"]
     assert found[30].licences == [] and found[5].licences == []
+    both = "Released under the MIT License.\nLicensed under CC BY-NC 4.0. " + _text(9)
+    assert [n["licence"] for n in licences.scan(both)] == ["MIT", "CC-BY-NC-4.0"]
     assert licences.scan(rows[0][1])[0]["licence"] == "Apache-2.0"
     assert licences.scan(rows[1][1])[0]["differences"] == ["licensed -> licenced"]
     assert [n["licence"] for n in licences.scan(rows[3][1])] == ["GPL-2.0"]
