@@ -68,7 +68,7 @@ NOTICES = {
 }
 
 #: Notices that the compressor ranks first and that are then compared by words.
-WINNERS = 3
+WINNERS = 5
 #: Least share of a notice's words that a block must repeat in order.
 MIN_MATCH = 0.85
 #: Every notice has one of these; blocks without any are no candidates.
@@ -123,8 +123,8 @@ def candidate_blocks(text: str, most_words: int = 60) -> list[tuple[int, str]]:
 def identify(block: str) -> tuple[str, float, int, tuple[str, ...], int] | None:
     """(licence, match, bytes saved, wording differences, words read) of a block, or None if it is no known notice.
 
-    ``match`` is the share of the notice's words that the block repeats in order. Ties go to the notice that saves
-    more bytes, then to the one with fewer differences, then to the first by name.
+    ``match`` is the share of the notice's words that the block repeats in order. Of several notices the one that
+    begins first wins, then the better match, the one that saves more bytes, and the one with fewer differences.
     """
     words = _words(block)
     data = " ".join(words).encode()
@@ -147,9 +147,10 @@ def identify(block: str) -> tuple[str, float, int, tuple[str, ...], int] | None:
         if any(map(str.isdigit, "".join(differences))):
             continue
         found = (name, match, saving, differences, same[-1].b + same[-1].size)
-        if best is None or (match, saving, -len(differences)) > (best[1], best[2], -len(best[3])):
-            best = found
-    return best
+        rank = (-same[0].b, match, saving, -len(differences))
+        if best is None or rank > best[0]:
+            best = (rank, found)
+    return best and best[1]
 
 
 def scan(text: str) -> list[dict]:
