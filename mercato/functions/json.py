@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 def parse_json_strict(text: Column) -> Column:
     """The parsed value when the whole text is exactly one JSON value, else null.
 
-    A plain parse stops after the first value and ignores what follows; parsing
-    ``[text]`` and requiring a single element rejects trailing content too.
+    A plain parse stops after the first value and ignores what follows. Text that
+    parses both as the only element of a list and as a field of an object can't
+    close either early, so nothing may follow its value.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(wrapped.isNotNull() & single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(wrapped.isNotNull() & field.isNotNull() & single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_json_object(text: Column) -> Column:

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction (no grouping, no exponent).
 PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+# The same with an optional exponent.
+METRIC = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def plain_int(text: Column, default: int | None) -> Column:
     """A plain decimal number truncated toward zero, else ``default``."""
-    v = F.when(text.rlike(PLAIN_DECIMAL), F.trim(text).try_cast("decimal(38,10)")).try_cast("bigint")
+    whole = F.regexp_extract(text, r"^\s*([+-]?[0-9]*)", 1)
+    digits = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+    v = F.when(text.rlike(PLAIN_DECIMAL), digits.try_cast("bigint"))
     return F.coalesce(v, F.lit(default).cast("bigint")) if default is not None else v
 
 
 def metric_double(text: Column) -> Column:
     """A number from API text; null, empty, non-numeric, NaN or infinite give 0."""
-    d = F.trim(text).try_cast("double")
+    d = F.when(text.rlike(METRIC), F.trim(text).try_cast("double"))
     bad = d.isNull() | F.isnan(d) | (F.abs(d) == float("inf"))
     return F.when(bad, F.lit(0.0)).otherwise(d)
 

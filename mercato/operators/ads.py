@@ -180,7 +180,8 @@ def briefing_kpis(stats: DataFrame, analysis: DataFrame, as_of: dt.date) -> Data
 def _roas_text(r):
     """Shortest decimal form with at least one fraction digit."""
     s = r.cast("string")
-    return F.when(s.contains(".") | s.contains("E"), s).otherwise(F.concat(s, F.lit(".0")))
+    plain = F.regexp_replace(r.cast("decimal(38,6)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(s.contains("E"), plain).when(s.contains("."), s).otherwise(F.concat(s, F.lit(".0")))
 
 
 def summary_lines(stats: DataFrame, account: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ log = logging.getLogger("mercato")
 CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

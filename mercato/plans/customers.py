@@ -99,12 +99,17 @@ def customer_list_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return cops.list_view(summary(spark, data_dir))
 
 
-def search_customers(spark: SparkSession, data_dir: str, tier_kind: str | None = SEARCH_TIER_KIND,
-                     tier: str | None = SEARCH_TIER, q: str = SEARCH_TEXT) -> DataFrame:
-    """Customers of a tier whose name, phone or e-mail contains a text (the saved search by default)."""
+def search_customers(spark: SparkSession, data_dir: str, tier_kind: str | None = None,
+                     tier: str | None = None, q: str = "") -> DataFrame:
+    """Customers of a tier whose name, phone or e-mail contains a text; all customers by default."""
     return cops.search_customers(summary(spark, data_dir), tier_kind, tier, q)
 
 
+def saved_customer_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that the list's saved search finds."""
+    return search_customers(spark, data_dir, SEARCH_TIER_KIND, SEARCH_TIER, SEARCH_TEXT)
+
+
 def export_customers_json(spark: SparkSession, data_dir: str, updated_at: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Write the customer list as UTF-8 JSON Lines (no key or member code); return the written records.
@@ -125,10 +130,13 @@ def export_customers_json(spark: SparkSession, data_dir: str, updated_at: str |
 CSV_HEADER = ["이름", "전화번호", "이메일", "누적금액(원)", "구매횟수", "첫구매일", "최근구매일", "구간"]
 
 
-def export_customers_csv(spark: SparkSession, data_dir: str, tab: str = SEARCH_TIER_KIND,
-                         out_dir: str | None = None) -> DataFrame:
-    """Write the searched customers as one CSV folder with a Korean header; return the written records."""
-    found = search_customers(spark, data_dir)
+def export_customers_csv(spark: SparkSession, data_dir: str, tab: str = "amount", tier: str | None = None,
+                         q: str = "", out_dir: str | None = None) -> DataFrame:
+    """Write the customers of a search as one CSV folder with a Korean header; return the written records.
+
+    ``tab`` (amount or count) chooses the kind of tier to filter by and to show.
+    """
+    found = search_customers(spark, data_dir, tab, tier, q)
     rows = found.select(
         "name", "phone", "email", "total_amount", "order_count",
         cops.date_text("first_order").alias("first_order"), cops.date_text("last_order").alias("last_order"),
@@ -141,6 +149,11 @@ def export_customers_csv(spark: SparkSession, data_dir: str, tab: str = SEARCH_T
     return rows
 
 
+def export_saved_search_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customers of the saved search as CSV."""
+    return export_customers_csv(spark, data_dir, SEARCH_TIER_KIND, SEARCH_TIER, SEARCH_TEXT)
+
+
 def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer key, the person it belongs to: keys linked through shared contact values."""
     paid = so.paid_orders(current_orders(spark, data_dir))

@@ -32,12 +32,14 @@ def read_landed(spark: SparkSession, data_dir: str, name: str, fmt: str = "parqu
 
 
 def read_stream_landed(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """The table read as a stream of landed files: ``<name>.parquet`` and later ``<name>-*.parquet`` files."""
+    """The table read as a stream of landed files.
+
+    Takes ``<name>.parquet`` and later ``<name>-*.parquet``, each a single file or a folder of part files.
+    """
     return (
         spark.readStream.schema(schemas.LANDED[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir.rstrip("/"))
+        .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
     )
 
 

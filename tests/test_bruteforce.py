@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked against plain-Python versions or exact counts (sf0.01)."""
 
+import datetime as dt
 import glob
 import json
 import math
@@ -8,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.operators.messages import INTENT_RULES
+from mercato.operators.messages import classify
+from mercato.operators.responses import parse_responses
 from mercato.plans import ads, competitors, customers, messages, sales
 from mercato.sinks import TableStore
+from mercato.sources import schemas
 
 
 def _table(data_root, name):
@@ -18,38 +21,32 @@ def _table(data_root, name):
 
 
 
-def _reply_status(raw):
-    """The reply rule in plain Python: extract, parse, else repair once."""
-    text = raw.strip()
-    if "```" in text:
-        text = text.split("```")[1]
-        if text.startswith("json"):
-            text = text[4:]
-        text = text.strip()
-
-    def obj(t):
-        try:
-            v = json.loads(t)
-        except ValueError:
-            return None
-        return v if isinstance(v, dict) else None
-
-    if obj(text) is not None:
-        return "ok", text
-    cut = text.rfind("\n}")
-    if cut != -1:
-        t = text[:cut + 2]
-        t += "]" * max(t.count("[") - t.count("]"), 0) + "}" * max(t.count("{") - t.count("}"), 0)
-        if obj(t) is not None:
-            return "repaired", t
-    return "failed", None
-
-
-def test_parse_model_responses_matches_python(spark, data_root):
-    want = {r["response_id"]: _reply_status(r["raw_text"]) for r in _table(data_root, "model_responses")}
-    got = {r.response_id: (r.parse_status, r.json_text)
-           for r in competitors.parse_model_responses(spark, f"{data_root}/sf0.01").collect()}
-    assert got == want
+# Model replies made up for the test, with the status and JSON text they must give.
+REPLIES = [
+    ('{"a": 1}', "ok", {"a": 1}),
+    ('  {"a": [1, 2]}\n', "ok", {"a": [1, 2]}),
+    ('```json\n{"a": "b"}\n```', "ok", {"a": "b"}),
+    ('```\n{"a": "b"}\n```\nThat is all.', "ok", {"a": "b"}),
+    ('{\n"a": 1\n}\nSome closing words.', "repaired", {"a": 1}),
+    ('{"a": [{"b": 1\n}', "repaired", {"a": [{"b": 1}]}),
+    ('{"a": 1}] trailing prose', "failed", None),
+    ('{"a": 1} trailing prose', "failed", None),
+    ('{"a": 1}, {"b": 2}', "failed", None),
+    ('{"a": 1}, "c": {"b": 2}', "failed", None),
+    ('[1, 2]', "failed", None),
+    ('{"a": [1, 2', "failed", None),
+    ("No data today.", "failed", None),
+    ("", "failed", None),
+]
+
+
+def test_parse_model_responses_on_hand_written_replies(spark):
+    day = dt.date(2026, 7, 1)
+    rows = [(i, day, "briefing", dt.datetime(2026, 7, 1, 9), raw) for i, (raw, _, _) in enumerate(REPLIES)]
+    replies = spark.createDataFrame(rows, schemas.LANDED["model_responses"])
+    got = {r.response_id: (r.parse_status, r.json_text and json.loads(r.json_text))
+           for r in parse_responses(replies).collect()}
+    assert got == {i: (status, value) for i, (_, status, value) in enumerate(REPLIES)}
 
 
 def _payload(p):
@@ -65,19 +62,34 @@ def _payload(p):
     return ("unknown" if uid is None else str(uid)), (utt.strip() if isinstance(utt, str) else None)
 
 
-def test_allowed_messages_and_intents_match_python(spark, data_root):
+def test_allowed_messages_match_python(spark, data_root):
     allow = {r["user_id"] for r in _table(data_root, "chat_allow_list")}
     want = {}
     for r in _table(data_root, "chat_messages"):
         uid, utt = _payload(r["payload"])
         if uid in allow and utt:
-            intent = next((label for label, kws in INTENT_RULES if any(k in utt for k in kws)), "ai")
-            want[r["msg_id"]] = (uid, utt, intent)
-    got = {r.msg_id: (r.user_id, r.utterance, r.intent)
+            want[r["msg_id"]] = (uid, utt)
+    got = {r.msg_id: (r.user_id, r.utterance)
            for r in messages.classify_messages(spark, f"{data_root}/sf0.01").collect()}
     assert got == want
 
 
+# Questions labelled by hand.
+LABELLED_QUESTIONS = {
+    "요즘 잘 팔리는 상품 뭐야?": "ranking", "2025 겨울 인기상품 TOP 10": "ranking", "what sold best in 2024 spring?": "ranking",
+    "연도별 판매 순위 보여줘": "ranking", "배송대기 몇 건이야?": "shipping", "미발송 주문 있어?": "shipping",
+    "출고 대기 현황": "shipping", "재고 확인해줘": "inventory", "재입고 언제야": "inventory",
+    "경쟁사 신상품 뭐 나왔어?": "rivals", "어제 광고 ROAS 어때?": "advertising", "클릭 수 알려줘": "advertising",
+    "어제 매출 얼마야?": "revenue", "이번주 주문 몇건?": "revenue", "오늘 브리핑 해줘": "summary", "다음 주 날씨 어때?": "ai",
+    "안녕": "ai", "hello": "ai",
+}
+
+
+def test_intents_of_labelled_questions(spark):
+    asked = spark.createDataFrame([(q,) for q in LABELLED_QUESTIONS], "utterance string")
+    assert {r.utterance: r.intent for r in classify(asked).collect()} == LABELLED_QUESTIONS
+
+
 def test_approx_monthly_buyers_within_two_percent(spark, data_root):
     d = f"{data_root}/sf0.01"
     exact = {r.yearmonth: (r.b, r.n) for r in customers.keyed_orders(spark, d).where("order_date is not null")
@@ -193,23 +205,20 @@ def test_link_identities_matches_union_find_on_tables(spark, data_root):
     assert got == want
 
 
-def _latest_replies(data_root, kind, usable_only):
-    rows = [r for r in _table(data_root, "model_responses") if r["kind"] == kind]
+def _latest_replies(spark, folder, kind, usable_only):
+    """Latest parsed reply of a kind per run date: (status, text)."""
+    created = {r.response_id: r for r in competitors.parse_model_responses(spark, folder).collect() if r.kind == kind}
     best = {}
-    for r in rows:
-        status, text = _reply_status(r["raw_text"])
-        if usable_only and status == "failed":
-            continue
-        key = (r["created_at"], r["response_id"])
-        if r["run_date"] not in best or key > best[r["run_date"]][0]:
-            best[r["run_date"]] = (key, status, text)
-    return {d: (s, t) for d, (_, s, t) in best.items()}
+    for r in sorted(created.values(), key=lambda r: (r.created_at, r.response_id)):
+        if not (usable_only and r.parse_status == "failed"):
+            best[r.run_date] = (r.parse_status, r.json_text)
+    return best
 
 
 def test_stored_analyses_match_python(spark, data_root):
     d = f"{data_root}/sf0.01"
     want = {}
-    for day, (status, text) in _latest_replies(data_root, "briefing", True).items():
+    for day, (status, text) in _latest_replies(spark, d, "briefing", True).items():
         v = json.loads(text)
         trends = v.get("weekly_trends") if isinstance(v.get("weekly_trends"), list) else []
         want[day] = (v.get("overall_assessment"), len(trends))
@@ -217,7 +226,7 @@ def test_stored_analyses_match_python(spark, data_root):
     assert got == want
     fallback = ("분석 데이터 부족", "분석 실패", "", "")
     want = {}
-    for day, (status, text) in _latest_replies(data_root, "competitor", False).items():
+    for day, (status, text) in _latest_replies(spark, d, "competitor", False).items():
         if status == "failed":
             want[day] = fallback
         else:

@@ -49,7 +49,7 @@ CASES = {
     "season_top_products": (sales.season_top_products, sales.SEASON_TOP_PRODUCTS_SQL),
     "customer_tier_distribution": (customers.customer_tier_distribution, customers.CUSTOMER_TIER_DISTRIBUTION_SQL),
     "rank_customers": (customers.rank_customers, customers.RANK_CUSTOMERS_SQL),
-    "search_customers": (customers.search_customers, customers.SEARCH_CUSTOMERS_SQL),
+    "search_customers": (customers.saved_customer_search, customers.SEARCH_CUSTOMERS_SQL),
     "customer_order_history": (customers.customer_order_history, customers.CUSTOMER_ORDER_HISTORY_SQL),
     "delivery_backlog_by_product": (fulfilment.delivery_backlog_by_product, fulfilment.DELIVERY_BACKLOG_BY_PRODUCT_SQL),
     "latest_daily_stats": (ads.latest_daily_stats, ads.LATEST_DAILY_STATS_SQL),
@@ -63,7 +63,7 @@ CASES = {
     "intent_volume_daily": (messages.intent_volume_daily, messages.INTENT_VOLUME_DAILY_SQL),
     "answer_product_questions": (messages.answer_product_questions, messages.ANSWER_PRODUCT_QUESTIONS_SQL),
     "export_customers_json": (customers.export_customers_json, customers.EXPORT_CUSTOMERS_JSON_SQL),
-    "export_customers_csv": (customers.export_customers_csv, customers.EXPORT_CUSTOMERS_CSV_SQL),
+    "export_customers_csv": (customers.export_saved_search_csv, customers.EXPORT_CUSTOMERS_CSV_SQL),
     "customer_list_view": (customers.customer_list_view, customers.CUSTOMER_LIST_VIEW_SQL),
     "export_delivery_manifest": (fulfilment.export_delivery_manifest, fulfilment.EXPORT_DELIVERY_MANIFEST_SQL),
     "daily_summary_line": (ads.daily_summary_line, ads.DAILY_SUMMARY_LINE_SQL),
