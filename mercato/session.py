@@ -42,15 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
     ``DataFrame.checkpoint()`` works as well.
     """
     sc = _context(spark)
+    app = sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "session")
+    if app in _LOCAL_BASES:
+        return _LOCAL_BASES[app]
     configured = spark.conf.get(CHECKPOINT_CONF, None) or (sc.getCheckpointDir() if sc else None)
     if configured:
         if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    app = sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "session")
-    if app not in _LOCAL_BASES:
-        _LOCAL_BASES[app] = tempfile.mkdtemp(prefix="mercato-")
-    base = _LOCAL_BASES[app]
+    if sc is not None and not sc.master.startswith("local"):
+        raise ValueError(f"a cluster needs a folder that all executors share: set {CHECKPOINT_CONF}")
+    base = _LOCAL_BASES[app] = tempfile.mkdtemp(prefix="mercato-")
     if sc is not None:
         sc.setCheckpointDir(base + "/rdd")
     else:

@@ -8,8 +8,10 @@
 * ``overwrite_partitions``: replace only the date partitions present in the
   new rows (dynamic partition overwrite), for large date-partitioned tables.
 
-When new content depends on the table itself it is checkpointed first, which
-cuts the lineage to the old files before they are replaced.
+Every whole rewrite goes to a folder of its own below the table's folder
+(``v=1``, ``v=2``, ...). Readers take the newest one that was written to its
+end, so a failed or stopped write leaves the table as it was. A store removes
+the versions that it wrote itself once two newer ones stand.
 """
 
 from __future__ import annotations
@@ -29,10 +31,34 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[int]] = {}
+
+    def _versions(self, name: str) -> dict[int, bool]:
+        """The table's versions, and whether each was written to its end."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return {}
+        found = [status.getPath() for status in files.listStatus(folder)]
+        return {
+            int(path.getName()[2:]): files.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+            for path in found if path.getName().startswith("v=")
+        }
 
     def path(self, name: str) -> str:
-        """The folder of a table."""
-        return f"{self.root}/{name}"
+        """The folder of a table's current version (of its first one before anything was written)."""
+        whole = [version for version, complete in self._versions(name).items() if complete]
+        return f"{self.root}/{name}/v={max(whole, default=1)}"
+
+    def _forget(self, name: str) -> None:
+        """Remove the versions that this store wrote and that two newer ones have replaced."""
+        jvm = self.spark.sparkContext._jvm
+        written = self._written.get(name, [])
+        for version in written[:-2]:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/v={version}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._written[name] = written[-2:]
 
     def exists(self, name: str) -> bool:
         """Whether a table has been written."""
@@ -49,12 +75,14 @@ class TableStore:
         return self.spark.createDataFrame([], schema)
 
     def _write(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        if dynamic:
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.parquet(self.path(name))
+        w = df.write.partitionBy(*partition_by) if partition_by else df.write
+        if dynamic and self.exists(name):
+            w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+            return
+        version = max(self._versions(name), default=0) + 1
+        w.parquet(f"{self.root}/{name}/v={version}")
+        self._written.setdefault(name, []).append(version)
+        self._forget(name)
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Rebuild a table (optionally partitioned) and return it read back."""

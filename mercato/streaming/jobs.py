@@ -47,10 +47,10 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
 
     State is the current version of every order (greatest fetched_at, then
     page_id), partitioned by the month of the order's local day. A micro-batch
-    looks up the stored versions of its orders, keeps the newest, rewrites only
-    the months that gained or lost a version, then recomputes the shop columns
-    of daily_stats for the days involved from those months; a day left without
-    orders or ads is removed. There is no watermark: a re-fetch arriving any
+    looks up the stored versions of its orders, keeps the newest, recomputes the
+    shop columns of daily_stats for the days involved, and then rewrites the
+    months that gained or lost a version; a day left without orders or ads is
+    removed. There is no watermark: a re-fetch arriving any
     time later still moves its order. Taking the newest version is idempotent, so
     replaying a micro-batch is harmless, and late re-fetches simply move an
     order between days.
@@ -75,13 +75,11 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
         touched = _slots(old.select("slot").unionByName(incoming.select("slot")))
         others = st.read_partitions(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA, "slot", touched).join(
             keys, "order_no", "left_anti")
-        st.replace_partitions(CURRENT_ORDERS, others.unionByName(winners), "slot", touched)
+        state = st.materialize(others.unionByName(winners))
         months = [m for m in touched if m != NO_DATE]
         touched_dates = st.materialize(old.select("day").unionByName(incoming.select("day"))
                                        .where(F.col("day").isNotNull()).distinct().withColumnRenamed("day", "date"))
-        if not months:
-            return
-        counted = st.read_partitions(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA, "slot", months).where(F.col("counted")) \
+        counted = state.where(F.col("slot").isin(*months) & F.col("counted")) \
             .join(touched_dates.withColumnRenamed("date", "day"), "day", "left_semi")
         shop = so.daily_order_stats(counted.select("order_no", "order_time", "payment_amount"))
         existing = st.read("daily_stats", DAILY_STATS_SCHEMA).join(touched_dates, "date", "left_semi")
@@ -99,7 +97,10 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
             roas(F.coalesce("revenue", F.lit(0)), F.coalesce("spend", F.lit(0.0))).alias("shop_roas"),
             F.current_timestamp().alias("created_at"),
         )
-        st.replace_keys("daily_stats", rows, "date", touched_dates)
+        if months:
+            st.replace_keys("daily_stats", rows, "date", touched_dates)
+        # The state goes last: a replay after a stop in between still finds the days that orders have left.
+        st.replace_partitions(CURRENT_ORDERS, state, "slot", touched)
 
     q = (
         read_stream_landed(spark, data_dir, "order_pages").writeStream.foreachBatch(apply)

@@ -6,11 +6,13 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from mercato.plans import ads, customers, sales
 from mercato.sinks import TableStore
 from mercato.streaming import jobs
+from tests.helpers import order, pages_df, ts
 
 
 def test_replace_keys_empty_batch_clears_date(spark, scratch_dir):
@@ -152,3 +154,46 @@ def test_refresh_campaigns_clears_a_day_whose_campaigns_spent_nothing(spark, scr
     land(f"{scratch_dir}/b", "0", 2, dt.datetime(2026, 7, 3, tzinfo=dt.timezone.utc))
     assert ads.refresh_campaigns(spark, f"{scratch_dir}/b", st).count() == 0
     assert st.read("campaigns", "date date").count() == 0
+
+
+def test_failed_write_leaves_the_table(spark, scratch_dir):
+    st = TableStore(spark, scratch_dir)
+    st.overwrite("t", spark.range(3))
+    broken = spark.range(3).select(F.raise_error(F.lit("made up failure")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="made up failure"):
+        st.overwrite("t", broken)
+    assert st.read("t", "id bigint").count() == 3
+    st.overwrite("t", spark.range(5))
+    assert st.read("t", "id bigint").count() == 5
+
+
+def test_streams_read_folders_of_part_files(spark, data_root, scratch_dir):
+    src = f"{data_root}/sf0.001"
+    pages = spark.read.parquet(f"{src}/order_pages.parquet")
+    pages.repartition(3).write.parquet(f"{scratch_dir}/landed/order_pages.parquet")
+    streamed = jobs.stream_daily_order_stats(spark, f"{scratch_dir}/landed", root=f"{scratch_dir}/s")
+    assert _sorted_rows(streamed) == _sorted_rows(customers.daily_order_stats(spark, src))
+
+
+def test_order_stream_stopped_between_its_writes_counts_once(spark, scratch_dir, monkeypatch):
+    """An order moves to another day; the job stops after each write of that micro-batch and is started again."""
+    day = 86400
+    first = pages_df(spark, [(1, ts(1), 1, 1, 200, [order("a", 10 * day, 10 * day, 100), order("b", 11 * day, 11 * day, 10)])])
+    later = pages_df(spark, [(2, ts(2), 2, 1, 200, [order("a", 11 * day, 11 * day, 100)])])
+    for stopped in ("replace_keys", "replace_partitions"):
+        folder = f"{scratch_dir}/{stopped}"
+        first.coalesce(1).write.parquet(f"{folder}/landed/order_pages.parquet")
+        jobs.stream_daily_order_stats(spark, f"{folder}/landed", root=f"{folder}/s")
+        later.coalesce(1).write.parquet(f"{folder}/landed/order_pages-2.parquet")
+        write = getattr(TableStore, stopped)
+
+        def write_and_stop(self, *args, write=write):
+            write(self, *args)
+            raise RuntimeError("made up stop")
+
+        with monkeypatch.context() as patched:
+            patched.setattr(TableStore, stopped, write_and_stop)
+            with pytest.raises(Exception, match="made up stop"):
+                jobs.stream_daily_order_stats(spark, f"{folder}/landed", root=f"{folder}/s")
+        stats = jobs.stream_daily_order_stats(spark, f"{folder}/landed", root=f"{folder}/s").collect()
+        assert [(r.order_count, r.revenue) for r in stats] == [(2, 110)]
