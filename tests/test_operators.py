@@ -193,7 +193,7 @@ def test_intent_rules(spark):
     # Chat questions made up for the test.
     df = spark.createDataFrame([("출고대기",), ("배송대기",), ("광고 매출",), ("hello",), ("잘 팔리는 상품",)], "u string")
     got = [r[0] for r in df.select(messages.intent(F.col("u"))).collect()]
-    assert got == ["stock", "delivery", "imweb", "ai", "products"]
+    assert got == ["shipping", "shipping", "advertising", "ai", "ranking"]
 
 
 def test_year_season(spark):
