@@ -143,3 +143,10 @@ def test_round_half_even_uses_the_exact_binary_value(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(round_half_even(F.col("x"), 2)).collect()]
     assert got == [2.67, 1.0, 1.12, 0.38, -2.67, 2.5, 3.33, None]
+
+
+def test_numbers_are_cut_and_checked_as_text(spark):
+    rows = spark.createDataFrame([("2.99999999999",), ("-2.9",), (".5",), ("12d",), ("0x1p3",), ("1.5e2",)], "t string")
+    got = rows.select(numbers.plain_int(F.col("t"), 0), numbers.metric_double(F.col("t"))).collect()
+    assert [r[0] for r in got] == [2, -2, 0, 0, 0, 0]
+    assert [r[1] for r in got] == [2.99999999999, -2.9, 0.5, 0.0, 0.0, 150.0]
