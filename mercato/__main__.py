@@ -4,7 +4,7 @@
     python -m mercato customers.build_customer_summary /path/to/landed
 
 The job is ``<area>.<name>`` in ``mercato.plans`` (ads, competitors, customers,
-fulfilment, messages, sales) or ``streaming.<name>``.
+fulfilment, messages, nightly, sales) or ``streaming.<name>``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-AREAS = ("ads", "competitors", "customers", "fulfilment", "messages", "sales", "streaming")
+AREAS = ("ads", "competitors", "customers", "fulfilment", "messages", "nightly", "sales", "streaming")
 
 
 def resolve(job: str):

@@ -177,7 +177,7 @@ def briefing_kpis(stats: DataFrame, analysis: DataFrame, as_of: dt.date) -> Data
     )
 
 
-def _roas_text(r):
+def roas_text(r):
     """Shortest decimal form with at least one fraction digit."""
     s = r.cast("string")
     plain = F.regexp_replace(r.cast("decimal(38,6)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
@@ -191,7 +191,7 @@ def summary_lines(stats: DataFrame, account: DataFrame) -> DataFrame:
     S, C, V, A = won(F.col("spend")), won(F.col("shop_order_count")), won(F.col("shop_revenue")), won(F.col("shop_aov"))
     P = F.bround(F.col("ad_purchases"), 0).cast("bigint").cast("string")
     Q, K, N = won(F.col("ad_cpa")), won(F.col("purchase_value")), won(F.col("clicks"))
-    R = _roas_text(F.col("ad_roas"))
+    R = roas_text(F.col("ad_roas"))
     with_orders = F.concat(F.lit("어제 "), S, F.lit("원 광고비 집행 · 실제 주문 "), C, F.lit("건 · 실제 매출 "), V,
                            F.lit("원 · 객단가 "), A, F.lit("원 · 광고 ROAS "), R, F.lit("x"))
     with_purchases = F.concat(F.lit("어제 "), S, F.lit("원 광고비로 "), P, F.lit("명이 구매했고, 1명당 "), Q,

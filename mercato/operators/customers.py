@@ -154,3 +154,22 @@ def list_view(summary: DataFrame) -> DataFrame:
         date_text("first_order").alias("first_order"), date_text("last_order").alias("last_order"),
         "amount_tier", "count_tier",
     )
+
+
+def cohort_retention(keyed: DataFrame) -> DataFrame:
+    """Per month of first order and months since: customers who ordered, their orders and revenue, and their share.
+
+    Orders are first added up per customer and month, so a customer has at most one row per month afterwards.
+    """
+    monthly = keyed.where(F.col("order_date").isNotNull()).groupBy(
+        "cust_key", F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("payment_amount").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("cust_key"))
+    cohorts = monthly.withColumn("first", first).groupBy(
+        "first", F.months_between("month", "first").cast("int").alias("month_no")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    # Everybody ordered in the month that named the cohort.
+    size = F.max(F.when(F.col("month_no") == 0, F.col("customers"))).over(Window.partitionBy("first"))
+    return cohorts.withColumn("cohort_size", size).select(
+        F.date_format("first", "yyyy-MM").alias("cohort"), "month_no", "cohort_size", "customers", "orders", "revenue",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.dates import iso_date_prefix
+from mercato.functions.dates import iso_date_prefix, local_date_from_epoch
 from mercato.functions.labels import WAITING_FOR_SHIPMENT, status_label
 from mercato.functions.text import options_text, short_product_name, utrim
 from mercato.operators.common import latest_per_key, top_k_per_group
@@ -199,3 +199,23 @@ def channel_daily_sales(lines: DataFrame) -> DataFrame:
         F.sum("qty").alias("qty"),
         F.sum(F.col("qty") * F.col("price")).alias("revenue"),
     )
+
+
+def reconcile_orders(shop: DataFrame, oms: DataFrame) -> DataFrame:
+    """Orders that one side lacks or whose amounts differ.
+
+    ``shop`` holds current shop orders, ``oms`` the rows of ``scan_orders``. An unpaid order need not reach the
+    order-management system, and a paid one only within the dates that its documents cover.
+    """
+    paid = F.coalesce((F.col("payment_time") > 0) & (F.col("payment_amount") > 0), F.lit(False))
+    left = shop.select("order_no", paid.alias("paid"), local_date_from_epoch(F.col("order_time")).alias("shop_date"),
+                       F.col("payment_amount").alias("shop_amount"), F.lit(True).alias("in_shop"))
+    right = oms.select("order_no", F.col("order_date").alias("oms_date"), F.col("payment_price").alias("oms_amount"),
+                       F.lit(True).alias("in_oms"))
+    covered = oms.agg(F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last"))).scalar()
+    issue = F.when(F.col("in_shop").isNull(), "missing_in_shop").when(
+        F.col("in_oms").isNull(),
+        F.when(F.col("paid") & F.col("shop_date").between(covered["first"], covered["last"]), "missing_in_oms"),
+    ).when(~F.col("shop_amount").eqNullSafe(F.col("oms_amount")), "amount_differs")
+    return left.join(right, "order_no", "full_outer").withColumn("issue", issue).where("issue is not null").select(
+        "order_no", "issue", F.coalesce("shop_date", "oms_date").alias("order_date"), "shop_amount", "oms_amount")

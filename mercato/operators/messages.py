@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.functions.ads import roas_band
 from mercato.functions.dates import SEASON_ALIASES, local_date_from_ts, season_of_month
 from mercato.functions.json import parse_json_strict
-from mercato.functions.text import utrim
+from mercato.functions.text import reply_text, shorten, utrim
+from mercato.operators.ads import roas_text
 from mercato.operators.common import top_k_per_group
 
 UNKNOWN_USER = "unknown"
@@ -54,7 +56,7 @@ def allowed_messages(chat: DataFrame, allow: DataFrame) -> DataFrame:
     )
 
 
-def intent(text: Column, rules=INTENT_RULES, default: str = DEFAULT_INTENT) -> Column:
+def intent(text: Column, rules=INTENT_RULES, default: str | None = DEFAULT_INTENT) -> Column:
     """The label of the first rule with a keyword contained in the text, else the default."""
     out = None
     for label, keywords in rules:
@@ -90,38 +92,121 @@ def year_season(messages: DataFrame) -> DataFrame:
                            asked_season(F.col("utterance")).alias("season"))
 
 
-def answer_product_questions(asked: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
-    """For every message, the top k products under its (year, season) filter (null = no filter).
+def asked_top_products(filters: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
+    """The top k products under every (year, season) filter; null means no filter.
 
     Each sales line is expanded to the (at most four, distinct) filters it satisfies -- (year, season),
     (year, any), (any, season), (any, any) -- and semi-joined to the distinct
     filters actually asked, so the products are aggregated once per asked filter,
-    not once per message. The ranked answers are joined back on the filter.
+    not once per message.
     """
-    filters = asked.select("year", "season").distinct()
+    filters = filters.select("year", "season").distinct()
     tagged = lines.withColumn("_season", season_of_month(F.col("month")))
-    combos = F.array(
-        F.struct(F.col("year").alias("fy"), F.col("_season").alias("fs")),
-        F.struct(F.col("year").alias("fy"), F.lit(None).cast("string").alias("fs")),
-        F.struct(F.lit(None).cast("int").alias("fy"), F.col("_season").alias("fs")),
-        F.struct(F.lit(None).cast("int").alias("fy"), F.lit(None).cast("string").alias("fs")),
-    )
-    expanded = tagged.select(F.explode(F.array_distinct(combos)).alias("f"), "product", "qty", "order_no").select(
-        "f.fy", "f.fs", "product", "qty", "order_no"
-    )
-    wanted = expanded.alias("e").join(
-        filters.alias("q"),
-        F.col("e.fy").eqNullSafe(F.col("q.year")) & F.col("e.fs").eqNullSafe(F.col("q.season")),
-        "left_semi",
-    )
-    per = wanted.groupBy("fy", "fs", "product").agg(
-        F.sum("qty").alias("total_qty"), F.count_distinct("order_no").alias("order_count")
-    )
-    top = top_k_per_group(per, ["fy", "fs"], [F.col("total_qty").desc(), F.col("product").asc()], k)
-    return asked.alias("m").join(
-        top.alias("t"),
-        F.col("m.year").eqNullSafe(F.col("t.fy")) & F.col("m.season").eqNullSafe(F.col("t.fs")),
-    ).select("m.msg_id", F.col("t.rank").cast("int").alias("rank"), "t.product", "t.total_qty", "t.order_count")
+    any_year, any_season = F.lit(None).cast("int"), F.lit(None).cast("string")
+    combos = F.array(*[F.struct(year.alias("year"), season.alias("season"))
+                       for year in (F.col("year"), any_year) for season in (F.col("_season"), any_season)])
+    expanded = tagged.select(F.explode(F.array_distinct(combos)).alias("f"), "product", "qty", "price", "order_no").select(
+        "f.*", "product", "qty", "price", "order_no")
+    wanted = expanded.alias("e").join(filters.alias("q"), _same_filter("e", "q"), "left_semi")
+    per = wanted.groupBy("year", "season", "product").agg(
+        F.sum("qty").alias("total_qty"), F.count_distinct("order_no").alias("order_count"),
+        F.sum(F.col("qty") * F.col("price")).alias("total_revenue"))
+    return top_k_per_group(per, ["year", "season"], [F.col("total_qty").desc(), F.col("product").asc()], k)
+
+
+def _same_filter(left: str, right: str) -> Column:
+    return F.col(f"{left}.year").eqNullSafe(F.col(f"{right}.year")) & F.col(f"{left}.season").eqNullSafe(
+        F.col(f"{right}.season"))
+
+
+def answer_product_questions(asked: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
+    """For every message (msg_id, year, season), the top k products under its filter."""
+    top = asked_top_products(asked, lines, k)
+    return asked.alias("m").join(top.alias("t"), _same_filter("m", "t")).select(
+        "m.msg_id", F.col("t.rank").cast("int").alias("rank"), "t.product", "t.total_qty", "t.order_count")
+
+
+# What stored data can answer, checked in order: the first topic with a word that the message contains (case-sensitive).
+ANSWER_TOPICS = (
+    ("delivery", ("대기", "미발송")),
+    ("products", ("팔리는", "인기", "순위", "베스트셀러", "best")),
+    ("orders", ("매출", "주문", "객단가", "AOV")),
+    ("ads", ("광고", "ROAS", "CPA")),
+)
+# Longest product name in an answer.
+NAME_LIMIT = 55
+
+
+def _whole(amount: Column) -> Column:
+    """A number without its fraction, with comma separators."""
+    return F.format_number(amount.cast("bigint"), 0)
+
+
+def _listed(rows: DataFrame, line: Column, *group: str) -> DataFrame:
+    """(group, text, rows): the rows' lines in the order of their rank, each after a line break. At most k rows each."""
+    ranked = F.array_sort(F.collect_list(F.struct("rank", F.concat(F.lit("\n"), line).alias("line"))))
+    return rows.groupBy(*group).agg(F.array_join(ranked["line"], "").alias("text"), F.count(F.lit(1)).alias("rows"))
+
+
+def _answers(rows: DataFrame, topic: str, answer: Column, year: Column | None = None, season: Column | None = None) -> DataFrame:
+    return rows.select(
+        F.lit(topic).alias("topic"), (F.lit(None) if year is None else year).cast("int").alias("year"),
+        (F.lit(None) if season is None else season).cast("string").alias("season"), answer.alias("answer"))
+
+
+def delivery_answer(counts: DataFrame, by_product: DataFrame) -> DataFrame:
+    """How many lines wait for shipment, and of which products."""
+    line = F.concat("short_name", F.lit(": "), F.col("qty").cast("string"), F.lit("개"))
+    head = F.format_string("📦 배송대기 현황\n총 %d건 대기 중", "waiting_lines")
+    return _answers(counts, "delivery", F.concat(head, _listed(by_product, line).select("text").scalar()))
+
+
+def product_answers(filters: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
+    """The best sellers under each asked (year, season)."""
+    filters = filters.select("year", "season").distinct()
+    line = F.concat(F.col("rank").cast("string"), F.lit(". "), shorten(F.coalesce("product", F.lit("")), NAME_LIMIT), F.lit("\n"),
+                    _whole(F.col("total_qty")), F.lit("개 판매 / "), _whole(F.col("total_revenue")), F.lit("원"))
+    found = filters.alias("q").join(
+        _listed(asked_top_products(filters, lines, k), line, "year", "season").alias("t"), _same_filter("q", "t"), "left")
+    korean = F.coalesce(*[F.when(F.col("q.season") == SEASON_ALIASES[name], name) for name in SEASON_KEYWORDS[:4]])
+    head = F.concat_ws(" ", F.lit("🏆"), F.concat(F.col("q.year").cast("string"), F.lit("년")), korean, F.lit("인기 상품 TOP"),
+                       F.coalesce("t.rows", F.lit(0)).cast("string"))
+    return _answers(found, "products", F.concat(head, F.coalesce("t.text", F.lit(""))), F.col("q.year"), F.col("q.season"))
+
+
+def orders_answer(stats: DataFrame) -> DataFrame:
+    """Real orders and revenue of the latest day that has revenue."""
+    day = stats.where("shop_revenue > 0").orderBy(F.desc("date")).limit(1)
+    return _answers(day, "orders", F.concat(
+        F.lit("📦 "), F.col("date").cast("string"), F.lit(" 주문/매출\n실제 주문: "), _whole(F.col("shop_order_count")),
+        F.lit("건\n실제 매출: "), _whole(F.col("shop_revenue")), F.lit("원\n객단가: "), _whole(F.col("shop_aov")),
+        F.lit("원\n실제 ROAS: "), roas_text(F.col("shop_roas")), F.lit("x")))
+
+
+def ads_answer(stats: DataFrame) -> DataFrame:
+    """Advertising results of the latest day."""
+    day = stats.orderBy(F.col("date").desc_nulls_last()).limit(1)
+    return _answers(day, "ads", F.concat(
+        F.lit("📊 "), F.col("date").cast("string"), F.lit(" 광고 ROAS\nROAS: "), roas_text(F.col("ad_roas")), F.lit("x ("),
+        roas_band(F.col("ad_roas")), F.lit(")\n광고비: "), _whole(F.col("spend")), F.lit("원\n전환: "),
+        _whole(F.col("ad_purchases")), F.lit("건\nCPA: "), _whole(F.col("ad_cpa")), F.lit("원")))
+
+
+def answerable(messages: DataFrame) -> DataFrame:
+    """Messages with a topic that stored data can answer; product questions with their year and season."""
+    product = F.col("topic") == "products"
+    return messages.withColumn("topic", intent(F.col("utterance"), ANSWER_TOPICS, None)).where("topic is not null").select(
+        "msg_id", "topic", F.when(product, asked_year(F.col("utterance"))).alias("year"),
+        F.when(product, asked_season(F.col("utterance"))).alias("season"))
+
+
+def answer_texts(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """The answer to every message of ``answerable``, whole and cut to a chat message; null where data is missing.
+
+    An answer is written once per topic and filter, however many messages ask for it.
+    """
+    joined = asked.alias("m").join(answers.alias("a"), (F.col("m.topic") == F.col("a.topic")) & _same_filter("m", "a"), "left")
+    return joined.select("m.msg_id", "m.topic", "a.answer", reply_text(F.col("a.answer")).alias("message"))
 
 
 def intent_volume_daily(labelled: DataFrame) -> DataFrame:

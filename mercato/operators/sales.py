@@ -7,6 +7,8 @@ aggregation for the per-file layout and one shuffle for deduplication.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -292,7 +294,8 @@ def filter_year_season(lines: DataFrame, year: int | None = None, season: str |
     """Lines of one year and/or season; an unknown season is ignored."""
     out = lines
     if year is not None:
-        out = out.where(F.col("year") == year)
+        # The stored table is partitioned by month, so the second condition prunes its other years.
+        out = out.where((F.col("year") == year) & F.col("yearmonth").between(f"{year:04d}-01", f"{year:04d}-12"))
     s = canonical_season(season)
     if s is not None:
         out = out.where(F.col("month").isin(*SEASON_MONTHS[s]))
@@ -310,6 +313,58 @@ def product_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+# Status texts of lines that brought no sale in the end, as exports and the order-management system write them.
+CANCELLED_STATUSES = ("취소", "OSS06")
+RETURNED_STATUSES = ("반품", "환불", "OSS08", "OSS09")
+
+
+def net_sales(lines: DataFrame) -> DataFrame:
+    """Per product: all units, those cancelled, returned and kept, the kept revenue and the share lost."""
+    status = F.coalesce("status", F.lit(""))
+    cancelled, returned = status.isin(*CANCELLED_STATUSES), status.isin(*RETURNED_STATUSES)
+
+    def units(condition: Column, value: Column = F.col("qty")) -> Column:
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast("bigint")
+
+    kept = ~cancelled & ~returned
+    return lines.groupBy("product").agg(
+        F.sum("qty").alias("total_qty"),
+        units(cancelled).alias("cancelled_qty"),
+        units(returned).alias("returned_qty"),
+        units(kept).alias("net_qty"),
+        units(kept, F.col("qty") * F.col("price")).alias("net_revenue"),
+    ).withColumn("lost_share", F.try_divide(F.col("cancelled_qty") + F.col("returned_qty"), F.col("total_qty")))
+
+
+def forecast_demand(lines: DataFrame, cutoff: dt.date, months: int = 3) -> DataFrame:
+    """Expected units of each product for the ``months`` months from ``cutoff`` (the first of a month) on.
+
+    The forecast is the product's monthly average over the twelve months before ``cutoff``: a whole year holds every
+    season once, and single months are too noisy to be repeated. Beside it stand the units of the same month a year
+    earlier and, once the month has begun in the data, its real units. Products without a line in those twelve months
+    have no forecast.
+    """
+    start = F.lit(cutoff)
+    month = F.trunc("order_date", "month")
+    usable = lines.where(F.col("order_date").isNotNull() & F.col("product").isNotNull())
+    before = (F.col("order_date") >= F.add_months(start, -12)) & (F.col("order_date") < start)
+
+    def sold(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("qty"))), F.lit(0)).cast("bigint")
+
+    totals = usable.where((F.col("order_date") >= F.add_months(start, -12))
+                          & (F.col("order_date") < F.add_months(start, months))).groupBy("product").agg(
+        F.count_if(before).alias("lines"), sold(before).alias("year_qty"),
+        F.array(*[F.struct(F.add_months(start, k).alias("month"), sold(month == F.add_months(start, k - 12)).alias("earlier"),
+                           sold(month == F.add_months(start, k)).alias("real")) for k in range(months)]).alias("months"))
+    last_date = usable.agg(F.max("order_date")).scalar()
+    return totals.where("lines > 0").select("product", "year_qty", F.explode("months").alias("m")).select(
+        "product", F.date_format("m.month", "yyyy-MM").alias("yearmonth"),
+        (F.greatest("year_qty", F.lit(0)) / 12).alias("predicted_qty"),
+        F.col("m.earlier").alias("last_year_qty"),
+        F.when(F.col("m.month") <= last_date, F.col("m.real")).alias("actual_qty"))
+
+
 def top_products(lines: DataFrame, k: int = 20, year: int | None = None, season: str | None = None) -> DataFrame:
     """The k products with most units (ties by product), ranked 1..k."""
     from pyspark.sql import Window

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato import sources
 from mercato.operators import competitors as ops
@@ -42,6 +43,14 @@ def store_briefing_analysis(spark: SparkSession, data_dir: str, store: TableStor
     return st.upsert(BRIEFING_ANALYSIS, rops.briefing_analysis(parse_model_responses(spark, data_dir)), ["date"])
 
 
+def latest_briefing_analysis(spark: SparkSession, data_dir: str, date: dt.date | None = None) -> DataFrame:
+    """The briefing analysis of a day, or of the latest day that has one; a day without one gives no row."""
+    analyses = rops.briefing_analysis(parse_model_responses(spark, data_dir))
+    if date is not None:
+        return analyses.where(F.col("date") == F.lit(date))
+    return analyses.orderBy(F.col("date").desc_nulls_last()).limit(1)
+
+
 def store_competitor_analysis(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Upsert the latest competitor analysis per date into competitor_analysis; returns the written rows."""
     st = store_for(spark, data_dir, store)
@@ -155,3 +164,5 @@ BRIEFING_ASSESSMENT_SQL = f"""
 SELECT run_date AS date, json_extract_string(json_text, '$.overall_assessment') AS overall_assessment
 FROM ({_LATEST_BRIEFING_SQL})
 """
+
+LATEST_BRIEFING_ANALYSIS_SQL = f"SELECT * FROM ({STORE_BRIEFING_ANALYSIS_SQL}) ORDER BY date DESC NULLS LAST LIMIT 1"

@@ -67,6 +67,11 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cops.order_history(keyed_orders(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For customers grouped by the month of their first order, who comes back in each later month and spends what."""
+    return cops.cohort_retention(keyed_orders(spark, data_dir))
+
+
 def customer_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and their share in each spend and frequency tier, empty tiers included."""
     return cops.tier_distribution(summary(spark, data_dir))
@@ -428,3 +433,14 @@ SELECT row_number() OVER (ORDER BY total_amount DESC, cust_key) AS rank, cust_ke
   coalesce(strftime(last_order, '%Y-%m-%d'), '') AS last_order, amount_tier, count_tier
 FROM s
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH k AS (SELECT k.cust_key, date_trunc('month', p.order_date) AS m, p.payment_amount
+           FROM ({CUSTOMER_IDENTITY_SQL}) k JOIN ({PAID_ORDERS_SQL}) p USING (order_no) WHERE p.order_date IS NOT NULL),
+f AS (SELECT cust_key, min(m) AS first FROM k GROUP BY cust_key),
+n AS (SELECT first, count(*) AS cohort_size FROM f GROUP BY first)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, m) AS INTEGER) AS month_no, cohort_size,
+  count(DISTINCT cust_key) AS customers, count(*) AS orders, CAST(sum(payment_amount) AS BIGINT) AS revenue,
+  customers / cohort_size AS retention
+FROM k JOIN f USING (cust_key) JOIN n USING (first) GROUP BY first, m, cohort_size
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato import sources
 from mercato.operators import fulfilment as ops
+from mercato.operators.shop_orders import current_orders
 from mercato.plans._common import CSV_OPTIONS, export_dir, store_for
 
 
@@ -79,6 +80,11 @@ def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.status_summary(scan_oms_orders(spark, data_dir))
 
 
+def reconcile_shop_and_oms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders on which the shop and the order-management system disagree, with the reason and both amounts."""
+    return ops.reconcile_orders(current_orders(sources.read_order_pages(spark, data_dir)), scan_oms_orders(spark, data_dir))
+
+
 def channel_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and item revenue per order date and sales channel."""
     return ops.channel_daily_sales(order_lines(spark, data_dir))
@@ -221,3 +227,23 @@ SELECT orderNo AS order_no, replace(substr(orderDate, 1, 16), 'T', ' ') AS order
     'wtime': replace(substr(x.wtime, 1, 16), 'T', ' '), 'isDone': x.isDone}}) AS memos
 FROM m WHERE len(live) > 0
 """
+
+_LOCAL_DAY = "DATE '1970-01-01' + CAST(floor((order_time + 32400) / 86400) AS INTEGER)"
+
+RECONCILE_SHOP_AND_OMS_SQL = f"""
+WITH pages AS (
+  SELECT page_id, fetched_at, unnest(data.list) AS o FROM order_pages WHERE code = 200
+), s AS (
+  SELECT o.order_no AS order_no, o.order_time AS order_time, o.payment.payment_time AS payment_time,
+         o.payment.payment_amount AS shop_amount
+  FROM pages WHERE o.order_no IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY o.order_no ORDER BY fetched_at DESC, page_id DESC) = 1
+), m AS (SELECT order_no, order_date AS oms_date, payment_price AS oms_amount FROM ({SCAN_OMS_ORDERS_SQL})),
+span AS (SELECT min(oms_date) AS a, max(oms_date) AS b FROM m)
+SELECT order_no, 'missing_in_oms' AS issue, {_LOCAL_DAY} AS order_date, shop_amount, CAST(NULL AS BIGINT) AS oms_amount
+FROM s, span WHERE payment_time > 0 AND shop_amount > 0 AND {_LOCAL_DAY} BETWEEN a AND b
+  AND order_no NOT IN (SELECT order_no FROM m)
+UNION ALL SELECT order_no, 'missing_in_shop', oms_date, NULL, oms_amount FROM m WHERE order_no NOT IN (SELECT order_no FROM s)
+UNION ALL SELECT order_no, 'amount_differs', coalesce({_LOCAL_DAY}, oms_date), shop_amount, oms_amount
+FROM s JOIN m USING (order_no) WHERE shop_amount IS DISTINCT FROM oms_amount
+"""

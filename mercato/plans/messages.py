@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato import sources
 from mercato.operators import messages as ops
+from mercato.plans import ads, fulfilment
 from mercato.plans.sales import sales_lines
 
 
@@ -30,6 +33,20 @@ def answer_product_questions(spark: SparkSession, data_dir: str, k: int = 10) ->
     return ops.answer_product_questions(extract_year_season(spark, data_dir), sales_lines(spark, data_dir), k)
 
 
+def chat_answer_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to every allowed question about best sellers, the delivery backlog, orders or ad results."""
+    asked = ops.answerable(filter_allowed_messages(spark, data_dir))
+    stats = ads.stats(spark, data_dir)
+    answers = [
+        ops.delivery_answer(fulfilment.delivery_backlog_counts(spark, data_dir),
+                            fulfilment.delivery_backlog_by_product(spark, data_dir)),
+        ops.product_answers(asked.where("topic = 'products'"), sales_lines(spark, data_dir)),
+        ops.orders_answer(stats),
+        ops.ads_answer(stats),
+    ]
+    return ops.answer_texts(asked, reduce(DataFrame.unionByName, answers))
+
+
 def intent_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allowed messages and distinct senders per local day and intent."""
     return ops.intent_volume_daily(classify_messages(spark, data_dir))

@@ -6,7 +6,8 @@ lines, as stored in product_sales.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,30 +15,58 @@ from mercato import sources
 from mercato.operators import sales as ops
 from mercato.plans._common import log, store_for
 from mercato.sinks import TableStore
+from mercato.sources.exports import existing_files, read_export_csv
 
 PRODUCT_SALES = "product_sales"
 
 
-def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All product_sales lines: cleaned export lines together with the refreshed OMS lines."""
+def sales_lines(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """All product_sales lines: those of a store, or else computed from the landed exports and OMS orders."""
+    if store is not None:
+        return store.read(PRODUCT_SALES, PRODUCT_SALES_SCHEMA).select(*ops.SALES_COLUMNS)
     return ops.sales_lines(sources.read_export_lines(spark, data_dir), sources.read_oms_orders(spark, data_dir))
 
 
-def load_product_sales(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Ingest all export files of both layouts, clean and deduplicate, and rebuild product_sales."""
-    st = store_for(spark, data_dir, store)
-    lines = sources.read_export_lines(spark, data_dir)
-    # Parsed once, used for the table and for the audit.
-    parsed = ops.parse_export_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = ops.kept_lines(parsed)
+def _rebuild(st: TableStore, lines: DataFrame) -> DataFrame:
+    """Rebuild product_sales from landed export lines and return the stored rows."""
+    rows = ops.product_sales_from_exports(lines)
     stored = st.overwrite(PRODUCT_SALES, rows.hint("rebalance", "yearmonth"), ["yearmonth"]).select(*rows.columns)
     log.info("product_sales rebuilt with %d rows", st.row_count(PRODUCT_SALES))
-    audit = ops.audit_of(parsed).first()
-    log.info("sales load audit: %s", audit.asDict() if audit else {})
-    parsed.unpersist()
     return stored
 
 
+def load_product_sales(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Ingest all landed exports of both layouts, clean and deduplicate, and rebuild product_sales.
+
+    ``sales_load_audit`` tells how many lines were merged, dropped and kept.
+    """
+    return _rebuild(store_for(spark, data_dir, store), sources.read_export_lines(spark, data_dir))
+
+
+def ingest_export_files(spark: SparkSession, paths: list[str], store: TableStore) -> DataFrame:
+    """Rebuild product_sales from sales export files (CSV, both layouts) as the shop's back office writes them.
+
+    Listed files that don't exist are reported and skipped; it is an error when none exists.
+    """
+    return _rebuild(store, read_export_csv(spark, existing_files(spark, paths))).drop("line_no")
+
+
+def rebuild_product_sales(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load all landed exports and apply all landed OMS snapshots to them, as one write of product_sales.
+
+    The table is what ``load_product_sales`` and then ``refresh_sales_from_oms`` leave; until the write is complete
+    readers see the earlier one.
+    """
+    st = store_for(spark, data_dir, store)
+    exports = ops.product_sales_from_exports(sources.read_export_lines(spark, data_dir))
+    final = st.materialize(ops.product_sales_from_oms(sources.read_oms_orders(spark, data_dir)))
+    dates = final.where(F.col("order_date").isNotNull()).select("order_date").distinct().withColumn("_fresh", F.lit(True))
+    no_status = F.coalesce("status", F.lit("")) == ""
+    kept = exports.join(dates, "order_date", "left").where(F.col("_fresh").isNull() | no_status).select(*exports.columns)
+    rows = kept.unionByName(final, allowMissingColumns=True)
+    return st.overwrite(PRODUCT_SALES, rows.hint("rebalance", "yearmonth"), ["yearmonth"]).select(*rows.columns)
+
+
 def sales_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines merged, valid, removed as duplicates and kept, the kept date range and whether data exists."""
     return ops.load_audit(sources.read_export_lines(spark, data_dir))
@@ -97,49 +126,65 @@ def refresh_sales_from_oms(spark: SparkSession, data_dir: str, store: TableStore
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 20, year: int | None = None,
-                 season: str | None = None) -> DataFrame:
+                 season: str | None = None, store: TableStore | None = None) -> DataFrame:
     """Products ranked by units, optionally within a year and season, with orders, revenue and sale dates."""
-    return ops.top_products(sales_lines(spark, data_dir), k=k, year=year, season=season)
+    return ops.top_products(sales_lines(spark, data_dir, store), k=k, year=year, season=season)
 
 
-def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_totals(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Lifetime units, distinct orders, revenue, first and last sale per product name."""
-    return ops.product_totals(sales_lines(spark, data_dir))
+    return ops.product_totals(sales_lines(spark, data_dir, store))
 
 
-def top_products_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_products_per_year(spark: SparkSession, data_dir: str, k: int = 10, store: TableStore | None = None) -> DataFrame:
     """The best-selling products by units in each year."""
-    return ops.top_products_per_year(sales_lines(spark, data_dir), k)
+    return ops.top_products_per_year(sales_lines(spark, data_dir, store), k)
 
 
-def season_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def season_top_products(spark: SparkSession, data_dir: str, k: int = 10, store: TableStore | None = None) -> DataFrame:
     """The best-selling products by units for every year and season."""
-    return ops.season_top_products(sales_lines(spark, data_dir), k)
+    return ops.season_top_products(sales_lines(spark, data_dir, store), k)
 
 
-def yearly_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_order_counts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Distinct orders with sales lines per year."""
-    return ops.yearly_order_counts(sales_lines(spark, data_dir))
+    return ops.yearly_order_counts(sales_lines(spark, data_dir, store))
 
 
-def monthly_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_quantity(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Units per calendar month, one row per year with twelve month columns."""
-    return ops.monthly_quantity(sales_lines(spark, data_dir))
+    return ops.monthly_quantity(sales_lines(spark, data_dir, store))
 
 
-def product_monthly_trend(spark: SparkSession, data_dir: str, keyword: str | None = None) -> DataFrame:
+def product_monthly_trend(spark: SparkSession, data_dir: str, keyword: str | None = None,
+                          store: TableStore | None = None) -> DataFrame:
     """Units and distinct orders per month, for all products or those matching a keyword."""
-    return ops.product_monthly_trend(sales_lines(spark, data_dir), keyword)
+    return ops.product_monthly_trend(sales_lines(spark, data_dir, store), keyword)
 
 
-def sales_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_years(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The years that have sales lines."""
-    return ops.sales_years(sales_lines(spark, data_dir))
+    return ops.sales_years(sales_lines(spark, data_dir, store))
 
 
-def approx_distinct_orders_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_orders_by_product(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Approximate distinct orders per product (HyperLogLog++) with exact units."""
-    return ops.approx_distinct_orders_by_product(sales_lines(spark, data_dir))
+    return ops.approx_distinct_orders_by_product(sales_lines(spark, data_dir, store))
+
+
+def product_net_sales(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Per product, the units and revenue left after cancellations and returns, and the share lost to them."""
+    return ops.net_sales(sales_lines(spark, data_dir, store))
+
+
+# First month of the quarter that buyers plan stock for.
+PLANNED_FROM = dt.date(2026, 10, 1)
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str, cutoff: dt.date = PLANNED_FROM,
+                            store: TableStore | None = None) -> DataFrame:
+    """Expected units per product for the three months from ``cutoff`` on, beside last year's and the real ones."""
+    return ops.forecast_demand(sales_lines(spark, data_dir, store), cutoff)
 
 
 # Reference SQL (DuckDB) for tests: exports parsed by layout, cleaned and deduplicated; OMS
@@ -310,3 +355,15 @@ SELECT file_name, line_no,
        ELSE 'duplicate' END AS reason
 FROM ({_PARSED_EXPORTS_SQL}) WHERE NOT valid OR rn > 1
 """
+
+PRODUCT_NET_SALES_SQL = f"""
+SELECT product, CAST(sum(qty) AS BIGINT) AS total_qty,
+  CAST(coalesce(sum(qty) FILTER (status IN ('취소', 'OSS06')), 0) AS BIGINT) AS cancelled_qty,
+  CAST(coalesce(sum(qty) FILTER (status IN ('반품', '환불', 'OSS08', 'OSS09')), 0) AS BIGINT) AS returned_qty,
+  CAST(coalesce(sum(qty) FILTER (kept), 0) AS BIGINT) AS net_qty,
+  CAST(coalesce(sum(qty * price) FILTER (kept), 0) AS BIGINT) AS net_revenue,
+  (cancelled_qty + returned_qty) / nullif(total_qty, 0) AS lost_share
+FROM (SELECT *, coalesce(status, '') NOT IN ('취소', 'OSS06', '반품', '환불', 'OSS08', 'OSS09') AS kept
+      FROM ({SALES_LINES_SQL}))
+GROUP BY product
+"""

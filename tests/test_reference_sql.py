@@ -12,6 +12,10 @@ TABLES = ["order_pages", "export_lines", "oms_orders", "ad_account_insights", "a
           "competitor_listings", "chat_messages", "chat_allow_list", "model_responses"]
 
 CASES = {
+    "product_net_sales": (sales.product_net_sales, sales.PRODUCT_NET_SALES_SQL),
+    "customer_cohort_retention": (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
+    "reconcile_shop_and_oms": (fulfilment.reconcile_shop_and_oms, fulfilment.RECONCILE_SHOP_AND_OMS_SQL),
+    "latest_briefing_analysis": (competitors.latest_briefing_analysis, competitors.LATEST_BRIEFING_ANALYSIS_SQL),
     "scan_shop_orders": (customers.scan_shop_orders, customers.SCAN_SHOP_ORDERS_SQL),
     "paid_orders": (customers.paid_orders, customers.PAID_ORDERS_SQL),
     "customer_identity": (customers.customer_identity, customers.CUSTOMER_IDENTITY_SQL),
