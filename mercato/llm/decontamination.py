@@ -26,8 +26,9 @@ MIN_SIMILARITY = 0.8
 #: Bits that a byte of two fingerprints may differ by to be looked up, and the distance that this covers in full.
 BYTE_BITS = 2
 RADIUS = 8 * (BYTE_BITS + 1) - 1
-#: Text of benchmark items that one pass over the documents searches for; more items take more passes.
-PASS_BYTES = 16 << 20
+#: Text of benchmark items that one pass over the documents searches for; more items take more passes. The index in
+#: each task takes some fifty times as much memory.
+PASS_BYTES = 4 << 20
 
 PASSAGES = "array<struct<item_id: bigint, first_word: int, words: int, similarity: double>>"
 

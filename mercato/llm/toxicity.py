@@ -24,6 +24,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.llm.quality import labelled_sample
 from mercato.session import shared_dir
 
 #: Letters of the character model: a to z, those with marks in Latin-1, and everything else as one sign.
@@ -188,15 +189,6 @@ class Restorer:
         return {"model": self.model, "known": {}}
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """(text, toxic) of up to ``rows`` labelled documents, chosen by a hash of their id; one row per id."""
-    agreed = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
-        F.min("toxic").alias("toxic"), F.max("toxic").alias("other")).where("toxic = other")
-    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(
-        F.min("text").alias("text")).select("toxic", "text")
-
-
 def telling_terms(sample: DataFrame, restorer: Restorer) -> list[str]:
     """Words and stems that more toxic than clean documents of the sample hold, at most ``MODEL_TERMS``.
 
@@ -259,11 +251,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_
     """Learn the letters from all ``docs`` and the terms from up to ``rows`` that ``labels`` (doc_id, toxic) covers.
 
     A sparse logistic regression chooses among the telling terms: words that merely stand beside an insult, as in
-    copies of one toxic text, fall out. A second one weighs the chosen terms. Without labels of both classes every text scores the same.
+    copies of one toxic text, fall out. A second one weighs the chosen terms. Without labels of both classes every
+    text scores the same.
     """
     restorer = Restorer(letter_model(trigram_counts(docs)))
     shared_dir(docs.sparkSession)
-    sample = _labelled_sample(docs, labels, rows).checkpoint()
+    sample = labelled_sample(docs, labels, "toxic", rows).select(F.col("label").alias("toxic"), "text").checkpoint()
     classes = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
     vocabulary = telling_terms(sample, restorer) if len(classes) == 2 else []
     if not vocabulary:
