@@ -131,7 +131,8 @@ def pack(rows: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKE
     offsets = counts.select("bucket_length", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     numbered = sliced.withColumn("place", F.row_number().over(group.orderBy("draw", "first_token")) - 1)
     per_batch = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.greatest("bucket_length", F.lit(1))))
-    return numbered.join(F.broadcast(offsets), ["bucket_length", "slice"]).select(
+    # The slices grow with the corpus, so their offsets meet the sequences where those already lie.
+    return numbered.join(offsets.hint("shuffle_hash"), ["bucket_length", "slice"]).select(
         "doc_id", "part", "first_token", "length", "bucket_length",
         F.floor((F.col("offset") + F.col("place")) / per_batch).alias("batch"),
         (F.col("bucket_length") - F.col("length")).alias("padding"))

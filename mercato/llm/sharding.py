@@ -50,12 +50,12 @@ def shuffle_into_shards(records: DataFrame, key: str, shards: int, size: Column,
     scattered = placed.join(F.broadcast(sizes), "shard").select(
         "shard", F.pmod("draw", "buckets").alias("bucket"), "record"
     )
-    # One small row per memory-sized bucket.
+    # One small row per memory-sized bucket; they grow with the input and meet the buckets where those already lie.
     counts = scattered.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     drawn = scattered.groupBy("shard", "bucket").agg(F.shuffle(F.collect_list("record"), seed).alias("records"))
-    return drawn.join(F.broadcast(offsets), ["shard", "bucket"]).select(
+    return drawn.join(offsets.hint("shuffle_hash"), ["shard", "bucket"]).select(
         "shard", "offset", F.posexplode("records").alias("position", "record")
     ).select("record.*", "shard", (F.col("offset") + F.col("position")).alias("slot"))
 
