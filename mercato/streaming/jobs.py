@@ -13,6 +13,7 @@ from mercato.operators import sales as sops
 from mercato.operators import shop_orders as so
 from mercato.operators.common import latest_per_key
 from mercato.plans.sales import PRODUCT_SALES, PRODUCT_SALES_SCHEMA, write_refreshed_lines
+from mercato.sinks import TableStore
 from mercato.sources import read_chat_allow_list
 from mercato.sources.landed import read_stream_landed
 from mercato.streaming._common import run_available, store_of, stream_root
@@ -42,7 +43,8 @@ def _slots(df: DataFrame) -> list[str]:
     return sorted(r[0] for r in df.select("slot").distinct().collect() if r[0] is not None)
 
 
-def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | None = None,
+                             store: TableStore | None = None) -> DataFrame:
     """Keep each day's real order count, revenue and AOV current as order pages land.
 
     State is the current version of every order (greatest fetched_at, then
@@ -53,10 +55,12 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
     removed. There is no watermark: a re-fetch arriving any
     time later still moves its order. Taking the newest version is idempotent, so
     replaying a micro-batch is harmless, and late re-fetches simply move an
-    order between days.
+    order between days. With the ``store`` of the batch jobs, their daily_stats
+    table is the one kept current.
     """
     base = stream_root(spark, data_dir, "daily_order_stats", root)
     st = store_of(spark, base)
+    tables = store or st
     newest = [F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("position").desc()]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -82,7 +86,7 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
         counted = state.where(F.col("slot").isin(*months) & F.col("counted")) \
             .join(touched_dates.withColumnRenamed("date", "day"), "day", "left_semi")
         shop = so.daily_order_stats(counted.select("order_no", "order_time", "payment_amount"))
-        existing = st.read("daily_stats", DAILY_STATS_SCHEMA).join(touched_dates, "date", "left_semi")
+        existing = tables.read("daily_stats", DAILY_STATS_SCHEMA).join(touched_dates, "date", "left_semi")
         merged = touched_dates.join(existing.drop("shop_order_count", "shop_revenue", "shop_aov", "shop_roas",
                                                   "created_at"), "date", "left").join(shop, "date", "left")
         has_ads = F.col("spend").isNotNull()
@@ -98,7 +102,7 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
             F.current_timestamp().alias("created_at"),
         )
         if months:
-            st.replace_keys("daily_stats", rows, "date", touched_dates)
+            tables.replace_keys("daily_stats", rows, "date", touched_dates)
         # The state goes last: a replay after a stop in between still finds the days that orders have left.
         st.replace_partitions(CURRENT_ORDERS, state, "slot", touched)
 
@@ -107,7 +111,7 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
     )
     run_available(q)
-    stored = st.read("daily_stats", DAILY_STATS_SCHEMA).where(F.col("shop_order_count") > 0)
+    stored = tables.read("daily_stats", DAILY_STATS_SCHEMA).where(F.col("shop_order_count") > 0)
     return stored.select("date", F.col("shop_order_count").alias("order_count"),
                          F.col("shop_revenue").alias("revenue"), F.col("shop_aov").alias("aov"))
 
@@ -116,15 +120,18 @@ LATEST_INSIGHTS = "campaign_insights_latest"
 CAMPAIGNS = "campaigns"
 
 
-def stream_campaign_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_campaign_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                            store: TableStore | None = None) -> DataFrame:
     """Keep the campaigns table current as campaign insights land.
 
     State is the latest fetch per (date_start, campaign_id), whatever the
     arrival order, partitioned by month. Each micro-batch merges its rows into
-    the partitions of its months and replaces the campaigns of its days.
+    the partitions of its months and replaces the campaigns of its days, in the
+    campaigns table of ``store`` if one is given.
     """
     base = stream_root(spark, data_dir, "campaign_refresh", root)
     st = store_of(spark, base)
+    tables = store or st
     from mercato.sources.schemas import AD_CAMPAIGN_INSIGHTS
 
     schema = f"{AD_CAMPAIGN_INSIGHTS}, slot string"
@@ -144,14 +151,14 @@ def stream_campaign_refresh(spark: SparkSession, data_dir: str, root: str | None
             incoming.select("date_start").distinct(), "date_start", "left_semi").drop("slot")
         perf = aops.campaign_performance(aops.scan_insights(None, rows))
         dates = incoming.select(F.try_to_date("date_start", "yyyy-MM-dd").alias("date")).distinct()
-        st.replace_keys(CAMPAIGNS, perf, "date", dates.where(F.col("date").isNotNull()))
+        tables.replace_keys(CAMPAIGNS, perf, "date", dates.where(F.col("date").isNotNull()))
 
     q = (
         read_stream_landed(spark, data_dir, "ad_campaign_insights").writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
     )
     run_available(q)
-    return st.read(CAMPAIGNS, ", ".join(
+    return tables.read(CAMPAIGNS, ", ".join(
         ["date date", "campaign_id bigint", "campaign_name string", "spend double", "roas double",
          "purchases double", "cpa double", "clicks bigint", "impressions bigint", "ctr double"]))
 
@@ -164,7 +171,8 @@ OMS_LINES_SCHEMA = (
 )
 
 
-def stream_sales_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_sales_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                         store: TableStore | None = None) -> DataFrame:
     """Keep product_sales current as OMS snapshots land, each landed batch applied once, in landing order.
 
     State holds the surviving OMS lines with the batch that landed them,
@@ -173,10 +181,12 @@ def stream_sales_refresh(spark: SparkSession, data_dir: str, root: str | None =
     ``apply_snapshots``), so a batch that lands late is ordered correctly and
     the split into micro-batches does not matter. Lines written by an earlier
     attempt of the same micro-batch are dropped first, so a replay is
-    harmless. The touched months of product_sales are then rewritten.
+    harmless. The touched months of product_sales are then rewritten, in
+    ``store`` if one is given.
     """
     base = stream_root(spark, data_dir, "sales_refresh", root)
     st = store_of(spark, base)
+    tables = store or st
     slot = F.coalesce(F.col("yearmonth"), F.lit(NO_DATE))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -189,14 +199,14 @@ def stream_sales_refresh(spark: SparkSession, data_dir: str, root: str | None =
         survivors = sops.apply_snapshots(old.unionByName(lines))
         st.replace_partitions(OMS_LINES, survivors, "slot", touched)
         final = st.read_partitions(OMS_LINES, OMS_LINES_SCHEMA, "slot", touched).select(*sops.SALES_COLUMNS)
-        write_refreshed_lines(st, st.materialize(final))
+        write_refreshed_lines(tables, st.materialize(final))
 
     q = (
         read_stream_landed(spark, data_dir, "oms_orders").writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
     )
     run_available(q)
-    stored = st.read(PRODUCT_SALES, PRODUCT_SALES_SCHEMA).where(F.col("file_name").isNull())
+    stored = tables.read(PRODUCT_SALES, PRODUCT_SALES_SCHEMA).where(F.col("file_name").isNull())
     return stored.select(*sops.SALES_COLUMNS)
 
 

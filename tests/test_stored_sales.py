@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from mercato.operators import fulfilment, messages
 from mercato.operators import sales as ops
-from mercato.plans import nightly, sales
+from mercato.plans import ads, nightly, sales
 from mercato.sinks import TableStore
+from mercato.streaming import jobs
 
 LINES = "order_no string, order_date date, year int, month int, yearmonth string, product string, qty bigint, price bigint, status string"
 
@@ -42,6 +43,27 @@ def test_one_write_equals_load_and_refresh(spark, data_root, scratch_dir):
     assert top.collect() == want.collect()
 
 
+def test_streams_keep_the_batch_tables_current(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.001"
+    batch, followed = TableStore(spark, f"{scratch_dir}/batch"), TableStore(spark, f"{scratch_dir}/followed")
+    for store in (batch, followed):
+        sales.load_product_sales(spark, data, store)
+    sales.refresh_sales_from_oms(spark, data, batch)
+    jobs.stream_sales_refresh(spark, data, f"{scratch_dir}/sales", followed)
+    read = lambda store: store.read(sales.PRODUCT_SALES, sales.PRODUCT_SALES_SCHEMA)
+    assert _rows(read(followed)) == _rows(read(batch))
+
+    ads.refresh_daily_stats(spark, data, batch)
+    # Account days with advertising but no orders yet; the stream adds the orders.
+    waiting = batch.read(ads.DAILY_STATS, jobs.DAILY_STATS_SCHEMA).withColumns({
+        "shop_order_count": F.lit(0).cast("bigint"), "shop_revenue": F.lit(0).cast("bigint"),
+        "shop_aov": F.lit(0.0), "shop_roas": F.lit(0.0)})
+    followed.overwrite(ads.DAILY_STATS, waiting)
+    jobs.stream_daily_order_stats(spark, data, f"{scratch_dir}/orders", followed)
+    days = lambda store: store.read(ads.DAILY_STATS, jobs.DAILY_STATS_SCHEMA).drop("created_at")
+    assert _rows(days(followed)) == _rows(days(batch))
+
+
 def _write_csv(path, records):
     with open(path, "w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows(records)
