@@ -1,14 +1,15 @@
 """Remove passages that documents share, found as runs of consecutive sentences.
 
 A window slides over the sentences of every document: each sentence starts one
-run of at least ``RUN_SENTENCES`` sentences and ``RUN_WORDS`` words. The runs'
-hashes meet in one global join. Of equal runs the first one stays; the sentences
+run of at least ``RUN_SENTENCES`` sentences and ``RUN_WORDS`` words, and ends
+one. The runs' hashes meet in one global join. Of equal runs the first one stays; the sentences
 that any later one covers are removed.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -45,23 +46,26 @@ def sentence_runs(text: bytes, run_sentences: int = RUN_SENTENCES, run_words: in
                   ) -> list[tuple[int, int, int]]:
     """(hash, first sentence, sentences) of every run; white space between words doesn't count.
 
-    A run ends as soon as it has enough sentences with words and enough words. Sentences near the end of the text
-    that can't fill a run start none.
+    A run has just enough sentences with words and enough words: it is the shortest one from its first sentence, or
+    the shortest one up to its last. Together they cover a repeated passage to both of its ends.
     """
-    words = [sentence.split() for sentence in sentences(text)]
-    runs = []
-    for first, start in enumerate(words):
-        if not start:
-            continue
-        full = count = 0
-        for last in range(first, len(words)):
-            full += bool(words[last])
-            count += len(words[last])
-            if full >= run_sentences and count >= run_words:
-                content = b"\n".join(b" ".join(s) for s in words[first : last + 1] if s)
-                runs.append((xxhash.xxh64_intdigest(content) - (1 << 63), first, last + 1 - first))
-                break
-    return runs
+    full = [(k, words) for k, words in enumerate(sentence.split() for sentence in sentences(text)) if words]
+    plain = [b" ".join(words) for _, words in full]
+    total = [0, *accumulate(len(words) for _, words in full)]
+
+    def enough(first: int, last: int) -> bool:
+        return last - first + 1 >= run_sentences and total[last + 1] - total[first] >= run_words
+
+    found, first = {}, 0
+    for last in range(len(full)):
+        begun = first
+        while first <= last and enough(first, last):
+            found[first, last] = None
+            first += 1
+        if first == begun and first:
+            found[first - 1, last] = None
+    return [(xxhash.xxh64_intdigest(b"\n".join(plain[a : b + 1])) - (1 << 63), full[a][0], full[b][0] + 1 - full[a][0])
+            for a, b in found]
 
 
 def remove_sentences(text: bytes, covered: list[tuple[int, int]]) -> bytes:
@@ -80,20 +84,25 @@ def remove_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES
     tells how many were removed; an older one is replaced.
     """
     shared_dir(docs.sparkSession)
-    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
 
-    @F.arrow_udf("array<struct<run: bigint, first: int, count: int>>")
+    # Three plain lists per document take a fraction of the space of one row per run.
+    @F.arrow_udf("struct<run: array<bigint>, first: array<int>, count: array<int>>")
     def runs_of(texts: pa.Array) -> pa.Array:
-        fields = pa.struct([("run", pa.int64()), ("first", pa.int32()), ("count", pa.int32())])
-        found = [[{"run": r, "first": f, "count": n} for r, f, n in sentence_runs(text or b"", run_sentences, run_words)]
-                 for text in texts.cast(pa.binary()).to_pylist()]
-        return pa.array(found, pa.list_(fields))
-
-    runs = docs.select(key.alias("doc"), F.explode(runs_of("text")).alias("r")).select(
-        "doc", "r.run", "r.first", "r.count").checkpoint()
+        found = [sentence_runs(text or b"", run_sentences, run_words) for text in texts.cast(pa.binary()).to_pylist()]
+        kinds = (pa.int64(), pa.int32(), pa.int32())
+        return pa.StructArray.from_arrays(
+            [pa.array([[run[i] for run in runs] for runs in found], pa.list_(kind)) for i, kind in enumerate(kinds)],
+            ["run", "first", "count"])
+
+    listed = docs.select("doc_id", F.xxhash64("text").alias("content"), runs_of("text").alias("r")).select(
+        "doc_id", "content", "r.run", "r.first", "r.count").checkpoint()
+    runs = listed.select(F.struct(F.col("doc_id").alias("id"), "content").alias("doc"),
+                         F.explode(F.arrays_zip("run", "first", "count")).alias("r")).select(
+        "doc", "r.run", "r.first", "r.count")
+    # Of equal runs in one document the one that begins first stays.
     place = F.struct("doc", "first")
-    repeated = runs.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("last")).where(
-        "origin != last").select("run", "origin")
+    repeated = runs.groupBy("run").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").select(
+        "run", "origin")
     later = runs.join(repeated, "run").where(~place.eqNullSafe(F.col("origin")))
     covered = later.groupBy("doc").agg(F.collect_set(F.struct("first", "count")).alias("covered")).select(
         F.col("doc.id").alias("_id"), F.col("doc.content").alias("_content"), "covered")
@@ -109,7 +118,7 @@ def remove_repeated_passages(docs: DataFrame, run_sentences: int = RUN_SENTENCES
             [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
     columns = [c for c in docs.columns if c != "removed_sentences"]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), "doc_id", "text",
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("row"), "doc_id", "text",
                        F.xxhash64("text").alias("content"))
     joined = rows.join(covered, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content")), "left")
     cut = joined.withColumn("cut", F.when(

@@ -247,6 +247,15 @@ def test_repeated_passages_stay_once(spark):
     assert [(i, gone) for i, _, gone in got if i >= 10] == [(10, True), (11, False), (12, False), (12, False)]
 
 
+def test_short_last_sentences_of_a_passage_go_too(spark):
+    # Made-up sentences; the last two hold fewer words than a run needs.
+    passage = " ".join(" ".join(_words(150 + k, n)) + "." for k, n in enumerate((12, 9, 4, 3)))
+    rows = [(i, f"{_text(160 + i, 20)}. {passage} {_text(170 + i, 20)}.") for i in range(2)]
+    texts = {r.doc_id: r.text for r in spans.remove_repeated_passages(_docs(spark, rows)).collect()}
+    assert texts[0] == rows[0][1]
+    assert texts[1].split() == f"{_text(161, 20)}. {_text(171, 20)}.".split()
+
+
 # Licences
 
 def test_licence_notices(spark):
