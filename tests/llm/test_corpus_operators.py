@@ -256,6 +256,20 @@ def test_short_last_sentences_of_a_passage_go_too(spark):
     assert texts[1].split() == f"{_text(161, 20)}. {_text(171, 20)}.".split()
 
 
+def test_passages_inside_one_sentence_are_found(spark):
+    # Made-up words: one whole sentence, and a passage in the middle of texts without any sentence marks.
+    line, middle = _text(180, 51), _words(181, 60)
+    rows = [(i, f"{_text(190 + i, 20)}.\n{line}\n{_text(200 + i, 20)}.") for i in range(2)]
+    rows += [(i, " ".join([*_words(210 + i, 30), *middle, *_words(220 + i, 30)])) for i in range(2, 4)]
+    assert all(b"".join(piece for _, piece in spans.pieces(text.encode())) == text.encode() for _, text in rows)
+    found = {r.doc_id: r for r in spans.remove_repeated_passages(_docs(spark, rows)).collect()}
+    assert found[0].text == rows[0][1] and found[2].text == rows[2][1]
+    assert found[1].text.split() == f"{_text(191, 20)}. {_text(201, 20)}.".split() and found[1].removed_sentences == 1
+    left = found[3].text.split()
+    assert left[:30] == _words(213, 30) and left[-30:] == _words(223, 30)
+    assert len(left) - 60 <= 2 * (spans.CUT_WINDOW - 1)
+
+
 # Licences
 
 def test_licence_notices(spark):
