@@ -57,6 +57,9 @@ _MEMORY = 300_000
 _WORD = re.compile(r"\w+")
 _SPACED = re.compile(r"(?<![^ \t-\r])(?:[^ \t-\r] ){2,}[^ \t-\r](?![^ \t-\r])")
 _REPEATED = re.compile(r"(\w)\1\1")
+_DOUBLED = re.compile(r"([^\W_])\1+")
+#: Longer tokens are no words with a true double letter among doubled ones.
+_LONGEST_WORD = 40
 _EDGE = "\"'“”„«»()[]{}<>.,;:!?¿¡*#%&$~-_=|/\\…"
 
 
@@ -106,11 +109,12 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
     return np.log((cube + 5 * pair[None]) / (cube.sum(2)[:, :, None] + 5)).astype(np.float32)
 
 
-def restore(token: str, model: np.ndarray) -> str:
+def restore(token: str, model: np.ndarray, least: int = 0) -> str:
     """The likeliest plain word behind a disguised one (lower case), by Viterbi search over its lattice.
 
     Look-alikes become one of their letters, separators vanish, and a letter that stands three times or more in a
-    row may stand once or twice. States are the last two letters, so time grows with the token's length only.
+    row may stand once or twice. With ``least``, the token may be several words of at least one or two letters, which
+    blanks then part. States are the last two letters, so time grows with the token's length only.
     """
     paths = {(0, 0): (0.0, None)}
     runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", token, re.S)]
@@ -119,12 +123,17 @@ def restore(token: str, model: np.ndarray) -> str:
             continue
         spellings = [letter * n for letter in LOOKALIKES.get(sign, sign)
                      for n in ((length,) if length < 3 else (1, 2))]
+        if least:
+            spellings += [" ".join(spelling) for spelling in spellings if len(spelling) == 2]
+            spellings += [" " + spelling for spelling in spellings if paths.keys() != {(0, 0)}]
         best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (cost, path) in paths.items():
             for spelling in spellings:
+                if spelling[0] == " " and a == 0 and least > 1:
+                    continue
                 x, y, score = a, b, cost
                 for letter in spelling:
-                    code = _CODE[letter]
+                    code = _CODE.get(letter, 0)
                     score += float(model[x, y, code])
                     x, y = y, code
                 if (x, y) not in best or score > best[x, y][0]:
@@ -146,6 +155,15 @@ def disguised(token: str) -> bool:
     return any(c in _CODE for c in token) and len(token) > 2
 
 
+def undoubled(token: str) -> set[str]:
+    """The token with its doubled letters written once: all of them, or all but one that is truly double."""
+    runs = list(_DOUBLED.finditer(token))
+    if not runs:
+        return set()
+    kept = [None, *(runs if 1 < len(runs) and len(token) <= _LONGEST_WORD else ())]
+    return {_DOUBLED.sub(lambda m: m[0] if k and m.start() == k.start() else m[1], token) for k in kept}
+
+
 def terms(word: str) -> list[str]:
     """A word and its stems, which end in ``*``."""
     return [word, *(word[:n] + "*" for n in STEM_LETTERS if len(word) >= n)]
@@ -161,29 +179,34 @@ class Restorer:
     def words(self, token: str) -> tuple[str, ...]:
         """The plain words of one token as it stands in a text."""
         found = self.known.get(token)
-        if found is None:
+        if found is None and " " in token:
+            run = token.replace(" ", "")
+            # Words of one letter are common in some texts and break up others, so both readings are taken.
+            parts = {run, run[1:], run[:-1], *(word for least in (1, 2) for word in restore(run.lower(), self.model, least).split())}
+            found = tuple({word for part in parts for word in self.words(part)})
+            self.known[token] = found
+        elif found is None:
             # Signs at the edges may be punctuation or letters, so both readings are restored.
             readings = {token.lower().strip(_EDGE), token.lower().strip("\"'.,;:?!"), token.lower().strip("\"'.,;:?")}
             bare = token.lower().strip(_EDGE)
-            found = (*_WORD.findall(bare), *(restore(reading, self.model) for reading in sorted(readings)
-                                             if disguised(reading)))
+            plain = undoubled(bare) if _DOUBLED.search(bare) else ()
+            if plain and not bare.isalpha():
+                readings.update(*map(undoubled, readings))
+            found = (*_WORD.findall(bare), *(word for word in sorted(plain) if word.isalpha()),
+                     *(restore(reading, self.model) for reading in sorted(readings) if disguised(reading)))
             if len(self.known) >= _MEMORY:
                 self.known.clear()
             self.known[token] = found
         return found
 
     def text_words(self, text: str) -> set[str]:
-        """The distinct plain words of a text; letters spaced out one by one count as one word."""
+        """The distinct plain words of a text; letters spaced out one by one count as one word and as several."""
         return {word for token in self.tokens(text) for word in self.words(token)}
 
     @staticmethod
     def tokens(text: str) -> set[str]:
-        """The distinct tokens of a text, and its runs of spaced letters with and without their outer ones."""
-        found = set(text.split())
-        for spaced in set(_SPACED.findall(text)):
-            run = spaced.replace(" ", "")
-            found.update((run, run[1:], run[:-1]))
-        return found
+        """The distinct tokens of a text, and its runs of spaced letters, which keep their blanks."""
+        return {*text.split(), *_SPACED.findall(text)}
 
     def __getstate__(self):
         return {"model": self.model, "known": {}}

@@ -103,6 +103,11 @@ def test_disguised_words_are_restored():
         assert plain in restorer.words(disguised)
     assert "idiot" in restorer.text_words("you i d i o t there")
     assert restorer.words("those") == ("those",)
+    # Made-up disguises: letters written twice, and several words spaced out alike.
+    for disguised in ("idioot", "iddiot", "1dioot"):
+        assert "idiot" in restorer.words(disguised)
+    assert "idiot" in restorer.text_words("t h e i d i o t")
+    assert "moron" in restorer.text_words("t h o s e m o r o n")
 
 
 def test_toxicity_learns_terms(spark):
