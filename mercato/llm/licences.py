@@ -1,15 +1,16 @@
 """Find licence notices in documents by conditional compression.
 
 A passage that repeats a known notice shrinks far more when the compressor has
-that notice as its dictionary. Every candidate block of a document is compressed
-with each notice as a raw zstandard dictionary, the notices are ranked by the
-bytes they save, and the winner is confirmed by comparing words: the differences
-in wording are returned, and a block with too many of them is no notice.
+that notice as its dictionary. The words around every cue are compared with each
+notice; those alike must also shrink with the notice as a raw zstandard
+dictionary. The differences in wording are returned, and a block with too many
+of them, or with one that names another licence, holds no such notice.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -67,12 +68,17 @@ NOTICES = {
     ),
 }
 
-#: Notices that the compressor ranks first and that are then compared by words.
-WINNERS = 5
 #: Least share of a notice's words that a block must repeat in order.
 MIN_MATCH = 0.85
 #: Every notice has one of these; blocks without any are no candidates.
 _CUE = re.compile(r"licen[sc]e|permission|permitted|redistribut", re.I)
+#: Words that tell licences apart: a notice that differs in one of them is another licence's.
+_NAMES = frozenset("affero apache attribution bsd by commons isc lesser mit mozilla mpl nc nd noderivatives noncommercial sa "
+                   "sharealike".split())
+#: After the conditions that all BSD licences share: the third one, or the disclaimer that follows the last.
+_BSD_NEXT = re.compile(r"neither[\W_]+the[\W_]+names?\b|this[\W_]+software[\W_]+is[\W_]+provided", re.I)
+#: Words that a block has before and after its cue, more than the longest notice has.
+BLOCK_WORDS = 70
 _WORD = re.compile(r"[\w+]+(?:[.\-/][\w]+)*")
 
 
@@ -99,29 +105,54 @@ def _plain(text: str) -> str:
     return " ".join(_words(text))
 
 
-def candidate_blocks(text: str, most_words: int = 60) -> list[tuple[int, str]]:
-    """(first character, block) of every sentence with a cue: the sentence and what follows up to ``most_words`` words.
+def candidate_block(text: str, low: int, cue: re.Match) -> tuple[int, str]:
+    """(first character, block): the words around a cue, from ``low`` on and within its paragraph.
 
     A notice may be wrapped over several lines but not over an empty one.
     """
-    blocks, last = [], -1
-    for cue in _CUE.finditer(text):
-        low = max(0, cue.start() - 40 * most_words)
-        start = max((text.rfind(mark, low, cue.start()) + len(mark) for mark in ("\n", ". ", "! ", "? ")
-                     if text.rfind(mark, low, cue.start()) >= 0), default=low)
-        if start == last:
-            continue
-        last = start
-        words = list(_WORD.finditer(text, start, start + 40 * most_words))[:most_words]
-        end = max(cue.end(), words[-1].end() if words else 0)
-        line = text.find("\n\n", cue.end(), end)
-        blocks.append((start, text[start : line if line >= 0 else end]))
-    return blocks
+    low = max(low, cue.start() - 40 * BLOCK_WORDS)
+    low = max(low, text.rfind("\n\n", low, cue.start()) + 2 if "\n\n" in text[low : cue.start()] else low)
+    high = text.find("\n\n", cue.end(), cue.end() + 40 * BLOCK_WORDS)
+    high = high if high >= 0 else min(len(text), cue.end() + 40 * BLOCK_WORDS)
+    before = [word.start() for word in _WORD.finditer(text, low, cue.start())][-BLOCK_WORDS:]
+    after = [word.end() for word in _WORD.finditer(text, cue.start(), high)][:BLOCK_WORDS]
+    start = before[0] if before else cue.start()
+    return start, text[start : after[-1]]
+
+
+def _names(words: list[str]) -> set[str]:
+    """The words, or parts of words, that tell licences and their versions apart."""
+    return {part for word in words for part in (word, *re.split(r"[-/]", word))
+            if part in _NAMES or any(map(str.isdigit, part))}
+
+
+def _compare(wanted: list[str], words: list[str]) -> tuple[float, tuple[str, ...], int, int] | None:
+    """(match, differences, first word, words up to the end) of the place in a block that is most like a notice."""
+    if sum((Counter(wanted) & Counter(words)).values()) < MIN_MATCH * len(wanted):
+        return None
+    core = SequenceMatcher(None, wanted, words, autojunk=False).find_longest_match()
+    slack = len(wanted) // 2 + 5
+    low = max(0, core.b - core.a - slack)
+    near = words[low : core.b - core.a + len(wanted) + slack]
+    steps = SequenceMatcher(None, wanted, near, autojunk=False)
+    same = [m for m in steps.get_matching_blocks() if m.size]
+    match = sum(m.size for m in same) / len(wanted)
+    if match < MIN_MATCH:
+        return None
+    differences = []
+    for kind, a, b, c, d in steps.get_opcodes():
+        # Before the notice and after it the text is its own, but for as many words as the notice has there.
+        c, d = (max(c, d - (b - a)), d) if a == 0 else (c, min(d, c + b - a)) if b == len(wanted) else (c, d)
+        if kind != "equal" and (a < b or c < d):
+            if _names(wanted[a:b]) != _names(near[c:d]):
+                return None
+            differences.append(f"{' '.join(wanted[a:b])} -> {' '.join(near[c:d])}")
+    return match, tuple(differences), low + same[0].b, low + same[-1].b + same[-1].size
 
 
 @lru_cache(100_000)
-def identify(block: str) -> tuple[str, float, int, tuple[str, ...], int] | None:
-    """(licence, match, bytes saved, wording differences, words read) of a block, or None if it is no known notice.
+def identify(block: str) -> tuple[str, float, int, tuple[str, ...], int, int] | None:
+    """(licence, match, bytes saved, wording differences, first word, words read) of a block, or None without a notice.
 
     ``match`` is the share of the notice's words that the block repeats in order. Of several notices the one that
     begins first wins, then the better match, the one that saves more bytes, and the one with fewer differences.
@@ -129,39 +160,33 @@ def identify(block: str) -> tuple[str, float, int, tuple[str, ...], int] | None:
     words = _words(block)
     data = " ".join(words).encode()
     alone = len(_bare_compressor().compress(data))
-    saved = sorted(((alone - len(compressor.compress(data)), name, notice)
-                    for name, notice, compressor in _compressors()), key=lambda x: (-x[0], x[1], x[2]))
     best = None
-    for saving, name, notice in saved[:WINNERS]:
-        wanted = _words(notice)
-        # Only the words from the first to the last that the two share are compared; the block may go on after.
-        steps = SequenceMatcher(None, wanted, words[: 2 * len(wanted) + 10], autojunk=False)
-        same = [m for m in steps.get_matching_blocks() if m.size]
-        match = sum(m.size for m in same) / len(wanted)
-        if saving <= 0 or match < MIN_MATCH:
+    for name, notice, compressor in _compressors():
+        if not (compared := _compare(_words(notice), words)):
             continue
-        differences = tuple(
-            f"{' '.join(wanted[a:b])} -> {' '.join(words[c:d])}"
-            for kind, a, b, c, d in steps.get_opcodes() if kind != "equal" and not (a == b and a in (0, len(wanted))))
-        # Another version is another licence.
-        if any(map(str.isdigit, "".join(differences))):
-            continue
-        found = (name, match, saving, differences, same[-1].b + same[-1].size)
-        rank = (-same[0].b, match, saving, -len(differences))
-        if best is None or rank > best[0]:
-            best = (rank, found)
+        match, differences, first, end = compared
+        saving = alone - len(compressor.compress(data))
+        rank = (-first, match, saving, -len(differences))
+        if saving > 0 and (best is None or rank > best[0]):
+            best = (rank, (name, match, saving, differences, first, end))
     return best and best[1]
 
 
 def scan(text: str) -> list[dict]:
-    """The licence notices of a text, in order."""
+    """The licence notices of a text, in order; ``position`` is that of the first word."""
     found, read = [], 0
-    for start, block in candidate_blocks(text):
-        if start >= read and (notice := identify(block)):
-            name, match, saving, differences, words = notice
-            read = start + list(_WORD.finditer(block))[words - 1].end()
-            found.append({"licence": name, "position": start, "match": match, "saved_bytes": saving,
-                          "differences": list(differences)})
+    for cue in _CUE.finditer(text):
+        while cue.start() >= read:
+            start, block = candidate_block(text, read, cue)
+            if not (notice := identify(block)):
+                break
+            name, match, saving, differences, first, end = notice
+            words = list(_WORD.finditer(block))
+            read = start + words[end - 1].end()
+            if name == "BSD-3-Clause" and (after := _BSD_NEXT.search(text, read, read + 3000)):
+                name = name if after[0][0] in "nN" else "BSD-2-Clause"
+            found.append({"licence": name, "position": start + words[first].start(), "match": match,
+                          "saved_bytes": saving, "differences": list(differences)})
     return found
 
 

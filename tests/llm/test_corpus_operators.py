@@ -290,3 +290,9 @@ def test_licence_notices(spark):
     assert licences.scan(rows[0][1])[0]["licence"] == "Apache-2.0"
     assert licences.scan(rows[1][1])[0]["differences"] == ["licensed -> licenced"]
     assert [n["licence"] for n in licences.scan(rows[3][1])] == ["GPL-2.0"]
+
+
+def test_notices_late_in_a_sentence():
+    text = f"Copyright 2020 {_text(300, 40)} released under the MIT License {_text(301, 80)} licensed under CC BY 4.0 {_text(302)}"
+    assert [(n["licence"], text[n["position"] :].split()[0]) for n in licences.scan(text)] == [
+        ("MIT", "released"), ("CC-BY-4.0", "licensed")]
