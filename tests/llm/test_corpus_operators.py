@@ -296,3 +296,21 @@ def test_notices_late_in_a_sentence():
     text = f"Copyright 2020 {_text(300, 40)} released under the MIT License {_text(301, 80)} licensed under CC BY 4.0 {_text(302)}"
     assert [(n["licence"], text[n["position"] :].split()[0]) for n in licences.scan(text)] == [
         ("MIT", "released"), ("CC-BY-4.0", "licensed")]
+
+
+def test_standard_headers_name_their_licence():
+    gnu = ("/* This {} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public "
+           "License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any "
+           "later version.\n */")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n\n{}"
+           "THIS SOFTWARE IS PROVIDED BY THE AUTHORS \"AS IS\".")
+    headers = {
+        "MPL-2.0": "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was "
+                   "not distributed with this\n# file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "GPL-2.0": gnu.format("program", "", 2), "GPL-3.0": gnu.format("program", "", 3),
+        "LGPL-2.0": gnu.format("library", "Library ", 2),
+        "LGPL-3.0": gnu.format("program", "Lesser ", 3), "AGPL-3.0": gnu.format("program", "Affero ", 3),
+        "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format("3. Neither the name of the owner may be used.\n\n")}
+    assert {name: [n["licence"] for n in licences.scan(text)] for name, text in headers.items()} == {
+        name: [name] for name in headers}
