@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a browser never shows as text.
 HIDDEN = frozenset(
-    "audio canvas datalist head iframe math noembed noframes noscript object script select style svg template "
-    "textarea title video".split())
+    "annotation annotation-xml audio canvas datalist defs desc head iframe metadata noembed noframes noscript object "
+    "script style symbol template title video".split())
+#: Labels of drawings and cells of formulas, which stand apart without being lines.
+APART = frozenset(("text", "mtd"))
 #: Elements on lines of their own; those of the second group also keep a blank line around them.
 TIGHT = frozenset(
     "address article aside center dd details dialog div dt fieldset figcaption footer form header hgroup legend li "
@@ -168,23 +170,29 @@ def _number(value: str | None, default: int, most: int = 1000) -> int:
 def _table(node: Node) -> str:
     """A table's caption and rows; cells of one column start at one position. Rows of other tables stay theirs."""
     rows, captions, pending = [], [], list(reversed(node.children))
+    # What stands in a table but in no cell is shown before it.
+    loose = Node("div", {})
     while pending:
         child = pending.pop()
-        if isinstance(child, str) or child.hidden():
+        if isinstance(child, str):
+            loose.children.append(child)
+        elif child.hidden():
             continue
-        if child.tag == "caption":
+        elif child.tag == "caption":
             captions.append(render(child))
         elif child.tag in _ROW_GROUPS:
             pending.extend(reversed(child.children))
         elif child.tag == "tr":
             cells = []
             for cell in child.children:
-                if isinstance(cell, Node) and not cell.hidden():
+                if isinstance(cell, str) or cell.tag not in ("td", "th"):
+                    loose.children.append(cell)
+                elif not cell.hidden():
                     cells.append(render(cell).split("\n"))
                     cells.extend([[""]] * (_number(cell.attributes.get("colspan"), 1) - 1))
             rows.append(cells)
         else:
-            captions.append(render(child))
+            loose.children.append(child)
     widths: list[int] = []
     for cells in rows:
         widths.extend([0] * (len(cells) - len(widths)))
@@ -196,7 +204,24 @@ def _table(node: Node) -> str:
         for k in range(max(map(len, cells), default=0)):
             parts = [cell[k] if k < len(cell) else "" for cell in cells]
             lines.append("  ".join(p + " " * (widths[i] - _width(p)) for i, p in enumerate(parts)).rstrip())
-    return "\n".join([*filter(None, captions), *lines])
+    return "\n".join([*filter(None, [render(loose), *captions]), *lines])
+
+
+def _chosen(select: Node) -> str | None:
+    """What a closed drop-down list shows: its last selected option or else the first; None for an open list."""
+    if "multiple" in select.attributes or _number(select.attributes.get("size"), 1) > 1:
+        return None
+    options, pending = [], list(reversed(select.children))
+    while pending:
+        child = pending.pop()
+        if isinstance(child, Node) and not child.hidden():
+            if child.tag == "option":
+                options.append(child)
+            else:
+                pending.extend(reversed(child.children))
+    usable = [o for o in options if "disabled" not in o.attributes]
+    shown = [o for o in options if "selected" in o.attributes][-1:] or usable[:1]
+    return (shown[0].attributes.get("label") or render(shown[0])) if shown else ""
 
 
 def render(top: Node) -> str:
@@ -220,6 +245,9 @@ def render(top: Node) -> str:
         if tag == "img":
             page.write(node.attributes.get("alt") or "")
             continue
+        if tag == "select" and (chosen := _chosen(node)) is not None:
+            page.write(f" {chosen} ")
+            continue
         if tag == "table":
             page.block(True)
             if grid := _table(node):
@@ -240,7 +268,12 @@ def render(top: Node) -> str:
         children = node.children
         if tag == "details" and "open" not in node.attributes:
             children = [c for c in children if isinstance(c, Node) and c.tag == "summary"][:1]
-        stack.extend(("in", child, lists, kept_space or tag == "pre") for child in reversed(children))
+        if tag == "mfrac":
+            above, *below = [c for c in children if isinstance(c, Node)] or [""]
+            children = [above, "/", *below]
+        elif tag in APART:
+            children = [" ", *children, " "]
+        stack.extend(("in", child, lists, kept_space or tag in ("pre", "textarea")) for child in reversed(children))
     return page.text()
 
 

@@ -135,6 +135,17 @@ def test_layout_of_visible_text():
         "One\n\nTwo x\n\n- a\n- b\n  3. c\n  4. d\n\nName   Qty\nApple  10\n\n  k\n   p\n\nend&\nx")
 
 
+def test_forms_formulas_drawings_and_loose_table_text_are_shown():
+    for page, text in (
+            ("<textarea>my  note</textarea>", "my  note"),
+            ("Size <select><option>S<option selected>M<option>L</select> only", "Size M only"),
+            ("<select multiple><option>S<option>M</select>", "S\nM"),
+            ("so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></math>", "so x=1/2"),
+            ("<svg><title>t</title><text>North</text><text>South</text></svg>", "North South"),
+            ("<table>loose <b>text</b><tr>more<td>a<td>b</table>", "loose textmore\na  b")):
+        assert html_text.visible_text(page) == text
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "</p></td>", "<div>" * 5000 + "deep", "<table><tr>", "<li>x", "a &#0; b"])
 def test_odd_pages(page):
     text = html_text.visible_text(page)
