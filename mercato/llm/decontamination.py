@@ -58,6 +58,8 @@ class ItemIndex:
     by_shingle: dict[int, set[int]] = field(default_factory=lambda: defaultdict(set))
     by_byte: dict[tuple[int, int], set[int]] = field(default_factory=lambda: defaultdict(set))
     vocabulary: set[bytes] = field(default_factory=set)
+    #: Items of fewer words than a shingle, by their number of words and their text.
+    short: dict[int, dict[bytes, list[int]]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, items: list[tuple[int, bytes]]) -> ItemIndex:
@@ -68,6 +70,9 @@ class ItemIndex:
             if not words:
                 continue
             index.vocabulary.update(words)
+            if len(words) < SHINGLE_WORDS:
+                index.short.setdefault(len(words), {}).setdefault(b" ".join(words), []).append(item)
+                continue
             hashes = _hashes(words)
             index.shingles[item] = Counter(hashes.tolist())
             for shingle in index.shingles[item]:
@@ -80,14 +85,24 @@ class ItemIndex:
     def search(self, text: bytes) -> list[tuple[int, int, int, float]]:
         """(item, first word, words, similarity) of the best window for every item that the text holds."""
         words = text.lower().split()
-        width = min(SHINGLE_WORDS, len(words))
-        if not width:
+        if not words:
             return []
         # Only runs of words that all occur in items can be shingles of items; nothing else is hashed.
         known = np.cumsum(np.fromiter(map(self.vocabulary.__contains__, words), dtype=np.int64, count=len(words)))
-        runs = np.flatnonzero(known[width - 1 :] - np.append(0, known[:-width]) == width)
+
+        def known_runs(width: int) -> list[int]:
+            if len(words) < width:
+                return []
+            return np.flatnonzero(known[width - 1 :] - np.append(0, known[:-width]) == width).tolist()
+
+        whole: dict[int, tuple[int, int, int, float]] = {}
+        for width, items in self.short.items():
+            for place in known_runs(width):
+                for item in items.get(b" ".join(words[place : place + width]), ()):
+                    whole.setdefault(item, (item, place, width, 1.0))
+        width = SHINGLE_WORDS
         sizes = defaultdict(set)
-        for place in runs.tolist():
+        for place in known_runs(width):
             shingle = xxhash.xxh64_intdigest(b" ".join(words[place : place + width]), HASH_SEED)
             for item in self.by_shingle.get(shingle, ()):
                 sizes[self.shingles[item].total()].add(place)
@@ -98,7 +113,8 @@ class ItemIndex:
             starts = sorted({s for p in places for s in range(max(0, p - size + 1), min(p, max(0, latest + 1 - size)) + 1)})
             for first, last in _stretches(starts):
                 self._slide(_hashes(words[first : last + size + width - 1]), first, size, best)
-        return [(item, start, count + width - 1, similarity) for item, start, count, similarity in best.values()]
+        return [*whole.values(),
+                *((item, start, count + width - 1, similarity) for item, start, count, similarity in best.values())]
 
     def _slide(self, hashes: np.ndarray, first: int, size: int, best: dict) -> None:
         """Verify the candidates of every window of ``size`` shingles in a stretch."""
@@ -147,7 +163,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, pass_bytes: int = PASS
 
     ``items`` has item_id and text. An item is found where a window of its size has a similarity of
     ``MIN_SIMILARITY`` or more; the best window is given, the first one on ties. Items of fewer than
-    ``SHINGLE_WORDS`` words count as one shingle and are found in texts that consist of them. Null and empty texts
+    ``SHINGLE_WORDS`` words are found where all their words stand in a row. Null and empty texts
     hold nothing, repeated rows are searched each. An older column ``passages`` is replaced.
     """
     found = docs.withColumn("passages", F.array().cast(PASSAGES))

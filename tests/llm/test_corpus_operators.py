@@ -217,6 +217,13 @@ def test_benchmark_passages_match_brute_force(spark):
     assert clean.columns == ["doc_id", "text", "lang"] and clean.count() == len(rows) - 3
 
 
+def test_short_benchmark_items_are_found_inside_texts():
+    index = decontamination.ItemIndex.of([(0, b"two words"), (1, b"Name the capital city"), (2, b"two others")])
+    assert index.search(b"here are two words, or two  Words and name the capital city two words") == [
+        (0, 5, 2, 1.0), (1, 8, 4, 1.0)]
+    assert index.search(b"two words") == [(0, 0, 2, 1.0)] and index.search(b"two") == []
+
+
 # Packing
 
 def test_boundaries_need_the_least_padding():
