@@ -7,7 +7,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import decontamination, html_text, licences, packing, quality, sharding, simhash, spans, toxicity
+from mercato.llm import (
+    decontamination, html_text, licences, packing, quality, search, sharding, simhash, spans, toxicity,
+)
 from mercato.session import shared_dir
 
 SHARDS = 40
@@ -81,3 +83,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices of every document."""
     return licences.scan_licences(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    return search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
