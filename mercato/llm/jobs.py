@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm import (
-    decontamination, html_text, licences, packing, quality, search, sharding, simhash, spans, toxicity,
+    decontamination, html_text, licences, packing, quality, search, secrets, sharding, simhash, spans, toxicity,
 )
 from mercato.session import shared_dir
 
@@ -88,3 +88,9 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that fit each benchmark item best by their words."""
     return search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return secrets.secret_summary(secrets.scan_secrets(docs, secrets.fit_secret_model(docs)))
