@@ -70,9 +70,10 @@ DAILY_STATS_COLUMNS = [
 
 
 def daily_stats(account: DataFrame, order_stats: DataFrame) -> DataFrame:
-    """One row per date on either side; a missing side gives zeros."""
+    """One row per date on either side; a missing side gives zeros, and ``has_ads`` tells whether ads had results."""
     ads = account.select(
-        "date", "spend", "purchases", "add_to_cart", "clicks", "impressions", "ctr", "purchase_value"
+        "date", "spend", "purchases", "add_to_cart", "clicks", "impressions", "ctr", "purchase_value",
+        F.lit(True).alias("has_ads"),
     )
     shop = order_stats.select("date", "order_count", "revenue", "aov")
     j = ads.join(shop, "date", "full")
@@ -95,6 +96,7 @@ def daily_stats(account: DataFrame, order_stats: DataFrame) -> DataFrame:
         z("revenue", "bigint").alias("shop_revenue"),
         z("aov").alias("shop_aov"),
         roas(z("revenue"), spend).alias("shop_roas"),
+        F.coalesce("has_ads", F.lit(False)).alias("has_ads"),
     ).where(F.col("date").isNotNull())
 
 

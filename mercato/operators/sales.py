@@ -271,15 +271,32 @@ def item_count() -> Column:
     return F.coalesce(total, F.lit(0))
 
 
-def product_sales_from_oms(oms: DataFrame) -> DataFrame:
-    """Final product_sales lines of all landed OMS snapshots.
+def applied_snapshots(oms: DataFrame) -> DataFrame:
+    """Final lines of all landed OMS snapshots, with the batch that landed each.
 
     Every item of an order carries the order's date, so the (batch, date) pairs
     come from the order rows that have items, without a second item explode.
     """
     pairs = oms.where(item_count() > 0).select(
         "batch_id", "landed_at", iso_date_prefix(F.col("orderDate")).alias("order_date"))
-    return apply_snapshots(oms_sales_lines(oms), pairs).select(*SALES_COLUMNS)
+    return apply_snapshots(oms_sales_lines(oms), pairs)
+
+
+def product_sales_from_oms(oms: DataFrame) -> DataFrame:
+    """Final product_sales lines of all landed OMS snapshots."""
+    return applied_snapshots(oms).select(*SALES_COLUMNS)
+
+
+def lay_over(exports: DataFrame, oms_lines: DataFrame) -> DataFrame:
+    """Export lines with the OMS lines over them, in the columns of ``exports``.
+
+    On the dates of the OMS lines only export lines without a status stay.
+    """
+    dates = oms_lines.where(F.col("order_date").isNotNull()).select("order_date", "yearmonth").distinct()
+    # With the month among the keys, a filter on it reaches both sides.
+    marked = exports.join(dates.withColumn("_fresh", F.lit(True)), ["order_date", "yearmonth"], "left")
+    kept = marked.where(F.col("_fresh").isNull() | (F.coalesce("status", F.lit("")) == ""))
+    return kept.select(*exports.columns).unionByName(oms_lines.select(*SALES_COLUMNS), allowMissingColumns=True)
 
 
 def sales_lines(exports: DataFrame, oms: DataFrame) -> DataFrame:

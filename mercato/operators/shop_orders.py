@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import SHOP_UTC_OFFSET_HOURS, local_date_from_epoch
@@ -62,6 +62,27 @@ def keyed_orders(paid: DataFrame) -> DataFrame:
     )
 
 
+# Stored customer data lies in so many partitions, by a hash of the customer key.
+CUSTOMER_BUCKETS = 32
+
+
+def customer_bucket(cust_key: Column) -> Column:
+    """The partition that holds a customer's stored rows."""
+    return F.pmod(F.xxhash64(cust_key), F.lit(CUSTOMER_BUCKETS)).cast("int")
+
+
+def by_customer(current: DataFrame) -> DataFrame:
+    """All current orders with their local date, customer key and bucket.
+
+    Orders that don't count for a customer, because they are unpaid or name nobody, have a null key and are spread over
+    the buckets by their number.
+    """
+    paid = (F.col("payment_time") > 0) & (F.col("payment_amount") > 0)
+    dated = current.withColumn("order_date", local_date_from_epoch(F.col("order_time"))).withColumn(
+        "cust_key", F.when(paid, F.coalesce(*[non_empty(F.col(f)) for f in IDENTITY_FIELDS])))
+    return dated.withColumn("bucket", customer_bucket(F.coalesce("cust_key", "order_no")))
+
+
 def orders_for_day(current: DataFrame, start_epoch: int, end_epoch: int) -> DataFrame:
     """Orders placed in [start_epoch, end_epoch) with a positive payment amount."""
     return current.where(

@@ -36,16 +36,24 @@ def campaign_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.scan_insights(None, sources.read_ad_campaign_insights(spark, data_dir))
 
 
-def stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """daily_stats rows computed from the landed tables."""
+def _stats_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = so.daily_order_stats(so.current_orders(sources.read_order_pages(spark, data_dir)))
     return ops.daily_stats(account_insights(spark, data_dir), orders)
 
 
+def stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """daily_stats rows computed from the landed tables."""
+    return _stats_by_source(spark, data_dir).select(*ops.DAILY_STATS_COLUMNS)
+
+
 def refresh_daily_stats(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Upsert one daily_stats row per date (created_at kept for unchanged rows); return the written dates' rows."""
+    """Bring daily_stats up to date, one row per date, and return it.
+
+    Unchanged rows keep their ``created_at``. A date that neither side has any more, such as one whose only order
+    moved to another day, is removed.
+    """
     st = store_for(spark, data_dir, store)
-    stored = st.upsert(DAILY_STATS, stats(spark, data_dir), ["date"], stamp="created_at")
+    stored = st.upsert(DAILY_STATS, _stats_by_source(spark, data_dir), ["date"], stamp="created_at", whole=True)
     return stored.select(*ops.DAILY_STATS_COLUMNS)
 
 

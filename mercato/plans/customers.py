@@ -21,6 +21,16 @@ from mercato.plans._common import CSV_OPTIONS, export_dir, log, store_for
 from mercato.sinks import TableStore
 
 CUSTOMER_SUMMARY = "customer_summary"
+CUSTOMER_SUMMARY_SCHEMA = (
+    "cust_key string, name string, phone string, email string, member_code string, total_amount bigint, "
+    "order_count bigint, first_order date, last_order date, amount_tier string, count_tier string, bucket int"
+)
+CUSTOMER_ORDERS = "customer_orders"
+CUSTOMER_ORDERS_SCHEMA = (
+    "order_no string, order_time bigint, payment_time bigint, payment_amount bigint, name string, call string, "
+    "email string, member_code string, page_id bigint, fetched_at timestamp, position int, order_date date, "
+    "cust_key string, bucket int"
+)
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +67,32 @@ def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_customer_summary(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Rebuild customer_summary and report its stored row count."""
     st = store_for(spark, data_dir, store)
-    stored = st.overwrite(CUSTOMER_SUMMARY, summary(spark, data_dir))
+    rows = summary(spark, data_dir).withColumn("bucket", so.customer_bucket(F.col("cust_key")))
+    stored = st.overwrite(CUSTOMER_SUMMARY, rows.hint("rebalance", "bucket"), ["bucket"])
     log.info("customer_summary rebuilt with %d rows", st.row_count(CUSTOMER_SUMMARY))
-    return stored
+    return stored.select(*cops.SUMMARY_COLUMNS)
+
+
+def _counted(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("cust_key").isNotNull()).select(
+        "cust_key", "order_no", "order_time", "order_date", F.col("payment_amount").alias("amount"))
+
+
+def customer_orders_flat(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store every current order with its customer, one row each; returns the paid orders that name a customer.
+
+    The table customer_orders is partitioned by a hash of the customer key, so ``orders_of_customer`` reads a small part
+    of it, however many orders a customer has.
+    """
+    st = store_for(spark, data_dir, store)
+    rows = so.by_customer(current_orders(spark, data_dir)).hint("rebalance", "bucket").sortWithinPartitions("bucket", "order_no")
+    return _counted(st.overwrite(CUSTOMER_ORDERS, rows, ["bucket"]))
+
+
+def orders_of_customer(store: TableStore, cust_key: str) -> DataFrame:
+    """The stored paid orders of one customer, read from the one partition that holds them."""
+    orders = store.read(CUSTOMER_ORDERS, CUSTOMER_ORDERS_SCHEMA)
+    return _counted(orders.where((F.col("bucket") == so.customer_bucket(F.lit(cust_key))) & (F.col("cust_key") == cust_key)))
 
 
 def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,3 +477,9 @@ SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, m) AS
   customers / cohort_size AS retention
 FROM k JOIN f USING (cust_key) JOIN n USING (first) GROUP BY first, m, cohort_size
 """
+
+CUSTOMER_ORDERS_FLAT_SQL = f"""
+SELECT k.cust_key, order_no, c.order_time, CAST(to_timestamp(CASE WHEN c.order_time > 0 THEN c.order_time END)
+  AT TIME ZONE 'UTC' + INTERVAL 9 HOUR AS DATE) AS order_date, c.payment_amount AS amount
+FROM ({CUSTOMER_IDENTITY_SQL}) k JOIN ({SCAN_SHOP_ORDERS_SQL}) c USING (order_no)
+"""

@@ -27,7 +27,8 @@ TABLES = {
 
 def _content(st: TableStore, name: str, first: str, last: str, status: str) -> DataFrame:
     """One row on what a table holds now; a table never written holds nothing."""
-    rows = st.read(name, f"{first} date" if first == last else f"{first} date, {last} date")
+    rows = sales.stored_sales(st) if name == sales.PRODUCT_SALES else st.read(
+        name, f"{first} date" if first == last else f"{first} date, {last} date")
     return rows.agg(F.count(F.lit(1)).alias("row_count"), F.min(first).alias("first_date"), F.max(last).alias("last_date")
                     ).select(F.lit(name).alias("table_name"), "row_count", "first_date", "last_date",
                              F.lit(status).alias("status"))

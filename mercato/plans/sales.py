@@ -1,14 +1,17 @@
 """Product sales jobs: load exports, refresh from OMS snapshots, rankings and trends.
 
 "Sales lines" are the cleaned export lines together with the refreshed OMS
-lines, as stored in product_sales.
+lines. The stored table product_sales has one part for each: loading files
+writes the export lines, refreshing writes the OMS lines, and readers lay the
+OMS lines over the export lines. So no refresh can lose or change an export
+line, and the order of loads and refreshes doesn't matter.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mercato import sources
@@ -18,53 +21,83 @@ from mercato.sinks import TableStore
 from mercato.sources.exports import existing_files, read_export_csv
 
 PRODUCT_SALES = "product_sales"
+EXPORT_PART = f"{PRODUCT_SALES}/exports"
+OMS_PART = f"{PRODUCT_SALES}/oms"
+PRODUCT_SALES_SCHEMA = (
+    "file_name string, line_no bigint, order_no string, order_date date, year int, month int, "
+    "product string, product_code string, option_name string, qty bigint, price bigint, status string, "
+    "yearmonth string"
+)
+OMS_PART_SCHEMA = (
+    "order_no string, order_date date, year int, month int, product string, product_code string, option_name string, "
+    "qty bigint, price bigint, status string, batch_id bigint, landed_at timestamp, yearmonth string"
+)
+
+
+def stored_sales(store: TableStore) -> DataFrame:
+    """The rows of product_sales in a store: export lines with the OMS lines laid over them."""
+    return ops.lay_over(store.read(EXPORT_PART, PRODUCT_SALES_SCHEMA), store.read(OMS_PART, OMS_PART_SCHEMA))
 
 
 def sales_lines(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """All product_sales lines: those of a store, or else computed from the landed exports and OMS orders."""
     if store is not None:
-        return store.read(PRODUCT_SALES, PRODUCT_SALES_SCHEMA).select(*ops.SALES_COLUMNS)
+        return stored_sales(store).select(*ops.SALES_COLUMNS)
     return ops.sales_lines(sources.read_export_lines(spark, data_dir), sources.read_oms_orders(spark, data_dir))
 
 
-def _rebuild(st: TableStore, lines: DataFrame) -> DataFrame:
-    """Rebuild product_sales from landed export lines and return the stored rows."""
-    rows = ops.product_sales_from_exports(lines)
-    stored = st.overwrite(PRODUCT_SALES, rows.hint("rebalance", "yearmonth"), ["yearmonth"]).select(*rows.columns)
-    log.info("product_sales rebuilt with %d rows", st.row_count(PRODUCT_SALES))
+def _load(st: TableStore, lines: DataFrame) -> DataFrame:
+    """Replace the export lines of product_sales, log the load audit and return the stored rows."""
+    seen = Observation("export lines")
+    parsed = ops.parse_export_lines(lines).observe(
+        seen, F.count(F.lit(1)).alias("merged"), F.count_if(F.col("drop_reason").isNull()).alias("valid"))
+    rows = ops.kept_lines(parsed)
+    stored = st.overwrite(EXPORT_PART, rows.hint("rebalance", "yearmonth"), ["yearmonth"])
+    kept = stored.agg(F.count(F.lit(1)).alias("kept"), F.min("order_date").alias("first"), F.max("order_date").alias("last")
+                      ).first()
+    log.info("product_sales: %d lines merged, %d valid, %d duplicates removed, %d kept, from %s to %s",
+             seen.get["merged"], seen.get["valid"], seen.get["valid"] - kept["kept"], kept["kept"], kept["first"], kept["last"])
     return stored
 
 
 def load_product_sales(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Ingest all landed exports of both layouts, clean and deduplicate, and rebuild product_sales.
+    """Ingest all landed exports of both layouts, clean and deduplicate, and replace the export lines of product_sales.
 
-    ``sales_load_audit`` tells how many lines were merged, dropped and kept.
+    The log tells how many lines were merged, dropped and kept, as ``sales_load_audit`` does.
     """
-    return _rebuild(store_for(spark, data_dir, store), sources.read_export_lines(spark, data_dir))
+    return _load(store_for(spark, data_dir, store), sources.read_export_lines(spark, data_dir))
 
 
 def ingest_export_files(spark: SparkSession, paths: list[str], store: TableStore) -> DataFrame:
-    """Rebuild product_sales from sales export files (CSV, both layouts) as the shop's back office writes them.
+    """Replace the export lines of product_sales by those of sales export files (CSV, both layouts).
 
     Listed files that don't exist are reported and skipped; it is an error when none exists.
     """
-    return _rebuild(store, read_export_csv(spark, existing_files(spark, paths))).drop("line_no")
+    return _load(store, read_export_csv(spark, existing_files(spark, paths))).drop("line_no")
+
+
+def refresh_sales_from_oms(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Apply every landed OMS snapshot in landing order to product_sales and return the final lines.
+
+    The final lines are computed in one pass (see ``apply_snapshots``). An input without lines changes nothing.
+    """
+    st = store_for(spark, data_dir, store)
+    lines = st.materialize(ops.applied_snapshots(sources.read_oms_orders(spark, data_dir)))
+    if not lines.isEmpty():
+        st.overwrite(OMS_PART, lines.hint("rebalance", "yearmonth"), ["yearmonth"])
+    return lines.select(*ops.SALES_COLUMNS)
 
 
 def rebuild_product_sales(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Load all landed exports and apply all landed OMS snapshots to them, as one write of product_sales.
+    """Load all landed exports and apply all landed OMS snapshots; returns the stored rows of product_sales.
 
-    The table is what ``load_product_sales`` and then ``refresh_sales_from_oms`` leave; until the write is complete
-    readers see the earlier one.
+    The table stays as it was if either source is missing.
     """
     st = store_for(spark, data_dir, store)
-    exports = ops.product_sales_from_exports(sources.read_export_lines(spark, data_dir))
-    final = st.materialize(ops.product_sales_from_oms(sources.read_oms_orders(spark, data_dir)))
-    dates = final.where(F.col("order_date").isNotNull()).select("order_date").distinct().withColumn("_fresh", F.lit(True))
-    no_status = F.coalesce("status", F.lit("")) == ""
-    kept = exports.join(dates, "order_date", "left").where(F.col("_fresh").isNull() | no_status).select(*exports.columns)
-    rows = kept.unionByName(final, allowMissingColumns=True)
-    return st.overwrite(PRODUCT_SALES, rows.hint("rebalance", "yearmonth"), ["yearmonth"]).select(*rows.columns)
+    sources.read_oms_orders(spark, data_dir)
+    load_product_sales(spark, data_dir, st)
+    refresh_sales_from_oms(spark, data_dir, st)
+    return stored_sales(st)
 
 
 def sales_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,49 +115,6 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.validate_files(sources.read_export_lines(spark, data_dir))
 
 
-PRODUCT_SALES_SCHEMA = (
-    "file_name string, line_no bigint, order_no string, order_date date, year int, month int, "
-    "product string, product_code string, option_name string, qty bigint, price bigint, status string, "
-    "yearmonth string"
-)
-
-
-def write_refreshed_lines(st: TableStore, final: DataFrame) -> None:
-    """Replace the months touched by refreshed OMS lines in product_sales.
-
-    Within those months, export lines (file_name set) survive unless their date
-    is refreshed and their status is non-empty; earlier OMS lines are replaced
-    by ``final`` as a whole, so a rerun gives the same table.
-    """
-    rows = final.select(F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
-                        *final.columns)
-    months = final.select("yearmonth").distinct()
-    dates = final.where(F.col("order_date").isNotNull()).select("order_date").distinct()
-    old = st.read(PRODUCT_SALES, PRODUCT_SALES_SCHEMA)
-    old = old.alias("o").join(months.alias("m"), F.col("o.yearmonth").eqNullSafe(F.col("m.yearmonth")),
-                              "left_semi")
-    exports = old.where(F.col("file_name").isNotNull())
-    untouched = exports.join(dates, "order_date", "left_anti")
-    no_status = exports.join(dates, "order_date", "left_semi").where(
-        F.col("status").isNull() | (F.col("status") == ""))
-    content = untouched.unionByName(no_status).unionByName(rows)
-    st.overwrite_partitions(PRODUCT_SALES, st.materialize(content).hint("rebalance", "yearmonth"), ["yearmonth"])
-
-
-def refresh_sales_from_oms(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Apply every landed OMS snapshot in landing order and return the final lines.
-
-    The final lines are computed in one pass (see ``apply_snapshots``); only the
-    months they touch are rewritten in product_sales, and an input without
-    lines changes nothing.
-    """
-    st = store_for(spark, data_dir, store)
-    final = st.materialize(ops.product_sales_from_oms(sources.read_oms_orders(spark, data_dir)))
-    if final.limit(1).count() > 0:
-        write_refreshed_lines(st, final)
-    return final
-
-
 def top_products(spark: SparkSession, data_dir: str, k: int = 20, year: int | None = None,
                  season: str | None = None, store: TableStore | None = None) -> DataFrame:
     """Products ranked by units, optionally within a year and season, with orders, revenue and sale dates."""

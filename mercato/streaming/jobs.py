@@ -12,11 +12,11 @@ from mercato.operators import messages as mops
 from mercato.operators import sales as sops
 from mercato.operators import shop_orders as so
 from mercato.operators.common import latest_per_key
-from mercato.plans.sales import PRODUCT_SALES, PRODUCT_SALES_SCHEMA, write_refreshed_lines
+from mercato.plans.sales import OMS_PART, OMS_PART_SCHEMA
 from mercato.sinks import TableStore
 from mercato.sources import read_chat_allow_list
 from mercato.sources.landed import read_stream_landed
-from mercato.streaming._common import run_available, store_of, stream_root
+from mercato.streaming._common import run_available, store_of, stream_root, within_range
 
 __all__ = [
     "stream_campaign_refresh",
@@ -33,7 +33,7 @@ CURRENT_ORDERS_SCHEMA = (
 DAILY_STATS_SCHEMA = (
     "date date, spend double, ad_roas double, ad_purchases double, ad_cpa double, clicks bigint, "
     "impressions bigint, ctr double, add_to_cart double, shop_order_count bigint, shop_revenue bigint, "
-    "shop_aov double, shop_roas double, created_at timestamp"
+    "shop_aov double, shop_roas double, has_ads boolean, created_at timestamp"
 )
 NO_DATE = "none"
 
@@ -48,8 +48,9 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
     """Keep each day's real order count, revenue and AOV current as order pages land.
 
     State is the current version of every order (greatest fetched_at, then
-    page_id), partitioned by the month of the order's local day. A micro-batch
-    looks up the stored versions of its orders, keeps the newest, recomputes the
+    page_id), partitioned by the month of the order's local day and sorted by order
+    number. A micro-batch looks up the stored versions of its orders in the range
+    of their numbers, keeps the newest, recomputes the
     shop columns of daily_stats for the days involved, and then rewrites the
     months that gained or lost a version; a day left without orders or ads is
     removed. There is no watermark: a re-fetch arriving any
@@ -74,12 +75,13 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
         ))
         keys = incoming.select("order_no")
         # Every stored version of these orders, wherever it lies (a replay may find two).
-        old = st.materialize(st.read(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA).join(keys, "order_no", "left_semi"))
-        winners = latest_per_key(old.unionByName(incoming), ["order_no"], newest)
+        old = st.materialize(st.read(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA).where(within_range(keys, "order_no")).join(
+            keys, "order_no", "left_semi"))
+        winners = st.materialize(latest_per_key(old.unionByName(incoming), ["order_no"], newest))
         touched = _slots(old.select("slot").unionByName(incoming.select("slot")))
         others = st.read_partitions(CURRENT_ORDERS, CURRENT_ORDERS_SCHEMA, "slot", touched).join(
             keys, "order_no", "left_anti")
-        state = st.materialize(others.unionByName(winners))
+        state = others.unionByName(winners)
         months = [m for m in touched if m != NO_DATE]
         touched_dates = st.materialize(old.select("day").unionByName(incoming.select("day"))
                                        .where(F.col("day").isNotNull()).distinct().withColumnRenamed("day", "date"))
@@ -89,7 +91,7 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
         existing = tables.read("daily_stats", DAILY_STATS_SCHEMA).join(touched_dates, "date", "left_semi")
         merged = touched_dates.join(existing.drop("shop_order_count", "shop_revenue", "shop_aov", "shop_roas",
                                                   "created_at"), "date", "left").join(shop, "date", "left")
-        has_ads = F.col("spend").isNotNull()
+        has_ads = F.coalesce("has_ads", F.lit(False))
         rows = merged.where(has_ads | F.col("order_count").isNotNull()).select(
             "date",
             *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in (
@@ -99,12 +101,13 @@ def stream_daily_order_stats(spark: SparkSession, data_dir: str, root: str | Non
             F.coalesce("revenue", F.lit(0)).cast("bigint").alias("shop_revenue"),
             F.coalesce("aov", F.lit(0.0)).cast("double").alias("shop_aov"),
             roas(F.coalesce("revenue", F.lit(0)), F.coalesce("spend", F.lit(0.0))).alias("shop_roas"),
+            has_ads.alias("has_ads"),
             F.current_timestamp().alias("created_at"),
         )
         if months:
             tables.replace_keys("daily_stats", rows, "date", touched_dates)
         # The state goes last: a replay after a stop in between still finds the days that orders have left.
-        st.replace_partitions(CURRENT_ORDERS, state, "slot", touched)
+        st.replace_partitions(CURRENT_ORDERS, state, "slot", touched, ["order_no"])
 
     q = (
         read_stream_landed(spark, data_dir, "order_pages").writeStream.foreachBatch(apply)
@@ -163,51 +166,37 @@ def stream_campaign_refresh(spark: SparkSession, data_dir: str, root: str | None
          "purchases double", "cpa double", "clicks bigint", "impressions bigint", "ctr double"]))
 
 
-OMS_LINES = "oms_lines"
-OMS_LINES_SCHEMA = (
-    "order_no string, order_date date, year int, month int, yearmonth string, product string, "
-    "product_code string, option_name string, qty bigint, price bigint, status string, "
-    "batch_id bigint, landed_at timestamp, epoch bigint, slot string"
-)
-
-
 def stream_sales_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
                          store: TableStore | None = None) -> DataFrame:
     """Keep product_sales current as OMS snapshots land, each landed batch applied once, in landing order.
 
-    State holds the surviving OMS lines with the batch that landed them,
-    partitioned by month. A micro-batch adds its lines to the stored lines of
+    The OMS part of product_sales, in ``store`` if one is given, holds the surviving
+    lines with the batch that landed them. A micro-batch adds its lines to those of
     the same months and keeps the survivors of the landing-order rule (see
-    ``apply_snapshots``), so a batch that lands late is ordered correctly and
-    the split into micro-batches does not matter. Lines written by an earlier
-    attempt of the same micro-batch are dropped first, so a replay is
-    harmless. The touched months of product_sales are then rewritten, in
-    ``store`` if one is given.
+    ``apply_snapshots``), so a batch that lands late is ordered correctly and the
+    split into micro-batches does not matter. An order document replaces the lines
+    that it gave before, so a replay is harmless. Export lines are neither read nor
+    written.
     """
     base = stream_root(spark, data_dir, "sales_refresh", root)
-    st = store_of(spark, base)
-    tables = store or st
-    slot = F.coalesce(F.col("yearmonth"), F.lit(NO_DATE))
+    st = store or store_of(spark, base)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        lines = st.materialize(sops.oms_sales_lines(batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-                               .withColumn("slot", slot))
-        touched = _slots(lines)
-        if not touched:
+        lines = st.materialize(sops.oms_sales_lines(batch))
+        months = [row[0] for row in lines.select("yearmonth").distinct().collect()]
+        if not months:
             return
-        old = st.read_partitions(OMS_LINES, OMS_LINES_SCHEMA, "slot", touched).where(F.col("epoch") != epoch_id)
-        survivors = sops.apply_snapshots(old.unionByName(lines))
-        st.replace_partitions(OMS_LINES, survivors, "slot", touched)
-        final = st.read_partitions(OMS_LINES, OMS_LINES_SCHEMA, "slot", touched).select(*sops.SALES_COLUMNS)
-        write_refreshed_lines(tables, st.materialize(final))
+        documents = lines.select("batch_id", "order_no").distinct()
+        old = st.read_partitions(OMS_PART, OMS_PART_SCHEMA, "yearmonth", months).join(
+            documents, ["batch_id", "order_no"], "left_anti")
+        st.replace_partitions(OMS_PART, sops.apply_snapshots(old.unionByName(lines)), "yearmonth", months)
 
     q = (
         read_stream_landed(spark, data_dir, "oms_orders").writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
     )
     run_available(q)
-    stored = tables.read(PRODUCT_SALES, PRODUCT_SALES_SCHEMA).where(F.col("file_name").isNull())
-    return stored.select(*sops.SALES_COLUMNS)
+    return st.read(OMS_PART, OMS_PART_SCHEMA).select(*sops.SALES_COLUMNS)
 
 
 def stream_message_intents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mercato.plans import ads, customers, sales
 from mercato.sinks import TableStore
 from mercato.streaming import jobs
+from mercato.streaming._common import within_range
 from tests.helpers import order, pages_df, ts
 
 
@@ -50,10 +51,10 @@ def test_refresh_keeps_export_lines_without_status(spark, data_root, scratch_dir
         ("f.csv", 2, "x2", day.order_date, 2026, 7, "p", "", "", 1, 1, "", day.yearmonth),
         ("f.csv", 3, "x3", day.order_date, 2026, 7, "p", "", "", 1, 1, None, day.yearmonth),
     ], schema)
-    st.overwrite(sales.PRODUCT_SALES, old, ["yearmonth"])
+    st.overwrite(sales.EXPORT_PART, old, ["yearmonth"])
     sales.refresh_sales_from_oms(spark, d, st)
     sales.refresh_sales_from_oms(spark, d, st)
-    stored = st.read(sales.PRODUCT_SALES, schema)
+    stored = sales.stored_sales(st)
     assert sorted(r.order_no for r in stored.where("file_name is not null").collect()) == ["x2", "x3"]
     assert stored.where("file_name is null").count() == final.count()
 
@@ -197,3 +198,72 @@ def test_order_stream_stopped_between_its_writes_counts_once(spark, scratch_dir,
                 jobs.stream_daily_order_stats(spark, f"{folder}/landed", root=f"{folder}/s")
         stats = jobs.stream_daily_order_stats(spark, f"{folder}/landed", root=f"{folder}/s").collect()
         assert [(r.order_count, r.revenue) for r in stats] == [(2, 110)]
+
+
+def test_moved_order_is_counted_once_in_the_stored_table(spark, data_root, scratch_dir):
+    """The only order of a day moves to the next one; the day has no ads and goes from daily_stats."""
+    day = 86400
+    pages = [pages_df(spark, [(1, ts(1), 1, 1, 200, [order("a", 10 * day, 5, 100)])]),
+             pages_df(spark, [(2, ts(2), 2, 1, 200, [order("a", 11 * day, 5, 100)])])]
+    landed = f"{scratch_dir}/landed"
+    os.makedirs(landed)
+    os.symlink(f"{data_root}/sf0.001/ad_account_insights.parquet", f"{landed}/ad_account_insights.parquet")
+    batch, followed = TableStore(spark, f"{scratch_dir}/batch"), TableStore(spark, f"{scratch_dir}/followed")
+    days = lambda store: sorted(map(tuple, store.read(ads.DAILY_STATS, "date date, shop_revenue bigint").where(
+        "date < '1970-02-01'").collect()))
+    for number, page in enumerate(pages, 1):
+        page.coalesce(1).write.mode("append").parquet(f"{landed}/order_pages.parquet")
+        jobs.stream_daily_order_stats(spark, landed, f"{scratch_dir}/s", followed)
+        ads.refresh_daily_stats(spark, landed, batch)
+        assert days(batch) == days(followed) == [(dt.date(1970, 1, 10 + number), 100)]
+
+
+def test_replaced_partitions_leave_the_others_and_survive_a_stop(spark, scratch_dir):
+    st = TableStore(spark, scratch_dir)
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "v int, slot string")
+    stored = lambda: sorted(map(tuple, st.read("t", "v int, slot string").collect()), key=repr)
+    st.replace_partitions("t", rows((1, "a"), (2, "b"), (3, None)), "slot", ["a", "b", None])
+    st.replace_partitions("t", rows((4, "b"), (5, "c")), "slot", ["b", "c", None])
+    assert stored() == [(1, "a"), (4, "b"), (5, "c")]
+    broken = rows((6, "a")).withColumn("v", F.raise_error(F.lit("made up stop")).cast("int"))
+    with pytest.raises(Exception, match="made up stop"):
+        st.replace_partitions("t", broken, "slot", ["a"])
+    assert stored() == [(1, "a"), (4, "b"), (5, "c")]
+    pruned = st.read_partitions("t", "v int, slot string", "slot", ["b"])
+    assert "PartitionFilters: [slot" in pruned._jdf.queryExecution().executedPlan().toString()
+    assert [r.v for r in pruned.collect()] == [4] and st.row_count("t") == 3
+
+
+def test_runs_with_new_stores_leave_two_versions(spark, scratch_dir):
+    for number in range(5):
+        TableStore(spark, scratch_dir).overwrite("t", spark.range(number))
+        TableStore(spark, scratch_dir).replace_partitions("p", spark.range(number).withColumn("slot", F.lit(1)), "slot", [1])
+    assert len(os.listdir(f"{scratch_dir}/t")) == 2
+    assert len(glob.glob(f"{scratch_dir}/p/*/slot=1")) == 2
+
+
+def test_refresh_leaves_export_lines_as_they_are(spark, data_root, scratch_dir):
+    st = TableStore(spark, scratch_dir)
+    sales.load_product_sales(spark, f"{data_root}/sf0.001", st)
+    files = lambda: sorted(glob.glob(f"{scratch_dir}/product_sales/exports/**/*.parquet", recursive=True))
+    before = files()
+    sales.refresh_sales_from_oms(spark, f"{data_root}/sf0.001", st)
+    assert files() == before
+    month = sales.stored_sales(st).where("yearmonth = '2026-07'")
+    assert month._jdf.queryExecution().executedPlan().toString().count("(yearmonth#") >= 3
+
+
+def test_load_logs_its_audit(spark, data_root, scratch_dir, caplog):
+    with caplog.at_level("INFO", "mercato"):
+        sales.load_product_sales(spark, f"{data_root}/sf0.001", TableStore(spark, scratch_dir))
+    audit = sales.sales_load_audit(spark, f"{data_root}/sf0.001").first()
+    assert (f"{audit.rows_merged} lines merged, {audit.rows_valid} valid, {audit.duplicates_removed} duplicates removed, "
+            f"{audit.rows_kept} kept, from {audit.first_date} to {audit.last_date}") in caplog.text
+
+
+def test_order_state_is_read_by_the_range_of_order_numbers(spark, data_root, scratch_dir):
+    jobs.stream_daily_order_stats(spark, f"{data_root}/sf0.001", root=scratch_dir)
+    state = TableStore(spark, f"{scratch_dir}/tables").read(jobs.CURRENT_ORDERS, jobs.CURRENT_ORDERS_SCHEMA)
+    asked = state.where(within_range(state.select("order_no").limit(3), "order_no"))
+    plan = asked._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(order_no" in plan and "LessThanOrEqual(order_no" in plan

@@ -33,7 +33,7 @@ def test_one_write_equals_load_and_refresh(spark, data_root, scratch_dir):
     sales.load_product_sales(spark, data, steps)
     sales.refresh_sales_from_oms(spark, data, steps)
     sales.rebuild_product_sales(spark, data, whole)
-    read = lambda store: store.read(sales.PRODUCT_SALES, sales.PRODUCT_SALES_SCHEMA)
+    read = sales.stored_sales
     assert _rows(read(steps)) == _rows(read(whole))
     # A ranking of one year reads that year's partitions only.
     top = sales.top_products(spark, data, year=2026, store=whole)
@@ -50,7 +50,7 @@ def test_streams_keep_the_batch_tables_current(spark, data_root, scratch_dir):
         sales.load_product_sales(spark, data, store)
     sales.refresh_sales_from_oms(spark, data, batch)
     jobs.stream_sales_refresh(spark, data, f"{scratch_dir}/sales", followed)
-    read = lambda store: store.read(sales.PRODUCT_SALES, sales.PRODUCT_SALES_SCHEMA)
+    read = sales.stored_sales
     assert _rows(read(followed)) == _rows(read(batch))
 
     ads.refresh_daily_stats(spark, data, batch)
@@ -85,7 +85,7 @@ def test_export_files_are_loaded(spark, scratch_dir):
     found = sales.ingest_export_files(spark, [second, f"{scratch_dir}/missing.csv", first], store)
     assert sorted((r.file_name, r.order_no, r.product, r.option_name, r.qty) for r in found.collect()) == [
         ("a.csv", "1", "Coat, long", 'a "q"\nb', 2), ("a.csv", "2", "Shirt", None, 2), ("b.csv", "3", "Hat", " x ", 2)]
-    assert store.row_count(sales.PRODUCT_SALES) == 3
+    assert sales.stored_sales(store).count() == 3
     with pytest.raises(FileNotFoundError):
         sales.ingest_export_files(spark, [f"{scratch_dir}/missing.csv"], store)
 
