@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.ads import roas_band
@@ -95,23 +98,22 @@ def year_season(messages: DataFrame) -> DataFrame:
 def asked_top_products(filters: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
     """The top k products under every (year, season) filter; null means no filter.
 
-    Each sales line is expanded to the (at most four, distinct) filters it satisfies -- (year, season),
-    (year, any), (any, season), (any, any) -- and semi-joined to the distinct
-    filters actually asked, so the products are aggregated once per asked filter,
-    not once per message.
+    Lines are first summed per year, season, product and order. Grouping sets then
+    add these sums up with and without year and season, so products are aggregated
+    once per filter, not once per message, and no raw line is multiplied.
     """
     filters = filters.select("year", "season").distinct()
-    tagged = lines.withColumn("_season", season_of_month(F.col("month")))
-    any_year, any_season = F.lit(None).cast("int"), F.lit(None).cast("string")
-    combos = F.array(*[F.struct(year.alias("year"), season.alias("season"))
-                       for year in (F.col("year"), any_year) for season in (F.col("_season"), any_season)])
-    expanded = tagged.select(F.explode(F.array_distinct(combos)).alias("f"), "product", "qty", "price", "order_no").select(
-        "f.*", "product", "qty", "price", "order_no")
-    wanted = expanded.alias("e").join(filters.alias("q"), _same_filter("e", "q"), "left_semi")
-    per = wanted.groupBy("year", "season", "product").agg(
+    per_order = lines.groupBy("year", season_of_month(F.col("month")).alias("season"), "product", "order_no").agg(
+        F.sum("qty").alias("qty"), F.sum(F.col("qty") * F.col("price")).alias("revenue"))
+    sets = [["year", "season", "product"], ["year", "product"], ["season", "product"], ["product"]]
+    per = per_order.groupingSets([[F.col(c) for c in columns] for columns in sets], "year", "season", "product").agg(
         F.sum("qty").alias("total_qty"), F.count_distinct("order_no").alias("order_count"),
-        F.sum(F.col("qty") * F.col("price")).alias("total_revenue"))
-    return top_k_per_group(per, ["year", "season"], [F.col("total_qty").desc(), F.col("product").asc()], k)
+        F.sum("revenue").alias("total_revenue"), F.grouping("year").alias("_any_year"), F.grouping("season").alias("_any_season"))
+    # Lines without a date count only where no year and no season is asked for.
+    dated = per.where((F.col("year").isNotNull() | (F.col("_any_year") == 1))
+                      & (F.col("season").isNotNull() | (F.col("_any_season") == 1))).drop("_any_year", "_any_season")
+    wanted = dated.alias("e").join(filters.alias("q"), _same_filter("e", "q"), "left_semi")
+    return top_k_per_group(wanted, ["year", "season"], [F.col("total_qty").desc(), F.col("product").asc()], k)
 
 
 def _same_filter(left: str, right: str) -> Column:
@@ -133,6 +135,17 @@ ANSWER_TOPICS = (
     ("orders", ("매출", "주문", "객단가", "AOV")),
     ("ads", ("광고", "ROAS", "CPA")),
 )
+# The answer where stored data has nothing on a topic.
+NO_DATA = {
+    "delivery": "현재 배송대기 주문이 없습니다.",
+    "products": "해당 조건의 판매 데이터가 없습니다.",
+    "orders": "수집된 주문 데이터가 없습니다.",
+    "ads": "아직 수집된 광고 데이터가 없습니다.",
+}
+# Words of a request for a briefing; one about these subjects, or about a topic above, is none.
+BRIEFING_WORDS = ("브리핑", "요약", "리포트", "현황")
+OTHER_SUBJECTS = ("재고", "입고", "출고", "경쟁")
+NO_BRIEFING = "아직 수집된 브리핑 데이터가 없습니다."
 # Longest product name in an answer.
 NAME_LIMIT = 55
 
@@ -158,7 +171,7 @@ def delivery_answer(counts: DataFrame, by_product: DataFrame) -> DataFrame:
     """How many lines wait for shipment, and of which products."""
     line = F.concat("short_name", F.lit(": "), F.col("qty").cast("string"), F.lit("개"))
     head = F.format_string("📦 배송대기 현황\n총 %d건 대기 중", "waiting_lines")
-    return _answers(counts, "delivery", F.concat(head, _listed(by_product, line).select("text").scalar()))
+    return _answers(counts.where("waiting_lines > 0"), "delivery", F.concat(head, _listed(by_product, line).select("text").scalar()))
 
 
 def product_answers(filters: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
@@ -167,11 +180,11 @@ def product_answers(filters: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
     line = F.concat(F.col("rank").cast("string"), F.lit(". "), shorten(F.coalesce("product", F.lit("")), NAME_LIMIT), F.lit("\n"),
                     _whole(F.col("total_qty")), F.lit("개 판매 / "), _whole(F.col("total_revenue")), F.lit("원"))
     found = filters.alias("q").join(
-        _listed(asked_top_products(filters, lines, k), line, "year", "season").alias("t"), _same_filter("q", "t"), "left")
+        _listed(asked_top_products(filters, lines, k), line, "year", "season").alias("t"), _same_filter("q", "t"))
     korean = F.coalesce(*[F.when(F.col("q.season") == SEASON_ALIASES[name], name) for name in SEASON_KEYWORDS[:4]])
     head = F.concat_ws(" ", F.lit("🏆"), F.concat(F.col("q.year").cast("string"), F.lit("년")), korean, F.lit("인기 상품 TOP"),
-                       F.coalesce("t.rows", F.lit(0)).cast("string"))
-    return _answers(found, "products", F.concat(head, F.coalesce("t.text", F.lit(""))), F.col("q.year"), F.col("q.season"))
+                       F.col("t.rows").cast("string"))
+    return _answers(found, "products", F.concat(head, F.col("t.text")), F.col("q.year"), F.col("q.season"))
 
 
 def orders_answer(stats: DataFrame) -> DataFrame:
@@ -201,12 +214,57 @@ def answerable(messages: DataFrame) -> DataFrame:
 
 
 def answer_texts(asked: DataFrame, answers: DataFrame) -> DataFrame:
-    """The answer to every message of ``answerable``, whole and cut to a chat message; null where data is missing.
+    """The answer to every message of ``answerable``, whole and cut to a chat message; it says so where data is missing.
 
     An answer is written once per topic and filter, however many messages ask for it.
     """
     joined = asked.alias("m").join(answers.alias("a"), (F.col("m.topic") == F.col("a.topic")) & _same_filter("m", "a"), "left")
-    return joined.select("m.msg_id", "m.topic", "a.answer", reply_text(F.col("a.answer")).alias("message"))
+    missing = F.coalesce(*[F.when(F.col("m.topic") == topic, text) for topic, text in NO_DATA.items()])
+    answer = F.coalesce("a.answer", missing)
+    return joined.select("m.msg_id", "m.topic", answer.alias("answer"), reply_text(answer).alias("message"))
+
+
+def _contains_any(text: Column, words: Sequence[str]) -> Column:
+    return reduce(Column.__or__, [text.contains(word) for word in words])
+
+
+def briefing_requests(messages: DataFrame) -> DataFrame:
+    """Messages that ask for a briefing (msg_id), with the shop-local day on which they came."""
+    text = F.col("utterance")
+    elsewhere = [word for _, words in ANSWER_TOPICS for word in words] + list(OTHER_SUBJECTS)
+    return messages.where(_contains_any(text, BRIEFING_WORDS) & ~_contains_any(text, elsewhere)).select(
+        "msg_id", local_date_from_ts(F.col("received_at")).alias("day"))
+
+
+def briefing_texts(kpis: DataFrame) -> DataFrame:
+    """The briefing of every day (date, text) from its figures and assessment."""
+    figure = lambda label, column, unit: F.concat(F.lit(label), _whole(F.col(column)), F.lit(unit))
+    orders = F.concat(figure("주문 ", "shop_order_count", "건"), figure(" / 매출 ", "shop_revenue", "원"),
+                      figure(" / 객단가 ", "shop_aov", "원"))
+    # Lines that don't apply are null, and joining leaves them out.
+    return kpis.where(F.col("date").isNotNull()).select("date", F.concat_ws(
+        "\n", F.concat(F.lit("📊 "), F.col("date").cast("string"), F.lit(" 브리핑")),
+        F.when(F.col("shop_revenue") > 0, orders),
+        F.concat(figure("광고비 ", "spend", "원 / ROAS "), roas_text(F.col("ad_roas")), F.lit("x ("), F.col("roas_band"), F.lit(")")),
+        F.concat(figure("전환 ", "ad_purchases", "건"), figure(" / CPA ", "ad_cpa", "원")),
+        F.when(F.col("overall_assessment") != "", F.concat(F.lit("총평: "), F.col("overall_assessment"))),
+    ).alias("text"))
+
+
+def answer_briefings(requests: DataFrame, briefings: DataFrame) -> DataFrame:
+    """The latest briefing from before the day of each request, with a note if it is two days old or more.
+
+    The day before each day is found among the days alone, of which there are few.
+    """
+    days = requests.select("day").distinct().select("day", F.lit(None).cast("date").alias("date")).unionByName(
+        briefings.select(F.col("date").alias("day"), "date"))
+    earlier = F.last("date", ignorenulls=True).over(Window.orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1))
+    latest = days.withColumn("data_date", earlier).where(F.col("date").isNull()).select("day", "data_date")
+    found = requests.join(latest, "day", "left").join(briefings, F.col("data_date") == F.col("date"), "left")
+    old = F.datediff("day", "data_date")
+    note = F.when(old >= 2, F.concat(F.lit("⚠️ "), old.cast("string"), F.lit("일 전 데이터")))
+    answer = F.when(F.col("data_date").isNull(), NO_BRIEFING).otherwise(F.concat_ws("\n", "text", note))
+    return found.select("msg_id", "data_date", old.alias("days_old"), answer.alias("answer"), reply_text(answer).alias("message"))
 
 
 def intent_volume_daily(labelled: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,3 +102,13 @@ def daily_order_stats(current: DataFrame, offset_hours: int = SHOP_UTC_OFFSET_HO
         .withColumn("aov", F.bround(F.try_divide(F.col("revenue"), F.col("order_count")), 0))
     )
 
+
+
+def order_stats_of_days(pages: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """``daily_order_stats`` of some days, for which only orders with a version on these days are compared and moved."""
+    on_days = local_date_from_epoch(F.col("order_time")).isin(list(days))
+    entries = order_entries(pages)
+    candidates = entries.where(on_days).select("order_no").distinct()
+    current = latest_per_key(entries.join(candidates, "order_no", "left_semi"), ["order_no"], [
+        F.col("fetched_at").desc(), F.col("page_id").desc(), F.col("position").desc()])
+    return daily_order_stats(current.where(on_days))

@@ -53,7 +53,7 @@ def refresh_daily_stats(spark: SparkSession, data_dir: str, store: TableStore |
     moved to another day, is removed.
     """
     st = store_for(spark, data_dir, store)
-    stored = st.upsert(DAILY_STATS, _stats_by_source(spark, data_dir), ["date"], stamp="created_at", whole=True)
+    stored = st.upsert(DAILY_STATS, _stats_by_source(spark, data_dir), ["date"], stamp="created_at", covers=F.lit(True))
     return stored.select(*ops.DAILY_STATS_COLUMNS)
 
 
@@ -114,6 +114,11 @@ def competitor_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return rops.competitor_analysis(rops.parse_responses(sources.read_model_responses(spark, data_dir)))
 
 
+def briefing_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day the figures of a briefing, with ROAS band and the same day's assessment."""
+    return ops.briefing_kpis(stats(spark, data_dir), briefing_analysis(spark, data_dir), dt.date.max).drop("days_old", "stale")
+
+
 def daily_briefing_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Per day the briefing figures, band, same-day assessment and staleness as of ``as_of``.
 

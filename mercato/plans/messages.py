@@ -47,6 +47,12 @@ def chat_answer_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.answer_texts(asked, reduce(DataFrame.unionByName, answers))
 
 
+def answer_briefing_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to every allowed request for a briefing: the latest day before it, with a note if that is old."""
+    kpis = ads.briefing_figures(spark, data_dir)
+    return ops.answer_briefings(ops.briefing_requests(filter_allowed_messages(spark, data_dir)), ops.briefing_texts(kpis))
+
+
 def intent_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allowed messages and distinct senders per local day and intent."""
     return ops.intent_volume_daily(classify_messages(spark, data_dir))
@@ -131,3 +137,25 @@ STREAM_MESSAGE_INTENTS_SQL = f"""
 SELECT c.msg_id, c.received_at, c.user_id, c.utterance, c.intent, y.year, y.season
 FROM ({CLASSIFY_MESSAGES_SQL}) c JOIN ({EXTRACT_YEAR_SEASON_SQL}) y USING (msg_id)
 """
+
+ANSWER_BRIEFING_QUESTIONS_SQL = f"""
+WITH k AS ({ads.DAILY_BRIEFING_KPIS_SQL}),
+m AS (
+  SELECT msg_id, DATE '1970-01-01' + CAST(floor((epoch(received_at) + 32400) / 86400) AS INTEGER) AS day
+  FROM ({FILTER_ALLOWED_MESSAGES_SQL}) WHERE regexp_matches(utterance, '브리핑|요약|리포트|현황') AND NOT regexp_matches(
+    utterance, '대기|미발송|팔리는|인기|순위|베스트셀러|best|매출|주문|객단가|AOV|광고|ROAS|CPA|재고|입고|출고|경쟁')
+),
+d AS (SELECT *, (SELECT max(date) FROM k WHERE date < m.day) AS data_date FROM m),
+a AS (
+  SELECT msg_id, data_date, CAST(day - data_date AS INTEGER) AS days_old, CASE WHEN data_date IS NULL
+    THEN '아직 수집된 브리핑 데이터가 없습니다.' ELSE concat_ws(chr(10), '📊 ' || data_date || ' 브리핑',
+    CASE WHEN shop_revenue > 0 THEN format('주문 {{:,}}건 / 매출 {{:,}}원 / 객단가 {{:,}}원', shop_order_count, shop_revenue,
+      CAST(trunc(shop_aov) AS BIGINT)) END,
+    format('광고비 {{:,}}원 / ROAS {{}}x ({{}})', CAST(trunc(spend) AS BIGINT), CAST(ad_roas AS VARCHAR), roas_band),
+    format('전환 {{:,}}건 / CPA {{:,}}원', CAST(trunc(ad_purchases) AS BIGINT), CAST(trunc(ad_cpa) AS BIGINT)),
+    CASE WHEN overall_assessment <> '' THEN '총평: ' || overall_assessment END,
+    CASE WHEN day - data_date >= 2 THEN '⚠️ ' || (day - data_date) || '일 전 데이터' END) END AS answer
+  FROM d LEFT JOIN k ON data_date = date
+)
+SELECT *, CASE WHEN length(answer) > 950 THEN left(answer, 947) || '...' ELSE answer END AS message FROM a
+"""

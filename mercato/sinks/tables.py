@@ -143,10 +143,10 @@ class TableStore:
         return df.checkpoint(eager=True)
 
     def upsert(self, name: str, df: DataFrame, keys: Sequence[str], stamp: str | None = None,
-               whole: bool = False) -> DataFrame:
+               covers: Column | None = None) -> DataFrame:
         """Insert or replace whole rows by key; returns the stored rows of the written keys.
 
-        With ``whole``, ``df`` is all that the table shall hold: rows with other keys are removed.
+        ``covers`` tells for which stored rows ``df`` is complete: those whose key it lacks are removed.
         """
         df = self.materialize(df)
         old = self.read(name, schema_text(df) + (f", `{stamp}` timestamp" if stamp else ""))
@@ -155,7 +155,9 @@ class TableStore:
             same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in df.columns]
             new = df.alias("n").join(old.alias("o"), reduce(Column.__and__, same), "left").select(
                 "n.*", F.coalesce(F.col(f"o.{stamp}"), F.current_timestamp()).alias(stamp))
-        others = old.limit(0) if whole else old.join(df.select(*keys), list(keys), "left_anti")
+        others = old.join(df.select(*keys), list(keys), "left_anti")
+        if covers is not None:
+            others = others.where(~covers)
         stored = self.overwrite(name, others.unionByName(new))
         return stored.join(df.select(*keys), list(keys), "left_semi")
 

@@ -20,6 +20,7 @@ CASES = {
     "paid_orders": (customers.paid_orders, customers.PAID_ORDERS_SQL),
     "customer_identity": (customers.customer_identity, customers.CUSTOMER_IDENTITY_SQL),
     "build_customer_summary": (customers.summary, customers.BUILD_CUSTOMER_SUMMARY_SQL),
+    "answer_briefing_questions": (messages.answer_briefing_questions, messages.ANSWER_BRIEFING_QUESTIONS_SQL),
     "customer_orders_flat": (customers.customer_orders_flat, customers.CUSTOMER_ORDERS_FLAT_SQL),
     "customer_kpis": (customers.customer_kpis, customers.CUSTOMER_KPIS_SQL),
     "paid_order_counts": (customers.paid_order_counts, customers.PAID_ORDER_COUNTS_SQL),

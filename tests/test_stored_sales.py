@@ -144,8 +144,49 @@ def test_chat_answers(spark):
     assert found[1].answer == "🏆 2026년 여름 인기 상품 TOP 1\n1. " + "A" * 55 + "...\n1,500개 판매 / 15,000원"
     assert found[3].answer == "📦 배송대기 현황\n총 2건 대기 중\nCoat: 1200개\nHat: 1개"
     assert found[4].answer == "📦 2026-07-01 주문/매출\n실제 주문: 4건\n실제 매출: 123,456원\n객단가: 30,864원\n실제 ROAS: 61.7x"
-    assert found[7].answer == "🏆 2020년 인기 상품 TOP 0" and found[6].answer is None
+    assert found[7].answer == "해당 조건의 판매 데이터가 없습니다." and found[6].answer == "아직 수집된 광고 데이터가 없습니다."
     assert found[2].answer.startswith("🏆 인기 상품 TOP 10\n1. AAA") and found[2].answer == found[2].message
     long = messages.answer_texts(asked, answers.withColumn("answer", F.repeat("answer", 20))).where("msg_id = 1").first()
     assert len(long.message) == 950 and long.message.endswith("...")
     assert messages.ads_answer(stats).first().answer.startswith("📊 2026-07-02 광고 ROAS\nROAS: 1.0x (")
+
+
+def test_briefing_answers(spark):
+    # Requests made up for the test: they come on 1, 2 and 5 July, shop time.
+    at = lambda day: dt.datetime(2026, 7, day, 3, tzinfo=dt.timezone.utc)
+    asked = messages.briefing_requests(spark.createDataFrame(
+        [(1, at(1), "브리핑"), (2, at(2), "현황 요약"), (3, at(5), "리포트"), (4, at(5), "주문 현황"), (5, at(5), "재고 요약"), (6, at(5), "hi")],
+        "msg_id bigint, received_at timestamp, utterance string"))
+    kpis = spark.createDataFrame([
+        (dt.date(2026, 7, 1), 1000.9, 2.5, "주의", 3.0, 333.0, 0, 0, 0.0, ""),
+        (dt.date(2026, 7, 2), 2000.0, 3.0, "양호", 1.0, 2000.0, 1200, 5000, 4.9, "좋음")],
+        "date date, spend double, ad_roas double, roas_band string, ad_purchases double, ad_cpa double, "
+        "shop_order_count bigint, shop_revenue bigint, shop_aov double, overall_assessment string")
+    found = {r.msg_id: r for r in messages.answer_briefings(asked, messages.briefing_texts(kpis)).collect()}
+    assert set(found) == {1, 2, 3}
+    assert tuple(found[1])[1:4] == (None, None, "아직 수집된 브리핑 데이터가 없습니다.")
+    assert tuple(found[2])[1:4] == (dt.date(2026, 7, 1), 1, "📊 2026-07-01 브리핑\n광고비 1,000원 / ROAS 2.5x (주의)\n전환 3건 / CPA 333원")
+    assert found[3].message == ("📊 2026-07-02 브리핑\n주문 1,200건 / 매출 5,000원 / 객단가 4원\n광고비 2,000원 / ROAS 3.0x (양호)\n"
+                                "전환 1건 / CPA 2,000원\n총평: 좋음\n⚠️ 3일 전 데이터")
+
+
+def test_single_days_equal_the_whole_refresh(spark, data_root, scratch_dir):
+    data = f"{data_root}/sf0.001"
+    whole, single = TableStore(spark, f"{scratch_dir}/whole"), TableStore(spark, f"{scratch_dir}/single")
+    nightly.nightly_refresh(spark, data, whole)
+    sales.load_product_sales(spark, data, single)
+    days = [dt.date(2026, 12, 30), dt.date(2026, 12, 31), dt.date(2026, 11, 2)]
+    nightly.store_days(spark, data, days[:1], single)
+    for _ in range(2):
+        report = {(r.day, r.table_name): r for r in nightly.store_days(spark, data, days[1:], single).collect()}
+    assert len(report) == 2 * len(nightly.DAILY_TABLES)
+    for name in nightly.DAILY_TABLES:
+        if name == sales.PRODUCT_SALES:
+            stored, want = [sales.stored_sales(st).withColumn("date", F.col("order_date")) for st in (single, whole)]
+            stored = stored.where("file_name is null")
+            want = want.where("file_name is null")
+        else:
+            stored, want = [spark.read.parquet(st.path(name)).drop("created_at") for st in (single, whole)]
+        assert _rows(stored.select(*want.columns)) == _rows(want.where(F.col("date").isin(days)))
+        for day in days[1:]:
+            assert report[day, name].row_count == want.where(F.col("date") == day).count()
