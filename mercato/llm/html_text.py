@@ -46,26 +46,38 @@ IMPLIED_END = {
 _PARAGRAPH_END = (TIGHT | SPACED) - {"li", "dt", "dd", "tr", "option", "optgroup", "body", "html", "caption", *_ROW_GROUPS}
 #: An end tag or implied end does not reach beyond these.
 _SCOPE = frozenset(("td", "th", "table", "caption", "button"))
-_UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+#: An invisible element keeps its place, and elements inside it can be visible again.
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.I)
+#: Numbers of character references: leading zeros, and more digits than any character has.
+_ZEROS = re.compile(r"&#([xX]?)0+(?=[0-9a-fA-F])")
+_NO_CHARACTER = re.compile(r"&#(?:[0-9]{8,}|[xX][0-9a-fA-F]{8,});?")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Node:
-    """An element with its attributes and its children (nodes and strings)."""
+    """An element with its attributes and its children (nodes and strings).
 
-    __slots__ = ("tag", "attributes", "children")
+    ``seen`` tells whether its own text is visible; ``box`` is the finished text of a table or drop-down list.
+    """
+
+    __slots__ = ("tag", "attributes", "children", "seen", "box")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.attributes, self.children, self.seen, self.box = tag, attributes, [], True, None
 
     def hidden(self) -> bool:
         return (
             self.tag in HIDDEN
             or "hidden" in self.attributes
             or (self.tag == "dialog" and "open" not in self.attributes)
-            or bool(_UNSEEN_STYLE.search(self.attributes.get("style") or ""))
+            or bool(_NOT_DISPLAYED.search(self.attributes.get("style") or ""))
         )
 
+    def visible_children(self) -> list[Node | str]:
+        """The children without the text of an invisible element."""
+        return self.children if self.seen else [child for child in self.children if isinstance(child, Node)]
+
 
 class TreeBuilder(HTMLParser):
     """Build a tree of nodes, ending elements where HTML implies it."""
@@ -108,6 +120,10 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.open[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """``<![...`` is a comment up to the next ``>``, as in a browser."""
+        return self.parse_bogus_comment(i)
+
 
 def _width(text: str) -> int:
     """Columns that a text takes in a fixed-width font."""
@@ -127,7 +143,8 @@ class Page:
     def write(self, text: str, keep_space: bool = False) -> None:
         if keep_space:
             first, *rest = text.replace("\r\n", "\n").split("\n")
-            self._add(first)
+            self._add((" " if self.space and self.line else "") + first)
+            self.space = False
             for part in rest:
                 self.newline()
                 self._add(part)
@@ -164,33 +181,63 @@ class Page:
 
 
 def _number(value: str | None, default: int, most: int = 1000) -> int:
-    return min(int(value), most) if value and value.strip().isdecimal() else default
+    digits = (value or "").strip()
+    if not digits.isdecimal():
+        return default
+    return most if len(digits.lstrip("0")) > len(str(most)) else min(int(digits[-20:]), most)
+
+
+def _cells(row: Node, above: dict[int, int], loose: Node) -> list[list[str]]:
+    """The cells of a row as lines of text, empty where a cell spans columns or reaches down from above.
+
+    ``above`` counts for each column the rows that such a cell still covers.
+    """
+    cells: list[list[str]] = []
+
+    def skip_covered() -> None:
+        while above.get(len(cells), 0) > 0:
+            above[len(cells)] -= 1
+            cells.append([""])
+
+    for cell in row.visible_children():
+        if isinstance(cell, str) or cell.tag not in ("td", "th"):
+            loose.children.append(cell)
+        elif not cell.hidden():
+            skip_covered()
+            columns = range(len(cells), len(cells) + max(1, _number(cell.attributes.get("colspan"), 1)))
+            cells.extend([render(cell).split("\n"), *([[""]] * (len(columns) - 1))])
+            # No rows at all means all that follow.
+            if (rows := _number(cell.attributes.get("rowspan"), 1, 65534) or 65534) > 1:
+                above.update(dict.fromkeys(columns, rows - 1))
+    last = max((column for column, rows in above.items() if rows > 0 and column >= len(cells)), default=-1)
+    while len(cells) <= last:
+        skip_covered()
+        if len(cells) <= last:
+            cells.append([""])
+    return cells
 
 
 def _table(node: Node) -> str:
     """A table's caption and rows; cells of one column start at one position. Rows of other tables stay theirs."""
-    rows, captions, pending = [], [], list(reversed(node.children))
+    rows, captions, pending = [], [], list(reversed(node.visible_children()))
     # What stands in a table but in no cell is shown before it.
     loose = Node("div", {})
+    above: dict[int, int] = {}
     while pending:
         child = pending.pop()
-        if isinstance(child, str):
+        if child is None:
+            above = {}
+        elif isinstance(child, str):
             loose.children.append(child)
         elif child.hidden():
             continue
         elif child.tag == "caption":
             captions.append(render(child))
         elif child.tag in _ROW_GROUPS:
-            pending.extend(reversed(child.children))
+            # Cells reach down to the end of their group at most.
+            pending.extend([None, *reversed(child.visible_children()), None])
         elif child.tag == "tr":
-            cells = []
-            for cell in child.children:
-                if isinstance(cell, str) or cell.tag not in ("td", "th"):
-                    loose.children.append(cell)
-                elif not cell.hidden():
-                    cells.append(render(cell).split("\n"))
-                    cells.extend([[""]] * (_number(cell.attributes.get("colspan"), 1) - 1))
-            rows.append(cells)
+            rows.append(_cells(child, above, loose))
         else:
             loose.children.append(child)
     widths: list[int] = []
@@ -211,7 +258,7 @@ def _chosen(select: Node) -> str | None:
     """What a closed drop-down list shows: its last selected option or else the first; None for an open list."""
     if "multiple" in select.attributes or _number(select.attributes.get("size"), 1) > 1:
         return None
-    options, pending = [], list(reversed(select.children))
+    options, pending = [], select.children[::-1]
     while pending:
         child = pending.pop()
         if isinstance(child, Node) and not child.hidden():
@@ -225,13 +272,14 @@ def _chosen(select: Node) -> str | None:
 
 
 def render(top: Node) -> str:
-    """The visible text below a node. Nesting has no limit: the walk keeps its own stack."""
+    """The visible text below a node, whose tables and lists are finished. The walk keeps its own stack."""
     page = Page()
-    stack: list[tuple] = [("in", child, (), False) for child in reversed(top.children)]
+    stack: list[tuple] = [("in", child, None, False) for child in reversed(top.visible_children())]
     while stack:
-        step, node, lists, kept_space = stack.pop()
+        # ``items`` is the innermost list around the node: its tag, next number and depth.
+        step, node, items, kept_space = stack.pop()
         if step == "out":
-            page.block(node.tag in SPACED and not (lists and node.tag in ("ul", "ol", "menu")))
+            page.block(node.tag in SPACED and not (items and node.tag in ("ul", "ol", "menu")))
             continue
         if isinstance(node, str):
             page.write(node, kept_space)
@@ -243,29 +291,29 @@ def render(top: Node) -> str:
             page.newline()
             continue
         if tag == "img":
-            page.write(node.attributes.get("alt") or "")
+            page.write(node.attributes.get("alt") or "" if node.seen else "")
             continue
-        if tag == "select" and (chosen := _chosen(node)) is not None:
-            page.write(f" {chosen} ")
+        if tag == "select" and node.box is not None:
+            page.write(f" {node.box} " if node.seen else " ")
             continue
         if tag == "table":
             page.block(True)
-            if grid := _table(node):
-                page.write(grid, True)
+            if node.box:
+                page.write(node.box, True)
             page.block(True)
             continue
         is_block = tag in TIGHT or tag in SPACED
         if is_block:
-            page.block(tag in SPACED and not (lists and tag in ("ul", "ol", "menu")))
-            stack.append(("out", node, lists, False))
+            page.block(tag in SPACED and not (items and tag in ("ul", "ol", "menu")))
+            stack.append(("out", node, items, False))
         if tag in ("ul", "ol", "menu"):
-            start = _number((node.attributes.get("start")), 1, 10**9)
-            lists = (*lists[-20:], [tag, start])
+            items = [tag, _number(node.attributes.get("start"), 1, 10**9), items[2] + 1 if items else 0]
         elif tag == "li":
-            kind = lists[-1] if lists else ["ul", 1]
-            page.write("  " * max(0, len(lists) - 1) + (f"{kind[1]}. " if kind[0] == "ol" else "- "), True)
+            kind = items or ["ul", 1, 0]
+            if node.seen:
+                page.write("  " * kind[2] + (f"{kind[1]}. " if kind[0] == "ol" else "- "), True)
             kind[1] += 1
-        children = node.children
+        children = node.visible_children()
         if tag == "details" and "open" not in node.attributes:
             children = [c for c in children if isinstance(c, Node) and c.tag == "summary"][:1]
         if tag == "mfrac":
@@ -273,15 +321,32 @@ def render(top: Node) -> str:
             children = [above, "/", *below]
         elif tag in APART:
             children = [" ", *children, " "]
-        stack.extend(("in", child, lists, kept_space or tag in ("pre", "textarea")) for child in reversed(children))
+        stack.extend(("in", child, items, kept_space or tag in ("pre", "textarea")) for child in reversed(children))
     return page.text()
 
 
+def _finish_boxes(root: Node) -> None:
+    """Tell for every element whether it is visible, then lay out tables and drop-down lists, the inner ones first."""
+    boxes, pending = [], [root]
+    while pending:
+        node = pending.pop()
+        if node.tag in ("table", "select"):
+            boxes.append(node)
+        for child in node.children:
+            if isinstance(child, Node):
+                told = _VISIBILITY.findall(child.attributes.get("style") or "")
+                child.seen = told[-1].lower() == "visible" if told else node.seen
+                pending.append(child)
+    for node in reversed(boxes):
+        node.box = _table(node) if node.tag == "table" else _chosen(node)
+
+
 def visible_text(html: str | None) -> str:
     """The visible text of a page; empty for null, empty and invisible pages."""
     builder = TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(_NO_CHARACTER.sub("\ufffd", _ZEROS.sub(r"&#\1", html or "")))
     builder.close()
+    _finish_boxes(builder.root)
     return render(builder.root)
 
 
@@ -298,5 +363,5 @@ def visible_text_column(html: Column) -> Column:
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """All rows and columns of ``pages`` with ``text`` in place of the HTML; an older column ``text`` is replaced."""
-    own = pages.withColumn("_html", F.col(html)).drop("text", html)
-    return own.withColumn("text", visible_text_column(F.col("_html"))).drop("_html")
+    others = [F.col(f"`{c}`") for c in pages.columns if c not in ("text", html)]
+    return pages.select(*others, visible_text_column(F.col(html)).alias("text"))
