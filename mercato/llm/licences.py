@@ -1,15 +1,17 @@
 """Find licence notices in documents by conditional compression.
 
 A passage that repeats a known notice shrinks far more when the compressor has
-that notice as its dictionary. The words around every cue are compared with each
-notice; those alike must also shrink with the notice as a raw zstandard
-dictionary. The differences in wording are returned, and a block with too many
-of them, or with one that names another licence, holds no such notice.
+that notice as its dictionary. The words around every cue are compressed with each
+notice as a raw zstandard dictionary, and the notices are ranked by the bytes that
+they save. The first one whose wording the block confirms is found: a block that
+differs from it in too many words, or in one that names another licence, holds
+another notice or none. The differences in wording are returned.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -74,6 +76,7 @@ NOTICES = {
         _GNU.format("library", "Lesser General Public License", "3"),
     ),
     "MIT": (
+        "Distributed under the MIT License.",
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -85,6 +88,10 @@ NOTICES = {
     ),
 }
 
+#: One-line notices that name a licence by its identifier; the GNU licences have identifiers of their own.
+_LINES = ("SPDX-License-Identifier: {}", "License: {}")
+_GNU_SUFFIXES = ("", "-only", "-or-later")
+
 #: Least share of a notice's words that a block must repeat in order.
 MIN_MATCH = 0.85
 #: Every notice has one of these; blocks without any are no candidates.
@@ -94,18 +101,30 @@ _NAMES = frozenset("affero apache attribution bsd by commons isc lesser mit mozi
                    "sharealike".split())
 #: After the conditions that all BSD licences share: the third one, or the disclaimer that follows the last.
 _BSD_NEXT = re.compile(r"neither[\W_]+the[\W_]+names?\b|this[\W_]+software[\W_]+is[\W_]+provided", re.I)
-#: Words that a block has before and after its cue, more than the longest notice has.
-BLOCK_WORDS = 70
+#: Words that a notice in a text may have, and those that a block has before and after its cue.
+NOTICE_WORDS = 70
+BLOCK_WORDS = 140
 _WORD = re.compile(r"[\w+]+(?:[.\-/][\w]+)*")
 
 
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
+
+
+def _all_notices() -> list[tuple[str, str]]:
+    """(licence, notice) of all notices, one-line forms included."""
+    lines = [(name, line.format(name + suffix)) for name in NOTICES for line in _LINES
+             for suffix in (_GNU_SUFFIXES if "GPL" in name else ("",))]
+    return [(name, notice) for name, notices in NOTICES.items() for notice in notices] + lines
+
+
 @lru_cache(1)
-def _compressors() -> list[tuple[str, str, zstandard.ZstdCompressor]]:
-    """(licence, notice, compressor that knows the notice)."""
+def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
+    """(licence, words of a notice, compressor that knows the notice)."""
     return [
-        (name, notice, zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            _plain(notice).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-        for name, notices in NOTICES.items() for notice in notices
+        (name, _words(notice), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+            " ".join(_words(notice)).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+        for name, notice in _all_notices()
     ]
 
 
@@ -114,27 +133,12 @@ def _bare_compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3)
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
-
-
-def _plain(text: str) -> str:
-    return " ".join(_words(text))
-
-
-def candidate_block(text: str, low: int, cue: re.Match) -> tuple[int, str]:
-    """(first character, block): the words around a cue, from ``low`` on and within its paragraph.
-
-    A notice may be wrapped over several lines but not over an empty one.
-    """
-    low = max(low, cue.start() - 40 * BLOCK_WORDS)
-    low = max(low, text.rfind("\n\n", low, cue.start()) + 2 if "\n\n" in text[low : cue.start()] else low)
-    high = text.find("\n\n", cue.end(), cue.end() + 40 * BLOCK_WORDS)
-    high = high if high >= 0 else min(len(text), cue.end() + 40 * BLOCK_WORDS)
-    before = [word.start() for word in _WORD.finditer(text, low, cue.start())][-BLOCK_WORDS:]
-    after = [word.end() for word in _WORD.finditer(text, cue.start(), high)][:BLOCK_WORDS]
-    start = before[0] if before else cue.start()
-    return start, text[start : after[-1]]
+def savings(block: str) -> list[tuple[int, str, list[str]]]:
+    """(bytes saved, licence, words of the notice) of all notices that shorten a block, the most useful first."""
+    data = block.encode()
+    alone = len(_bare_compressor().compress(data))
+    found = [(alone - len(compressor.compress(data)), name, words) for name, words, compressor in _compressors()]
+    return sorted((saving for saving in found if saving[0] > 0), key=lambda saving: -saving[0])
 
 
 def _names(words: list[str]) -> set[str]:
@@ -168,41 +172,55 @@ def _compare(wanted: list[str], words: list[str]) -> tuple[float, tuple[str, ...
 
 
 @lru_cache(100_000)
-def identify(block: str) -> tuple[str, float, int, tuple[str, ...], int, int] | None:
-    """(licence, match, bytes saved, wording differences, first word, words read) of a block, or None without a notice.
+def notices_in(block: str) -> tuple[tuple[str, float, int, tuple[str, ...], int, int], ...]:
+    """(licence, match, bytes saved, wording differences, first word, end) of the notices in a block of plain words.
 
-    ``match`` is the share of the notice's words that the block repeats in order. Of several notices the one that
-    begins first wins, then the better match, the one that saves more bytes, and the one with fewer differences.
+    ``match`` is the share of the notice's words that the block repeats in order. The notice that saves most bytes and
+    whose wording is confirmed comes first; then the words before and after it are searched in the same way.
     """
-    words = _words(block)
-    data = " ".join(words).encode()
-    alone = len(_bare_compressor().compress(data))
-    best = None
-    for name, notice, compressor in _compressors():
-        if not (compared := _compare(_words(notice), words)):
-            continue
-        match, differences, first, end = compared
-        saving = alone - len(compressor.compress(data))
-        rank = (-first, match, saving, -len(differences))
-        if saving > 0 and (best is None or rank > best[0]):
-            best = (rank, (name, match, saving, differences, first, end))
-    return best and best[1]
+    if not _CUE.search(block):
+        return ()
+    words = block.split()
+    for saving, name, notice in savings(block):
+        if compared := _compare(notice, words):
+            match, differences, first, end = compared
+            later = [(*found[:4], found[4] + end, found[5] + end) for found in notices_in(" ".join(words[end:]))]
+            return (*notices_in(" ".join(words[:first])), (name, match, saving, differences, first, end), *later)
+    return ()
+
+
+def _around(text: str, words: list[re.Match], cue: int, low: int) -> tuple[int, int]:
+    """The words around one with a cue, from ``low`` on and within its paragraph, as first one and end."""
+    apart = lambda k: "\n\n" in text[words[k - 1].end() : words[k].start()]
+    first, end = cue, cue + 1
+    while first > max(low, cue - BLOCK_WORDS) and not apart(first):
+        first -= 1
+    while end < min(len(words), cue + BLOCK_WORDS) and not apart(end):
+        end += 1
+    return first, end
 
 
 def scan(text: str) -> list[dict]:
     """The licence notices of a text, in order; ``position`` is that of the first word."""
-    found, read = [], 0
-    for cue in _CUE.finditer(text):
-        while cue.start() >= read:
-            start, block = candidate_block(text, read, cue)
-            if not (notice := identify(block)):
-                break
-            name, match, saving, differences, first, end = notice
-            words = list(_WORD.finditer(block))
-            read = start + words[end - 1].end()
-            if name == "BSD-3-Clause" and (after := _BSD_NEXT.search(text, read, read + 3000)):
-                name = name if after[0][0] in "nN" else "BSD-2-Clause"
-            found.append({"licence": name, "position": start + words[first].start(), "match": match,
+    cues = [cue.start() for cue in _CUE.finditer(text)]
+    words = list(_WORD.finditer(text)) if cues else []
+    starts = [word.start() for word in words]
+    # What follows the conditions of a BSD licence tells which one it is.
+    after_bsd = [(match.start(), match[0][0] in "nN") for match in _BSD_NEXT.finditer(text)] if cues else []
+    found, read, searched = [], 0, 0
+    for cue in cues:
+        place = bisect_right(starts, cue) - 1
+        if place < max(read, searched):
+            continue
+        low, high = _around(text, words, place, read)
+        # A notice around a later cue may reach beyond the block, unless the paragraph ends there.
+        searched = high - NOTICE_WORDS if high == place + BLOCK_WORDS else high
+        for name, match, saving, differences, first, end in notices_in(" ".join(w[0].lower() for w in words[low:high])):
+            read = low + end
+            if name == "BSD-3-Clause":
+                following = bisect_right(after_bsd, (words[read - 1].end(), False))
+                name = name if following == len(after_bsd) or after_bsd[following][1] else "BSD-2-Clause"
+            found.append({"licence": name, "position": starts[low + first], "match": match,
                           "saved_bytes": saving, "differences": list(differences)})
     return found
 

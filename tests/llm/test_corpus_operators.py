@@ -332,3 +332,32 @@ def test_standard_headers_name_their_licence():
         "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format("3. Neither the name of the owner may be used.\n\n")}
     assert {name: [n["licence"] for n in licences.scan(text)] for name, text in headers.items()} == {
         name: [name] for name in headers}
+
+
+def test_savings_rank_the_notices():
+    """Both notices are confirmed by their wording; the one that explains more of the block wins."""
+    text = licences.NOTICES["Apache-2.0"][1]
+    ranked = licences.savings(" ".join(licences._words(text)))
+    assert ranked[0][1:] == ("Apache-2.0", licences._words(text))
+    confirmed = [" ".join(words) for _, _, words in ranked if licences._compare(words, licences._words(text))]
+    assert len(confirmed) > 1
+    assert licences.scan(text)[0]["saved_bytes"] == ranked[0][0] > next(
+        saving for saving, _, words in ranked if " ".join(words) == confirmed[1])
+
+
+def test_one_line_notices():
+    found = {text: [n["licence"] for n in licences.scan(text)] for text in (
+        "SPDX-License-Identifier: MIT", "License: MIT", "Distributed under the MIT license", "a license to kill",
+        "// SPDX-License-Identifier: GPL-2.0-or-later\n\nint main()", "License: MIT\n\n" + "word " * 3000 + "License: ISC")}
+    assert list(found.values()) == [["MIT"], ["MIT"], ["MIT"], [], ["GPL-2.0"], ["MIT", "ISC"]]
+
+
+def test_notices_in_a_crowd_of_cues_and_far_apart_words():
+    notice = " ".join(licences.NOTICES["MPL-2.0"][0].split()[:30])
+    assert [n["licence"] for n in licences.scan("license x " * 500 + licences.NOTICES["MPL-2.0"][0] + " license x" * 500)] == ["MPL-2.0"]
+    spread = (" " + "/" * 200 + "\n").join(licences.NOTICES["MPL-2.0"][0].split())
+    assert [n["licence"] for n in licences.scan(spread)] == ["MPL-2.0"] and licences.scan(notice[:60]) == []
+
+
+def test_licence_scan_of_an_empty_table(spark):
+    assert licences.scan_licences(_docs(spark, []).limit(0)).count() == 0
