@@ -179,6 +179,8 @@ def first_of_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataF
     grouped = _grouped(docs, "doc_id", "text", shingle_words)
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("content"))
     kept = grouped.groupBy("label").agg(F.min(order).alias("first")).select(
-        F.col("first.doc_id").alias("_id"), F.col("first.content").alias("_content"))
-    matches = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_content"))
-    return docs.join(kept, matches).dropDuplicates(["_id", "_content"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+        F.col("first.doc_id").alias("kept_id"), F.col("first.content").alias("kept_content"))
+    # Packed, columns of ``docs`` can't clash with those of the join.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("content"))
+    matches = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("content") == F.col("kept_content"))
+    return rows.join(kept, matches).dropDuplicates(["doc_id", "content"]).select("row.*")

@@ -37,19 +37,14 @@ _SENTENCE = re.compile(rb"[^.!?\n]*(?:[.!?]+(?=[ \t\r\n]|$)[ \t\r]*\n?|[.!?]+|\n
 
 def sentences(text: bytes) -> list[bytes]:
     """The sentences of a text, each with what follows it up to the next; joined they are the text."""
-    parts: list[bytes] = []
-    open_end = False
+    begins, open_end = [], False
     for match in _SENTENCE.finditer(text):
-        part = match[0]
-        if not part:
-            continue
-        if open_end:
-            parts[-1] += part
-        else:
-            parts.append(part)
-        # A mark inside a word, as in a number or an address, ends no sentence.
-        open_end = part[-1:] in (b".", b"!", b"?") and match.end() < len(text)
-    return parts
+        if part := match[0]:
+            if not open_end:
+                begins.append(match.start())
+            # A mark inside a word, as in a number or an address, ends no sentence.
+            open_end = part[-1:] in (b".", b"!", b"?") and match.end() < len(text)
+    return [text[a:b] for a, b in pairwise([*begins, len(text)])]
 
 
 def pieces(text: bytes) -> list[tuple[int, bytes]]:

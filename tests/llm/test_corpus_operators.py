@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -361,3 +362,19 @@ def test_notices_in_a_crowd_of_cues_and_far_apart_words():
 
 def test_licence_scan_of_an_empty_table(spark):
     assert licences.scan_licences(_docs(spark, []).limit(0)).count() == 0
+
+
+def test_near_duplicates_keep_columns_of_any_name(spark):
+    rows = [(1, _text(1), "a", 7, 1), (2, _text(1), "b", 8, 2), (3, _text(2), "c", 9, 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _id string, content int, kept_id int")
+    found = simhash.first_of_group(docs)
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [rows[0], rows[2]]
+
+
+def test_sentences_of_a_text_full_of_marks():
+    text = b"see v1.2.3.4 at a.b.c! Now? " * 50_000 + b"1." * 500_000
+    began = time.process_time()
+    found = spans.sentences(text)
+    assert b"".join(found) == text and found[0] == b"see v1.2.3.4 at a.b.c! " and len(found) == 100_001
+    assert time.process_time() - began < 10
