@@ -68,11 +68,14 @@ class TableStore:
         """What the folder of each version holds: partition folders or files, and marks."""
         jvm = self.spark.sparkContext._jvm
         plain = re.sub(r"([][{}*?\\])", r"\\\1", f"{self.root}/{name}")
-        found = self._files().globStatus(jvm.org.apache.hadoop.fs.Path(f"{plain}/{VERSION}=*/*"))
+        folders = f"{plain}/{VERSION}=*"
         versions: dict[int, set[str]] = {}
-        for path in jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found) or ():
-            version, entry = path.toString().rsplit("/", 2)[1:]
-            versions.setdefault(int(version.partition("=")[2]), set()).add(entry)
+        # A write that failed early may have left an empty folder.
+        for pattern in (folders, f"{folders}/*"):
+            found = self._files().globStatus(jvm.org.apache.hadoop.fs.Path(pattern))
+            for path in jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found) or ():
+                version, _, entry = path.toString().rpartition(f"/{VERSION}=")[2].partition("/")
+                versions.setdefault(int(version), set()).add(entry)
         return dict(sorted(versions.items()))
 
     def _layers(self, name: str) -> dict[int, set[str]]:
@@ -135,7 +138,7 @@ class TableStore:
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Rebuild a table (optionally partitioned) and return it read back."""
         self._write(df, name, partition_by)
-        return self.read(name, schema_text(df))
+        return self.read(name, schema_text(df)).select(*df.columns)
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to the shared checkpoint folder and return it read from there (lineage cut)."""

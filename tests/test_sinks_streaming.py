@@ -230,7 +230,7 @@ def test_replaced_partitions_leave_the_others_and_survive_a_stop(spark, scratch_
         st.replace_partitions("t", broken, "slot", ["a"])
     assert stored() == [(1, "a"), (4, "b"), (5, "c")]
     pruned = st.read_partitions("t", "v int, slot string", "slot", ["b"])
-    assert "PartitionFilters: [slot" in pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(slot" in pruned._jdf.queryExecution().executedPlan().toString()
     assert [r.v for r in pruned.collect()] == [4] and st.row_count("t") == 3
 
 
