@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.simhash import HASH_SEED, shingle_hashes
+from mercato.session import shared_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -148,14 +150,12 @@ def _stretches(numbers: list[int]) -> list[tuple[int, int]]:
     return found
 
 
-def _item_passes(items: DataFrame, pass_bytes: int):
-    """The items as lists of (item id, text) of bounded size; all but the last dealt out by hash."""
+def _item_passes(items: DataFrame, pass_bytes: int) -> list[DataFrame]:
+    """The usable items, dealt out by hash to as many tables as keep each below a bounded size."""
     usable = items.select("item_id", "text").where("text is not null").distinct()
     total = usable.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     passes = -(-total // pass_bytes)
-    for number in range(passes):
-        part = usable.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(passes)) == number)
-        yield [(row.item_id, row.text.encode("utf-8", "replace")) for row in part.collect()]
+    return [usable.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(passes)) == number) for number in range(passes)]
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
@@ -165,15 +165,32 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, pass_bytes: int = PASS
     ``MIN_SIMILARITY`` or more; the best window is given, the first one on ties. Items of fewer than
     ``SHINGLE_WORDS`` words are found where all their words stand in a row. Null and empty texts
     hold nothing, repeated rows are searched each. An older column ``passages`` is replaced.
-    """
-    found = docs.withColumn("passages", F.array().cast(PASSAGES))
-    for part in _item_passes(items, pass_bytes):
-        found = found.withColumn("passages", F.concat("passages", _search(part)(F.col("text")).cast(PASSAGES)))
-    return found
-
 
-def _search(items: list[tuple[int, bytes]]):
-    """A function from a text column to the passages of these items."""
+    Items beyond ``pass_bytes`` take further passes, which run one after another: whatever the benchmark's size, a
+    task and the driver hold the index of one pass. Each pass stores only what it finds.
+    """
+    none = F.array().cast(PASSAGES)
+    parts = _item_passes(items, pass_bytes)
+    if len(parts) < 2:
+        return docs.withColumn("passages", _search(parts[0])(F.col("text")) if parts else none)
+    shared_dir(docs.sparkSession)
+    # A digest stands for the text, so that copies are stored once and the passes move no texts.
+    digest = F.md5("text").alias("digest")
+    found = [
+        docs.select(digest, _search(part)(F.col("text")).alias("found")).where(F.size("found") > 0)
+        .dropDuplicates(["digest"]).checkpoint()
+        for part in parts
+    ]
+    by_text = reduce(DataFrame.unionAll, found).groupBy("digest").agg(
+        F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "passages"]
+    rows = docs.select(F.struct(*kept).alias("row"), digest).join(by_text, "digest", "left")
+    return rows.select("row.*", F.coalesce("found", none).alias("passages"))
+
+
+def _search(part: DataFrame):
+    """A function from a text column to the passages of the items of one pass."""
+    items = [(row.item_id, row.text.encode("utf-8", "replace")) for row in part.collect()]
     index = ItemIndex.of([(number, text) for number, (_, text) in enumerate(items)])
     ids = [item_id for item_id, _ in items]
     fields = [("item_id", pa.int64()), ("first_word", pa.int32()), ("words", pa.int32()), ("similarity", pa.float64())]
@@ -191,8 +208,13 @@ def _search(items: list[tuple[int, bytes]]):
 
 
 def without_benchmark_passages(docs: DataFrame, items: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of a benchmark item, with their columns."""
+    """The rows of ``docs`` that hold no passage of a benchmark item, with their columns.
+
+    An item of fewer than ``SHINGLE_WORDS`` words, such as a one-word answer, stands in many texts by chance. It
+    rejects only documents that consist of it.
+    """
     kept = [F.col(f"`{c}`") for c in docs.columns]
-    searched = docs.select(F.struct(*kept).alias("row"), "text")
-    clean = benchmark_passages(searched, items, pass_bytes).where(F.size("passages") == 0)
-    return clean.select("row.*")
+    searched = benchmark_passages(docs.select(F.struct(*kept).alias("row"), "text"), items, pass_bytes)
+    text_words = F.size(F.split(F.btrim("text", F.lit(" \t\n\v\f\r")), r"[ \t-\r]+"))
+    leaked = F.exists("passages", lambda p: (p["words"] >= SHINGLE_WORDS) | (p["words"] == text_words))
+    return searched.where(~leaked).select("row.*")

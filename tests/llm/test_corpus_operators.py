@@ -214,8 +214,28 @@ def test_benchmark_passages_match_brute_force(spark):
         found = decontamination.benchmark_passages(_docs(spark, rows), benchmark, pass_bytes)
         assert sorted((r.doc_id or 0, p.item_id) for r in found.collect() for p in r.passages) == want
     assert (1, 2) in want and (3, 3) in want and not any(k == 6 for _, k in want)
-    clean = decontamination.without_benchmark_passages(_docs(spark, rows), benchmark)
-    assert clean.columns == ["doc_id", "text", "lang"] and clean.count() == len(rows) - 3
+    for pass_bytes in (1 << 20, 300):
+        clean = decontamination.without_benchmark_passages(_docs(spark, rows), benchmark, pass_bytes)
+        assert clean.columns == ["doc_id", "text", "lang"] and clean.count() == len(rows) - 3
+
+
+def test_passes_search_with_one_index_each(spark):
+    items = spark.createDataFrame([(k, _text(1000 + k, 20)) for k in range(12)], "item_id bigint, text string")
+    # Copies of a text, and columns named like those that the search makes.
+    both = f"{_text(1002, 20)} {_text(1)} {_text(1009, 20)}"
+    docs = _docs(spark, [(1, both), (1, both), (2, both), (3, None)]).withColumn("digest", F.lit("d")).withColumn("found", F.lit(1))
+    found = decontamination.benchmark_passages(docs, items, 400)
+    assert found.columns == ["doc_id", "text", "lang", "digest", "found", "passages"]
+    assert sorted((r.doc_id, [p.item_id for p in r.passages]) for r in found.collect()) == [
+        (1, [2, 9]), (1, [2, 9]), (2, [2, 9]), (3, [])]
+    # The last plan only reads what the passes stored.
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()
+
+
+def test_short_items_reject_only_texts_that_consist_of_them(spark):
+    items = spark.createDataFrame([(1, "the"), (2, "New York")], "item_id bigint, text string")
+    docs = _docs(spark, [(1, "the cat sat in New York"), (2, " The\n"), (3, "new \t york"), (4, ""), (5, None)])
+    assert {r.doc_id for r in decontamination.without_benchmark_passages(docs, items).collect()} == {1, 4, 5}
 
 
 def test_short_benchmark_items_are_found_inside_texts():
