@@ -6,6 +6,10 @@ word becomes a lattice of the letters that each sign may stand for, and a
 Viterbi search picks the path that a trigram model of the corpus's own letters
 finds likeliest. The restored words and their stems then score the document.
 
+Few words of a text can be a telling one in disguise. Those are found first, in
+one pass over the text with look-alikes folded, repeats and blanks taken out;
+only they are restored.
+
 What is learned: letter trigrams of all documents, and from labelled documents
 how much each word or stem tells about toxicity.
 """
@@ -15,8 +19,9 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -55,11 +60,13 @@ _BLOCK = 1 << 21
 _MEMORY = 300_000
 
 _WORD = re.compile(r"\w+")
-_SPACED = re.compile(r"(?<![^ \t-\r])(?:[^ \t-\r] ){2,}[^ \t-\r](?![^ \t-\r])")
+_SPACED = re.compile(r"(?<!\S)(?:\S\s+){2,}\S(?!\S)")
 _REPEATED = re.compile(r"(\w)\1\1")
-_DOUBLED = re.compile(r"([^\W_])\1+")
-#: Longer tokens are no words with a true double letter among doubled ones.
-_LONGEST_WORD = 40
+_DOUBLED = re.compile(r"([^\W_])\1")
+#: Log probabilities that a writer doubles a letter: of one who does so often, and of one who does so once.
+DOUBLING = (math.log(0.1), math.log(0.001))
+#: Letters of a word parted by blanks that may lie beyond the telling stem.
+_SPLIT_REST = 2
 _EDGE = "\"'“”„«»()[]{}<>.,;:!?¿¡*#%&$~-_=|/\\…"
 
 
@@ -109,29 +116,28 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
     return np.log((cube + 5 * pair[None]) / (cube.sum(2)[:, :, None] + 5)).astype(np.float32)
 
 
-def restore(token: str, model: np.ndarray, least: int = 0) -> str:
+def restore(token: str, model: np.ndarray, least: int = 0, doubling: float | None = None) -> str:
     """The likeliest plain word behind a disguised one (lower case), by Viterbi search over its lattice.
 
     Look-alikes become one of their letters, separators vanish, and a letter that stands three times or more in a
-    row may stand once or twice. With ``least``, the token may be several words of at least one or two letters, which
-    blanks then part. States are the last two letters, so time grows with the token's length only.
+    row may stand once or twice; so may one that stands twice, given the log probability ``doubling``. With ``least``, the token may be several
+    words of at least one or two letters, which blanks then part. States are the last two letters, so time grows with
+    the token's length only.
     """
     paths = {(0, 0): (0.0, None)}
-    runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", token, re.S)]
-    for sign, length in runs:
-        if sign in SEPARATORS or (sign not in _CODE and sign not in LOOKALIKES):
+    for sign, length in ((m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", token, re.S)):
+        spellings = sign_spellings(sign, length, doubling)
+        if not spellings:
             continue
-        spellings = [letter * n for letter in LOOKALIKES.get(sign, sign)
-                     for n in ((length,) if length < 3 else (1, 2))]
         if least:
-            spellings += [" ".join(spelling) for spelling in spellings if len(spelling) == 2]
-            spellings += [" " + spelling for spelling in spellings if paths.keys() != {(0, 0)}]
+            spellings += [(" ".join(spelling), cost) for spelling, cost in spellings if len(spelling) == 2]
+            spellings += [(" " + spelling, cost) for spelling, cost in spellings if paths.keys() != {(0, 0)}]
         best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
-        for (a, b), (cost, path) in paths.items():
-            for spelling in spellings:
+        for (a, b), (before, path) in paths.items():
+            for spelling, cost in spellings:
                 if spelling[0] == " " and a == 0 and least > 1:
                     continue
-                x, y, score = a, b, cost
+                x, y, score = a, b, before + cost
                 for letter in spelling:
                     code = _CODE.get(letter, 0)
                     score += float(model[x, y, code])
@@ -139,7 +145,7 @@ def restore(token: str, model: np.ndarray, least: int = 0) -> str:
                 if (x, y) not in best or score > best[x, y][0]:
                     best[x, y] = (score, (path, spelling))
         paths = best
-    _, path = max(((cost + float(model[a, b, 0]), path) for (a, b), (cost, path) in paths.items()),
+    _, path = max(((score + float(model[a, b, 0]), path) for (a, b), (score, path) in paths.items()),
                   key=lambda end: end[0])
     letters = []
     while path:
@@ -148,6 +154,16 @@ def restore(token: str, model: np.ndarray, least: int = 0) -> str:
     return "".join(reversed(letters))
 
 
+def sign_spellings(sign: str, length: int, doubling: float | None = None) -> list[tuple[str, float]]:
+    """What ``length`` equal signs in a row may stand for, with log probabilities; nothing for a separator."""
+    if sign in SEPARATORS or (sign not in _CODE and sign not in LOOKALIKES):
+        return []
+    counts = [(min(length, 2), 0.0)]
+    if length > 2 or length == 2 and doubling is not None:
+        counts.append((1, 0.0 if length > 2 else doubling))
+    return [(letter * n, cost) for letter in LOOKALIKES.get(sign, sign) for n, cost in counts]
+
+
 def disguised(token: str) -> bool:
     """Whether a lower-case token mixes letters with other signs, or repeats a letter three times."""
     if token.isalpha():
@@ -155,15 +171,6 @@ def disguised(token: str) -> bool:
     return any(c in _CODE for c in token) and len(token) > 2
 
 
-def undoubled(token: str) -> set[str]:
-    """The token with its doubled letters written once: all of them, or all but one that is truly double."""
-    runs = list(_DOUBLED.finditer(token))
-    if not runs:
-        return set()
-    kept = [None, *(runs if 1 < len(runs) and len(token) <= _LONGEST_WORD else ())]
-    return {_DOUBLED.sub(lambda m: m[0] if k and m.start() == k.start() else m[1], token) for k in kept}
-
-
 def terms(word: str) -> list[str]:
     """A word and its stems, which end in ``*``."""
     return [word, *(word[:n] + "*" for n in STEM_LETTERS if len(word) >= n)]
@@ -179,21 +186,20 @@ class Restorer:
     def words(self, token: str) -> tuple[str, ...]:
         """The plain words of one token as it stands in a text."""
         found = self.known.get(token)
-        if found is None and " " in token:
-            run = token.replace(" ", "")
+        if found is None and token[1:2].isspace():
+            run = "".join(token.split())
             # Words of one letter are common in some texts and break up others, so both readings are taken.
             parts = {run, run[1:], run[:-1], *(word for least in (1, 2) for word in restore(run.lower(), self.model, least).split())}
             found = tuple({word for part in parts for word in self.words(part)})
             self.known[token] = found
         elif found is None:
             # Signs at the edges may be punctuation or letters, so both readings are restored.
-            readings = {token.lower().strip(_EDGE), token.lower().strip("\"'.,;:?!"), token.lower().strip("\"'.,;:?")}
             bare = token.lower().strip(_EDGE)
-            plain = undoubled(bare) if _DOUBLED.search(bare) else ()
-            if plain and not bare.isalpha():
-                readings.update(*map(undoubled, readings))
-            found = (*_WORD.findall(bare), *(word for word in sorted(plain) if word.isalpha()),
-                     *(restore(reading, self.model) for reading in sorted(readings) if disguised(reading)))
+            readings = {bare, token.lower().strip("\"'.,;:?!"), token.lower().strip("\"'.,;:?")}
+            restored = {restore(reading, self.model) for reading in readings if disguised(reading)}
+            restored.update(restore(reading, self.model, doubling=doubling)
+                            for reading in readings if _DOUBLED.search(reading) for doubling in DOUBLING)
+            found = (*_WORD.findall(bare), *sorted(restored - {bare}))
             if len(self.known) >= _MEMORY:
                 self.known.clear()
             self.known[token] = found
@@ -238,6 +244,42 @@ def telling_terms(sample: DataFrame, restorer: Restorer) -> list[str]:
     return [row.term for row in telling.orderBy(F.desc("toxic"), "term").limit(MODEL_TERMS).select("term").collect()]
 
 
+@lru_cache(1)
+def _folding() -> np.ndarray:
+    """For every character the class of letters that it may stand for, or 0; letters and digits add 128.
+
+    Letters that one sign may stand for, such as i and l, are in one class.
+    """
+    classes = dict(_CODE)
+    for letters in LOOKALIKES.values():
+        merged = {classes[letter] for letter in letters}
+        classes = {letter: min(merged) if c in merged else c for letter, c in classes.items()}
+    classes |= {sign: classes[letters[0]] for sign, letters in LOOKALIKES.items()}
+    table = np.zeros(0x110000, dtype=np.uint8)
+    # No letter beyond this point has a letter of the model as its lower case.
+    for point in range(0x2200):
+        sign = chr(point).lower()[0]
+        if sign in classes:
+            table[point] = classes[sign] + 128 * sign.isalnum()
+    return table
+
+
+def folded(text: str) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
+    """A text as classes of letters, without repeats, blanks and separators.
+
+    With it, for each sign that is left: where its run begins and ends in the text, and whether a word may begin there.
+    """
+    signs = _folding()[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)]
+    used = np.flatnonzero(signs)
+    if not len(used):
+        return "", used, used, used
+    begins = np.append(True, signs[:-1] < 128)[used]
+    classes = signs[used] & 127
+    runs = np.flatnonzero(np.append(True, classes[1:] != classes[:-1]))
+    return (classes[runs].tobytes().decode("latin-1"), used[runs], used[np.append(runs[1:], len(used)) - 1],
+            np.logical_or.reduceat(begins, runs))
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the telling terms, added up over the distinct terms of a text."""
@@ -247,6 +289,37 @@ class ToxicityModel:
     intercept: float
     known: dict[str, dict[str, float]] = field(default_factory=dict, repr=False)
 
+    @cached_property
+    def _patterns(self) -> tuple[ahocorasick.Automaton, bool]:
+        """The folded telling terms, and whether some have letters that folding leaves out."""
+        found, foreign = ahocorasick.Automaton(), False
+        for term in self.weights:
+            plain = term.rstrip("*")
+            foreign |= not all(_folding()[ord(sign)] for sign in plain if sign != "_")
+            if pattern := folded(plain)[0]:
+                found.add_word(pattern, len(pattern))
+        found.make_automaton()
+        return found, foreign
+
+    def __getstate__(self):
+        return {"restorer": self.restorer, "weights": self.weights, "intercept": self.intercept, "known": {}}
+
+    def suspects(self, text: str) -> set[str]:
+        """The tokens of a text that may be telling terms, disguised or not; those parted by blanks keep them."""
+        patterns, foreign = self._patterns
+        if not len(patterns):
+            return self.restorer.tokens(text) if foreign else set()
+        signs, begins, ends, word_begins = folded(text)
+        # A run may reach over blanks: a longer term begins at its end, one of a single run anywhere in it.
+        places = {(int(ends[last - size + 1]), int(begins[last])) if size > 1 else (int(begins[last]), int(ends[last]))
+                  for last, size in patterns.iter(signs) if word_begins[last - size + 1]}
+        found = set(self.restorer.tokens(text)) if foreign else set()
+        if places:
+            blanks = np.array([-1, *(m.start() for m in re.finditer(r"\s", text)), len(text)])
+            first, last = (np.searchsorted(blanks, side) for side in zip(*places))
+            found.update(text[a:b] for a, b in zip((blanks[first - 1] + 1).tolist(), blanks[last].tolist()))
+        return found
+
     def _token_terms(self, token: str) -> dict[str, float]:
         found = self.known.get(token)
         if found is None:
@@ -260,8 +333,20 @@ class ToxicityModel:
     def found_terms(self, text: str) -> dict[str, float]:
         """The telling terms of a text and their weights."""
         found: dict[str, float] = {}
-        for telling in filter(None, map(self._token_terms, self.restorer.tokens(text))):
-            found.update(telling)
+        parted = False
+        for token in self.suspects(text):
+            pieces = token.split()
+            for piece in pieces:
+                found.update(self._token_terms(piece))
+            if len(pieces) < 2:
+                continue
+            # Blanks inside a word: by chance neighbours may begin like a telling term, but hardly make a whole one.
+            parted = True
+            joined = "".join(pieces)
+            whole = len(joined.strip(_EDGE)) - _SPLIT_REST
+            found.update((term, weight) for term, weight in self._token_terms(joined).items() if len(term.rstrip("*")) >= whole)
+        for run in _SPACED.findall(text) if parted else ():
+            found.update(self._token_terms(run))
         return found
 
     def score(self, text: str) -> float:

@@ -109,6 +109,44 @@ def test_disguised_words_are_restored():
         assert "idiot" in restorer.words(disguised)
     assert "idiot" in restorer.text_words("t h e i d i o t")
     assert "moron" in restorer.text_words("t h o s e m o r o n")
+    for gap in ("  ", "\t", "\n"):
+        assert "idiot" in restorer.text_words("you " + gap.join("idiot"))
+
+
+def test_restored_word_is_the_likeliest_of_all_paths():
+    model = toxicity.letter_model(np.bincount(toxicity.letter_trigrams(
+        "bully billy idiot little letter loser good glossy " * 9), minlength=toxicity._SIZE**3).astype(float))
+    rng = random.Random(5)
+
+    def likelihood(word, cost):
+        return cost + model.ravel()[toxicity.letter_trigrams(word)].sum()
+
+    # Made-up disguises.
+    for _ in range(300):
+        token = "".join(rng.choice("bilo1!06s$.t") * rng.choice((1, 1, 2, 3)) for _ in range(rng.randint(1, 6)))
+        for doubling in (None, *toxicity.DOUBLING):
+            runs = [toxicity.sign_spellings(run[0], len(list(run[1])), doubling) for run in itertools.groupby(token)]
+            paths = [("".join(s for s, _ in path), sum(c for _, c in path)) for path in itertools.product(*filter(None, runs))]
+            word = toxicity.restore(token, model, doubling=doubling)
+            costs = [cost for spelling, cost in paths if spelling == word]
+            assert max(likelihood(*path) for path in paths) == pytest.approx(likelihood(word, max(costs)), abs=1e-3)
+
+
+def test_search_for_suspects_misses_no_telling_term():
+    rng = random.Random(6)
+    model = toxicity.letter_model(np.bincount(toxicity.letter_trigrams("idiot bully loser ass " * 9),
+                                              minlength=toxicity._SIZE**3).astype(float))
+    terms = ["idiot", "idio*", "bull*", "loser", "as", "s"]
+    # Made-up disguises in made-up texts; a term in other letters, too.
+    texts = ["".join(rng.choice("idotlserbu106!$@.-_*( ") for _ in range(60)) for _ in range(500)]
+    texts += ["x!idiot", "$idiot", "_idiot", "(a)(idiot)", "is so ass", "\u0142idiot", "İdiot", "", " ", "\ud800 idiot", "바보 x"]
+    for more in ([], ["바보"]):
+        scorer = toxicity.ToxicityModel(toxicity.Restorer(model), {term: 1.0 for term in terms + more}, -1.0)
+        for text in texts:
+            every = {term for token in scorer.restorer.tokens(text) for term in scorer._token_terms(token)}
+            assert every <= scorer.found_terms(text).keys()
+    assert "idiot" in scorer.found_terms("you id iot") and "바보" in scorer.found_terms("x 바보!")
+    assert not scorer.found_terms("bid iota")
 
 
 def test_toxicity_learns_terms(spark):
