@@ -458,10 +458,14 @@ def sales_years(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("year").isNotNull()).select("year").distinct()
 
 
-def approx_distinct_orders_by_product(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct orders (relative standard deviation ``rsd``) and exact units per product."""
+def approx_distinct_orders_by_product(lines: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct orders and exact units per product.
+
+    A sketch of 2^``sketch_bits`` counters has a standard error of 1.04 / 2^(``sketch_bits`` / 2), 0.8 % for 14. The
+    sketches of products with few orders stay small and nearly exact.
+    """
     return lines.groupBy("product").agg(
-        F.approx_count_distinct("order_no", rsd).cast("double").alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_no", sketch_bits)).cast("double").alias("approx_orders"),
         F.sum("qty").alias("total_qty"),
     )
 

@@ -1,8 +1,10 @@
 """The daily run's calendar, derived from the landed data rather than the clock.
 
 The daily job runs the morning after the day it reports on. Without an explicit
-date, the report day is the latest day present in the account ad results or in
-the shop orders, so reruns over the same landed data give the same output.
+date, the report day is the latest day of the account ad results, a small table
+with one row per fetched day, so reruns over the same landed data give the same
+output and a single order with a wrong date moves no report. Only a shop without
+ad results goes by its orders.
 """
 
 from __future__ import annotations
@@ -21,14 +23,13 @@ RUN_HOUR = "09:00"
 
 
 def report_day(spark: SparkSession, data_dir: str) -> dt.date | None:
-    """The day the daily run reports on: the latest day in the account ad results or the paid shop orders."""
+    """The day the daily run reports on: the latest in the account ad results, or else of the paid shop orders."""
     ads_day = aops.scan_insights(sources.read_ad_account_insights(spark, data_dir), None).agg(
         F.max("date")).first()[0]
+    if ads_day is not None:
+        return ads_day
     current = so.current_orders(sources.read_order_pages(spark, data_dir))
-    order_day = current.where(F.col("payment_amount") > 0).agg(
-        F.max(local_date_from_epoch(F.col("order_time")))).first()[0]
-    days = [d for d in (ads_day, order_day) if d is not None]
-    return max(days) if days else None
+    return current.where(F.col("payment_amount") > 0).agg(F.max(local_date_from_epoch(F.col("order_time")))).first()[0]
 
 
 def run_date(spark: SparkSession, data_dir: str) -> dt.date | None:

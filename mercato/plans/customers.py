@@ -210,11 +210,11 @@ def approx_customer_amount_quantiles(spark: SparkSession, data_dir: str, accurac
     ).where(F.col("value").isNotNull())
 
 
-def approx_monthly_buyers(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct paying customers per month (HyperLogLog++) and the exact order count."""
+def approx_monthly_buyers(spark: SparkSession, data_dir: str, sketch_bits: int = 16) -> DataFrame:
+    """Approximate distinct paying customers per month (standard error 0.4 % with 16 bits) and the exact order count."""
     keyed = keyed_orders(spark, data_dir).where(F.col("order_date").isNotNull())
     return keyed.groupBy(F.date_format("order_date", "yyyy-MM").alias("yearmonth")).agg(
-        F.approx_count_distinct("cust_key", rsd).cast("double").alias("buyers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("cust_key", sketch_bits)).cast("double").alias("buyers"),
         F.count(F.lit(1)).alias("orders"),
     )
 

@@ -158,7 +158,7 @@ def sales_years(spark: SparkSession, data_dir: str, store: TableStore | None = N
 
 
 def approx_distinct_orders_by_product(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Approximate distinct orders per product (HyperLogLog++) with exact units."""
+    """Approximate distinct orders per product (HyperLogLog sketches) with exact units."""
     return ops.approx_distinct_orders_by_product(sales_lines(spark, data_dir, store))
 
 

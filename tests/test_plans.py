@@ -3,6 +3,7 @@
 import contextlib
 import inspect
 import io
+import os
 
 import pytest
 
@@ -81,3 +82,10 @@ def test_customer_summary_aggregates_partially_before_the_shuffle(spark, data_ro
     tree = _physical(customers.summary(spark, f"{data_root}/sf0.001"))
     first_exchange = tree.index("Exchange")
     assert "Aggregate" in tree[first_exchange:] and "Aggregate" in tree[:first_exchange]
+
+
+def test_report_day_needs_no_pass_over_the_orders(spark, data_root, tmp_path):
+    # A folder with ad results only: reading any other table would fail.
+    os.symlink(f"{data_root}/sf0.001/ad_account_insights.parquet", f"{tmp_path}/ad_account_insights.parquet")
+    expected = ads.weekly_ad_trend(spark, f"{data_root}/sf0.001").orderBy("date").collect()
+    assert expected and ads.weekly_ad_trend(spark, str(tmp_path)).orderBy("date").collect() == expected
