@@ -97,6 +97,16 @@ def test_customer_table_follows_changed_orders(spark, scratch_dir, monkeypatch):
     assert _rows(kept.select("cust_key", "order_no")) == _rows(flat.select("cust_key", "order_no"))
 
 
+def test_waiting_pages_update_the_customer_table_once(spark, scratch_dir):
+    pages = _random_pages(spark, random.Random(9), 9)
+    pages.repartition(3).write.parquet(f"{scratch_dir}/landed/order_pages.parquet")
+    for number, (at_once, batches) in enumerate([(None, 1), (1, 3)]):
+        root = f"{scratch_dir}/s{number}"
+        rows = stream_customer_summary(spark, f"{scratch_dir}/landed", root, files_per_trigger=at_once)
+        assert _rows(rows) == _rows(customers.summary(spark, f"{scratch_dir}/landed"))
+        assert len([name for name in os.listdir(f"{root}/checkpoint/commits") if name.isdigit()]) == batches
+
+
 def test_one_customer_is_found_in_one_partition(spark, data_root, scratch_dir):
     store = TableStore(spark, scratch_dir)
     flat = customers.customer_orders_flat(spark, f"{data_root}/sf0.001", store)
