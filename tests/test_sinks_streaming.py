@@ -91,11 +91,11 @@ def test_stream_daily_order_stats_equals_batch_when_split(spark, data_root, scra
     src = f"{data_root}/sf0.001"
     split = f"{scratch_dir}/landed"
     _split_table(f"{src}/order_pages.parquet", split, "order_pages", "page_id", 4)
-    streamed = jobs.stream_daily_order_stats(spark, split, root=f"{scratch_dir}/s")
+    streamed = jobs.stream_daily_order_stats(spark, split, root=f"{scratch_dir}/s", files_per_trigger=1)
     batch = customers.daily_order_stats(spark, src)
     assert _sorted_rows(streamed) == _sorted_rows(batch.select(*streamed.columns))
     # A restart over the same input neither loses nor double counts orders.
-    again = jobs.stream_daily_order_stats(spark, split, root=f"{scratch_dir}/s")
+    again = jobs.stream_daily_order_stats(spark, split, root=f"{scratch_dir}/s", files_per_trigger=1)
     assert _sorted_rows(again) == _sorted_rows(streamed)
 
 
@@ -108,6 +108,20 @@ def test_stream_campaign_refresh_equals_batch_when_split(spark, data_root, scrat
     assert _sorted_rows(streamed) == _sorted_rows(batch.select(*streamed.columns))
 
 
+@pytest.mark.parametrize("name, table", [
+    ("stream_daily_order_stats", "order_pages"),
+])
+def test_waiting_files_update_the_tables_once(spark, data_root, scratch_dir, name, table):
+    landed = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+    landed.repartition(3).write.parquet(f"{scratch_dir}/landed/{table}.parquet")
+    job = getattr(jobs, name)
+    at_once = job(spark, f"{scratch_dir}/landed", f"{scratch_dir}/a")
+    one_by_one = job(spark, f"{scratch_dir}/landed", f"{scratch_dir}/b", files_per_trigger=1)
+    assert _sorted_rows(at_once) == _sorted_rows(one_by_one)
+    batches = [len([n for n in os.listdir(f"{scratch_dir}/{root}/checkpoint/commits") if n.isdigit()]) for root in "ab"]
+    assert batches == [1, 3]
+
+
 def test_stream_message_intents_matches_batch(spark, data_root, scratch_dir):
     from mercato.plans import messages
 
@@ -172,7 +186,7 @@ def test_streams_read_folders_of_part_files(spark, data_root, scratch_dir):
     src = f"{data_root}/sf0.001"
     pages = spark.read.parquet(f"{src}/order_pages.parquet")
     pages.repartition(3).write.parquet(f"{scratch_dir}/landed/order_pages.parquet")
-    streamed = jobs.stream_daily_order_stats(spark, f"{scratch_dir}/landed", root=f"{scratch_dir}/s")
+    streamed = jobs.stream_daily_order_stats(spark, f"{scratch_dir}/landed", root=f"{scratch_dir}/s", files_per_trigger=1)
     assert _sorted_rows(streamed) == _sorted_rows(customers.daily_order_stats(spark, src))
 
 
