@@ -80,10 +80,10 @@ def test_stream_sales_refresh_equals_batch_when_split(spark, data_root, scratch_
     src = f"{data_root}/sf0.001"
     split = f"{scratch_dir}/landed"
     _split_table(f"{src}/oms_orders.parquet", split, "oms_orders", "batch_id", 3)
-    streamed = jobs.stream_sales_refresh(spark, split, root=f"{scratch_dir}/s")
+    streamed = jobs.stream_sales_refresh(spark, split, root=f"{scratch_dir}/s", files_per_trigger=1)
     batch = sales.refresh_sales_from_oms(spark, src, TableStore(spark, f"{scratch_dir}/b"))
     assert _sorted_rows(streamed) == _sorted_rows(batch.select(*streamed.columns))
-    again = jobs.stream_sales_refresh(spark, split, root=f"{scratch_dir}/s")
+    again = jobs.stream_sales_refresh(spark, split, root=f"{scratch_dir}/s", files_per_trigger=1)
     assert _sorted_rows(again) == _sorted_rows(streamed)
 
 
@@ -110,6 +110,7 @@ def test_stream_campaign_refresh_equals_batch_when_split(spark, data_root, scrat
 
 @pytest.mark.parametrize("name, table", [
     ("stream_daily_order_stats", "order_pages"),
+    ("stream_sales_refresh", "oms_orders"),
 ])
 def test_waiting_files_update_the_tables_once(spark, data_root, scratch_dir, name, table):
     landed = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
