@@ -103,7 +103,7 @@ def test_stream_campaign_refresh_equals_batch_when_split(spark, data_root, scrat
     src = f"{data_root}/sf0.001"
     split = f"{scratch_dir}/landed"
     _split_table(f"{src}/ad_campaign_insights.parquet", split, "ad_campaign_insights", "fetch_id", 3)
-    streamed = jobs.stream_campaign_refresh(spark, split, root=f"{scratch_dir}/s")
+    streamed = jobs.stream_campaign_refresh(spark, split, root=f"{scratch_dir}/s", files_per_trigger=1)
     batch = ads.campaign_performance(spark, src)
     assert _sorted_rows(streamed) == _sorted_rows(batch.select(*streamed.columns))
 
@@ -111,6 +111,7 @@ def test_stream_campaign_refresh_equals_batch_when_split(spark, data_root, scrat
 @pytest.mark.parametrize("name, table", [
     ("stream_daily_order_stats", "order_pages"),
     ("stream_sales_refresh", "oms_orders"),
+    ("stream_campaign_refresh", "ad_campaign_insights"),
 ])
 def test_waiting_files_update_the_tables_once(spark, data_root, scratch_dir, name, table):
     landed = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
