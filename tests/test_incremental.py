@@ -61,6 +61,16 @@ def test_export_files_in_any_order_equal_one_load(spark, scratch_dir, monkeypatc
     assert _rows(run().drop("line_no").select(*whole.columns)) == want
 
 
+def test_loading_files_leaves_no_copy_of_their_records(spark, scratch_dir):
+    _export_file(f"{scratch_dir}/a.csv", random.Random(6), 3)
+    shared = spark.conf.get("spark.checkpoint.dir")
+    held = lambda: sorted(os.path.join(at, name) for at, names, _ in os.walk(shared) for name in names
+                          if name.startswith(("rdd-", "export-records-")))
+    before = held()
+    assert sales.ingest_export_files(spark, [f"{scratch_dir}/a.csv"], TableStore(spark, f"{scratch_dir}/t")).count() > 0
+    assert held() == before
+
+
 def _random_pages(spark, rng, count):
     """Fetches of few orders whose buyer, amount and payment change from one to the next."""
     pages = []
