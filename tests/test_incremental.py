@@ -61,6 +61,23 @@ def test_export_files_in_any_order_equal_one_load(spark, scratch_dir, monkeypatc
     assert _rows(run().drop("line_no").select(*whole.columns)) == want
 
 
+def test_lines_of_a_micro_batch_do_not_pass_the_driver(spark, scratch_dir, monkeypatch):
+    rng, landed, plans = random.Random(5), f"{scratch_dir}/landed", []
+    os.makedirs(landed)
+    for month, name in enumerate(["b.csv", "a.csv"], 3):
+        _export_file(f"{landed}/{name}", rng, month)
+    materialize = TableStore.materialize
+
+    def noted(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(self, df)
+
+    monkeypatch.setattr(TableStore, "materialize", noted)
+    stream_export_files(spark, landed, TableStore(spark, f"{scratch_dir}/tables"), f"{scratch_dir}/checkpoint", 1)
+    matched = [plan for plan in plans if "LeftSemi" in plan]
+    assert matched and not any("LeftSemi, BuildRight" in plan for plan in matched)
+
+
 def test_loading_files_leaves_no_copy_of_their_records(spark, scratch_dir):
     _export_file(f"{scratch_dir}/a.csv", random.Random(6), 3)
     shared = spark.conf.get("spark.checkpoint.dir")
