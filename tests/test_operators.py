@@ -79,6 +79,16 @@ def test_global_rank_matches_sorted_order(spark):
     assert [r for r, _ in got] == list(range(1, 301))
 
 
+def test_global_rank_sorts_in_as_many_ranges_as_asked(spark):
+    # Rows that compress so well that Spark would merge their ranges into one.
+    df = spark.range(4000).selectExpr("nullif(id, 7) AS k", "repeat('x', 500) AS text")
+    for parts, most in ((None, 2000), (20, 800)):
+        ranked = global_rank(df, [F.col("k")], parts=parts)
+        assert max(r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()) < most
+        assert [r.rank for r in ranked.orderBy("k").collect()] == list(range(1, 4001))
+    assert global_rank(df.limit(0), [F.col("k")]).collect() == []
+
+
 def _replay(lines):
     """Sequential application of batches, as the stored table would see it."""
     stored = []
